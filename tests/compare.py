@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from airledger.plans import sql
+from tests.networks import LAYOUTS
 
-TABLES = (
-    "measurements",
-    "instrument_log",
-    "pollutants",
-    "forecast_requests",
-    "fault_requests",
-    "csv_uploads",
-)
+
+@dataclass(frozen=True)
+class Run:
+    """What a plan returned for a folder of inputs, and the physical plan of its last step."""
+
+    name: str
+    folder: str
+    rows: pa.Table
+    plan: str
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        return self.rows.to_pandas()
+
+    def stated(self, name: str) -> pd.DataFrame:
+        """The result of an SQL statement over the same inputs."""
+        return stated(self.folder, name).to_pandas()
+
+
+def runs(*names: str, on: Sequence[str] = ("messy", "sf0.01")) -> pytest.MarkDecorator:
+    """Give a test, as its argument ``run``, each of these plans on each of these data sets."""
+    cases = [(name, dataset) for name in names for dataset in on]
+    return pytest.mark.parametrize("run", cases, indirect=True, ids="-".join)
 
 
 def query(folder: str, text: str) -> pa.Table:
     """The result of SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in LAYOUTS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(text).to_arrow_table()
 
@@ -36,11 +55,6 @@ def stated(folder: str, name: str) -> pa.Table:
     return query(folder, sql.statement(name))
 
 
-def stated_frame(folder: str, name: str) -> pd.DataFrame:
-    """`stated` as a pandas frame of the caller's own."""
-    return stated(folder, name).to_pandas()
-
-
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
