@@ -8,28 +8,17 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from airledger import plans, schema
+from airledger import plans
 from airledger.errors import InputError
 from airledger.jobs.runner import JOBS, run_jobs
 from airledger.network import Network
-from airledger.session import build_session
+from airledger.schema import LAYOUTS
+from airledger.session import build_session, size_tasks
 from airledger.sources.inputs import Inputs
 from airledger.sources.tables import Table
 from airledger.streaming import bulletins, matching, measurements, statuses
 from airledger.streaming.base import StreamJob
 
-_INPUTS = [
-    layout.name
-    for layout in (
-        schema.MEASUREMENTS,
-        schema.INSTRUMENT_LOG,
-        schema.POLLUTANT_FILE,
-        schema.FORECAST_REQUESTS,
-        schema.FAULT_REQUESTS,
-        schema.CSV_UPLOADS,
-    )
-]
-
 
 def _forecast_errors(network: Network, folder: str) -> StreamJob:
     job = measurements.ForecastErrors(network.spark, folder)
@@ -49,26 +38,28 @@ _STREAMS: dict[str, Callable[[Network, str], StreamJob]] = {
 }
 
 
-def _inputs(arguments: argparse.Namespace) -> Inputs:
-    return Inputs(arguments.data, **{name: getattr(arguments, name) for name in _INPUTS})
+def _network(arguments: argparse.Namespace) -> Network:
+    inputs = Inputs(arguments.data, **{name: getattr(arguments, name) for name in LAYOUTS})
+    network = Network(build_session(), inputs)
+    size_tasks(network.spark, network.feed_bytes())
+    return network
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    network = Network(build_session(), _inputs(arguments))
-    run_jobs(network, arguments.out, arguments.job or tuple(JOBS)).show(truncate=False)
+    run_jobs(_network(arguments), arguments.out, arguments.job or tuple(JOBS)).show(truncate=False)
 
 
 def _plan(arguments: argparse.Namespace) -> None:
-    spark, plan = build_session(), plans.catalog()[arguments.name]
+    network, plan = _network(arguments), plans.catalog()[arguments.name]
     stores = "out" in inspect.signature(plan).parameters
-    result = plan(spark, _inputs(arguments), **({"out": arguments.out} if stores else {}))
+    result = plan(network.spark, network.inputs, **({"out": arguments.out} if stores else {}))
     if arguments.out and not stores:
-        result = Table(spark, arguments.out).replace(result).read()
+        result = Table(network.spark, arguments.out).replace(result).read()
     result.show(truncate=False)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    job = _STREAMS[arguments.name](Network(build_session(), _inputs(arguments)), arguments.out)
+    job = _STREAMS[arguments.name](_network(arguments), arguments.out)
     job.start(arguments.inbox, arguments.every, arguments.max_files).awaitTermination()
 
 
@@ -88,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     located = argparse.ArgumentParser(add_help=False)
     inputs = located.add_argument_group("inputs, as Parquet or CSV")
     inputs.add_argument("--data", metavar="FOLDER", help="holds the inputs under their own names")
-    for name in _INPUTS:
+    for name in LAYOUTS:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
 
     def command(name: str, action: Callable, summary: str, *parents) -> argparse.ArgumentParser:

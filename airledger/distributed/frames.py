@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.session import shared_folder
+from airledger.session import output_folder, shared_folder
 
 # Summaries have at most a few hundred bytes per row, so this many fit any executor.
 BROADCAST_ROWS = 200_000
@@ -30,6 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet: slower to start, but smaller and faster for many rows."""
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, kept on the executors while the block runs. Lost parts are computed again."""
@@ -56,6 +64,21 @@ def join_summary(
     return rows.join(fence(summary), list(on), how)
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of larger groups if there are any.
+
+    The rows are read more than once, so pass stored or materialized ones.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = materialize(sizes.where(f"count > {max_rows}").drop("count"))
+    if not (n_large := large.count()):
+        return rows, None
+    large = broadcast_if_small(large, n_large)
+    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

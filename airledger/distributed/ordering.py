@@ -113,7 +113,9 @@ def order_statistics(
     ]
     slices = slices.select("*", F.inline(F.array(*wanted)))
 
-    group = F.struct(*keys).alias("group")
+    own_keys = [f"{key} AS target_{key}" for key in keys]
+    same_group = " AND ".join(f"{key} <=> target_{key}" for key in keys)
+    in_slice = F.expr(f"{same_group} AND value >= low AND value <= high")
     cut = None
     while cut != "value":
         targets = materialize(_slice_at_rank(slices, keys))
@@ -121,9 +123,8 @@ def order_statistics(
             "count(*)", f"count_if(low < high AND n_rows > {task_rows})"
         ).first()
         cut = _BY_WIDTH if n_large else "value"
-        targets = targets.select(group, "statistic", "rank", "low", "high")
-        inside = rows.select("*", group).join(broadcast_if_small(targets, n_targets), "group")
-        inside = inside.where("value >= low AND value <= high")
+        targets = targets.selectExpr(*own_keys, "statistic", "rank", "low", "high")
+        inside = rows.join(broadcast_if_small(targets, n_targets), in_slice)
         slices = _slices(inside, [*keys, "statistic", "rank"], cut)
 
     picks = [F.max(F.when(F.col("statistic") == name, F.col("low"))).alias(name) for name in ranks]

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from airledger.schema import Field
 
-_NUMBER = r"\A[ \t]*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+[ \t]*+\z"
+# Limited to these characters, the cast to double accepts plain decimal numbers and nothing else.
+_NUMBER = r"\A[0123456789.+\-eE \t]*+\z"
 _TIME = r"\A[ \t]*+(?:19|2[01])\d\d-\d\d-\d\d \d\d:\d\d:\d\d[ \t]*+\z"
 
 
 def read_number(column: str) -> Column:
     """A finite decimal number with optional sign and exponent, as a double."""
-    value = f"try_cast({column} AS double)"
-    return F.expr(
-        f"CASE WHEN {column} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
-    )
+    value = f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS double) END"
+    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
 
 
 def read_code(column: str) -> Column:

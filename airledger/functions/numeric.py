@@ -23,6 +23,11 @@ def not_negative(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
+def clamped(value: Column, reach: float) -> Column:
+    """The value moved into the range from ``-reach`` to ``reach``. Null stays null."""
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(-reach)), F.lit(reach)))
+
+
 def weighted_mean(value: str = "value", weight: str = "weight") -> Column:
     """Mean of the readings; null without any."""
     return F.expr(f"sum({value} * {weight}) / sum({weight})")

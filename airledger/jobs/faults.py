@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
+from airledger.jobs.outcome import Outcome
 from airledger.jobs.predictions import write_predictions
 from airledger.models.faults import FaultModel, split_counts
 from airledger.network import Network
@@ -27,7 +28,7 @@ def check(network: Network) -> None:
         raise InputError(f"{network.path(POLLUTANT_FILE)} names no pollutant")
 
 
-def run(network: Network, output: str) -> DataFrame:
+def run(network: Network, output: str) -> Outcome:
     """Write the hold-out report and the document, and return the faults of all requests."""
     check(network)
     counts = split_counts(network.statuses)
@@ -35,7 +36,8 @@ def run(network: Network, output: str) -> DataFrame:
     Table(network.spark, f"{output}/{HOLDOUT_TABLE}").replace(model.holdout_report(counts))
     latest = latest_per_station(network.fault_requests)
     write_predictions(latest, model.answer(latest), "predicted_status", output, DOCUMENT)
-    return model.answer(network.fault_requests)
+    faults = model.answer(network.fault_requests)
+    return Outcome(faults, lambda: counts.select(F.sum("n_rows")).first()[0])
 
 
 def read_published(requests: DataFrame, output: str) -> DataFrame:
@@ -49,8 +51,3 @@ def read_published(requests: DataFrame, output: str) -> DataFrame:
         "bigint(size(value)) AS n_faults",
         "to_json(value) AS faults_json",
     )
-
-
-def clean_rows(network: Network) -> list[DataFrame]:
-    """The cleaned inputs that the document rests on."""
-    return [network.statuses]

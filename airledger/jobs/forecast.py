@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.distributed.frames import materialize
+from airledger.jobs.outcome import Outcome
 from airledger.jobs.predictions import write_predictions
 from airledger.models.forecast import RequestedStations, answer, fit_models
 from airledger.network import Network
@@ -23,7 +24,7 @@ def check(network: Network) -> None:
     network.require(NEEDS)
 
 
-def run(network: Network, output: str) -> DataFrame:
+def run(network: Network, output: str) -> Outcome:
     """Write the document for each station's latest request, and return the answers to all."""
     check(network)
     requests = network.forecast_requests
@@ -31,15 +32,10 @@ def run(network: Network, output: str) -> DataFrame:
     models = materialize(fit_models(history))
     latest = latest_per_station(requests)
     write_predictions(latest, answer(latest, models), "forecast", output, DOCUMENT)
-    return answer(requests, models)
+    return Outcome(answer(requests, models), lambda: network.history.count())
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The document as rows. A station without hours gives one row without time and value."""
     stations = read_document(spark, f"{output}/{DOCUMENT}", "map<string, double>")
     return stations.selectExpr("key AS station_key", "explode_outer(value) AS (time_key, forecast)")
-
-
-def clean_rows(network: Network) -> list[DataFrame]:
-    """The cleaned inputs that the document rests on."""
-    return [network.history]

@@ -5,28 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import union_all
-from airledger.operators.cleaning import clean
-from airledger.operators.feed_quality import rejections
+from airledger.distributed.frames import broadcast_if_small, materialize, union_all
+from airledger.network import Network
+from airledger.operators.feed_quality import copy_groups, rejections
 from airledger.operators.revisions import latest_measurements, upload_changes
-from airledger.schema import MOMENT, Layout
-from airledger.sources.inputs import typed
+from airledger.schema import FEEDS, MOMENT
 from airledger.sources.tables import Table
 from airledger.sources.uploads import ACCEPTED, audit_uploads, upload_rows
 
 
-def quarantine_rows(feeds: dict[Layout, DataFrame], path: str) -> DataFrame:
-    """Store the rows that cleaning drops from the raw feeds, with their cells and the reason.
+def quarantine_rows(network: Network, path: str) -> DataFrame:
+    """Store the rows that cleaning drops from the two feeds, with their cells and the reason.
 
-    Each feed is then cleaned on its own to confirm that every raw row is accounted for.
+    Fails unless the stored rows and the clean ones add up to the raw rows of each feed.
     """
-    rejected = union_all(rejections(raw, layout) for layout, raw in feeds.items())
-    stored = Table(rejected.sparkSession, path).replace(rejected).read()
-    entries = [stored.selectExpr("source", "-1 AS n")]
-    for layout, raw in feeds.items():
-        source = f"'{layout.name}' AS source"
-        entries.append(raw.selectExpr(source, "1 AS n"))
-        entries.append(clean(typed(raw, layout)).selectExpr(source, "-1 AS n"))
+    rejected, entries = [], []
+    for layout in FEEDS:
+        raw, source = network.raw_feed(layout), f"'{layout.name}' AS source"
+        copies = materialize(copy_groups(raw, layout))
+        rejected.append(rejections(raw, layout, broadcast_if_small(copies)))
+        entries.append(network.raw(layout).selectExpr(source, "count(*) AS n"))
+        entries.append(copies.selectExpr(source, "-n_kept AS n"))
+    stored = Table(network.spark, path).replace(union_all(rejected)).read()
+    entries.append(stored.selectExpr("source", "-1L AS n"))
     balance = union_all(entries).groupBy("source").agg(F.sum("n").alias("n"))
     if off := balance.where("n != 0").first():
         raise RuntimeError(f"Clean and rejected rows of {off.source} miss its total by {off.n}")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import materialize
 from airledger.functions.bands import band_column
+from airledger.jobs.outcome import Outcome
 from airledger.network import Network
 from airledger.operators.report import REPORTED_POLLUTANTS, SEASONAL_STATION, network_report
 from airledger.schema import BANDS, INSTRUMENT_LOG, MEASUREMENTS, POLLUTANT_FILE, POLLUTANTS
@@ -32,8 +33,8 @@ def check(network: Network) -> None:
     network.require(NEEDS)
 
 
-def run(network: Network, output: str, station: int = SEASONAL_STATION) -> DataFrame:
-    """Write the document and return its answers as one row. The seasons are those of ``station``."""
+def run(network: Network, output: str, station: int = SEASONAL_STATION) -> Outcome:
+    """Write the document and return its answers as one row. Seasons are those of ``station``."""
     check(network)
     valid = network.valid(*REPORTED_POLLUTANTS)
     report = materialize(network_report(valid, network.faults, network.lookup, station))
@@ -47,9 +48,4 @@ def run(network: Network, output: str, station: int = SEASONAL_STATION) -> DataF
     }
     entries = F.array(*(entry(F.lit(question), answer) for question, answer in answers.items()))
     write_document(report.select(F.explode(entries).alias("entry")), output, DOCUMENT)
-    return report
-
-
-def clean_rows(network: Network) -> list[DataFrame]:
-    """The cleaned inputs that the document rests on."""
-    return [network.clean_measurements, network.clean_log]
+    return Outcome(report, lambda: network.clean_measurements.count() + network.clean_log.count())

@@ -8,7 +8,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.distributed.frames import union_all
 from airledger.jobs import faults, forecast, report
 from airledger.network import Network
 from airledger.sources.documents import read_document
@@ -47,12 +46,12 @@ def _run(network: Network, folder: Folder, name: str) -> None:
     if _is_finished(spark, folder, name, inputs):
         _log.info("Skipping %s: %s is up to date", name, job.DOCUMENT)
         return
-    job.run(network, folder.path)
+    outcome = job.run(network, folder.path)
     document = folder.locate(job.DOCUMENT)
     receipt = {
         "job": name,
         "output_name": job.DOCUMENT,
-        "n_clean_rows": union_all(job.clean_rows(network)).count(),
+        "n_clean_rows": outcome.count_clean_rows(),
         "n_entries": read_document(spark, document).count(),
         "inputs": inputs,
         "document": _fingerprint(spark, [document]),

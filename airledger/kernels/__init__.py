@@ -6,7 +6,7 @@ executors need only NumPy, pandas and PyArrow.
 
 from pyspark import cloudpickle
 
-from airledger.kernels import correlation, trees
+from airledger.kernels import correlation, huber, trees
 
-for _module in (correlation, trees):
+for _module in (correlation, huber, trees):
     cloudpickle.register_pickle_by_value(_module)

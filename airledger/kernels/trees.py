@@ -17,21 +17,37 @@ TREE_COLUMNS = (
 )
 
 
-def _best_cuts(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_cuts(
+    slots: np.ndarray, labels: np.ndarray, weights: np.ndarray, totals: np.ndarray, n_bins: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node, the best Gini purity of a cut and the occupied bins on either side of it.
 
-    ``histogram`` holds weights by node, bin and class. Without a possible cut, purity is -inf.
+    A row's slot is ``node * n_bins + bin``, and ``totals`` holds the weights by node and class.
+    Where a node's rows share one bin, its purity is -inf.
     """
-    left = histogram.cumsum(axis=1)
-    right = left[:, -1:] - left
-    occupied = histogram.any(axis=2)
-    position = occupied.cumsum(axis=1)
-    tiny = np.finfo(float).tiny
-    purity = sum((side**2).sum(axis=2) / (side.sum(axis=2) + tiny) for side in (left, right))
-    purity[~occupied | (position == position[:, -1:])] = -np.inf
-    below = purity.argmax(axis=1)
-    above = (position > np.take_along_axis(position, below[:, None], axis=1)).argmax(axis=1)
-    return purity.max(axis=1), below, above
+    n_nodes, n_classes = totals.shape
+    taken = np.zeros(n_nodes * n_bins, dtype=bool)
+    taken[slots] = True
+    node, cut = np.divmod(np.flatnonzero(taken), n_bins)
+    cells = (taken.cumsum() - 1)[slots] * n_classes + labels
+    histogram = np.bincount(cells, weights, len(node) * n_classes).reshape(-1, n_classes)
+
+    inner = np.flatnonzero(node[:-1] == node[1:])
+    right = totals.cumsum(axis=0)[node[inner]] - histogram.cumsum(axis=0)[inner]
+    sides = totals[node[inner]] - right, right
+    purity, following = np.full((n_nodes, n_bins), -np.inf), np.zeros((n_nodes, n_bins), dtype=int)
+    purity[node[inner], cut[inner]] = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
+    following[node[inner], cut[inner]] = cut[inner + 1]
+    best = np.arange(n_nodes), purity.argmax(axis=1)
+    return purity[best], best[1], following[best]
+
+
+def _varying(bins: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+    """By node and feature, whether the node's rows differ in the feature."""
+    sample = np.empty(n_nodes, dtype=int)
+    sample[node] = np.arange(len(node))
+    peer = sample[node]
+    return np.column_stack([np.bincount(node, row != row[peer], n_nodes) > 0 for row in bins])
 
 
 def _grow_tree(
@@ -44,51 +60,46 @@ def _grow_tree(
 ) -> dict[str, np.ndarray]:
     """Split all nodes of a level at once, until they are pure or cannot be split.
 
-    ``bins`` holds each row's position in ``values``, the sorted values of each feature. A node
-    tries the square root of the number of features, drawn from those that vary in it.
+    For each feature, ``values`` holds its sorted values and ``bins`` each row's position among
+    them. A node tries the square root of the number of features, drawn from those that vary.
     """
     n_features, n_bins = values.shape
     n_classes = labels.max() + 1
-    node = np.zeros(len(labels), dtype=np.int64)
+    node = np.zeros(len(labels), dtype=int)
     n_nodes, next_node, next_leaf = 1, 1, 0
     levels = []
     for depth in count():
         rows, nodes = np.arange(len(node)), np.arange(n_nodes)
-        example = np.empty((n_nodes, n_features), dtype=bins.dtype)
-        example[node] = bins
-        differing_rows, differing_features = np.nonzero(bins != example[node])
-        varies = np.zeros((n_nodes, n_features), dtype=bool)
-        varies[node[differing_rows], differing_features] = True
+        totals = np.bincount(node * n_classes + labels, weights, n_nodes * n_classes)
+        totals = totals.reshape(n_nodes, n_classes)
+        varies = _varying(bins, node, n_nodes)
         drawn = np.argsort(random.random(varies.shape) - varies)[:, : int(n_features**0.5)].T
+        cuts = [
+            _best_cuts(node * n_bins + bins[feature[node], rows], labels, weights, totals, n_bins)
+            for feature in drawn
+        ]
+        purity, below, above = map(np.array, zip(*cuts))
+        best = purity.argmax(axis=0), nodes
+        feature, below, above = drawn[best], below[best], above[best]
 
-        cuts = []
-        for feature in drawn:
-            slot = (node * n_bins + bins[rows, feature[node]]) * n_classes + labels
-            histogram = np.bincount(slot, weights, n_nodes * n_bins * n_classes)
-            histogram = histogram.reshape(n_nodes, n_bins, n_classes)
-            cuts.append(_best_cuts(histogram))
-        purity, below, above = (np.array(part) for part in zip(*cuts))
-        choice = purity.argmax(axis=0)
-        feature, below, above = drawn[choice, nodes], below[choice, nodes], above[choice, nodes]
-
-        totals = histogram.sum(axis=1)
         splits = varies.any(axis=1) & ((totals > 0).sum(axis=1) > 1) & (depth != max_depth)
         child, leaf = 2 * (splits.cumsum() - 1), (~splits).cumsum() - 1
+        leaves = totals[~splits]
         levels.append(
             {
                 "feature": np.where(splits, feature, -1).astype(np.int32),
                 "threshold": (values[feature, below] + values[feature, above]) / 2 * splits,
                 "target": np.where(splits, next_node + child, next_leaf + leaf).astype(np.int32),
-                "shares": (totals / totals.sum(axis=1, keepdims=True))[~splits].ravel(),
+                "shares": (leaves / leaves.sum(axis=1, keepdims=True)).ravel(),
             }
         )
         if not splits.any():
             return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
-        going = splits[node]
-        node = (child[node] + (bins[rows, feature[node]] > below[node]))[going]
-        bins, labels, weights = bins[going], labels[going], weights[going]
+        going = np.flatnonzero(splits[node])
+        node = (child[node] + (bins[feature[node], rows] > below[node]))[going]
+        bins, labels, weights = bins.take(going, axis=1), labels[going], weights[going]
         n_nodes = 2 * splits.sum()
-        next_node, next_leaf = next_node + n_nodes, next_leaf + (~splits).sum()
+        next_node, next_leaf = next_node + n_nodes, next_leaf + len(leaves)
 
 
 def grow_trees(
@@ -106,7 +117,7 @@ def grow_trees(
     counts = counts.sort_values([*features, "status"])
     levels, bins = zip(*(np.unique(counts[name], return_inverse=True) for name in features))
     values = np.array([np.resize(level, max(map(len, levels))) for level in levels], dtype=float)
-    bins = np.column_stack(bins)
+    bins = np.array(bins)
     n_rows, weights = counts["n_rows"].to_numpy(), counts["weight"].to_numpy()
     trees = []
     for number in numbers:
@@ -114,7 +125,8 @@ def grow_trees(
         draws = random.multinomial(n_rows.sum(), n_rows / n_rows.sum())
         drawn = draws > 0
         statuses, labels = np.unique(counts["status"][drawn], return_inverse=True)
-        nodes = _grow_tree(bins[drawn], values, labels, (draws * weights)[drawn], max_depth, random)
+        drawn_weights = (draws * weights)[drawn]
+        nodes = _grow_tree(bins[:, drawn], values, labels, drawn_weights, max_depth, random)
         trees.append({"tree": number, "statuses": statuses, **nodes})
     return pd.DataFrame(trees)
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, fence, join_summary, materialize
+from airledger.distributed.frames import (
+    broadcast_if_small,
+    fence,
+    join_summary,
+    materialize,
+    staged,
+)
 from airledger.distributed.ordering import order_statistics
 from airledger.functions.clock import day_of, month_start
 from airledger.functions.numeric import TOLERANCE
@@ -57,7 +63,7 @@ def intervals(requests: DataFrame, history: DataFrame, coverage_percent: int = 9
 
     Requests without a model give no rows.
     """
-    history = materialize(history)
+    history = staged(history.drop("ingest_seq", "remark"))
     models = materialize(bundle(fit_models(history)))
     residuals = unbundle(history.join(broadcast_if_small(models), "station_code")).select(
         *SERIES, (F.col("value") - CALENDAR_MODEL.predict()).alias("value"), F.expr("1 AS weight")

@@ -1,39 +1,44 @@
 """A one-hour-ahead forecast that learns how the air moves away from its last value.
 
 Concentrations change by factors, so the model works on logarithms. For each pollutant and hour
-of day it regresses the next step on where the last value stands against the one before, the
-median of the last three and the mean of the last day. The intercept is the daily cycle.
+of day it regresses the next step on the way from the last value back to the one before, to the
+median of the last three and to the mean of the last day. The intercept is the daily cycle.
 """
 
 from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import materialize, present
+from airledger.distributed.frames import materialize, present, staged
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, HOUR, moment
+from airledger.functions.numeric import clamped
 from airledger.models.regression import LeastSquares
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.schema import POLLUTANTS, SERIES, TRAINING_CUTOFF
 
 _STEP_MODEL = LeastSquares(("to_earlier", "to_median", "to_day"))
 _GROUP = ["item_name", "hour"]
+_LAGS = (1, 2, 3)
 
 # A group with fewer examples gets no model, and its forecast repeats the last value.
 _MIN_EXAMPLES = 30
 
-# In logarithms: larger steps in the training data are spikes, and no forecast moves further.
-_LARGEST_LEARNED_STEP = 0.4
-_LARGEST_FORECAST_STEP = 4.0
+# In logarithms: a value this far from the recent median is a spike and counts as no further, and
+# no forecast moves further than the second from the last value.
+_SPIKE = 0.4
+_LONGEST_STEP = 4.0
 
 
 def _with_recent_past(hourly: DataFrame) -> DataFrame:
-    def past(window):
+    """Each hour's values as ``now``, those of n hours before as ``backN`` and the day's means."""
+
+    def past(window: WindowSpec) -> dict[str, Column]:
         day_before = window.rangeBetween(-DAY, -HOUR)
-        columns = {f"back{n}": F.lag("now", n).over(window) for n in (1, 2, 3)}
+        columns = {f"back{n}": F.lag("now", n).over(window) for n in _LAGS}
         for p in POLLUTANTS.values():
             columns[f"{p}_day"] = F.avg(f"{p}_log").over(day_before)
         return columns
@@ -44,19 +49,24 @@ def _with_recent_past(hourly: DataFrame) -> DataFrame:
         F.struct("hour_ts", *POLLUTANTS.values()).alias("now"),
         *for_each_pollutant("ln({p}) AS {p}_log"),
     )
+    unbroken = "if(hour_ts - back{n}.hour_ts = INTERVAL {n} HOUR, back{n}, NULL) AS back{n}"
     return look_back(hours, ["station_code"], "hour_ts", DAY, past).selectExpr(
         "station_code",
         "hour_ts",
         "now",
-        *(f"if(hour_ts - back{n}.hour_ts = INTERVAL {n} HOUR, back{n}, NULL) AS back{n}" for n in (1, 2, 3)),
+        *(unbroken.format(n=n) for n in _LAGS),
         *(f"{p}_day" for p in POLLUTANTS.values()),
     )
 
 
+def _without_spike(step: Column) -> Column:
+    return F.col("to_median") + clamped(step - F.col("to_median"), _SPIKE)
+
+
 def _examples(recent: DataFrame) -> DataFrame:
     rows = by_pollutant(
-        recent,
-        ["station_code", "hour_ts"],
+        recent.withColumn("hour", F.hour("hour_ts")),
+        ["station_code", "hour_ts", "hour"],
         actual="now.{p}",
         previous_value="back1.{p}",
         last="ln(back1.{p})",
@@ -64,45 +74,34 @@ def _examples(recent: DataFrame) -> DataFrame:
         third_last="ln(back3.{p})",
         day="{p}_day",
     )
-    return (
-        present(rows, "actual", "previous_value")
-        .selectExpr(
-            "*",
-            "hour(hour_ts) AS hour",
-            "coalesce(second_last - last, 0) AS one_back",
-            "coalesce(third_last - last, day - last) AS two_back",
-        )
-        .withColumn("to_median", F.expr("greatest(least(one_back, two_back), least(greatest(one_back, two_back), 0))"))
-        .withColumns(
-            {
-                "to_earlier": F.expr(_near("one_back", "to_median", _LARGEST_LEARNED_STEP)),
-                "to_day": F.expr("day - last"),
-            }
-        )
+    steps = present(rows, "actual", "previous_value").selectExpr(
+        "*",
+        "day - last AS to_day",
+        "coalesce(second_last - last, 0) AS to_second",
+        "coalesce(third_last, day) - last AS to_third",
     )
-
-
-def _near(value: str, centre: str, reach: float) -> str:
-    """The value, moved to within ``reach`` of the centre."""
-    return f"least(greatest({value}, {centre} - {reach}), {centre} + {reach})"
+    median = "greatest(least(to_second, to_third), least(greatest(to_second, to_third), 0))"
+    steps = steps.withColumn("to_median", F.expr(median))
+    return steps.withColumn("to_earlier", _without_spike(F.col("to_second")))
 
 
 def next_hour_forecasts(hourly: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the hours before ``cutoff`` and predict each later hour from its own past."""
-    examples = _examples(materialize(_with_recent_past(hourly)))
+    examples = _examples(staged(_with_recent_past(hourly)))
     is_past = F.col("hour_ts") < moment(cutoff)
-    training = examples.where(is_past).where("actual > 0 AND previous_value > 0")
-    step = F.expr(_near("ln(actual) - last", "to_median", _LARGEST_LEARNED_STEP))
-    sums = training.withColumn("value", step).groupBy(*_GROUP).agg(*_STEP_MODEL.sums())
-    models = _STEP_MODEL.solve(sums.where(F.col("n_rows") >= _MIN_EXAMPLES))
+    sums = (
+        examples.where(is_past)
+        .where("actual > 0 AND previous_value > 0")
+        .withColumn("value", _without_spike(F.expr("ln(actual) - last")))
+        .groupBy(*_GROUP)
+        .agg(*_STEP_MODEL.sums())
+    )
+    models = materialize(_STEP_MODEL.solve(sums.where(F.col("n_rows") >= _MIN_EXAMPLES)))
 
     # There is at most one model for each of the six pollutants and 24 hours.
-    scored = examples.where(~is_past).join(F.broadcast(materialize(models)), _GROUP, "left")
-    factor = f"exp({_near('coalesce(step, 0)', '0', _LARGEST_FORECAST_STEP)})"
-    return scored.withColumn("step", _STEP_MODEL.predict()).selectExpr(
-        *SERIES,
-        "hour_ts",
-        "actual",
-        "previous_value",
-        f"least(greatest(previous_value, 0) * {factor}, {sys.float_info.max}) AS predicted",
+    scored = examples.where(~is_past).join(F.broadcast(models), _GROUP, "left")
+    step = clamped(F.coalesce(_STEP_MODEL.predict(), F.lit(0.0)), _LONGEST_STEP)
+    predicted = clamped(F.expr("greatest(previous_value, 0)") * F.exp(step), sys.float_info.max)
+    return scored.select(
+        *SERIES, "hour_ts", "actual", "previous_value", predicted.alias("predicted")
     )

@@ -59,7 +59,8 @@ def _shortest_solution(system: DataFrame) -> DataFrame:
     return system.selectExpr("*", *cofactors).selectExpr("*", *invariants).selectExpr("*", *solution)
 
 
-def _snapped(value: str) -> str:
+def snapped(value: str) -> str:
+    """SQL for a coefficient, with rounding noise around zero given as zero."""
     return f"if(abs({value}) <= {_NEGLIGIBLE_COEFFICIENT}, 0, {value})"
 
 
@@ -129,8 +130,8 @@ class LeastSquares:
         return _shortest_solution(system).selectExpr(
             *keep,
             *scaler,
-            f"{_snapped(intercept)} AS intercept",
-            *(f"{_snapped(f'b{i}')} AS coef_{name}" for i, name in axes),
+            f"{snapped(intercept)} AS intercept",
+            *(f"{snapped(f'b{i}')} AS coef_{name}" for i, name in axes),
         )
 
     def standardized(self) -> dict[str, Column]:

@@ -1,7 +1,7 @@
 """Fault scores that use more than the calendar: an instrument's record, or its readings.
 
 Features are rounded to a few levels. The examples then collapse to counts per combination, on
-which a weighted logistic regression takes the same time for any amount of data.
+which a weighted logistic regression takes about the same time for any amount of data.
 """
 
 from __future__ import annotations
@@ -11,28 +11,28 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, fence, join_summary, materialize, present
+from airledger.distributed.frames import (
+    broadcast_if_small,
+    fence,
+    join_summary,
+    materialize,
+    present,
+    staged,
+)
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, day_of, moment
+from airledger.functions.numeric import clamped
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import with_statuses
-from airledger.schema import (
-    ABNORMAL_DATA,
-    INSTRUMENT,
-    MOMENT,
-    NORMAL,
-    POLLUTANTS,
-    TRAINING_CUTOFF,
-)
+from airledger.schema import ABNORMAL_DATA, INSTRUMENT, MOMENT, NORMAL, POLLUTANTS, TRAINING_CUTOFF
 
 _HASHED_FEATURES = 1 << 13
 
-# A short record is judged as if it began with this many ordinary days at this rate.
+# A short record is judged as if it began with this many days, of which one was abnormal.
 _PRIOR_DAYS = 15
-_PRIOR_RATE = 0.07
 
 _RECENT_READINGS = 8
 
@@ -45,64 +45,63 @@ def _scored(examples: DataFrame, features: Sequence[str], label: str, score: str
     """
     cells = materialize(
         examples.groupBy(*features).agg(
-            F.expr(f"count_if(NOT is_test AND {label}) AS n_positive"),
-            F.expr(f"count_if(NOT is_test AND NOT {label}) AS n_negative"),
+            F.expr(f"count_if(NOT is_test AND {label}) AS n_yes"),
+            F.expr(f"count_if(NOT is_test AND NOT {label}) AS n_no"),
         )
     )
-    n_cells, n_positive, n_negative = cells.selectExpr(
-        "count(*)", "coalesce(sum(n_positive), 0)", "coalesce(sum(n_negative), 0)"
-    ).first()
+    totals = cells.selectExpr("count(*)", "coalesce(sum(n_yes), 0)", "coalesce(sum(n_no), 0)")
+    n_cells, n_yes, n_no = totals.first()
     test = examples.where("is_test")
-    if not (n_positive and n_negative):
-        return test.withColumn(score, F.lit((n_positive + 1) / (n_positive + n_negative + 2)))
+    if not (n_yes and n_no):
+        return test.withColumn(score, F.lit((n_yes + 1) / (n_yes + n_no + 2)))
 
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*features], outputCol="features")
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
     cells = hasher.transform(cells)
-    training = cells.selectExpr("features", "stack(2, 1D, n_positive, 0D, n_negative) AS (label, n)")
-    learner = LogisticRegression(weightCol="n", regParam=1e-4, maxIter=25, tol=1e-4)
-    scores = learner.fit(training.where("n > 0")).transform(cells)
+    training = cells.selectExpr("features", "stack(2, 1D, n_yes, 0D, n_no) AS (label, n_rows)")
+    learner = LogisticRegression(weightCol="n_rows", regParam=1e-4, maxIter=25, tol=1e-4)
+    scores = learner.fit(training.where("n_rows > 0")).transform(cells)
     scores = scores.select(*features, vector_to_array("probability")[1].alias(score))
     return test.join(broadcast_if_small(scores, n_cells), list(features))
 
 
-def _past_rate(hits: str, days: str) -> str:
-    """The logarithm of a smoothed share of days, in steps of a tenth."""
-    share = f"(coalesce({hits}, 0) + {_PRIOR_DAYS * _PRIOR_RATE}D) / (coalesce({days}, 0) + {_PRIOR_DAYS})"
-    return f"rint(10 * ln({share}))"
+def _earlier_days(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _past_rate(*keys: str) -> Column:
+    """The logarithm, in tenths, of the smoothed share of ``n_abnormal`` in earlier ``n_days``."""
+    n_abnormal, n_days = (
+        F.coalesce(F.sum(column).over(_earlier_days(*keys)), F.lit(0))
+        for column in ("n_abnormal", "n_days")
+    )
+    return F.rint(10 * F.ln((n_abnormal + 1) / (n_days + _PRIOR_DAYS)))
 
 
 def instrument_risk(statuses: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """Each instrument's risk of logging abnormal data on each of its days from ``cutoff`` on.
 
     A day is judged only by earlier ones: how often the instrument and its station had abnormal
-    days, how densely it logs, and whether the day before ended in abnormal data.
+    days, how many hours a day it logs, and whether the day before ended in abnormal data.
     """
-    days = fence(
-        statuses.groupBy(*INSTRUMENT, day_of("ts").alias("day")).agg(
-            F.expr(f"bool_or(status = {ABNORMAL_DATA}) AS abnormal"),
-            F.expr(f"max_by(status, ts) = {ABNORMAL_DATA} AS ends_abnormal"),
-            F.count("*").alias("n_rows"),
-        )
+    days = statuses.groupBy(*INSTRUMENT, day_of("ts").alias("day")).agg(
+        F.expr(f"bool_or(status = {ABNORMAL_DATA}) AS abnormal"),
+        F.expr(f"max_by(status, ts) = {ABNORMAL_DATA} AS ends_abnormal"),
+        F.expr("bit_count(bit_or(shiftleft(1, hour(ts)))) AS n_hours"),
     )
-    earlier = "ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    at_station = f"OVER (PARTITION BY station_code {earlier})"
-    at_instrument = f"OVER (PARTITION BY station_code, item_code {earlier})"
+    days = fence(days).selectExpr("*", "int(abnormal) AS n_abnormal", "1 AS n_days")
     stations = (
         days.groupBy("station_code", "day")
-        .agg(F.count_if("abnormal").alias("n_abnormal"), F.count("*").alias("n_days"))
-        .selectExpr(
-            "station_code",
-            "day",
-            _past_rate(f"sum(n_abnormal) {at_station}", f"sum(n_days) {at_station}") + " AS station_rate",
-        )
+        .agg(F.sum("n_abnormal").alias("n_abnormal"), F.sum("n_days").alias("n_days"))
+        .select("station_code", "day", _past_rate("station_code").alias("station_rate"))
     )
+    earlier = _earlier_days(*INSTRUMENT)
+    last_ended_abnormal = F.expr("max(if(ends_abnormal, day, NULL))").over(earlier)
     features = {
-        "own_rate": _past_rate(f"count_if(abnormal) {at_instrument}", f"count(*) {at_instrument}"),
-        "density": f"rint(ln(least(coalesce(avg(n_rows) {at_instrument}, 8), 24)))",
-        "ongoing": f"max(if(ends_abnormal, day, NULL)) {at_instrument} <=> day - 1",
+        "own_rate": _past_rate(*INSTRUMENT),
+        "density": F.rint(F.log2(F.coalesce(F.avg("n_hours").over(earlier), F.lit(12)))),
+        "ongoing": last_ended_abnormal.eqNullSafe(F.col("day") - 1),
     }
-    own = days.withColumns({name: F.expr(feature) for name, feature in features.items()})
-    examples = join_summary(own, stations, ["station_code", "day"])
+    examples = join_summary(days.withColumns(features), stations, ["station_code", "day"])
     examples = materialize(examples.withColumn("is_test", F.col("day") >= day_of(moment(cutoff))))
     scored = _scored(examples, [*features, "station_rate"], "abnormal", "risk")
     return scored.select(*INSTRUMENT, "day", "abnormal", "risk")
@@ -111,7 +110,7 @@ def instrument_risk(statuses: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataF
 def _recent_readings(measurements: DataFrame) -> DataFrame:
     """For each station and time, the two wide rows before and the recent mean log levels."""
 
-    def past(window):
+    def past(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(-_RECENT_READINGS, -1)
         columns = {f"back{n}": F.lag("now", n).over(window) for n in (1, 2)}
         for p in POLLUTANTS.values():
@@ -122,8 +121,14 @@ def _recent_readings(measurements: DataFrame) -> DataFrame:
         F.struct(*for_each_pollutant("min_by({p}, ingest_seq) AS {p}")).alias("now"),
         *for_each_pollutant("ln(min_by({p}, ingest_seq)) AS {p}_log"),
     )
-    recent = [f"{p}_recent" for p in POLLUTANTS.values()]
-    return look_back(moments, ["station_code"], "ts", DAY, past).select(*MOMENT, "back1", "back2", *recent)
+    return look_back(moments, ["station_code"], "ts", DAY, past).select(
+        *MOMENT, "back1", "back2", *for_each_pollutant("{p}_recent")
+    )
+
+
+def _category(steps: str, reach: int) -> Column:
+    """A number of steps as one of the texts from ``-reach`` to ``reach``."""
+    return F.floor(clamped(F.expr(steps), reach)).cast("string")
 
 
 def reading_fault_scores(
@@ -135,30 +140,25 @@ def reading_fault_scores(
     a jump from the station's recent readings, a value that repeats, and the hour of day.
     """
     measurements = fence(measurements.drop("remark"))
-    labelled = with_statuses(measurements, log, lookup)
-    wide = materialize(fence(labelled).join(_recent_readings(measurements), list(MOMENT)))
+    labelled = fence(with_statuses(measurements, log, lookup))
+    wide = staged(labelled.join(_recent_readings(measurements), list(MOMENT)))
     rows = by_pollutant(
-        wide,
-        ["ingest_seq AS measurement_seq", *MOMENT],
+        wide.withColumn("hour", F.hour("ts").cast("string")),
+        ["ingest_seq AS measurement_seq", *MOMENT, "hour"],
         status="{p}_status",
         value="{p}",
-        usual="{p}_recent",
-        repeats="if({p} = back1.{p}, if({p} = back2.{p}, 2, 1), 0)",
+        change="ln({p}) - {p}_recent",
+        repeats="if({p} = back1.{p}, if({p} = back2.{p}, 'twice', 'once'), 'never')",
     )
+    sign = F.expr("CASE WHEN value < 0 THEN 'negative' WHEN value = 0 THEN 'zero' ELSE 'none' END")
+    level = F.concat("item_name", F.lit(" "), _category("2 * log2(value)", 40))
     features = {
-        "level": """CASE WHEN value IS NULL THEN 'missing' WHEN value < 0 THEN 'negative'
-                         WHEN value = 0 THEN 'zero'
-                         ELSE item_name || ' ' || int(least(greatest(2 * log2(value), -40), 40) + 40) END""",
-        "jump": "nvl2(ln(value) - usual, string(int(least(greatest(4 * (ln(value) - usual), -10), 10) + 10)), 'none')",
-        "stuck": "item_name || ' ' || repeats",
-        "hour": "string(hour(ts)) || if(repeats > 0, ' repeated', '')",
+        "level": F.coalesce(level, sign),
+        "jump": F.coalesce(_category("4 * change", 10), F.lit("none")),
+        "stuck": F.concat_ws(" ", "item_name", "repeats"),
+        "timing": F.concat_ws(" ", "hour", "repeats"),
     }
-    examples = present(rows, "status").withColumns(
-        {
-            "faulty": F.col("status") != NORMAL,
-            "is_test": F.col("ts") >= moment(cutoff),
-            **{name: F.expr(feature) for name, feature in features.items()},
-        }
-    )
+    labels = {"faulty": F.col("status") != NORMAL, "is_test": F.col("ts") >= moment(cutoff)}
+    examples = present(rows, "status").withColumns({**labels, **features})
     scored = _scored(examples, list(features), "faulty", "fault_score")
     return scored.select("measurement_seq", "item_name", *MOMENT, "faulty", "fault_score")

@@ -1,23 +1,55 @@
-"""Calendar models that spikes and fault values cannot pull far: Huber regression."""
+"""Calendar models that spikes and fault values cannot pull far: Huber regression.
+
+``cutoff`` is the ordinary fit's mean absolute residual. Each pass gives the rows that are further
+off than that a weight that shrinks with their distance, and fits again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, materialize
+from airledger.distributed.frames import (
+    broadcast_if_small,
+    materialize,
+    split_by_group_size,
+    staged,
+)
+from airledger.functions.clock import CALENDAR_FEATURES
 from airledger.functions.numeric import TOLERANCE
+from airledger.kernels.huber import huber_fit
 from airledger.models.forecast import CALENDAR_MODEL, bundle, fit_models, unbundle
-from airledger.schema import SERIES
+from airledger.models.regression import snapped
+from airledger.schema import MOMENT, POLLUTANTS, SERIES
 
+# The longest history that is fitted inside one task: over ten years of hourly rows.
+ROWS_PER_TASK = 100_000
 
-def fit_robust_models(history: DataFrame, n_passes: int = 10) -> DataFrame:
-    """Refit every model by iteratively reweighted least squares.
+_RESULT = ("cutoff", *CALENDAR_MODEL.fit_columns)
 
-    ``cutoff`` is the ordinary fit's mean absolute residual. Each pass gives the rows further
-    off than that a weight that shrinks with their distance, and gathers new sums for all models.
-    """
-    history = materialize(history)
+
+def _fit_in_tasks(history: DataFrame, n_passes: int) -> DataFrame:
+    """All passes for a station in one task, at the price of one shuffle."""
+
+    def fit_station(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        features = rows[list(CALENDAR_FEATURES)].to_numpy(dtype=float)
+        return pd.DataFrame(
+            (*key, name, *huber_fit(features, rows[column].to_numpy(), n_passes, TOLERANCE))
+            for name, column in POLLUTANTS.items()
+        )
+
+    schema = f"station_code bigint, item_name string, {', '.join(f'{c} double' for c in _RESULT)}"
+    fits = history.drop("ts").groupBy("station_code").applyInPandas(fit_station, schema)
+    return fits.selectExpr(*SERIES, *(f"{snapped(column)} AS {column}" for column in _RESULT))
+
+
+def _carried(*columns: str) -> list[Column]:
+    return [F.expr(f"any_value({column}) AS {column}") for column in columns]
+
+
+def _fit_across_tasks(history: DataFrame, n_passes: int) -> DataFrame:
+    """Each pass as an aggregate of weighted sums, to which every task adds the rows that it has."""
     models = materialize(bundle(fit_models(history).drop("n_rows", "last_ts")))
     n_stations = models.count()
 
@@ -25,21 +57,26 @@ def fit_robust_models(history: DataFrame, n_passes: int = 10) -> DataFrame:
         rows = unbundle(history.join(broadcast_if_small(current, n_stations), "station_code"))
         return rows.withColumn("distance", F.abs(F.col("value") - CALENDAR_MODEL.predict()))
 
-    def carried(*columns: str) -> list:
-        return [F.expr(f"any_value({column}) AS {column}") for column in columns]
-
-    fits = (
-        with_distances(models)
-        .groupBy(*SERIES)
-        .agg(
-            F.expr(f"if(avg(distance) < {TOLERANCE}, 0, avg(distance)) AS cutoff"),
-            *carried(*CALENDAR_MODEL.columns),
-        )
-    )
+    cutoff = F.expr(f"if(avg(distance) < {TOLERANCE}, 0, avg(distance)) AS cutoff")
+    fits = with_distances(models).groupBy(*SERIES).agg(cutoff, *_carried(*CALENDAR_MODEL.columns))
     weight = F.expr("if(cutoff = 0 OR distance <= cutoff, 1, cutoff / distance)")
     weighted = {"weight": weight, **CALENDAR_MODEL.standardized()}
-    sums = [*carried("cutoff", *CALENDAR_MODEL.scaler_columns), *CALENDAR_MODEL.sums("weight")]
+    sums = [*_carried("cutoff", *CALENDAR_MODEL.scaler_columns), *CALENDAR_MODEL.sums("weight")]
     for _ in range(n_passes):
         rows = with_distances(materialize(bundle(fits))).withColumns(weighted)
         fits = CALENDAR_MODEL.solve(rows.groupBy(*SERIES).agg(*sums), standardize=False)
-    return fits.select(*SERIES, "cutoff", *CALENDAR_MODEL.fit_columns)
+    return fits.select(*SERIES, *_RESULT)
+
+
+def fit_robust_models(
+    history: DataFrame, n_passes: int = 10, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The robust model of every station and pollutant.
+
+    A station with more than ``rows_per_task`` rows is never gathered in one place. It takes a
+    Spark job per pass instead, with the same result.
+    """
+    history = staged(history.select(*MOMENT, *CALENDAR_FEATURES, *POLLUTANTS.values()))
+    ordinary, busy = split_by_group_size(history, ["station_code"], rows_per_task)
+    fits = _fit_in_tasks(ordinary, n_passes)
+    return fits if busy is None else fits.unionByName(_fit_across_tasks(staged(busy), n_passes))

@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger import schema
+from airledger.errors import InputError
 from airledger.operators import cleaning, concentrations, validity
 from airledger.operators.lookup import only, resolve_pollutants
 from airledger.schema import Layout
-from airledger.sources.inputs import Inputs, Source, is_csv, read_raw, spread, typed
+from airledger.sources.files import Folder
+from airledger.sources.inputs import Inputs, Source, is_csv, read_raw, spread, typed, typed_faults
 from airledger.sources.uploads import read_upload_folder
 
+# Rows of one moment arrive one after another. Kept in one task, they fold before a shuffle.
+_FEED_NEIGHBOURS = 1_024
+
 
 class Network:
     """Lazy views of one set of inputs. An input is opened when it is first needed."""
 
     def __init__(self, spark: SparkSession, inputs: Source):
         self.spark = spark
-        self._inputs = inputs if isinstance(inputs, Inputs) else Inputs(inputs)
+        self.inputs = inputs if isinstance(inputs, Inputs) else Inputs(inputs)
         self._opened: dict[Layout, DataFrame] = {}
 
     def path(self, layout: Layout) -> str:
         """Where an input is."""
-        return self._inputs.locate(self.spark, layout)
+        return self.inputs.locate(self.spark, layout)
+
+    def feed_bytes(self) -> int:
+        """The stored size of the two feeds, as far as they are there."""
+        total = 0
+        for layout in schema.FEEDS:
+            with suppress(InputError):
+                total += Folder(self.spark, self.path(layout)).size()
+        return total
 
     def require(self, needs: Mapping[Layout, Collection[str]]) -> None:
         """Open these inputs now. Raises `InputError` if one is absent or lacks a listed column."""
@@ -41,7 +54,7 @@ class Network:
 
     def raw_feed(self, layout: Layout) -> DataFrame:
         """One of the two feeds as delivered, in enough partitions for the work of typing it."""
-        return spread(self.raw(layout), self.path(layout), "measurement_date")
+        return spread(self.raw(layout), self.path(layout), layout, _FEED_NEIGHBOURS)
 
     def _typed(self, layout: Layout) -> DataFrame:
         return typed(self.raw(layout), layout)
@@ -58,10 +71,8 @@ class Network:
 
     @cached_property
     def faults(self) -> DataFrame:
-        """The typed log rows with a fault status. Most other rows are dropped during the scan."""
-        raw = self.raw(schema.INSTRUMENT_LOG)
-        suspects = raw.where(F.col("instrument_status") != str(schema.NORMAL))
-        return typed(suspects, schema.INSTRUMENT_LOG).where(F.col("status") != schema.NORMAL)
+        """The typed log rows with a fault status."""
+        return typed_faults(self.raw(schema.INSTRUMENT_LOG))
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -84,7 +95,7 @@ class Network:
         path = self.path(schema.CSV_UPLOADS)
         if is_csv(self.spark, path):
             return read_upload_folder(self.spark, path)
-        return spread(self.raw(schema.CSV_UPLOADS), path, "upload_id")
+        return spread(self.raw(schema.CSV_UPLOADS), path, schema.CSV_UPLOADS)
 
     @cached_property
     def clean_measurements(self) -> DataFrame:

@@ -1,53 +1,94 @@
-"""Background levels: what is left of a series once its peaks are clipped away."""
+"""Background levels: what is left of a series once its peaks are clipped away.
+
+Each pass removes the values that lie too many standard deviations from the mean of those still
+kept. Passes read counts of distinct values, which are far fewer than the readings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, materialize, union_all
+from airledger.distributed.frames import (
+    broadcast_if_small,
+    materialize,
+    split_by_group_size,
+    union_all,
+)
 from airledger.functions.numeric import TOLERANCE, weighted_mean, weighted_stddev
 from airledger.operators.validity import long_readings
 from airledger.schema import SERIES
 
+# The most distinct values of one series that are clipped inside one task.
+VALUES_PER_TASK = 100_000
+
 
-def _summary(values: DataFrame, max_deviations: float, *carried: str) -> DataFrame:
+def _summary(values: DataFrame, max_deviations: float) -> DataFrame:
     reach = max_deviations * weighted_stddev(sample=False) + TOLERANCE
-    summary = values.groupBy(*SERIES, *carried).agg(
+    return values.groupBy(*SERIES, "n_readings", "n_rounds").agg(
         F.sum("weight").alias("n_kept"),
         weighted_mean().alias("baseline"),
         reach.alias("reach"),
         F.min("value").alias("min_kept"),
         F.max("value").alias("max_kept"),
     )
-    has_peaks = F.expr("greatest(max_kept - baseline, baseline - min_kept) > reach")
-    return summary.withColumn("has_peaks", has_peaks)
 
 
-def clipped_baselines(
-    valid: DataFrame, max_deviations: float = 3, max_passes: int = 10
-) -> DataFrame:
-    """Per station and pollutant, the mean after repeatedly removing values far from the mean.
+def _clip_in_tasks(histogram: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
+    """All passes as windows over the same partitions, so that they share one shuffle."""
+    over = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    total = f"sum(weight) {over}"
+    distance = f"abs(value - sum(value * weight) {over} / {total}) AS distance"
+    spread = f"sqrt(sum(weight * distance * distance) {over} / {total})"
+    far = f"> {max_deviations} * spread + {TOLERANCE}"
+    kept = histogram.selectExpr("*", f"{total} AS n_readings")
+    columns = kept.columns
+    kept = kept.selectExpr("*", "0 AS n_rounds")
+    for _ in range(max_passes):
+        kept = (
+            kept.selectExpr("*", distance)
+            .selectExpr("*", f"{spread} AS spread", f"max(distance) {over} AS furthest")
+            .where(f"NOT distance {far}")
+            .selectExpr(*columns, f"n_rounds + int(furthest {far}) AS n_rounds")
+        )
+    return _summary(kept, max_deviations)
 
-    Passes read counts of distinct values instead of readings, and only for the series that
-    still have peaks. The kept values always form a range, so two bounds describe them.
-    """
-    readings = long_readings(valid, "station_code")
-    histogram = materialize(readings.groupBy(*SERIES, "value").agg(F.sum("weight").alias("weight")))
-    state = _summary(histogram, max_deviations).withColumn("n_readings", F.col("n_kept"))
+
+def _clip_across_tasks(histogram: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
+    """A job per pass, for the series that still have peaks. Two bounds describe what is kept."""
+    state = _summary(histogram.selectExpr("*", "0 AS n_readings", "0 AS n_rounds"), max_deviations)
+    state = state.withColumn("n_readings", F.col("n_kept"))
+    has_peaks = F.expr("greatest(max_kept - baseline, baseline - min_kept) > reach")
     settled = []
-    n_passes = 0
-    while n_passes < max_passes:
+    for _ in range(max_passes):
         state = materialize(state)
-        peaked = state.where("has_peaks")
-        if not (n_peaked := peaked.count()):
+        if not (n_peaked := state.where(has_peaks).count()):
             break
-        settled.append(state.where("NOT has_peaks").withColumn("n_rounds", F.lit(n_passes)))
+        settled.append(state.where(~has_peaks))
+        peaked = state.where(has_peaks).withColumn("n_rounds", F.col("n_rounds") + 1)
         kept = histogram.join(broadcast_if_small(peaked, n_peaked), list(SERIES)).where(
             "value >= min_kept AND value <= max_kept AND abs(value - baseline) <= reach"
         )
-        state = _summary(kept, max_deviations, "n_readings")
-        n_passes += 1
-    return union_all([*settled, state.withColumn("n_rounds", F.lit(n_passes))]).select(
+        state = _summary(kept, max_deviations)
+    return union_all([*settled, state])
+
+
+def clipped_baselines(
+    valid: DataFrame,
+    max_deviations: float = 3,
+    max_passes: int = 10,
+    values_per_task: int = VALUES_PER_TASK,
+) -> DataFrame:
+    """Per station and pollutant, the mean and largest value that are left after clipping.
+
+    A series with more than ``values_per_task`` distinct values is never gathered in one place.
+    """
+    readings = long_readings(valid, "station_code")
+    histogram = materialize(readings.groupBy(*SERIES, "value").agg(F.sum("weight").alias("weight")))
+    ordinary, varied = split_by_group_size(histogram, SERIES, values_per_task)
+    parts = [_clip_in_tasks(ordinary, max_deviations, max_passes)]
+    if varied is not None:
+        parts.append(_clip_across_tasks(varied, max_deviations, max_passes))
+    return union_all(parts).select(
         *SERIES, "n_readings", "n_kept", "n_rounds", "baseline", "max_kept"
     )

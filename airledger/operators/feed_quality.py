@@ -44,24 +44,33 @@ def with_reasons(raw: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))
 
 
-def rejections(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Every row that cleaning drops, with its original cells, the reason and the row kept for it.
+def copy_groups(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Each usable ``content`` that occurs more than once, with the row that cleaning keeps of it.
 
-    Only contents that occur more than once are joined back to the feed.
+    All other contents fold into one row of nulls, so ``n_kept`` adds up to the clean rows.
     """
-    rows = with_reasons(raw, layout)
     readable = usable(typed(raw, layout))
     columns = content_columns(readable)
-    content = F.struct(*columns).alias("content")
-    repeated = materialize(
-        readable.groupBy(*columns)
-        .agg(F.min("ingest_seq").alias("duplicate_of"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-        .select(content, "duplicate_of")
+    groups = readable.groupBy(*columns).agg(
+        F.min("ingest_seq").alias("first"), F.count("*").alias("n")
+    )
+    repeated = groups.selectExpr(
+        f"if(n > 1, struct({', '.join(columns)}), NULL) AS content",
+        "if(n > 1, first, NULL) AS duplicate_of",
     )
+    return repeated.groupBy("content", "duplicate_of").agg(F.count("*").alias("n_kept"))
+
+
+def rejections(raw: DataFrame, layout: Layout, copies: DataFrame) -> DataFrame:
+    """Every row that cleaning drops, with its original cells, the reason and the row kept for it.
+
+    ``copies`` are the feed's `copy_groups`.
+    """
+    rows = with_reasons(raw, layout)
+    content = F.struct(*content_columns(rows.drop("reason", "delivered"))).alias("content")
     return (
         rows.select("ingest_seq", "reason", "delivered", content)
-        .join(repeated, "content", "left")
+        .join(copies, "content", "left")
         .where("reason IS NOT NULL OR ingest_seq > duplicate_of")
         .selectExpr(
             f"'{layout.name}' AS source",

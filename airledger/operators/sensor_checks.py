@@ -9,6 +9,8 @@ from airledger.distributed.frames import (
     broadcast_if_small,
     join_summary,
     materialize,
+    split_by_group_size,
+    staged,
     union_all,
 )
 from airledger.distributed.ordering import medians
@@ -39,18 +41,27 @@ def stuck_runs(
 
 
 def _with_spread_in_task(hourly: DataFrame) -> DataFrame:
-    columns = POLLUTANTS.values()
     over = "OVER (PARTITION BY hour_ts)"
-    rows = hourly.selectExpr("*", *(f"median({p}) {over} AS {p}_median" for p in columns))
-    rows = rows.selectExpr("*", *(f"median(abs({p} - {p}_median)) {over} AS {p}_mad" for p in columns))
-    keep = ["station_code", "hour_ts"]
-    return by_pollutant(rows, keep, value="{p}", network_median="{p}_median", network_mad="{p}_mad")
+    centres = for_each_pollutant(
+        f"count({{p}}) {over} AS {{p}}_stations", f"median({{p}}) {over} AS {{p}}_median"
+    )
+    spreads = for_each_pollutant(f"median(abs({{p}} - {{p}}_median)) {over} AS {{p}}_mad")
+    return by_pollutant(
+        hourly.select("*", *centres).select("*", *spreads),
+        ["station_code", "hour_ts"],
+        value="{p}",
+        n_stations="{p}_stations",
+        network_median="{p}_median",
+        network_mad="{p}_mad",
+    )
 
 
 def _with_spread_across_tasks(hourly: DataFrame) -> DataFrame:
     keys = ["item_name", "hour_ts"]
     rows = long_readings(hourly, "station_code", "hour_ts").withColumn("weight", F.lit(1))
-    rows = materialize(join_summary(rows, medians(rows, keys, "network_median"), keys))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_stations"))
+    centres = materialize(sizes.join(medians(rows, keys, "network_median"), keys))
+    rows = rows.join(broadcast_if_small(centres), keys)
     distances = rows.withColumn("value", F.expr("abs(value - network_median)"))
     return join_summary(rows, medians(distances, keys, "network_mad"), keys)
 
@@ -64,22 +75,15 @@ def network_outliers(
     """Station-hours further from the hour's network median than so many median deviations.
 
     Medians are exact. An hour's stations normally meet in one task; hours that have more than
-    ``stations_per_task`` of them are found first and get their medians by counting instead.
+    ``stations_per_task`` of them get their medians by counting across tasks instead.
     """
-    hourly = materialize(hourly)
-    counts = for_each_pollutant("count({p}) AS {p}_stations")
-    sizes = materialize(hourly.groupBy("hour_ts").agg(F.count("*").alias("n_stations"), *counts))
-    crowded = f"n_stations > {stations_per_task}"
-    n_hours, n_crowded = sizes.selectExpr("count(*)", f"count_if({crowded})").first()
-    sized = hourly.join(broadcast_if_small(sizes, n_hours), "hour_ts").withColumns(
-        {p: F.expr(f"if({p}_stations >= {min_stations}, {p}, NULL)") for p in POLLUTANTS.values()}
-    )
-    parts = [_with_spread_in_task(sized.where(f"NOT {crowded}"))]
-    if n_crowded:
-        parts.append(_with_spread_across_tasks(sized.where(crowded)))
+    ordinary, crowded = split_by_group_size(staged(hourly), ["hour_ts"], stations_per_task)
+    parts = [_with_spread_in_task(ordinary)]
+    if crowded is not None:
+        parts.append(_with_spread_across_tasks(crowded))
     return (
         union_all(parts)
-        .where(f"network_mad > {TOLERANCE}")
+        .where(f"n_stations >= {min_stations} AND network_mad > {TOLERANCE}")
         .where(f"abs(value - network_median) > {max_deviations} * network_mad + {TOLERANCE}")
         .selectExpr(*SERIES, "hour_ts", "value AS mean_value", "network_median", "network_mad")
     )

@@ -14,8 +14,8 @@ from airledger.schema import INSTRUMENT, NORMAL
 PERCENTILES = (50, 90, 98)
 
 # A month is summarised by this many evenly spaced quantiles, each off by at most one part in
-# _RANK_ACCURACY. Together that misplaces an estimate by less than 0.2% of the readings.
-_QUANTILE_POINTS = 1_000
+# _RANK_ACCURACY. Together that misplaces an estimate by at most 0.3% of the readings.
+_QUANTILE_POINTS = 250
 _RANK_ACCURACY = 1_000
 
 # Theta sketches of 2**15 hashes are exact up to that count and have 0.6% standard error beyond.
@@ -100,12 +100,13 @@ def frequent_faults(log: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch", "sum(n_rows) AS n_faults"
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch"),
+        F.sum("n_rows").alias("n_faults"),
     )
     return (
-        merged.where("n_faults > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_ITEMS}))", "n_faults")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_ITEMS}))", "n_faults")
         .where(F.col("count") >= min_share * F.col("n_faults"))
         .selectExpr(
             *(f"bigint(split(item, ',')[{index}]) AS {name}" for index, name in enumerate(key)),

@@ -12,14 +12,12 @@ from airledger.operators import feed_quality, validity
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.operators.lookup import with_item_names
 from airledger.operators.revisions import mark_first_statuses
-from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS
+from airledger.schema import FEEDS
 from airledger.session import output_folder
 from airledger.sources.inputs import Source
 from airledger.sources.tables import Table
 from airledger.sources.uploads import upload_rows
 
-_FEEDS = (MEASUREMENTS, INSTRUMENT_LOG)
-
 
 def _stored(rows: DataFrame, out: str | None, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
@@ -88,16 +86,14 @@ def valid_readings(spark: SparkSession, data: Source, out: str | None = None) ->
 
 def rejected_rows(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Quarantine every raw row that cleaning drops, and tell why."""
-    network = Network(spark, data)
-    feeds = {layout: network.raw_feed(layout) for layout in _FEEDS}
-    rejected = ingest.quarantine_rows(feeds, output_folder(spark, out))
+    rejected = ingest.quarantine_rows(Network(spark, data), output_folder(spark, out))
     return rejected.select("source", "ingest_seq", "reason", "duplicate_of")
 
 
 def cell_quality_profile(spark: SparkSession, data: Source) -> DataFrame:
     """Null, junk and negative cells per raw column, which shows what typing throws away."""
     network = Network(spark, data)
-    return union_all(feed_quality.cell_profile(network.raw_feed(feed), feed) for feed in _FEEDS)
+    return union_all(feed_quality.cell_profile(network.raw_feed(feed), feed) for feed in FEEDS)
 
 
 def conflicting_statuses(spark: SparkSession, data: Source) -> DataFrame:
@@ -114,4 +110,4 @@ def reading_status_reconciliation(spark: SparkSession, data: Source) -> DataFram
 def late_arrivals(spark: SparkSession, data: Source) -> DataFrame:
     """How far out of order each station delivers, which tells how long results must stay open."""
     network = Network(spark, data)
-    return union_all(feed_quality.lateness(network.raw(feed), feed) for feed in _FEEDS)
+    return union_all(feed_quality.lateness(network.raw(feed), feed) for feed in FEEDS)

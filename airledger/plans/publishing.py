@@ -14,19 +14,19 @@ from airledger.sources.inputs import Source
 
 def air_quality_report_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Answer the six standing questions from the raw feeds and write ``questions.json``."""
-    return report.run(Network(spark, data), output_folder(spark, out))
+    return report.run(Network(spark, data), output_folder(spark, out)).answers
 
 
 def concentration_forecast_job(
     spark: SparkSession, data: Source, out: str | None = None
 ) -> DataFrame:
     """Forecast every hour of every request and write ``predictions_task_2.json``."""
-    return forecast.run(Network(spark, data), output_folder(spark, out))
+    return forecast.run(Network(spark, data), output_folder(spark, out)).answers
 
 
 def fault_prediction_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Predict the faulty hours of every request and write ``predictions_task_3.json``."""
-    return faults.run(Network(spark, data), output_folder(spark, out))
+    return faults.run(Network(spark, data), output_folder(spark, out)).answers
 
 
 def run_all_jobs(

@@ -73,6 +73,7 @@ MEASUREMENTS = Layout("measurements", "ingest_seq", (_TIME, _STATION, *_VALUES,
 INSTRUMENT_LOG = Layout(
     "instrument_log", "ingest_seq", (_TIME, _STATION, _ITEM_CODE, _STATUS, _REMARK)
 )
+FEEDS = (MEASUREMENTS, INSTRUMENT_LOG)
 POLLUTANT_FILE = Layout("pollutants", "line_no", (_ITEM_CODE, _ITEM_NAME, *_LIMITS))
 FORECAST_REQUESTS = Layout("forecast_requests", "request_id", _REQUEST)
 FAULT_REQUESTS = Layout("fault_requests", "request_id", _REQUEST)
@@ -85,3 +86,8 @@ CSV_UPLOADS = Layout(
         Field("Content", "content", "text", required=True),
     ),
 )
+
+LAYOUTS = {
+    layout.name: layout
+    for layout in (*FEEDS, POLLUTANT_FILE, FORECAST_REQUESTS, FAULT_REQUESTS, CSV_UPLOADS)
+}

@@ -10,11 +10,40 @@ from pyspark.sql import SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where each Column was made costs about ten calls into the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A feed takes 5 to 15 bytes a row as Parquet and ten times that in memory, so tasks should get
+# less of it than Spark's defaults give them.
+_FEED_BYTES_PER_TASK = 32 << 20
+
+# Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
+_MAX_TASKS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. No result depends on a session setting."""
-    builder = SparkSession.builder.appName("airledger").config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """The active session, or else a new one. No result depends on a session setting."""
+    builder = SparkSession.builder.appName("airledger")
+    builder = builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def size_tasks(spark: SparkSession, feed_bytes: int) -> None:
+    """Fit scans and shuffles to the size of the feeds, unless the application was told how.
+
+    The number of shuffle partitions is an upper limit, from which adaptive execution merges.
+    """
+    task_bytes = max(_FEED_BYTES_PER_TASK, feed_bytes // _MAX_TASKS)
+    fitted = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.shuffle.partitions": max(task_slots(spark), feed_bytes // task_bytes),
+    }
+    for setting, value in fitted.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.distributed.frames import broadcast_if_small, materialize
-from airledger.functions.clock import day_of, month_start
 from airledger.sources.files import Folder
 
 
-def by_month(rows: DataFrame) -> DataFrame:
-    """Rows ready to be stored: ``month_start`` lets readers skip folders, and ``day`` row groups."""
-    dated = rows.withColumn("day", day_of("ts")).withColumn("month_start", month_start("day"))
-    return dated.hint("rebalance", "month_start")
+def dated(rows: DataFrame) -> DataFrame:
+    """Add ``month_start``, by which readers skip folders, and ``day``, by which they skip pages."""
+    return rows.selectExpr("*", "date(ts) AS day", "trunc(date(ts), 'month') AS month_start")
 
 
 class StationDays:
@@ -32,7 +30,7 @@ class StationDays:
         self.months = sorted({day.replace(day=1) for day in self._days})
 
     def select(self, stored: DataFrame) -> DataFrame:
-        """The rows of these station-days, among rows that were stored `by_month`."""
+        """The rows of these station-days, among rows that were stored `dated`."""
         for column, dates in (("month_start", self.months), ("day", self._days)):
             listed = ", ".join(f"DATE '{day}'" for day in dates)
             stored = stored.where(f"{column} IN ({listed})" if dates else F.lit(False))
@@ -64,7 +62,7 @@ class Archive:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored, with their ``day``."""
         load = f"load-{uuid.uuid4().hex}"
-        writer = by_month(rows).withColumn("load", F.lit(load)).write.mode("append")
+        writer = dated(rows).withColumn("load", F.lit(load)).write.mode("append")
         writer.partitionBy("month_start", "load").parquet(self._folder.path)
         written = f"month_start=*/load={load}"
         return self._read([written] if self._folder.names(written) else [])

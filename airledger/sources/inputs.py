@@ -7,11 +7,12 @@ from collections.abc import Collection
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.distributed.frames import fence
 from airledger.errors import InputError
 from airledger.functions.cells import read_field
-from airledger.schema import Field, Layout
+from airledger.schema import INSTRUMENT_LOG, NORMAL, Field, Layout
 from airledger.session import task_slots
 from airledger.sources.csv_feeds import read_csv_feed
 from airledger.sources.files import Folder
@@ -89,15 +90,18 @@ def read_raw(
         raise InputError(f"Cannot read {layout.name} from {path}") from error
 
 
-def spread(raw: DataFrame, path: str, by: str) -> DataFrame:
+def spread(raw: DataFrame, path: str, layout: Layout, neighbours: int = 1) -> DataFrame:
     """Share out an input that has too few splits to keep the cluster busy with its typing.
 
-    Larger inputs are returned as they are, so this never shuffles more than 2 MB per task slot.
+    Rows are dealt by their unique arrival number, ``neighbours`` at a time, so no content can
+    unbalance the shares. Larger inputs are returned as they are: this never shuffles more than
+    2 MB of files per task slot.
     """
     spark = raw.sparkSession
     slots = task_slots(spark)
-    few_splits = _WORTH_SPREADING_BYTES < Folder(spark, path).size() < slots * _SPLIT_BYTES / 2
-    return raw.repartition(slots, by) if few_splits else raw
+    if not _WORTH_SPREADING_BYTES < Folder(spark, path).size() < slots * _SPLIT_BYTES / 2:
+        return raw
+    return raw.repartition(slots, F.expr(f"{layout.order} DIV {neighbours}"))
 
 
 def typed(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -105,3 +109,9 @@ def typed(raw: DataFrame, layout: Layout) -> DataFrame:
     fields = {field.column: field for field in layout.fields}
     columns = [read_field(fields[name]) if name in fields else name for name in raw.columns]
     return fence(raw.select(*columns))
+
+
+def typed_faults(raw_log: DataFrame) -> DataFrame:
+    """Type just the log rows with a fault status. Most others are dropped during the scan."""
+    suspects = raw_log.where(f"instrument_status != '{NORMAL}'")
+    return typed(suspects, INSTRUMENT_LOG).where(f"status != {NORMAL}")

@@ -14,7 +14,7 @@ from airledger.functions import csv_text
 from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS
 from airledger.sources.inputs import typed
 
-FEEDS = {"measurement": MEASUREMENTS, "instrument": INSTRUMENT_LOG}
+_LAYOUTS = {"measurement": MEASUREMENTS, "instrument": INSTRUMENT_LOG}
 ACCEPTED = "accepted"
 
 
@@ -42,11 +42,11 @@ def _verdict() -> Column:
     """The first reason to refuse an upload, from its ``feed``, ``lines`` and ``names``."""
     feed = F.col("feed")
     verdict = (
-        F.when(feed.isNull() | ~feed.isin(*FEEDS), "unknown_feed")
+        F.when(feed.isNull() | ~feed.isin(*_LAYOUTS), "unknown_feed")
         .when(F.col("names").isNull(), "empty")
         .when(F.exists("lines", csv_text.is_badly_quoted), "bad_quoting")
     )
-    for name, layout in FEEDS.items():
+    for name, layout in _LAYOUTS.items():
         required = F.lit([field.header for field in layout.fields if field.required])
         lacks_one = F.size(F.array_except(required, "names")) > 0
         verdict = verdict.when((feed == name) & lacks_one, "missing_column")
@@ -70,7 +70,7 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
 
 def upload_rows(uploads: DataFrame, feed: str) -> DataFrame:
     """Every data line of the feed's accepted uploads, typed, with ``upload_id`` and ``line_no``."""
-    layout = FEEDS[feed]
+    layout = _LAYOUTS[feed]
     positions = {
         field.column: csv_text.position_of("names", field.header) for field in layout.fields
     }

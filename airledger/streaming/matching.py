@@ -10,14 +10,14 @@ from airledger.functions.clock import day_of
 from airledger.jobs.daily import DailyTable, daily_means_table, mix_feeds, unmix_feeds
 from airledger.operators.lookup import with_limits, with_positions
 from airledger.operators.reshape import by_pollutant
-from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS, MOMENT, SERIES
+from airledger.schema import FEEDS, MOMENT, SERIES
 from airledger.streaming.base import StreamJob
 
 
 class MatchingJob(StreamJob):
     """A job on both feeds. The pollutant lookup is fixed for as long as the job runs."""
 
-    feeds = (MEASUREMENTS, INSTRUMENT_LOG)
+    feeds = FEEDS
 
     def __init__(self, lookup: DataFrame, folder: str):
         super().__init__(lookup.sparkSession, folder)

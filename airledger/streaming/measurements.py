@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import cached, union_all
-from airledger.functions.clock import calendar_features, day_of, moment
+from airledger.functions.clock import calendar_features, moment
 from airledger.jobs.daily import DailyTable
 from airledger.models.forecast import CALENDAR_MODEL, fit_models, history_sums, next_hours
 from airledger.models.forecast_errors import daily_errors
 from airledger.operators.cleaning import complete, forecast_history
 from airledger.operators.feed_quality import with_reasons
 from airledger.schema import MEASUREMENTS, SERIES, TRAINING_CUTOFF, Layout
-from airledger.sources.archive import StationDays, by_month
+from airledger.sources.archive import StationDays, dated
 from airledger.sources.tables import Table
 from airledger.streaming.base import StreamJob
 
@@ -24,9 +24,9 @@ def _append_unseen(table: Table, rows: DataFrame, batch: int) -> None:
         return
     unseen = rows.distinct()
     if table.exists():
-        touched = StationDays(rows.withColumn("day", day_of("ts")))
+        touched = StationDays(dated(rows))
         unseen = unseen.subtract(touched.select(table.read()).select(*rows.columns))
-    table.add(by_month(unseen), batch)
+    table.add(dated(unseen).sortWithinPartitions("month_start", "day"), batch)
 
 
 class CleanMeasurements(StreamJob):

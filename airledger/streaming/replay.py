@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 
 from airledger.distributed.ordering import even_bounds, with_blocks
 from airledger.network import Network
-from airledger.session import task_slots
+from airledger.schema import Layout
 from airledger.sources.files import Folder
 from airledger.streaming.base import StreamJob
 
-_MIN_FILE_ROWS = 20_000
 
-
-def _cut_into_deliveries(raw: DataFrame, folder: Folder, name: str, n_deliveries: int) -> None:
-    """Store the rows unchanged in folders of about equal size, each with a file per task slot."""
-    blocks = with_blocks(raw, "ingest_seq", even_bounds(raw, "ingest_seq", n_deliveries))
-    file_rows = raw.count() // (n_deliveries * task_slots(raw.sparkSession))
-    writer = blocks.write.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS))
+def _cut_into_deliveries(
+    network: Network, layout: Layout, folder: Folder, name: str, n_deliveries: int
+) -> None:
+    """Store a feed's rows unchanged in folders of about equal size. An empty feed gives one."""
+    raw = network.raw(layout)
+    bounds = even_bounds(raw, layout.order, n_deliveries)
     with folder.draft() as draft:
-        writer.partitionBy("block").parquet(folder.locate(draft))
+        if bounds:
+            blocks = with_blocks(network.raw_feed(layout), layout.order, bounds)
+            blocks.write.partitionBy("block").parquet(folder.locate(draft))
+        else:
+            raw.write.parquet(folder.locate(f"{draft}/block=0"))
         folder.move(draft, name)
 
 
@@ -33,7 +36,7 @@ def replay(job: StreamJob, network: Network, n_deliveries: int = 3) -> DataFrame
     for layout in job.feeds:
         folder.create(f"inbox/{layout.name}")
         if not folder.exists(pending := f"pending/{layout.name}"):
-            _cut_into_deliveries(network.raw(layout), folder, pending, n_deliveries)
+            _cut_into_deliveries(network, layout, folder, pending, n_deliveries)
     for number in range(n_deliveries):
         for layout in job.feeds:
             if folder.exists(delivery := f"pending/{layout.name}/block={number}"):

@@ -11,8 +11,9 @@ from airledger.functions.clock import HOUR, day_of, second_number
 from airledger.jobs.daily import DailyTable
 from airledger.operators.cleaning import STATUS_KEY, clean, usable
 from airledger.operators.reliability import fault_counts
-from airledger.schema import ABNORMAL_DATA, INSTRUMENT, INSTRUMENT_LOG, MOMENT, NORMAL
+from airledger.schema import ABNORMAL_DATA, INSTRUMENT, INSTRUMENT_LOG, MOMENT, NORMAL, Layout
 from airledger.sources.archive import Archive, StationDays
+from airledger.sources.inputs import typed_faults
 from airledger.sources.tables import Table
 from airledger.streaming.base import StreamJob
 
@@ -83,8 +84,11 @@ class FaultSessions(StreamJob):
         self._max_gap = max_gap
         self.table = Table(spark, f"{folder}/result", key=["station_code", "start_ts"])
 
-    def prepare(self, log: DataFrame) -> DataFrame:
-        return usable(log).where(F.col("status") != NORMAL).select(*STATUS_KEY, "status")
+    def read_cells(self, raw: DataFrame, layout: Layout) -> DataFrame:
+        return typed_faults(raw)
+
+    def prepare(self, faults: DataFrame) -> DataFrame:
+        return usable(faults).select(*STATUS_KEY, "status")
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The spans of every incident that has an ``is_new`` one, with the incident's bounds.

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airledger.plans import sql
-from tests.networks import LAYOUTS
+from airledger.schema import LAYOUTS
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ def runs(*names: str, on: Sequence[str] = ("messy", "sf0.01")) -> pytest.MarkDec
     return pytest.mark.parametrize("run", cases, indirect=True, ids="-".join)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once the rows have been fetched, it shows what was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def query(folder: str, text: str) -> pa.Table:
     """The result of SQL over the tables in a folder."""
     with duckdb.connect() as connection:

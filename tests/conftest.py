@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from airledger.plans import catalog
 from airledger.session import build_session
-from tests.compare import Run
+from tests.compare import Run, physical_plan
 from tests.networks import PLAIN_POLLUTANTS, write_messy_network, write_network
 
 
@@ -55,8 +55,7 @@ def started_runs(
 
     def execute(name: str, dataset: str) -> Run:
         result = catalog()[name](spark, data[dataset])
-        rows = result.toArrow()
-        return Run(name, data[dataset], rows, result._jdf.queryExecution().executedPlan().toString())
+        return Run(name, data[dataset], result.toArrow(), physical_plan(result))
 
     pool = ThreadPoolExecutor(4)
     yield {key: pool.submit(execute, *key) for key in wanted}

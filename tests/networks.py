@@ -16,18 +16,6 @@ from pyspark.sql.types import StructType
 
 from airledger import schema
 
-LAYOUTS = {
-    layout.name: layout
-    for layout in (
-        schema.MEASUREMENTS,
-        schema.INSTRUMENT_LOG,
-        schema.POLLUTANT_FILE,
-        schema.FORECAST_REQUESTS,
-        schema.FAULT_REQUESTS,
-        schema.CSV_UPLOADS,
-    )
-}
-
 HOUR = timedelta(hours=1)
 
 PLAIN_POLLUTANTS = [
@@ -62,7 +50,7 @@ def write_table(path: Path, layout: schema.Layout, rows: Sequence[tuple]) -> Non
 
 def write_network(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write all six inputs. Rows arrive in the order given but are stored shuffled."""
-    for name, layout in LAYOUTS.items():
+    for name, layout in schema.LAYOUTS.items():
         rows = [(7 * number + 3, *row) for number, row in enumerate(tables.get(name, ()))]
         random.Random(0).shuffle(rows)
         write_table(folder / f"{name}.parquet", layout, rows)

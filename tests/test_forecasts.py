@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 
 from airledger import Network
-from airledger.models import next_hour
+from airledger.models import next_hour, robust
 from airledger.plans import forecasts, publishing
 from airledger.schema import POLLUTANTS
-from tests.compare import assert_same, runs
+from tests.compare import assert_same, runs, stated
 from tests.networks import HOUR, write_network
 
 CUTOFF = pd.Timestamp("2023-01-01")
@@ -189,6 +189,12 @@ def test_robust_models(run):
     assert_same(run.rows, robust_fits(standard_models(run)))
 
 
+def test_robust_models_of_busy_stations_are_the_same(spark, data):
+    found = robust.fit_robust_models(Network(spark, data["messy"]).history, rows_per_task=1)
+    history = stated(data["messy"], "complete_measurements").to_pandas()
+    assert_same(found, robust_fits(fit_all(history)))
+
+
 @runs("stream_forecast_refresh")
 def test_streamed_models_equal_those_of_the_whole_history(run):
     expected = []

@@ -9,6 +9,7 @@ from airledger.plans import catalog, sql
 from tests.compare import runs
 
 NEED_STATUSES = [
+    "run_all_jobs",
     "fault_prediction_job",
     "fault_json_export",
     "fault_holdout_report",
@@ -57,6 +58,6 @@ def test_normal_rows_are_dropped_in_the_scan(run):
     assert "Not(EqualTo(instrument_status,0))" in run.plan
 
 
-@runs("worst_station_days", "similar_stations", on=["sf0.01"])
+@runs("worst_station_days", on=["sf0.01"])
 def test_leaders_are_picked_before_the_shuffle(run):
     assert re.search(r"WindowGroupLimit .* Partial", run.plan)

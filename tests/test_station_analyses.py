@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,9 +10,9 @@ import pandas as pd
 
 from airledger import Network
 from airledger.models import site_types
-from airledger.operators import drift, sensor_checks, similarity
+from airledger.operators import baselines, drift, sensor_checks, similarity
 from airledger.schema import POLLUTANTS
-from tests.compare import assert_same, runs, stated
+from tests.compare import assert_same, physical_plan, runs, stated
 from tests.networks import frame
 
 
@@ -30,6 +31,11 @@ def test_baselines(run):
     assert_same(run.rows, clipped(run.stated("valid_readings")))
 
 
+def test_baselines_of_varied_series_are_the_same(spark, data):
+    found = baselines.clipped_baselines(Network(spark, data["messy"]).valid(), values_per_task=60)
+    assert_same(found, clipped(stated(data["messy"], "valid_readings").to_pandas()))
+
+
 def k_means(profiles: pd.DataFrame, max_passes: int = 20) -> list[tuple]:
     points = profiles.sort_index().to_numpy()
     centres, clusters = points[:4].copy(), None
@@ -83,6 +89,8 @@ def test_partners_do_not_depend_on_the_blocks(spark):
     series = similarity.daily_series(frame(spark, rows, "station_code bigint, day date, mean_value double"))
     for block_stations in (6, 100):
         assert_same(similarity.best_partners(series, block_stations=block_stations), expected)
+    tiled = similarity.best_partners(series, block_stations=6)
+    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(tiled))
 
 
 def test_outliers_of_crowded_hours_are_the_same(spark, data):
