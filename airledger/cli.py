@@ -73,7 +73,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airledger", description="Air-quality analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="airledger", description="Air-quality analytics on Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     located = argparse.ArgumentParser(add_help=False)

@@ -53,7 +53,8 @@ def even_bounds(rows: DataFrame, column: str, n_blocks: int) -> list[float]:
     return sorted(set(rows.approxQuantile(column, shares, 0.1 / n_blocks))) if shares else []
 
 
-def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
+    """The rows of the same key that come before this one. For groups of bounded size only."""
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -70,9 +71,9 @@ def with_earlier_max(
     carried = (
         rows.groupBy(*block)
         .agg(F.max(value).alias(value), F.min(order).alias(order))
-        .select(*block, F.max(value).over(_earlier(keys, order)).alias(name))
+        .select(*block, F.max(value).over(earlier_rows(keys, order)).alias(name))
     )
-    in_block = F.max(value).over(_earlier(block, order))
+    in_block = F.max(value).over(earlier_rows(block, order))
     return rows.join(carried, block, "left").withColumn(name, F.greatest(name, in_block))
 
 
@@ -88,7 +89,7 @@ def _slices(rows: DataFrame, keys: Sequence[str], cut: str) -> DataFrame:
 
 def _slice_at_rank(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The slice that holds each wanted rank, with the rank counted from the slice's start."""
-    below = F.coalesce(F.sum("weight").over(_earlier([*keys, "statistic"], "low")), F.lit(0))
+    below = F.coalesce(F.sum("weight").over(earlier_rows([*keys, "statistic"], "low")), F.lit(0))
     return slices.withColumn("rank", F.col("rank") - below).where("rank BETWEEN 1 AND weight")
 
 

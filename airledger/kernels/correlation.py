@@ -72,7 +72,7 @@ class BlockMatcher:
     def _correlate_pair(
         self, days_a: np.ndarray, means_a: np.ndarray, days_b: np.ndarray, means_b: np.ndarray
     ) -> float:
-        """One pair from its values, for series that are flat, or nearly so, on their shared days."""
+        """One pair from its values, for series that are nearly flat on their shared days."""
         _, at_a, at_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
         a, b = means_a[at_a], means_b[at_b]
         return np.corrcoef(a, b)[0, 1] if min(np.ptp(a), np.ptp(b)) > self.min_range else np.nan

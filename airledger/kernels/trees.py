@@ -1,8 +1,8 @@
 """Growing and applying a task's share of a forest's classification trees.
 
 Training data are counts: a row per combination of feature values and status. A tree is a set of
-arrays with an entry per node, level by level. ``feature`` is -1 at a leaf. ``target`` is an inner
-node's left child, which its right child follows, or a leaf's row in the table ``shares``.
+arrays. ``feature``, ``threshold`` and ``child`` have an entry per node; the feature is -1 at a
+leaf, and a right child follows the left one. The ``leaf`` arrays list the statuses in each leaf.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ import numpy as np
 import pandas as pd
 
 TREE_COLUMNS = (
-    "tree int, statuses array<bigint>, feature array<int>, threshold array<double>, "
-    "target array<int>, shares array<double>"
+    "tree int, feature array<int>, threshold array<double>, child array<int>, "
+    "leaf array<int>, leaf_status array<bigint>, leaf_share array<double>"
 )
 
 
@@ -36,8 +36,9 @@ def _best_cuts(
     right = totals.cumsum(axis=0)[node[inner]] - histogram.cumsum(axis=0)[inner]
     sides = totals[node[inner]] - right, right
     purity, following = np.full((n_nodes, n_bins), -np.inf), np.zeros((n_nodes, n_bins), dtype=int)
-    purity[node[inner], cut[inner]] = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
-    following[node[inner], cut[inner]] = cut[inner + 1]
+    cuts = node[inner], cut[inner]
+    purity[cuts] = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in sides)
+    following[cuts] = cut[inner + 1]
     best = np.arange(n_nodes), purity.argmax(axis=1)
     return purity[best], best[1], following[best]
 
@@ -53,7 +54,7 @@ def _varying(bins: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
 def _grow_tree(
     bins: np.ndarray,
     values: np.ndarray,
-    labels: np.ndarray,
+    statuses: np.ndarray,
     weights: np.ndarray,
     max_depth: int | None,
     random: np.random.Generator,
@@ -64,9 +65,10 @@ def _grow_tree(
     them. A node tries the square root of the number of features, drawn from those that vary.
     """
     n_features, n_bins = values.shape
-    n_classes = labels.max() + 1
+    classes, labels = np.unique(statuses, return_inverse=True)
+    n_classes = len(classes)
     node = np.zeros(len(labels), dtype=int)
-    n_nodes, next_node, next_leaf = 1, 1, 0
+    first_node, n_nodes = 0, 1
     levels = []
     for depth in count():
         rows, nodes = np.arange(len(node)), np.arange(n_nodes)
@@ -83,14 +85,16 @@ def _grow_tree(
         feature, below, above = drawn[best], below[best], above[best]
 
         splits = varies.any(axis=1) & ((totals > 0).sum(axis=1) > 1) & (depth != max_depth)
-        child, leaf = 2 * (splits.cumsum() - 1), (~splits).cumsum() - 1
-        leaves = totals[~splits]
+        child = 2 * (splits.cumsum() - 1)
+        leaf, label = np.nonzero(totals * ~splits[:, None])
         levels.append(
             {
                 "feature": np.where(splits, feature, -1).astype(np.int32),
                 "threshold": (values[feature, below] + values[feature, above]) / 2 * splits,
-                "target": np.where(splits, next_node + child, next_leaf + leaf).astype(np.int32),
-                "shares": (leaves / leaves.sum(axis=1, keepdims=True)).ravel(),
+                "child": np.where(splits, first_node + n_nodes + child, -1).astype(np.int32),
+                "leaf": (first_node + leaf).astype(np.int32),
+                "leaf_status": classes[label],
+                "leaf_share": totals[leaf, label] / totals.sum(axis=1)[leaf],
             }
         )
         if not splits.any():
@@ -98,8 +102,7 @@ def _grow_tree(
         going = np.flatnonzero(splits[node])
         node = (child[node] + (bins[feature[node], rows] > below[node]))[going]
         bins, labels, weights = bins.take(going, axis=1), labels[going], weights[going]
-        n_nodes = 2 * splits.sum()
-        next_node, next_leaf = next_node + n_nodes, next_leaf + len(leaves)
+        first_node, n_nodes = first_node + n_nodes, 2 * splits.sum()
 
 
 def grow_trees(
@@ -118,30 +121,29 @@ def grow_trees(
     levels, bins = zip(*(np.unique(counts[name], return_inverse=True) for name in features))
     values = np.array([np.resize(level, max(map(len, levels))) for level in levels], dtype=float)
     bins = np.array(bins)
-    n_rows, weights = counts["n_rows"].to_numpy(), counts["weight"].to_numpy()
+    statuses, n_rows, weights = (counts[name].to_numpy() for name in ("status", "n_rows", "weight"))
     trees = []
     for number in numbers:
         random = np.random.default_rng([seed, number])
         draws = random.multinomial(n_rows.sum(), n_rows / n_rows.sum())
         drawn = draws > 0
-        statuses, labels = np.unique(counts["status"][drawn], return_inverse=True)
-        drawn_weights = (draws * weights)[drawn]
-        nodes = _grow_tree(bins[:, drawn], values, labels, drawn_weights, max_depth, random)
-        trees.append({"tree": number, "statuses": statuses, **nodes})
+        sample = bins[:, drawn], values, statuses[drawn], (draws * weights)[drawn]
+        trees.append({"tree": number, **_grow_tree(*sample, max_depth, random)})
     return pd.DataFrame(trees)
 
 
 def cast_votes(trees: pd.DataFrame, points: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
-    """The points with each ``status`` that gets ``votes``: its leaf shares summed over the trees."""
+    """The points with each ``status`` that gets ``votes``, its leaf shares in all the trees."""
     values = points[list(features)].to_numpy(dtype=float)
-    statuses = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *trees["statuses"]]))
+    statuses = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *trees["leaf_status"]]))
     votes = np.zeros((len(points), len(statuses)))
     for tree in trees.sort_values("tree").itertuples():
         node = np.zeros(len(points), dtype=np.int64)
         while (inner := np.flatnonzero(tree.feature[node] >= 0)).size:
             at = node[inner]
-            node[inner] = tree.target[at] + (values[inner, tree.feature[at]] > tree.threshold[at])
-        shares = tree.shares.reshape(-1, len(tree.statuses))
-        votes[:, np.searchsorted(statuses, tree.statuses)] += shares[tree.target[node]]
+            node[inner] = tree.child[at] + (values[inner, tree.feature[at]] > tree.threshold[at])
+        shares = np.zeros((len(tree.feature), len(statuses)))
+        shares[tree.leaf, np.searchsorted(statuses, tree.leaf_status)] = tree.leaf_share
+        votes += shares[node]
     rows, columns = np.nonzero(votes)
     return points.iloc[rows].assign(status=statuses[columns], votes=votes[rows, columns])

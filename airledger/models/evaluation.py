@@ -36,8 +36,10 @@ def classification_report(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFr
     """
     sides = outcomes.selectExpr(
         *by,
-        """stack(2, status, n_rows, 0L, if(status = predicted_status, n_rows, 0),
-                    predicted_status, 0L, n_rows, 0L) AS (status, support, n_predicted, n_correct)""",
+        """stack(2,
+            status, n_rows, 0L, if(status = predicted_status, n_rows, 0),
+            predicted_status, 0L, n_rows, 0L
+        ) AS (status, support, n_predicted, n_correct)""",
     )
     totals = sides.groupBy(*by, "status").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     classes = fence(totals).selectExpr(

@@ -107,7 +107,7 @@ def compare(requests: DataFrame, **models: DataFrame) -> DataFrame:
 
 
 def audit_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per request, whether it gets a fitted forecast, zeros or nothing, and the history behind it."""
+    """Per request, whether it gets a fitted forecast, zeros or nothing, and from what history."""
     stations = history.groupBy("station_code").agg(
         F.count("*").alias("n_history"), F.max("ts").alias("last_history_ts")
     )
@@ -140,7 +140,8 @@ def answer_with_fault_rates(
         .groupBy(*INSTRUMENT)
         .agg(F.expr("map_from_entries(collect_list(struct(slot, rate))) AS rates"))
     )
-    spans = forecast_spans(requests).join(lookup.select("item_name", "item_code"), "item_name", "left")
+    codes = lookup.select("item_name", "item_code")
+    spans = forecast_spans(requests).join(codes, "item_name", "left")
     spans = join_summary(join_summary(spans, rates, INSTRUMENT, "left"), models, SERIES, "left")
     return (
         expand_hours(spans)

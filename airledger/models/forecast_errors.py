@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import (
@@ -10,11 +10,14 @@ from airledger.distributed.frames import (
     fence,
     join_summary,
     materialize,
+    present,
     staged,
 )
-from airledger.distributed.ordering import order_statistics
-from airledger.functions.clock import day_of, month_start
+from airledger.distributed.ordering import earlier_rows, order_statistics
+from airledger.functions.bands import band_level, band_name
+from airledger.functions.clock import day_of, moment, month_start
 from airledger.functions.numeric import TOLERANCE
+from airledger.models.evaluation import classification_report
 from airledger.models.forecast import (
     CALENDAR_MODEL,
     bundle,
@@ -23,8 +26,9 @@ from airledger.models.forecast import (
     history_sums,
     unbundle,
 )
+from airledger.operators.lookup import with_limits
 from airledger.operators.requests import expand_hours, forecast_spans
-from airledger.schema import SERIES
+from airledger.schema import SERIES, TRAINING_CUTOFF
 
 
 def backtest(history: DataFrame) -> DataFrame:
@@ -34,9 +38,7 @@ def backtest(history: DataFrame) -> DataFrame:
     second pass scores each month with its own.
     """
     history = fence(history.withColumn("month_start", month_start("ts")))
-    earlier = (
-        Window.partitionBy(*SERIES).orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(SERIES, "month_start")
     totals = history_sums(history, ["month_start"]).select(
         *SERIES,
         "month_start",
@@ -97,3 +99,17 @@ def daily_errors(history: DataFrame, models: DataFrame) -> DataFrame:
             F.expr("avg(abs(forecast - value)) AS mae"),
         )
     )
+
+
+def band_report(history: DataFrame, lookup: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+    """Per pollutant, how well models from before ``cutoff`` foretell each later reading's band."""
+    history, is_past = fence(history), F.col("ts") < moment(cutoff)
+    models = bundle(fit_models(history.where(is_past)))
+    scored = unbundle(join_summary(history.where(~is_past), models, ["station_code"]))
+    bands = with_limits(scored.withColumn("forecast", clipped_forecast()), lookup).groupBy(
+        "item_name",
+        band_name(band_level(F.col("value"))).alias("status"),
+        band_name(band_level(F.col("forecast"), TOLERANCE)).alias("predicted_status"),
+    )
+    outcomes = present(fence(bands.agg(F.count("*").alias("n_rows"))), "status")
+    return classification_report(outcomes, ["item_name"])

@@ -56,7 +56,9 @@ def _shortest_solution(system: DataFrame) -> DataFrame:
                  ELSE 0 END AS b{i}"""
         for i in _AXES
     ]
-    return system.selectExpr("*", *cofactors).selectExpr("*", *invariants).selectExpr("*", *solution)
+    for step in (cofactors, invariants, solution):
+        system = system.selectExpr("*", *step)
+    return system
 
 
 def snapped(value: str) -> str:

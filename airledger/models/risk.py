@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import (
@@ -22,6 +22,7 @@ from airledger.distributed.frames import (
     present,
     staged,
 )
+from airledger.distributed.ordering import earlier_rows
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, day_of, moment
 from airledger.functions.numeric import clamped
@@ -64,14 +65,10 @@ def _scored(examples: DataFrame, features: Sequence[str], label: str, score: str
     return test.join(broadcast_if_small(scores, n_cells), list(features))
 
 
-def _earlier_days(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _past_rate(*keys: str) -> Column:
     """The logarithm, in tenths, of the smoothed share of ``n_abnormal`` in earlier ``n_days``."""
     n_abnormal, n_days = (
-        F.coalesce(F.sum(column).over(_earlier_days(*keys)), F.lit(0))
+        F.coalesce(F.sum(column).over(earlier_rows(keys, "day")), F.lit(0))
         for column in ("n_abnormal", "n_days")
     )
     return F.rint(10 * F.ln((n_abnormal + 1) / (n_days + _PRIOR_DAYS)))
@@ -94,7 +91,7 @@ def instrument_risk(statuses: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataF
         .agg(F.sum("n_abnormal").alias("n_abnormal"), F.sum("n_days").alias("n_days"))
         .select("station_code", "day", _past_rate("station_code").alias("station_rate"))
     )
-    earlier = _earlier_days(*INSTRUMENT)
+    earlier = earlier_rows(INSTRUMENT, "day")
     last_ended_abnormal = F.expr("max(if(ends_abnormal, day, NULL))").over(earlier)
     features = {
         "own_rate": _past_rate(*INSTRUMENT),

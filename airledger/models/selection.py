@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import join_summary, materialize, union_all
+from airledger.distributed.frames import join_summary, materialize, staged, union_all
 from airledger.errors import InputError
 from airledger.functions.clock import CALENDAR_FEATURES, at_hour, calendar_features, hour_number
 from airledger.functions.numeric import comparable
@@ -38,13 +38,16 @@ class Candidate:
     balanced: bool = True
 
     def forest(self, *by: str) -> RandomForest:
+        """A forest with these settings, or one for each value of the ``by`` columns."""
         return RandomForest(self.features, self.n_trees, self.max_depth, by=by)
 
     def grow(self, counts: DataFrame, *by: str) -> DataFrame:
         """Trees from counts over all features that carry their balanced ``weight``."""
         weight = F.max("weight") if self.balanced else F.lit(1.0)
-        own = counts.groupBy(*by, *self.features, "status")
-        return self.forest(*by).grow(own.agg(F.sum("n_rows").alias("n_rows"), weight.alias("weight")))
+        own = counts.groupBy(*by, *self.features, "status").agg(
+            F.sum("n_rows").alias("n_rows"), weight.alias("weight")
+        )
+        return self.forest(*by).grow(own)
 
 
 CANDIDATES = (
@@ -104,7 +107,7 @@ def _fold_counts(statuses: DataFrame, n_folds: int) -> tuple[DataFrame, DataFram
     training rows alone.
     """
     hours = statuses.groupBy(*INSTRUMENT, hour_number("ts").alias("hour_no"), "status")
-    hours = materialize(hours.agg(F.count("*").alias("n_rows")))
+    hours = staged(hours.agg(F.count("*").alias("n_rows")))
     shares = [fold / (n_folds + 1) for fold in range(1, n_folds + 1)]
     per_hour = hours.groupBy("hour_no").agg(F.sum("n_rows").alias("n_rows"))
     ends = per_hour.select(F.percentile("hour_no", shares, F.col("n_rows"))).first()[0]
@@ -183,5 +186,6 @@ def select_model(
     )
     leader = scores.orderBy(comparable("mean_macro_f1").desc(), "n_trees", "candidate").first()
     best = next(c for c in candidates if leader is None or c.name == leader.candidate)
-    chosen = ChosenModel(best, best.grow(training.where(is_final)), tiers.where(is_final).drop("fold"))
+    trees = best.grow(training.where(is_final))
+    chosen = ChosenModel(best, trees, tiers.where(is_final).drop("fold"))
     return scores.withColumn("selected", F.col("candidate") == best.name), chosen

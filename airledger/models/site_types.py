@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,20 @@ def daily_profiles(valid: DataFrame, pollutant: str) -> DataFrame:
     )
 
 
+def _distances(centres: Centres) -> Column:
+    """The Euclidean distance from ``profile`` to each of the centres."""
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+
+
 def _nearest(centres: Centres) -> Column:
-    """``distance`` and ``cluster`` of the centre that is nearest to ``profile``; the first on ties."""
-    points = ", ".join(f"array({', '.join(map(repr, map(str, centre)))})" for centre in centres)
-    squares = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b)"
-    return F.expr(
-        f"""array_min(transform(CAST(array({points}) AS array<array<double>>),
-                (centre, index) -> struct(sqrt({squares}) AS distance, index + 1 AS cluster)))"""
-    )
+    """The number, from 1, of the nearest centre; the lowest on ties."""
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, max_passes: int = 20) -> DataFrame:
@@ -54,7 +61,7 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, max_passes: int =
     mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})")
     assignment = F.lit(0)
     for _ in range(max_passes if centres else 0):
-        previous, assignment = assignment, _nearest(centres)["cluster"]
+        previous, assignment = assignment, _nearest(centres)
         clusters = (
             profiles.withColumns({"cluster": assignment, "previous": previous})
             .groupBy("cluster")
@@ -65,7 +72,5 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, max_passes: int =
         centres = [moved.get(number, centre) for number, centre in enumerate(centres, start=1)]
         if not any(row.gained for row in clusters):
             break
-    distances = F.array(*(_nearest([centre])["distance"] for centre in centres or [[]]))
-    return profiles.withColumn("cluster", assignment).select(
-        "station_code", "cluster", F.get(distances, F.col("cluster") - 1).alias("distance")
-    )
+    distance = F.get(_distances(centres), F.col("cluster") - 1).alias("distance")
+    return profiles.withColumn("cluster", assignment).select("station_code", "cluster", distance)

@@ -173,7 +173,9 @@ def rollup(daily: DataFrame) -> DataFrame:
 
 def correlations(hourly: DataFrame) -> DataFrame:
     """Per station, the Pearson correlation of each pair of pollutants over their shared hours."""
-    pairs = [f"'{a}', '{b}', {POLLUTANTS[a]}, {POLLUTANTS[b]}" for a, b in combinations(POLLUTANTS, 2)]
+    pairs = [
+        f"'{a}', '{b}', {POLLUTANTS[a]}, {POLLUTANTS[b]}" for a, b in combinations(POLLUTANTS, 2)
+    ]
     shared = hourly.selectExpr(
         "station_code", f"stack({len(pairs)}, {', '.join(pairs)}) AS (item_a, item_b, a, b)"
     )

@@ -45,9 +45,10 @@ def data_capture(moments: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("station_code").orderBy("active_month")
     until = F.coalesce(F.add_months(F.lead("active_month").over(in_order), -1), "active_month")
+    covered = F.expr("explode(sequence(active_month, until, INTERVAL 1 MONTH))")
     calendar = (
         months.withColumn("until", until)
-        .withColumn("month_start", F.expr("explode(sequence(active_month, until, INTERVAL 1 MONTH))"))
+        .withColumn("month_start", covered)
         .withColumn("expected_hours", F.expr("24L * day(last_day(month_start))"))
     )
     return by_pollutant(

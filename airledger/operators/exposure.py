@@ -68,6 +68,26 @@ def episodes(hourly: DataFrame, lookup: DataFrame, min_hours: int = 3) -> DataFr
     )
 
 
+def network_events(
+    hourly: DataFrame, lookup: DataFrame, min_stations: int = 5, min_hours: int = 3
+) -> DataFrame:
+    """Unbroken spells of hours in which most reporting stations lie above the Normal band."""
+    widespread = (
+        with_limits(long_readings(hourly, "hour_ts"), lookup)
+        .groupBy("item_name", "hour_ts")
+        .agg(
+            F.count("*").alias("n_stations"),
+            F.expr(f"count_if(value - normal > {TOLERANCE}) / count(*) AS peak_share"),
+            F.avg("value").alias("peak_mean"),
+        )
+        .where(f"n_stations >= {min_stations} AND peak_share > 0.5")
+    )
+    peaks = {"peak_share": F.max, "peak_mean": F.max}
+    min_span = (min_hours - 1) * HOUR
+    spells = runs(widespread, ["item_name"], "hour_ts", HOUR, totals=peaks, min_span=min_span)
+    return spells.selectExpr("item_name", "start_ts", "end_ts", "n_rows AS n_hours", *peaks)
+
+
 def exceedances(daily: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per station, pollutant and year: days over the limits, longest streak and 98th percentile.
 
@@ -124,15 +144,3 @@ def worst_days(daily: DataFrame, places: int = 10) -> DataFrame:
         )
         .where(F.col("place") <= places)
     )
-
-
-def year_over_year(daily: DataFrame) -> DataFrame:
-    """Each station's monthly mean of daily means, beside that of the same month a year before."""
-    months = daily.groupBy(*SERIES, month_start("day").alias("month_start")).agg(
-        F.count("*").alias("n_days"), F.avg("mean_value").alias("mean_value")
-    )
-    same_month = Window.partitionBy(*SERIES, F.month("month_start")).orderBy(F.year("month_start"))
-    previous = F.max("mean_value").over(same_month.rangeBetween(-1, -1))
-    return months.withColumn("previous_mean", previous).withColumn(
-        "ratio", F.expr(f"if(previous_mean > {TOLERANCE}, mean_value / previous_mean, NULL)")
-    )

@@ -38,7 +38,7 @@ def cell_profile(raw: DataFrame, layout: Layout) -> DataFrame:
 
 
 def with_reasons(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Typed rows with their ``delivered`` cells and the ``reason`` why they are unusable, if any."""
+    """Typed rows with their ``delivered`` cells and, if they are unusable, the ``reason``."""
     rows = typed(raw.withColumn("delivered", F.struct(*content_columns(raw))), layout)
     cases = [f"WHEN {c} IS NULL THEN '{why}'" for c, why in _UNUSABLE.items() if c in rows.columns]
     return rows.withColumn("reason", F.expr(f"CASE {' '.join(cases)} END"))

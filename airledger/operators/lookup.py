@@ -12,7 +12,7 @@ _LIMITS = ("good", "normal", "bad")
 
 
 def resolve_pollutants(lines: DataFrame) -> DataFrame:
-    """One row per name. Where a name repeats, its last line gives the code, its first the limits."""
+    """One row per name. If a name repeats, its last line gives the code, its first the limits."""
     return (
         present(lines, "item_name")
         .groupBy("item_name")

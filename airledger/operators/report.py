@@ -46,8 +46,9 @@ def _reading_answers(valid: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     """
     slots = {"SO2": F.unix_date(day_of("ts")), "CO": season("ts"), "O3": F.hour("ts")}
 
-    def of(name: str, column: Column | str) -> Column:
-        return F.when(F.col("item_name") == name, F.expr(column) if type(column) is str else column)
+    def of(name: str, value: Column | str) -> Column:
+        value = F.expr(value) if isinstance(value, str) else value
+        return F.when(F.col("item_name") == name, value)
 
     readings = with_limits(long_readings(valid, *dict.fromkeys([*keys, *MOMENT])), lookup)
     groups = readings.groupBy(

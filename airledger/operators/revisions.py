@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present
+from airledger.functions.bands import band_level
 from airledger.operators.cleaning import STATUS_KEY
-from airledger.operators.reshape import for_each_pollutant
-from airledger.schema import MOMENT, POLLUTANTS
+from airledger.operators.lookup import with_limits
+from airledger.operators.reshape import by_pollutant, for_each_pollutant
+from airledger.schema import MOMENT, POLLUTANTS, SERIES
 
 _ORIGIN = ["upload_id", "line_no"]
 
@@ -46,3 +48,30 @@ def upload_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return uploaded.join(
         stored.select(*MOMENT, F.struct(*values).alias("old")), list(MOMENT), "left"
     ).select(*MOMENT, *for_each_pollutant("coalesce({p}, old.{p}) AS {p}"), F.expr(action))
+
+
+def revision_summary(measurements: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per station and pollutant, how often and how far a moment's last value is from its first.
+
+    ``measurements`` must be clean, so that re-sending an old value does not undo a revision.
+    """
+    moments = measurements.groupBy(*MOMENT).agg(
+        *for_each_pollutant(
+            "min_by({p}, nvl2({p}, ingest_seq, NULL)) AS {p}_first",
+            "max_by({p}, nvl2({p}, ingest_seq, NULL)) AS {p}_last",
+        )
+    )
+    values = by_pollutant(moments, ["station_code"], first="{p}_first", last="{p}_last")
+    regraded = band_level(F.col("first")) != band_level(F.col("last"))
+    return (
+        with_limits(present(values, "first"), lookup)
+        .withColumn("change", F.expr("if(last != first, abs(last - first), NULL)"))
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("n_times"),
+            F.count("change").alias("n_revised"),
+            F.count_if(regraded).alias("n_band_changes"),
+            F.avg("change").alias("mean_change"),
+            F.max("change").alias("max_change"),
+        )
+    )

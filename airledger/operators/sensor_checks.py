@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import (
@@ -20,7 +20,7 @@ from airledger.functions.numeric import TOLERANCE
 from airledger.operators.cleaning import usable
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import long_readings, vouch
-from airledger.schema import MOMENT, POLLUTANTS, SERIES
+from airledger.schema import MOMENT, SERIES
 
 # The most stations of one hour whose medians are taken within a single task.
 STATIONS_PER_TASK = 100_000

@@ -20,8 +20,9 @@ from airledger.kernels.correlation import BlockMatcher
 from airledger.session import task_slots
 
 BLOCK_STATIONS = 1_024
+_TILES_PER_TASK = 16
 
-_MATCH = "station_code bigint, other_station bigint, n_days bigint, correlation double, score double"
+_MATCH = "station_code long, other_station long, n_days long, correlation double, score double"
 
 
 def daily_series(daily: DataFrame) -> DataFrame:
@@ -40,9 +41,9 @@ def best_partners(
     eligible = series.where(
         f"size(days) >= {min_days} AND array_max(means) - array_min(means) > {TOLERANCE}"
     )
-    n_blocks = max(math.ceil(eligible.count() / block_stations), 1)
-    n_tiles = n_blocks * (n_blocks + 1) // 2
-    n_tasks = min(n_tiles, max(4 * task_slots(series.sparkSession), n_tiles // 16))
+    n_stations, slots = eligible.count(), task_slots(series.sparkSession)
+    n_blocks = max(math.ceil(n_stations / block_stations), math.isqrt(2 * slots))
+    n_tasks = max(slots, n_blocks * (n_blocks + 1) // 2 // _TILES_PER_TASK)
     matcher = BlockMatcher(places, min_days, TOLERANCE, COMPARED_PLACES)
 
     def match(tile: pd.DataFrame) -> pd.DataFrame:
@@ -67,7 +68,7 @@ def best_partners(
 
 
 def airsheds(series: DataFrame, min_correlation: float = 0.8) -> DataFrame:
-    """Groups of stations that are joined by chains of close partners, named by their lowest code."""
+    """Groups of stations joined by chains of close partners, named by their lowest code."""
     links = best_partners(series).where(comparable("correlation") >= min_correlation)
     components = connected_components(links, "station_code", "other_station")
     members = series.join(components, F.expr("station_code = node"), "left").selectExpr(

@@ -15,6 +15,7 @@ from airledger.operators import (
     report,
     similarity,
     sketches,
+    trends,
     validity,
 )
 from airledger.schema import SERIES
@@ -85,6 +86,12 @@ def pollution_episodes(spark: SparkSession, data: Source) -> DataFrame:
     return exposure.episodes(network.hourly(), network.lookup)
 
 
+def network_pollution_events(spark: SparkSession, data: Source) -> DataFrame:
+    """Spells in which most stations had Bad air at once, which no local source can explain."""
+    network = Network(spark, data)
+    return exposure.network_events(network.hourly(), network.lookup)
+
+
 def exceedance_days(spark: SparkSession, data: Source) -> DataFrame:
     """Yearly compliance figures: days over the limits, longest streak and 98th-percentile day."""
     network = Network(spark, data)
@@ -98,7 +105,17 @@ def worst_station_days(spark: SparkSession, data: Source) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, data: Source) -> DataFrame:
     """Each station's monthly level against the same month a year before, free of the seasons."""
-    return exposure.year_over_year(Network(spark, data).daily())
+    return trends.year_over_year(Network(spark, data).daily())
+
+
+def concentration_trends(spark: SparkSession, data: Source) -> DataFrame:
+    """Whether each station's air is getting better: its change per year, free of the seasons."""
+    return trends.yearly_trends(Network(spark, data).daily())
+
+
+def weekend_effect(spark: SparkSession, data: Source) -> DataFrame:
+    """Weekends against working days at each station, which shows where traffic is the source."""
+    return trends.weekend_contrast(Network(spark, data).daily())
 
 
 def pollutant_correlations(spark: SparkSession, data: Source) -> DataFrame:

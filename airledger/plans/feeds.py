@@ -11,7 +11,7 @@ from airledger.network import Network
 from airledger.operators import feed_quality, validity
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.operators.lookup import with_item_names
-from airledger.operators.revisions import mark_first_statuses
+from airledger.operators.revisions import mark_first_statuses, revision_summary
 from airledger.schema import FEEDS
 from airledger.session import output_folder
 from airledger.sources.inputs import Source
@@ -101,6 +101,12 @@ def conflicting_statuses(spark: SparkSession, data: Source) -> DataFrame:
     return feed_quality.status_conflicts(Network(spark, data).log)
 
 
+def measurement_revisions(spark: SparkSession, data: Source) -> DataFrame:
+    """How often and how far stations revise a value, which tells how safe first reports are."""
+    network = Network(spark, data)
+    return revision_summary(network.clean_measurements, network.lookup)
+
+
 def reading_status_reconciliation(spark: SparkSession, data: Source) -> DataFrame:
     """How many readings are valid, faulty or without a status, and how many statuses lack one."""
     network = Network(spark, data)

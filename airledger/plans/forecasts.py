@@ -76,6 +76,12 @@ def forecast_backtest(spark: SparkSession, data: Source) -> DataFrame:
     return forecast_errors.backtest(Network(spark, data).history)
 
 
+def forecast_band_report(spark: SparkSession, data: Source) -> DataFrame:
+    """Precision and recall of the forecast quality band on later data: can it warn the public?"""
+    network = Network(spark, data)
+    return forecast_errors.band_report(network.history, network.lookup)
+
+
 def forecast_intervals(spark: SparkSession, data: Source) -> DataFrame:
     """A 90% range around each requested forecast, taken from its model's past errors."""
     network = Network(spark, data)

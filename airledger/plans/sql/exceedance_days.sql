@@ -4,7 +4,8 @@ WITH judged AS (
     FROM daily_station_means JOIN pollutant_lookup USING (item_name)
 ), streak_days AS (
     SELECT station_code, item_name, year,
-           day - row_number() OVER (PARTITION BY station_code, item_name ORDER BY day)::INT AS streak
+           day - row_number() OVER (PARTITION BY station_code, item_name ORDER BY day)::INT
+               AS streak
     FROM judged
     WHERE over_normal
 ), longest AS (

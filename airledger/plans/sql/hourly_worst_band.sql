@@ -1,7 +1,9 @@
 WITH graded AS (
     SELECT *, CASE WHEN value <= good THEN 1 WHEN value <= normal THEN 2
                    WHEN value <= bad THEN 3 ELSE 4 END AS grade
-    FROM valid_readings JOIN pollutant_lookup USING (item_name) JOIN six_pollutants USING (item_name)
+    FROM valid_readings
+    JOIN pollutant_lookup USING (item_name)
+    JOIN six_pollutants USING (item_name)
     WHERE good IS NOT NULL AND normal IS NOT NULL AND bad IS NOT NULL
 )
 SELECT station_code, date_trunc('hour', ts) AS hour_ts,

@@ -17,7 +17,7 @@ from airledger.streaming.statuses import CurrentStatus, FaultSessions, StationFa
 def stream_clean_measurements(
     spark: SparkSession, data: Source, out: str | None = None
 ) -> DataFrame:
-    """Append each distinct usable reading once as deliveries arrive, and quarantine the unusable."""
+    """Append each distinct reading once as deliveries arrive, and quarantine unusable ones."""
     return replay(CleanMeasurements(spark, output_folder(spark, out)), Network(spark, data))
 
 

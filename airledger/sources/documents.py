@@ -26,21 +26,21 @@ def entry(key: Column, value: Column) -> Column:
 def write_document(entries: DataFrame, folder: str, name: str) -> None:
     """Publish the column ``entry`` as a document, in place of any earlier one of that name.
 
-    The parts that the tasks wrote are joined byte for byte, because a file has one writer.
+    Tasks write their lines as parts, which the file system then joins into one file.
     """
     output = Folder(entries.sparkSession, folder)
     with output.draft() as draft:
         lines = entries.select(F.concat(F.lit(_INDENT), "entry"))
         lines.write.text(output.locate(draft), compression="none", lineSep=_SEPARATOR)
-        parts = [f"{draft}/{part}" for part in output.names(f"{draft}/part-*")]
-        sizes = {part: size for part in parts if (size := output.size(part))}
-        if sizes:
-            sizes[max(sizes)] -= len(_SEPARATOR)
-        with output.new_file(name) as sink:
-            sink.write(bytearray(_OPENING.encode()))
-            for part, size in sizes.items():
-                output.copy_into(sink, part, size)
-            sink.write(bytearray(_CLOSING.encode()))
+        pieces = Folder(entries.sparkSession, output.locate(draft))
+        parts = [part for part in pieces.names("part-*") if pieces.size(part)]
+        if parts:
+            pieces.copy_start(parts[-1], "last", pieces.size(parts[-1]) - len(_SEPARATOR))
+            parts[-1] = "last"
+        pieces.write_text("opening", _OPENING)
+        pieces.write_text("closing", _CLOSING)
+        pieces.concatenate(["opening", *parts, "closing"], name)
+        output.publish(f"{draft}/{name}", name)
 
 
 def read_document(spark: SparkSession, path: str, value_type: str = "string") -> DataFrame:

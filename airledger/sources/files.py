@@ -7,10 +7,10 @@ or none of it wherever renaming is atomic (HDFS, local and hierarchical cloud fi
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -26,9 +26,14 @@ class Folder:
         # The local file system keeps checksums in a second file, which cannot be renamed with it.
         self._files = files.getRawFileSystem() if files.getScheme() == "file" else files
 
-    def _java(self, class_name: str):
+    def _java(self, class_name: str) -> JavaClass:
         return getattr(self._gateway.jvm, class_name)
 
+    def _array(self, element_class: JavaClass, elements: Sequence[JavaObject]) -> JavaObject:
+        array = self._gateway.new_array(element_class, len(elements))
+        array[:] = elements
+        return array
+
     def _at(self, name: str) -> JavaObject:
         return self._path_class(self.locate(name))
 
@@ -59,15 +64,35 @@ class Folder:
             return self._java("org.apache.commons.io.IOUtils").toString(source, "UTF-8")
 
     def write_text(self, name: str, text: str) -> None:
-        """Publish a small file."""
-        with self.new_file(name) as sink:
-            sink.write(bytearray(text.encode()))
+        """Publish a small file, in place of any earlier one of that name."""
+        with self.draft() as draft:
+            with closing(self._files.create(self._at(draft))) as sink:
+                sink.write(bytearray(text.encode()))
+            self.publish(draft, name)
 
-    def copy_into(self, sink: JavaObject, name: str, n_bytes: int) -> None:
-        """Stream the first bytes of a file into an open one, in constant memory."""
+    def _copy_into(self, sink: JavaObject, name: str, n_bytes: int = -1) -> None:
         with closing(self._files.open(self._at(name))) as source:
             self._java("org.apache.commons.io.IOUtils").copyLarge(source, sink, 0, n_bytes)
 
+    def copy_start(self, name: str, new_name: str, n_bytes: int) -> None:
+        """Make a new file of the first bytes of another."""
+        with closing(self._files.create(self._at(new_name), False)) as sink:
+            self._copy_into(sink, name, n_bytes)
+
+    def concatenate(self, parts: Sequence[str], new_name: str) -> None:
+        """Make a new file of parts that lie beside it, and may be used up in doing so.
+
+        HDFS and some other file systems do this without moving data. Elsewhere the bytes are
+        streamed, in constant memory.
+        """
+        target = self._at(new_name)
+        in_place = self._files.hasPathCapability(target, "fs.capability.paths.concat")
+        with closing(self._files.create(target, False)) as sink:
+            for part in () if in_place else parts:
+                self._copy_into(sink, part)
+        if in_place:
+            self._files.concat(target, self._array(self._path_class, [*map(self._at, parts)]))
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry to a name that is not taken."""
         target = self._at(new_name)
@@ -84,22 +109,15 @@ class Folder:
         finally:
             self._files.delete(self._at(name), True)
 
-    @contextmanager
-    def new_file(self, name: str) -> Iterator[JavaObject]:
-        """An open file that takes this name, in place of any earlier one, once it is complete."""
-        with self.draft() as draft:
-            source, target = self._at(draft), self._at(name)
-            if self._files.isDirectory(target):
-                raise IsADirectoryError(self.locate(name))
-            with closing(self._files.create(source)) as sink:
-                yield sink
-            if not self._files.rename(source, target):
-                self._rename_over(source, target)
-
-    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
-        """Rename on file systems, such as HDFS, that replace a file only when told to."""
-        option = self._java("org.apache.hadoop.fs.Options$Rename")
-        options = self._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
-        contexts = self._java("org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(self._files.getUri(), self._conf).rename(source, target, options)
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its name, in place of any earlier file that has it."""
+        source, target = self._at(draft), self._at(name)
+        if self._files.isDirectory(target):
+            raise IsADirectoryError(self.locate(name))
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            # Some file systems, HDFS among them, replace a file only when they are told to.
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            contexts = self._java("org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._files.getUri(), self._conf)
+            context.rename(source, target, self._array(option, [option.OVERWRITE]))

@@ -21,16 +21,17 @@ from airledger.sources.files import Folder
 
 _DESCRIPTION = "_table.json"
 
-# Reading a keyed table merges its batches, so they are folded into one when there are this many.
-COMPACT_AT = 64
-
 
 class Table:
     """A stored table. With a ``key``, a later batch's row replaces the one with the same key.
 
-    ``key`` and ``partition_by`` are stored with the table; only its first writer needs them.
+    Key columns must not be null. ``key`` and ``partition_by`` are stored with the table, so only
+    its first writer needs to know them.
     """
 
+    # Reading a keyed table merges its batches, so they are folded into one at this many.
+    compact_at = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -62,11 +63,13 @@ class Table:
     def _write(self, rows: DataFrame, name: str) -> None:
         rows.write.partitionBy(*self._partition_by).parquet(self._folder.locate(name))
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some batches, with ``withdrawn`` and ``batch`` after the table's columns."""
         schema = StructType.fromJson(self._description()["schema"])
         schema = schema.add("withdrawn", "boolean").add("batch", "long")
-        rows = self._spark.read.schema(schema).parquet(self._folder.locate(self._edition()))
-        return rows.selectExpr(*schema.names)
+        edition = self._folder.locate(self._edition())
+        reader = self._spark.read.schema(schema).option("basePath", edition)
+        return reader.parquet(*(f"{edition}/batch={n}" for n in batches)).selectExpr(*schema.names)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -109,22 +112,28 @@ class Table:
         with self._folder.draft() as draft:
             self._write(rows, draft)
             self._folder.move(draft, f"{self._edition()}/batch={batch}")
-        return self.compact() if self._key and len(batches) + 1 >= COMPACT_AT else self
+        return self.compact() if self._key and len(batches) + 1 >= self.compact_at else self
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on the key or the partition columns reach the files."""
-        stored = self._stored()
-        columns = stored.drop("withdrawn", "batch").columns
-        if self._key and len(self._batches()) > 1:
-            values = [column for column in (*columns, "withdrawn") if column not in self._key]
-            newest = [F.expr(f"max_by({column}, batch) AS {column}") for column in values]
-            stored = stored.groupBy(*self._key).agg(*newest).where("withdrawn IS NULL")
-        return stored.selectExpr(*columns)
+        """The current rows. Filters on the key or the partition columns reach the files.
+
+        The first batch is usually the bulk. It only loses the keys that later ones mention,
+        which takes no shuffle while those are few.
+        """
+        batches = self._batches()
+        if not self._key or len(batches) < 2:
+            return self._stored(batches).drop("withdrawn", "batch")
+        bulk, changes = self.read_batch(batches[0]), self._stored(batches[1:])
+        values = changes.drop(*self._key, "batch").columns
+        newest = changes.groupBy(*self._key).agg(
+            *(F.expr(f"max_by({column}, batch) AS {column}") for column in values)
+        )
+        parts = [bulk.join(changes, self._key, "left_anti"), newest.where("withdrawn IS NULL")]
+        return union_all(parts).selectExpr(*bulk.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch brought, if the table has not been compacted since."""
-        added = self._stored().where(f"batch = {batch} AND withdrawn IS NULL")
-        return added.drop("withdrawn", "batch")
+        return self._stored([batch]).where("withdrawn IS NULL").drop("withdrawn", "batch")
 
     def compact(self) -> Table:
         """Fold all batches into a new edition, which any Parquet reader can take as it is."""

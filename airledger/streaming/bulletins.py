@@ -7,6 +7,7 @@ kind of mark itself, so that it can set those rows aside as corrections.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
@@ -37,8 +38,7 @@ class _Progress:
     step: int = -1
     opened: int = 0
     closed: int = 0
-    measurement_clock: int = 0
-    log_clock: int = 0
+    clocks: Sequence[int] = (0, 0)
     row_schema: dict | None = None
 
 
@@ -62,22 +62,18 @@ class HourlyBulletins(MatchingJob):
 
     def _begin(self, before: _Progress, step: int, closed: int) -> _Progress:
         """Record which hours a step closes before it acts, so that a retry closes the same."""
-        progress = replace(before, step=step, opened=before.closed, closed=max(before.closed, closed))
+        closed = max(closed, before.closed)
+        progress = replace(before, step=step, opened=before.closed, closed=closed)
         self._files.write_text(_PROGRESS, json.dumps(asdict(progress)))
         return progress
 
     def _advance(self, before: _Progress, rows: DataFrame, step: int) -> _Progress:
         """Move each feed's clock. Rows dated in the future must not close the hours up to them."""
         plausible = rows.where(day_of("ts") <= F.current_date() + 1)
-        clocks = (
-            plausible.withColumn("hour", hour_number("ts"))
-            .selectExpr(
-                f"greatest(max(nvl2(status, NULL, hour)), {before.measurement_clock}) AS measurement_clock",
-                f"greatest(max(nvl2(status, hour, NULL)), {before.log_clock}) AS log_clock",
-            )
-            .first()
-        )
-        moved = replace(before, row_schema=rows.schema.jsonValue(), **clocks.asDict())
+        hours = plausible.withColumn("hour", hour_number("ts"))
+        latest = hours.selectExpr("max(nvl2(status, 0, hour))", "max(nvl2(status, hour, 0))")
+        clocks = [max(clock, hour or 0) for clock, hour in zip(before.clocks, latest.first())]
+        moved = replace(before, clocks=clocks, row_schema=rows.schema.jsonValue())
         return self._begin(moved, step, min(clocks) - self._wait_hours)
 
     def _archive(self, progress: _Progress) -> Archive:
@@ -87,8 +83,8 @@ class HourlyBulletins(MatchingJob):
     def _publish(self, progress: _Progress) -> None:
         if self.table.has_batch(progress.step):
             return
-        first, last = (date.fromordinal(1 + hour // 24) for hour in (progress.opened, progress.closed))
-        rows = self._archive(progress).read_days(first, last)
+        days = (date.fromordinal(1 + hour // 24) for hour in (progress.opened, progress.closed))
+        rows = self._archive(progress).read_days(*days)
         rows = rows.where(hour_number("ts").between(progress.opened, progress.closed - 1))
         bulletins = network_bands(hourly_means(valid_in_mix(rows, self.lookup)), self.lookup)
         self.table.add(bulletins, progress.step)
@@ -99,6 +95,7 @@ class HourlyBulletins(MatchingJob):
             return
         with cached(rows):
             if progress.step < 2 * batch:
+                # A flush may have been stopped between closing its hours and publishing them.
                 self._publish(progress)
                 progress = self._advance(progress, rows, 2 * batch)
             late = hour_number("ts") < progress.opened
@@ -115,7 +112,6 @@ class HourlyBulletins(MatchingJob):
         if progress.step % 2 == 0:
             if not self.table.has_batch(progress.step):
                 raise RuntimeError("Let the query finish its last batch before flushing")
-            latest = max(progress.measurement_clock, progress.log_clock)
-            progress = self._begin(progress, progress.step + 1, latest + 1)
+            progress = self._begin(progress, progress.step + 1, max(progress.clocks) + 1)
         self._publish(progress)
         return self.result()

@@ -19,7 +19,7 @@ from airledger.streaming.base import StreamJob
 
 
 def _append_unseen(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append the distinct rows that the table lacks. A repeat can only be on the same station-day."""
+    """Append the distinct rows that the table lacks. Only their station-days are searched."""
     if table.has_batch(batch):
         return
     unseen = rows.distinct()

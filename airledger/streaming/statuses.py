@@ -100,7 +100,7 @@ class FaultSessions(StreamJob):
         opens = second_number("start_ts") - second_number(reached) > self._max_gap
         incident = Window.partitionBy("station_code", "incident")
         return (
-            spans.withColumn("opens", opens)
+            spans.select("station_code", "start_ts", "end_ts", "is_new", opens.alias("opens"))
             .withColumn("incident", F.count_if("opens").over(in_order))
             .withColumns(
                 {
@@ -122,7 +122,7 @@ class FaultSessions(StreamJob):
             stations = times.select("station_code").distinct()
             stored = self.table.read().join(stations, "station_code", "left_semi")
             spans = union_all([spans, stored.withColumn("is_new", F.lit(False))])
-        merged = materialize(self._merge(spans.select("station_code", "start_ts", "end_ts", "is_new")))
+        merged = materialize(self._merge(spans))
 
         days = merged.where("opens IS NOT FALSE").selectExpr(
             "station_code",
@@ -142,4 +142,5 @@ class FaultSessions(StreamJob):
                 F.bool_or(F.col("status") == ABNORMAL_DATA).alias("has_abnormal"),
             )
         )
-        self.table.add(incidents, batch, withdraw=merged.where("NOT is_new AND start_ts > first_ts"))
+        swallowed = merged.where("NOT is_new AND start_ts > first_ts")
+        self.table.add(incidents, batch, withdraw=swallowed)

@@ -49,9 +49,9 @@ def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 def started_runs(
     request: pytest.FixtureRequest, spark: SparkSession, data: dict[str, str]
 ) -> Iterator[dict[tuple[str, str], Future]]:
-    """Every plan that a selected test asks for, run once. Small plans mostly wait, so they overlap."""
-    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    wanted = dict.fromkeys(given["run"] for given in parameters if "run" in given)
+    """Every plan that a selected test asks for, run once and several at a time."""
+    calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
+    wanted = dict.fromkeys(call.params["run"] for call in calls if "run" in call.params)
 
     def execute(name: str, dataset: str) -> Run:
         result = catalog()[name](spark, data[dataset])

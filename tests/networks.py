@@ -59,12 +59,17 @@ def write_network(folder: Path, **tables: Sequence[tuple]) -> str:
 
 _LEVELS = (0.004, 0.025, 0.03, 0.6, 50, 35)
 _PLACES = (4, 3, 3, 2, 0, 0)
-_JUNK = (None, "", "NaN", "1d", "0,4", "Infinity", "1e999", "0x10", "９", "5\n", " 5", ".")
+_JUNK = (None, "", "NaN", "1d", "0,4", "Infinity", "1e999", "0x10", "９", "5\n", "\u00a05", ".")
+_REMARKS = (None, None, "", "re-read", "é")
 _BAD_TIMES = ("2023-02-29 01:00:00", "2023-01-01 24:00:00", "2023-01-01T01:00:00", "2023-01-01")
 
 # The record crosses a daylight-saving change in either direction and the end of a year.
-_STRETCHES = ((datetime(2022, 1, 3), 30), (datetime(2022, 11, 5), 60), (datetime(2022, 12, 29), 130))
-_SPRING = (datetime(2023, 3, 11), 60)
+_HOURS_ON_RECORD = {
+    datetime(2022, 1, 3): 30,
+    datetime(2022, 11, 5): 60,
+    datetime(2022, 12, 29): 130,
+    datetime(2023, 3, 11): 60,
+}
 
 # Stations whose few moments make the calendar features constant or dependent on one another.
 _SPARSE_STATIONS = {
@@ -97,7 +102,7 @@ class _Messy:
 
     def moments(self) -> Iterator[tuple[int, datetime]]:
         for station in (209, 204, 205, 206, 207, 208, -3, 10**14):
-            for start, n_hours in (*_STRETCHES, _SPRING):
+            for start, n_hours in _HOURS_ON_RECORD.items():
                 for hour in range(n_hours):
                     if station != 208 or hour % 40 > 8:
                         yield station, start + hour * HOUR
@@ -114,7 +119,8 @@ class _Messy:
         for level, places in zip(_LEVELS, _PLACES):
             spike = self.random.choice((2.5, 4)) if self.chance(0.015) else 0
             value = level * math.exp(weather + cycle + spike + self.random.gauss(0, 0.1))
-            values.append(self.random.choice((-1, 0)) if self.chance(0.01) else round(value, places))
+            value = self.random.choice((-1, 0)) if self.chance(0.01) else value
+            values.append(round(value, places))
         return [*values[:3], 0.5, values[4], 20] if station == 207 else values
 
     def feeds(self) -> tuple[list[tuple], list[tuple]]:
@@ -140,7 +146,7 @@ class _Messy:
     def send(self, feed: list[tuple], *row) -> None:
         feed.append(tuple(map(self.cell, row)))
         while self.chance(0.06):
-            feed.append((*map(self.cell, row), self.random.choice((None, None, "", "re-read", "é"))))
+            feed.append((*map(self.cell, row), self.random.choice(_REMARKS)))
 
     def delayed(self, feed: list[tuple]) -> list[tuple]:
         delays = [self.random.random() * len(feed) * self.chance(0.05) for _ in feed]
@@ -183,7 +189,7 @@ class _Messy:
             flaw = self.random.choice([""] * 80 + ['"', ",", ",1,2", "\n \t", "\n"])
             lines.append(line(cells[:-2] if self.chance(0.1) else cells) + flaw)
         end = self.random.choice(("\n", "\r\n"))
-        content = self.random.choice(("", "", "﻿", " \n")) + end.join(lines)
+        content = self.random.choice(("", "", "\ufeff", " \n")) + end.join(lines)
         return feed, "logger.csv", content + self.random.choice((end, ""))
 
 
@@ -193,7 +199,7 @@ def write_messy_network(folder: Path, seed: int = 1) -> str:
     measurements, log = messy.feeds()
     uploads = [messy.upload("measurement", measurements) for _ in range(60)]
     uploads += [messy.upload("instrument", log) for _ in range(60)]
-    uploads += [("measurement", "odd.csv", text) for text in (None, "", "﻿ \r\n", ",", '"a')]
+    uploads += [("measurement", "odd.csv", text) for text in (None, "", "\ufeff \r\n", ",", '"a')]
     uploads += [(feed, None, uploads[0][2]) for feed in (None, "Measurement", "instrument")]
     pollutants = [
         (" 1", "SO2", 0.002, 0.005, 0.015),

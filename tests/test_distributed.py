@@ -30,7 +30,7 @@ def test_rows_are_numbered_across_tasks(spark):
 
 def test_running_maximum_carries_over_blocks(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("aab"), step**3 - 5000, chance.randrange(step + 1)) for step in range(300)]
+    rows = [(chance.choice("aab"), n**3 - 5000, chance.randrange(n + 1)) for n in range(300)]
     found = frame(spark, rows, "key string, step bigint, value bigint")
     found = ordering.with_blocks(found, "step", ordering.even_bounds(found, "step", 10))
     assert found.groupBy("block").count().agg(F.max("count")).first()[0] <= 36
@@ -50,13 +50,14 @@ def test_medians_are_exact_when_slices_must_be_cut_again(spark):
         "flat": [0.0] * 50,
         "pair": [-1.0, 2.0],
     }
-    rows = [(key, value, chance.randint(1, 3)) for key, values in groups.items() for value in values]
+    rows = [(key, value, chance.randint(1, 3)) for key in groups for value in groups[key]]
     expected = [
         (key, np.median([value for k, value, n in rows if k == key for _ in range(n)]))
         for key in groups
     ]
     values = frame(spark, rows, "key string, value double, weight bigint")
-    assert dict(ordering.medians(values, ["key"], "median", task_rows=10).collect()) == dict(expected)
+    found = ordering.medians(values, ["key"], "median", task_rows=10)
+    assert dict(found.collect()) == dict(expected)
 
 
 @pytest.fixture(scope="module")

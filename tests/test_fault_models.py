@@ -212,7 +212,8 @@ def test_detector_sees_no_later_status_or_reading(spark, data):
     readings, log = network.clean_measurements, network.log
     relabelled = log.withColumn("status", F.expr("if(year(ts) < 2023, status, status + 1)"))
     honest = risk.reading_fault_scores(readings, log, network.lookup).where(f"ts <= {moment}")
-    altered = risk.reading_fault_scores(readings.where(f"ts <= {moment}"), relabelled, network.lookup)
+    so_far = readings.where(f"ts <= {moment}")
+    altered = risk.reading_fault_scores(so_far, relabelled, network.lookup)
     assert_same(altered.drop("faulty"), honest.drop("faulty").toArrow(), tolerance=1e-6)
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+from pyarrow.compute import field
 
 from airledger import Network
 from airledger.models import next_hour, robust
 from airledger.plans import forecasts, publishing
-from airledger.schema import POLLUTANTS
+from airledger.schema import BANDS, POLLUTANTS
 from tests.compare import assert_same, runs, stated
 from tests.networks import HOUR, write_network
 
@@ -75,6 +77,11 @@ def requested_forecasts(run) -> pd.DataFrame:
     return hours.assign(forecast=answers(hours, standard_models(run)).fillna(0).clip(lower=0))
 
 
+def band_of(value: float, limits: list[float]) -> str | None:
+    within = [*(value <= limit + 1e-9 for limit in limits), True]
+    return None if np.isnan(limits).any() else BANDS[within.index(True)]
+
+
 def assert_rounded(run, expected: pd.DataFrame) -> None:
     """The forecast is the nearest hundredth, and either one at an exact half."""
     assert_same(run.rows.drop_columns("forecast"), expected)
@@ -85,8 +92,8 @@ def assert_rounded(run, expected: pd.DataFrame) -> None:
 @runs("forecast_models")
 def test_models(run):
     expected = [
-        (*series, len(model.values), *model.means, *model.scales, model.intercept, *model.coefficients)
-        for series, model in standard_models(run).items()
+        (*series, len(fit.values), *fit.means, *fit.scales, fit.intercept, *fit.coefficients)
+        for series, fit in standard_models(run).items()
     ]
     assert_same(run.rows, expected)
 
@@ -152,6 +159,24 @@ def test_backtest_trains_only_on_earlier_months(run):
     assert_same(run.rows, expected)
 
 
+@runs("forecast_band_report")
+def test_band_report_counts_hits_on_later_readings(run):
+    history = run.stated("complete_measurements")
+    limits = run.stated("pollutant_lookup").set_index("item_name")[["good", "normal", "bad"]]
+    outcomes = Counter()
+    for (station, name), model in fit_all(history[history.ts < CUTOFF]).items():
+        rows = history[(history.station_code == station) & (history.ts >= CUTOFF)]
+        own = limits.loc[name].tolist()
+        for value, forecast in zip(rows[POLLUTANTS[name]], model(rows.ts).clip(0)):
+            actual, foretold = band_of(value, own), band_of(forecast, own)
+            outcomes.update([(name, actual, "support"), (name, foretold, "n_predicted")])
+            outcomes[name, actual, "n_correct"] += actual == foretold
+    counts = ["support", "n_predicted", "n_correct"]
+    labels = {(name, band) for name, band, _ in outcomes if band}
+    per_band = run.rows.select(["item_name", "label", *counts]).filter(field("label").isin(BANDS))
+    assert_same(per_band, [(*key, *(outcomes[(*key, c)] for c in counts)) for key in labels])
+
+
 @runs("forecast_band_outlook")
 def test_outlook(run):
     last_day = run.stated("complete_measurements").ts.max().normalize()
@@ -160,9 +185,7 @@ def test_outlook(run):
     expected = []
     for (station, name), model in standard_models(run).items():
         for day, values in zip(hours[::24].date, model(hours).clip(0).reshape(7, 24)):
-            within = [*(values.mean() <= limits.loc[name] + 1e-9), True]
-            band = ("Good", "Normal", "Bad", "Very bad")[within.index(True)]
-            band = None if limits.loc[name].isna().any() else band
+            band = band_of(values.mean(), limits.loc[name].tolist())
             expected.append((station, name, day, values.mean(), values.max(), band))
     assert_same(run.rows, expected)
 

@@ -26,7 +26,8 @@ def test_numbers_and_codes_are_read_strictly(spark):
 
 def test_times_are_read_strictly(spark):
     # Made-up cells: real times, and each of them with one character changed, added or removed.
-    real = ["2023-03-12 02:30:00", "2024-02-29 23:59:59", "1900-01-01 00:00:00", "2199-12-31 20:50:50"]
+    real = ["2023-03-12 02:30:00", "2024-02-29 23:59:59"]
+    real += ["1900-01-01 00:00:00", "2199-12-31 20:50:50"]
     texts = {
         time[:at] + character + time[at + skipped :]
         for time in real
@@ -57,7 +58,7 @@ def test_the_clock_ignores_daylight_saving(spark):
 
 
 def test_december_belongs_to_winter(spark):
-    months = frame(spark, [(datetime(2022, month, 1),) for month in range(1, 13)], "ts timestamp_ntz")
+    months = frame(spark, [(datetime(2022, n, 1),) for n in range(1, 13)], "ts timestamp_ntz")
     seasons = [row[0] for row in months.select(clock.season("ts")).collect()]
     assert seasons == [1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4, 1]
 

@@ -90,24 +90,22 @@ def target(path: Path) -> dict:
     return json.loads(path.read_text())["target"]
 
 
-def test_a_stopped_run_resumes_and_changed_inputs_run_again(spark, inputs, out, monkeypatch):
-    started = []
-    for name, job in runner.JOBS.items():
+class Interrupted(Network):
+    """A network whose process is stopped as the forecast job gets to work."""
 
-        def run(network, output, name=name, real_run=job.run):
-            started.append(name)
-            if started == ["report", "forecast"]:
-                raise KeyboardInterrupt
-            return real_run(network, output)
+    @property
+    def forecast_requests(self):
+        raise KeyboardInterrupt
 
-        monkeypatch.setattr(job, "run", run)
 
+def test_a_stopped_run_resumes_and_changed_inputs_run_again(spark, inputs, out):
     def run_jobs(*names):
         return runner.run_jobs(Network(spark, str(inputs)), str(out), names or runner.JOBS)
 
     with pytest.raises(KeyboardInterrupt):
-        run_jobs()
+        runner.run_jobs(Interrupted(spark, str(inputs)), str(out))
     assert [path.name for path in out.glob("*.json")] == [report.DOCUMENT]
+    written_at = (out / report.DOCUMENT).stat().st_mtime_ns
 
     manifest = [
         ("report", "questions.json", 6 + 22, 6),
@@ -115,7 +113,7 @@ def test_a_stopped_run_resumes_and_changed_inputs_run_again(spark, inputs, out,
         ("faults", "predictions_task_3.json", 21, 6),
     ]
     assert_same(run_jobs(), manifest)
-    assert started == ["report", "forecast", "forecast", "faults"]
+    assert (out / report.DOCUMENT).stat().st_mtime_ns == written_at
     assert target(out / report.DOCUMENT) == ANSWERS
     assert target(out / forecast.DOCUMENT) == {
         "209": {"2023-08-01 00:30:00": 30.0, "2023-08-01 01:30:00": 30.0},
@@ -159,7 +157,7 @@ def test_fault_document_holds_the_answers_of_the_job(spark, data, out):
         ("measurements", "Measurement date,Station code,SO2,O3,CO,PM2.5\n", "NO2, PM10"),
     ],
 )
-def test_nothing_is_written_if_a_later_job_cannot_run(spark, data, tmp_path, name, content, complaint):
+def test_no_job_writes_if_a_later_one_cannot_run(spark, data, tmp_path, name, content, complaint):
     (tmp_path / "flawed.csv").write_text(content)
     network = Network(spark, Inputs(data["messy"], **{name: tmp_path / "flawed.csv"}))
     with pytest.raises(InputError, match=complaint):

@@ -13,7 +13,8 @@ def with_periods(rows: pd.DataFrame, *formats: str) -> pd.DataFrame:
 
 @runs("approx_concentration_percentiles")
 def test_percentiles_are_within_half_a_percent_of_their_rank(run):
-    groups = with_periods(run.stated("valid_readings"), "%Y-%m", "all").groupby(["item_name", "period"])
+    readings = with_periods(run.stated("valid_readings"), "%Y-%m", "all")
+    groups = readings.groupby(["item_name", "period"])
     estimates = run.frame.set_index(["item_name", "period"])
     assert len(estimates) == groups.ngroups
     for key, values in groups.value:
@@ -27,7 +28,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(run):
 
 @runs("approx_faulty_station_hours")
 def test_small_distinct_counts_are_exact(run):
-    faults = with_periods(run.stated("clean_instrument_log").query("status != 0"), "%Y-%m", "%Y", "all")
+    faults = run.stated("clean_instrument_log").query("status != 0")
+    faults = with_periods(faults, "%Y-%m", "%Y", "all")
     expected = [
         (
             *key,

@@ -1,4 +1,4 @@
-"""Analyses that iterate or compare stations, against direct versions in NumPy and planted truths."""
+"""Analyses that iterate or compare stations, against NumPy and against planted truths."""
 
 from __future__ import annotations
 
@@ -86,7 +86,8 @@ def test_partners_do_not_depend_on_the_blocks(spark):
 
     first_day = date(2020, 1, 1)
     rows = [(s, first_day + timedelta(day), mean) for (day, s), mean in means.stack().items()]
-    series = similarity.daily_series(frame(spark, rows, "station_code bigint, day date, mean_value double"))
+    daily = frame(spark, rows, "station_code bigint, day date, mean_value double")
+    series = similarity.daily_series(daily)
     for block_stations in (6, 100):
         assert_same(similarity.best_partners(series, block_stations=block_stations), expected)
     tiled = similarity.best_partners(series, block_stations=6)
@@ -116,4 +117,5 @@ def test_planted_changes_are_blamed_on_the_right_instruments(spark):
     assert jump[:4] == (2, "SO2", date(2022, 1, 1) + timedelta(70), "jump")
     assert (slide.station_code, slide.item_name, slide.kind) == (5, "CO", "drift")
     assert abs((slide.change_day - date(2022, 1, 1)).days - 39) <= 10
-    np.testing.assert_allclose([jump.relative_change, slide.relative_change], [0.5, -0.4], atol=0.05)
+    sizes = [jump.relative_change, slide.relative_change]
+    np.testing.assert_allclose(sizes, [0.5, -0.4], atol=0.05)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger import InputError, Table
 from airledger.plans import feeds
-from airledger.sources import documents, tables
+from airledger.sources import documents
 from tests.compare import assert_same, physical_plan, stated
 from tests.networks import frame
 
@@ -24,7 +24,8 @@ def failing(spark):
 def test_later_batches_replace_and_withdraw_keys(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
     table.add(frame(spark, [(1, "a"), (2, "b"), (3, "c")], COLUMNS))
-    table.add(frame(spark, [(1, None), (4, "d")], COLUMNS), withdraw=frame(spark, [(2,), (3,)], "key int"))
+    gone = frame(spark, [(2,), (3,)], "key int")
+    table.add(frame(spark, [(1, None), (4, "d")], COLUMNS), withdraw=gone)
     table.add(frame(spark, [(3, "again")], COLUMNS))
     assert_same(Table(spark, tmp_path).read(), [(1, None), (3, "again"), (4, "d")])
 
@@ -35,9 +36,9 @@ def test_a_numbered_batch_is_applied_once_even_after_compaction(spark, tmp_path)
     assert_same(table.read(), [(1, "a"), (1, "a")])
 
 
-def test_keyed_tables_compact_themselves(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AT", 3)
+def test_keyed_tables_compact_themselves(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
+    table.compact_at = 3
     for batch in range(3):
         table.add(frame(spark, [(0, str(batch))], COLUMNS), batch)
     assert_same(spark.read.parquet(f"{tmp_path}/edition=1"), [(0, "2", 2)])

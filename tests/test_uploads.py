@@ -17,9 +17,10 @@ from tests.by_hand import as_code, as_number, as_time
 from tests.compare import assert_same, runs
 from tests.networks import write_network
 
+TIME, STATION = "Measurement date", "Station code"
 REQUIRED = {
-    "measurement": {"Measurement date", "Station code"},
-    "instrument": {"Measurement date", "Station code", "Item code", "Instrument status"},
+    "measurement": {TIME, STATION},
+    "instrument": {TIME, STATION, "Item code", "Instrument status"},
 }
 
 
@@ -38,7 +39,7 @@ def split_cells(line: str) -> list[str] | None:
 
 def inspect(feed: str | None, content: str | None) -> tuple[str, list]:
     """An upload's verdict and its data lines, which are dictionaries if it is accepted."""
-    lines = re.split("\r?\n", (content or "").removeprefix("﻿"))
+    lines = re.split("\r?\n", (content or "").removeprefix("\ufeff"))
     lines = [split_cells(line) for line in lines if line.strip(" \t")]
     if feed not in REQUIRED:
         return "unknown_feed", lines[1:]
@@ -61,7 +62,7 @@ def inspected(folder: str) -> list[tuple]:
 
 def accepted_lines(folder: str, wanted: str) -> list[tuple]:
     return [
-        (upload, number, as_time(line.get("Measurement date")), as_code(line.get("Station code")), line)
+        (upload, number, as_time(line.get(TIME)), as_code(line.get(STATION)), line)
         for upload, feed, verdict, lines in inspected(folder)
         if (feed, verdict) == (wanted, "accepted")
         for number, line in enumerate(lines, start=1)
@@ -77,8 +78,8 @@ def measurement_lines(folder: str) -> list[tuple]:
 
 @runs("csv_upload_audit")
 def test_verdicts(run):
-    expected = [(upload, verdict, len(lines)) for upload, _, verdict, lines in inspected(run.folder)]
-    assert_same(run.rows, expected)
+    uploads = inspected(run.folder)
+    assert_same(run.rows, [(upload, verdict, len(lines)) for upload, _, verdict, lines in uploads])
 
 
 @runs("read_measurement_csv")
@@ -136,9 +137,9 @@ def test_refused_uploads_are_quarantined_whole(spark, data, tmp_path):
 def test_a_folder_of_files_is_read_in_order_of_arrival(spark, tmp_path):
     # Made-up read-outs, listed from the oldest to the newest.
     files = {
-        "z.csv": "﻿Station code,Measurement date,CO\r\n1,2023-01-01 00:00:00,0.5\r\n",
-        "y.csv": "Measurement date,Station code,Item code,Instrument status\n2023-01-01 00:00:00,1,4,9",
-        "x.csv": "Instrument status,Item code,Station code,Measurement date\n0,4,1,2023-01-01 00:00:00",
+        "z.csv": "\ufeffStation code,Measurement date,CO\r\n1,2023-01-01 00:00:00,0.5\r\n",
+        "y.csv": f"{TIME},{STATION},Item code,Instrument status\n2023-01-01 00:00:00,1,4,9",
+        "x.csv": f"Instrument status,Item code,{STATION},{TIME}\n0,4,1,2023-01-01 00:00:00",
         "w.csv": 'Measurement date,Station code\n"left open,2\n',
     }
     for age, (name, content) in enumerate(files.items(), start=1):
