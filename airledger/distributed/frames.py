@@ -53,15 +53,20 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 
 
+def unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by this key.
+
+    Adaptive execution splits the hot keys of a join only if both sides come straight from a
+    shuffle and no later step counts on the join's partitioning.
+    """
+    return rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate on its own keys, in a way that lets Spark split a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    The fence hides that the summary is partitioned by these keys already.
-    """
-    return rows.join(fence(summary), list(on), how)
+    """Join rows to a summary of their keys, in a way that always lets Spark split a hot key."""
+    return unpartitioned(rows.join(unpartitioned(summary, on[0]), list(on), how), on[0])
 
 
 def split_by_group_size(
@@ -76,7 +81,7 @@ def split_by_group_size(
     if not (n_large := large.count()):
         return rows, None
     large = broadcast_if_small(large, n_large)
-    return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+    return join_summary(rows, large, keys, "anti"), join_summary(rows, large, keys, "semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, materialize, present
+from airledger.distributed.frames import broadcast_if_small, materialize, present, unpartitioned
+from airledger.functions.numeric import uniform_hash
 
 # The most rows of one group that a task is given to sort.
 TASK_ROWS = 1_000_000
 
+_PROBES_PER_BLOCK = 100
+
 # Two ways to cut doubles into slices that keep their order: sixteen slices for each power of
 # two, and 1,024 equally wide ones between two bounds.
 _BY_MAGNITUDE = "coalesce(signum(value) * (20000 + rint(16 * log2(abs(value)))), 0)"
@@ -48,9 +51,17 @@ def with_blocks(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFr
 
 
 def even_bounds(rows: DataFrame, column: str, n_blocks: int) -> list[float]:
-    """Bounds that cut the rows into blocks of about equal size. Reads only that column."""
-    shares = [block / n_blocks for block in range(1, n_blocks)]
-    return sorted(set(rows.approxQuantile(column, shares, 0.1 / n_blocks))) if shares else []
+    """Bounds that cut the rows into blocks of about equal size by a column of unique numbers.
+
+    As in Spark's range partitioning, the bounds are estimated from a fixed number of values per
+    block. A hash picks these, so the same rows always get the same bounds.
+    """
+    n_rows = rows.count()
+    if not n_rows or n_blocks < 2:
+        return []
+    probes = rows.where(uniform_hash(column) < _PROBES_PER_BLOCK * n_blocks / n_rows)
+    shares = ", ".join(f"{block / n_blocks}D" for block in range(1, n_blocks))
+    return sorted(set(probes.selectExpr(f"percentile({column}, array({shares}))").first()[0]))
 
 
 def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
@@ -126,7 +137,7 @@ def order_statistics(
         cut = _BY_WIDTH if n_large else "value"
         targets = targets.selectExpr(*own_keys, "statistic", "rank", "low", "high")
         inside = rows.join(broadcast_if_small(targets, n_targets), in_slice)
-        slices = _slices(inside, [*keys, "statistic", "rank"], cut)
+        slices = _slices(unpartitioned(inside, keys[0]), [*keys, "statistic", "rank"], cut)
 
     picks = [F.max(F.when(F.col("statistic") == name, F.col("low"))).alias(name) for name in ranks]
     return _slice_at_rank(slices, keys).groupBy(*keys).agg(*picks)

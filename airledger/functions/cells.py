@@ -1,4 +1,4 @@
-"""Strict readers for text cells. A cell that does not fit its form becomes null.
+"""Strict readers for text cells, as SQL. A cell that does not fit its form becomes null.
 
 Spark's casts alone are too forgiving: they take ``NaN``, ``1d`` and ``2023-1-2`` for values.
 Each reader therefore checks the form first, allowing only spaces and tabs around it.
@@ -6,9 +6,6 @@ Each reader therefore checks the form first, allowing only spaces and tabs aroun
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from airledger.schema import Field
 
 # Limited to these characters, the cast to double accepts plain decimal numbers and nothing else.
@@ -16,36 +13,32 @@ _NUMBER = r"\A[0123456789.+\-eE \t]*+\z"
 _TIME = r"\A[ \t]*+(?:19|2[01])\d\d-\d\d-\d\d \d\d:\d\d:\d\d[ \t]*+\z"
 
 
-def read_number(column: str) -> Column:
+def read_number(column: str) -> str:
     """A finite decimal number with optional sign and exponent, as a double."""
     value = f"CASE WHEN {column} RLIKE r'{_NUMBER}' THEN try_cast({column} AS double) END"
-    return F.expr(f"nullif(nullif({value}, double('inf')), double('-inf'))")
+    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
 
 
-def read_code(column: str) -> Column:
+def read_code(column: str) -> str:
     """A whole number of at most 15 digits, as a bigint: ``9.0`` is 9 and ``209.5`` is null.
 
     Nearly all codes are plain integers, which the first branch settles without a pattern.
     """
     plain = f"try_cast({column} AS int)"
     value = f"try_cast({column} AS double)"
-    return F.expr(
-        f"""CASE WHEN string({plain}) = {column} THEN bigint({plain})
-                 WHEN {column} RLIKE r'{_NUMBER}' AND abs({value}) < 1e15 AND {value} % 1 = 0
-                 THEN try_cast({value} AS bigint) END"""
-    )
+    return f"""CASE WHEN string({plain}) = {column} THEN bigint({plain})
+                    WHEN {column} RLIKE r'{_NUMBER}' AND abs({value}) < 1e15 AND {value} % 1 = 0
+                    THEN try_cast({value} AS bigint) END"""
 
 
-def read_time(column: str) -> Column:
+def read_time(column: str) -> str:
     """A real ``yyyy-MM-dd HH:mm:ss`` time of the years 1900 to 2199, without a zone."""
-    return F.expr(
-        f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast({column} AS timestamp_ntz) END"
-    )
+    return f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast({column} AS timestamp_ntz) END"
 
 
-def read_timestamp(column: str) -> Column:
+def read_timestamp(column: str) -> str:
     """A bound of a request: a stored timestamp, or any ISO date or time."""
-    return F.expr(f"try_cast({column} AS timestamp_ntz)")
+    return f"try_cast({column} AS timestamp_ntz)"
 
 
 _READERS = {
@@ -53,10 +46,10 @@ _READERS = {
     "code": read_code,
     "time": read_time,
     "timestamp": read_timestamp,
-    "text": F.col,
+    "text": str,
 }
 
 
-def read_field(field: Field) -> Column:
+def read_field(field: Field) -> str:
     """The field's delivered column, typed and under its typed name."""
-    return _READERS[field.kind](field.column).alias(field.name)
+    return f"{_READERS[field.kind](field.column)} AS {field.name}"

@@ -1,4 +1,4 @@
-"""Aggregates over rows that stand for several readings, and comparisons that ignore float noise.
+"""Small numeric helpers, and aggregates over rows that stand for several readings.
 
 A weight is the number of times that a row counts. It must be null wherever the value is null.
 """
@@ -28,6 +28,11 @@ def clamped(value: Column, reach: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(-reach)), F.lit(reach)))
 
 
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on these columns."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def weighted_mean(value: str = "value", weight: str = "weight") -> Column:
     """Mean of the readings; null without any."""
     return F.expr(f"sum({value} * {weight}) / sum({weight})")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.distributed.frames import materialize
 from airledger.jobs.outcome import Outcome
 from airledger.jobs.predictions import write_predictions
-from airledger.models.forecast import RequestedStations, answer, fit_models
+from airledger.models.forecast import answer, fit_models
 from airledger.network import Network
-from airledger.operators.cleaning import forecast_history
 from airledger.operators.requests import latest_per_station
 from airledger.schema import FORECAST_REQUESTS, MEASUREMENTS, POLLUTANTS
 from airledger.sources.documents import read_document
@@ -28,8 +27,7 @@ def run(network: Network, output: str) -> Outcome:
     """Write the document for each station's latest request, and return the answers to all."""
     check(network)
     requests = network.forecast_requests
-    history = forecast_history(network.measurements.transform(RequestedStations(requests)))
-    models = materialize(fit_models(history))
+    models = materialize(fit_models(network.narrowed_to(requests).history))
     latest = latest_per_station(requests)
     write_predictions(latest, answer(latest, models), "forecast", output, DOCUMENT)
     return Outcome(answer(requests, models), lambda: network.history.count())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import BROADCAST_ROWS, join_summary, materialize
+from airledger.distributed.frames import join_summary
 from airledger.functions.bands import band_level, band_name
 from airledger.functions.clock import (
     CALENDAR_FEATURES,
@@ -74,22 +74,6 @@ def published_forecast() -> Column:
     return F.bround(clipped_forecast(), FORECAST_PLACES).alias("forecast")
 
 
-class RequestedStations:
-    """A filter that drops the stations that no request names before a feed is shuffled.
-
-    With too many stations to broadcast it lets everything pass, which costs only time.
-    """
-
-    def __init__(self, requests: DataFrame):
-        self._stations = materialize(requests.select("station_code").distinct())
-        self._few = self._stations.count() <= BROADCAST_ROWS
-
-    def __call__(self, feed: DataFrame) -> DataFrame:
-        if not self._few:
-            return feed
-        return feed.join(F.broadcast(self._stations), "station_code", "left_semi")
-
-
 def answer(requests: DataFrame, models: DataFrame) -> DataFrame:
     """The forecast for each hour of each valid request; zeros where no model applies."""
     hours = expand_hours(join_summary(forecast_spans(requests), models, SERIES, "left"))

@@ -28,7 +28,7 @@ from airledger.models.forecast import (
 )
 from airledger.operators.lookup import with_limits
 from airledger.operators.requests import expand_hours, forecast_spans
-from airledger.schema import SERIES, TRAINING_CUTOFF
+from airledger.schema import POLLUTANTS, SERIES, TRAINING_CUTOFF
 
 
 def backtest(history: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def intervals(requests: DataFrame, history: DataFrame, coverage_percent: int = 9
     """
     history = staged(history.drop("ingest_seq", "remark"))
     models = materialize(bundle(fit_models(history)))
-    residuals = unbundle(history.join(broadcast_if_small(models), "station_code")).select(
+    sized = broadcast_if_small(models, models.count() * len(POLLUTANTS))
+    residuals = unbundle(join_summary(history, sized, ["station_code"])).select(
         *SERIES, (F.col("value") - CALENDAR_MODEL.predict()).alias("value"), F.expr("1 AS weight")
     )
     tails = {

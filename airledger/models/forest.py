@@ -4,6 +4,9 @@ Such a forest depends on its training rows only through how often each combinati
 and status occurs. Spark counts these once, however long the log is, and tasks then grow their
 share of the trees from the counts, to full depth and with an exact bootstrap. A forest is a
 DataFrame with a row per tree.
+
+MLlib's forest is not used because it stops at depth 30, cannot draw its bootstrap from counts,
+and needs a job for every level, which makes full-depth trees many times slower.
 """
 
 from __future__ import annotations

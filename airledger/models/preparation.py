@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import fence, present
 from airledger.functions.clock import CALENDAR_FEATURES, calendar_features, moment
-from airledger.functions.numeric import weighted_mean, weighted_stddev
+from airledger.functions.numeric import uniform_hash, weighted_mean, weighted_stddev
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.schema import INSTRUMENT, TRAINING_CUTOFF
 
@@ -24,8 +24,7 @@ def held_out(share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
     The choice hashes the status's key, so it is the same however the rows are stored, and the
     same again when a lost task is rerun.
     """
-    draw = F.xxhash64(F.lit(seed), *STATUS_KEY) / 2.0**64 + 0.5
-    return draw < share
+    return uniform_hash(F.lit(seed), *STATUS_KEY) < share
 
 
 def balanced_weights(rows: DataFrame, count: str = "1") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import (
     broadcast_if_small,
+    join_summary,
     materialize,
     split_by_group_size,
     staged,
@@ -54,7 +55,8 @@ def _fit_across_tasks(history: DataFrame, n_passes: int) -> DataFrame:
     n_stations = models.count()
 
     def with_distances(current: DataFrame) -> DataFrame:
-        rows = unbundle(history.join(broadcast_if_small(current, n_stations), "station_code"))
+        current = broadcast_if_small(current, n_stations * len(POLLUTANTS))
+        rows = unbundle(join_summary(history, current, ["station_code"]))
         return rows.withColumn("distance", F.abs(F.col("value") - CALENDAR_MODEL.predict()))
 
     cutoff = F.expr(f"if(avg(distance) < {TOLERANCE}, 0, avg(distance)) AS cutoff")

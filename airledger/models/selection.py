@@ -9,7 +9,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import join_summary, materialize, staged, union_all
+from airledger.distributed.frames import (
+    broadcast_if_small,
+    join_summary,
+    materialize,
+    staged,
+    union_all,
+)
 from airledger.errors import InputError
 from airledger.functions.clock import CALENDAR_FEATURES, at_hour, calendar_features, hour_number
 from airledger.functions.numeric import comparable
@@ -63,7 +69,7 @@ CANDIDATES = (
 def _with_tiers(rows: DataFrame, tiers: DataFrame, *by: str) -> DataFrame:
     for feature, code in _TIERS.items():
         known = tiers.where(f"{feature} IS NOT NULL").select(*by, code, feature)
-        rows = join_summary(rows, known, [*by, code], "left")
+        rows = join_summary(rows, broadcast_if_small(known), [*by, code], "left")
     return rows.fillna(dict.fromkeys(_TIERS, _UNKNOWN_TIER))
 
 

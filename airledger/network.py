@@ -9,12 +9,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger import schema
+from airledger.distributed.frames import BROADCAST_ROWS, materialize
 from airledger.errors import InputError
 from airledger.operators import cleaning, concentrations, validity
 from airledger.operators.lookup import only, resolve_pollutants
 from airledger.schema import Layout
 from airledger.sources.files import Folder
-from airledger.sources.inputs import Inputs, Source, is_csv, read_raw, spread, typed, typed_faults
+from airledger.sources.inputs import (
+    Inputs,
+    Source,
+    having_codes,
+    is_csv,
+    read_raw,
+    spread,
+    typed,
+    typed_faults,
+)
 from airledger.sources.uploads import read_upload_folder
 
 # Rows of one moment arrive one after another. Kept in one task, they fold before a shuffle.
@@ -28,6 +38,19 @@ class Network:
         self.spark = spark
         self.inputs = inputs if isinstance(inputs, Inputs) else Inputs(inputs)
         self._opened: dict[Layout, DataFrame] = {}
+        self._stations: DataFrame | None = None
+
+    def narrowed_to(self, requests: DataFrame) -> Network:
+        """A network that gives the same answers to these requests, with less work if it can.
+
+        Its feeds skip the stations that no request names, unless these are too many to broadcast.
+        """
+        stations = materialize(requests.select("station_code").distinct())
+        if stations.count() > BROADCAST_ROWS:
+            return self
+        narrowed = Network(self.spark, self.inputs)
+        narrowed._opened, narrowed._stations = self._opened, stations
+        return narrowed
 
     def path(self, layout: Layout) -> str:
         """Where an input is."""
@@ -54,7 +77,8 @@ class Network:
 
     def raw_feed(self, layout: Layout) -> DataFrame:
         """One of the two feeds as delivered, in enough partitions for the work of typing it."""
-        return spread(self.raw(layout), self.path(layout), layout, _FEED_NEIGHBOURS)
+        raw = spread(self.raw(layout), self.path(layout), layout, _FEED_NEIGHBOURS)
+        return raw if self._stations is None else having_codes(raw, "station_code", self._stations)
 
     def _typed(self, layout: Layout) -> DataFrame:
         return typed(self.raw(layout), layout)
@@ -119,8 +143,11 @@ class Network:
 
     def valid(self, *pollutants: str) -> DataFrame:
         """Wide valid readings of the named pollutants, or of all six."""
-        lookup = only(self.lookup, *pollutants) if pollutants else self.lookup
-        return validity.vouch(self.clean_measurements, self.log, lookup)
+        if not pollutants:
+            return validity.vouch(self.clean_measurements, self.log, self.lookup)
+        lookup, layout = only(self.lookup, *pollutants), schema.INSTRUMENT_LOG
+        log = having_codes(self.raw_feed(layout), "item_code", lookup.select("item_code"))
+        return validity.vouch(self.clean_measurements, typed(log, layout), lookup)
 
     def hourly(self) -> DataFrame:
         """Wide means of the valid readings per station and clock hour."""

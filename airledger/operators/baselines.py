@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import (
     broadcast_if_small,
+    join_summary,
     materialize,
     split_by_group_size,
     union_all,
@@ -66,7 +67,7 @@ def _clip_across_tasks(histogram: DataFrame, max_deviations: float, max_passes:
             break
         settled.append(state.where(~has_peaks))
         peaked = state.where(has_peaks).withColumn("n_rounds", F.col("n_rounds") + 1)
-        kept = histogram.join(broadcast_if_small(peaked, n_peaked), list(SERIES)).where(
+        kept = join_summary(histogram, broadcast_if_small(peaked, n_peaked), SERIES).where(
             "value >= min_kept AND value <= max_kept AND abs(value - baseline) <= reach"
         )
         state = _summary(kept, max_deviations)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import present
+from airledger.distributed.frames import fence, present
 from airledger.functions.clock import calendar_features
 from airledger.schema import MOMENT, POLLUTANTS
 
@@ -42,7 +42,7 @@ def clean(rows: DataFrame) -> DataFrame:
 
 def complete(measurements: DataFrame) -> DataFrame:
     """Usable measurements in which none of the six pollutants is missing."""
-    return present(measurements, *MOMENT, *POLLUTANTS.values())
+    return present(fence(usable(measurements)), *POLLUTANTS.values())
 
 
 def forecast_history(measurements: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lasting changes in an instrument's level, seen against the stations that share its air.
+"""Changes in an instrument's level, seen against the stations that share its air.
 
 Weather moves partner stations together, so the ratio of their daily levels stays flat. When it
 steps or starts to slide, one of the two instruments has changed; when that happens against most
@@ -19,6 +19,9 @@ from airledger.schema import POLLUTANTS, SERIES
 
 _PAIR = [*SERIES, "other_station"]
 
+# Lengths, in days on record, that are tried for a shift that comes and goes again.
+_EXCURSION_DAYS = (4, 7, 14)
+
 
 def daily_levels(valid: DataFrame) -> DataFrame:
     """Wide means of the logarithm of positive readings per station and day. Spikes hardly count."""
@@ -42,10 +45,12 @@ def _best_changes(ratios: DataFrame, min_days: int) -> DataFrame:
     """For each pair, the day and shape of the change that explains most of its ratio's variance.
 
     Each shape is a regressor that is zero before the day: 1 from then on for a jump, the days
-    since for a drift. Sums from the series' end backwards fit both for all days in one pass.
+    since for a drift, and 1 for a few days for an excursion. Running sums fit all shapes for all
+    days in one pass.
     """
     whole = Window.partitionBy(*_PAIR)
-    onwards = whole.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = whole.orderBy(F.desc("day"))
+    onwards = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     centred = ratios.withColumns(
         {
             "r": F.col("ratio") - F.avg("ratio").over(whole),
@@ -54,18 +59,24 @@ def _best_changes(ratios: DataFrame, min_days: int) -> DataFrame:
         }
     )
     terms = {"n_days_after": "1", "sum_r": "r", "sum_t": "t", "sum_tt": "t * t", "sum_tr": "t * r"}
-    sums = centred.withColumns(
-        {name: F.expr(f"sum({term})").over(onwards) for name, term in terms.items()}
-    ).withColumn("variation", F.expr("sum(r * r)").over(whole))
-    shapes = sums.where(f"least(n_days_after, n_days - n_days_after) >= {min_days}").selectExpr(
-        "*",
-        """stack(2,
-            'jump', double(n_days_after), double(n_days_after), sum_r, 1D,
-            'drift', sum_t - t * n_days_after, sum_tt - 2 * t * sum_t + t * t * n_days_after,
-                     sum_tr - t * sum_r, -t
-        ) AS (kind, sum_x, sum_xx, sum_xr, last_x)""",
+    sums = {name: F.expr(f"sum({term})").over(onwards) for name, term in terms.items()}
+    sums |= {f"sum_{n}": F.sum("r").over(backwards.rowsBetween(1 - n, 0)) for n in _EXCURSION_DAYS}
+    sums["variation"] = F.expr("sum(r * r)").over(whole)
+    # Each shape gives its kind, the days that it needs, the sums of x, x * x and x * r over its
+    # regressor x, and the height that x reaches.
+    shapes = [
+        f"'jump', {min_days}, double(n_days_after), double(n_days_after), sum_r, 1D",
+        f"""'drift', {min_days}, sum_t - t * n_days_after,
+            sum_tt - 2 * t * sum_t + t * t * n_days_after, sum_tr - t * sum_r, -t""",
+        *(f"'excursion', {n + 1}, {n}D, {n}D, sum_{n}, 1D" for n in _EXCURSION_DAYS),
+    ]
+    columns = "kind, needs, sum_x, sum_xx, sum_xr, height"
+    candidates = (
+        centred.withColumns(sums)
+        .selectExpr("*", f"stack({len(shapes)}, {', '.join(shapes)}) AS ({columns})")
+        .where(f"n_days_after >= needs AND n_days - n_days_after >= {min_days}")
     )
-    fits = shapes.withColumn("slope", F.expr("sum_xr / (sum_xx - sum_x * sum_x / n_days)"))
+    fits = candidates.withColumn("slope", F.expr("sum_xr / (sum_xx - sum_x * sum_x / n_days)"))
     noise = f"greatest(variation - slope * sum_xr, {TOLERANCE}) / (n_days - 2)"
     strongest_first = whole.orderBy(comparable(F.expr("slope * sum_xr")).desc(), "day", "kind")
     return (
@@ -75,7 +86,7 @@ def _best_changes(ratios: DataFrame, min_days: int) -> DataFrame:
             *_PAIR,
             "day AS change_day",
             "kind",
-            "slope * last_x AS shift",
+            "slope * height AS shift",
             f"sqrt(slope * sum_xr / ({noise})) AS score",
             "n_days - n_days_after AS n_days_before",
             "n_days_after",
@@ -91,10 +102,10 @@ def changepoints(
     min_change: float = 0.15,
     agree_within_days: int = 90,
 ) -> DataFrame:
-    """The strongest lasting change of each instrument that at least two partners confirm.
+    """The strongest change of each instrument that at least two partners confirm.
 
-    ``kind`` is ``jump`` or ``drift``, ``relative_change`` how far the level has moved by the last
-    shared day, and ``score`` the t statistic of the change against ``other_station``.
+    ``kind`` is ``jump``, ``drift`` or ``excursion``, a jump that ends again. ``relative_change``
+    is how far the level moved in all, and ``score`` its t statistic against ``other_station``.
     """
     changes = _best_changes(_log_ratios(levels, partners), min_days).where(
         f"score >= {min_score} AND abs(shift) >= ln(1 + {min_change})"

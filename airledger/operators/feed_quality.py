@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, materialize, present
+from airledger.distributed.frames import broadcast_if_small, join_summary, materialize, present
 from airledger.distributed.ordering import even_bounds, with_blocks, with_earlier_max
 from airledger.functions.clock import DAY, second_number
 from airledger.operators.cleaning import STATUS_KEY, content_columns, drop_repeats, usable
 from airledger.schema import MOMENT, NORMAL, Layout
-from airledger.session import task_slots
+from airledger.session import shuffle_width
 from airledger.sources.inputs import typed
 
 # Why a row is unusable, by the typed column that is null, in the order of checking.
 _UNUSABLE = {"ts": "bad_time", "station_code": "bad_station", "status": "bad_status"}
 
-_BLOCKS_PER_SLOT = 8
+_BLOCKS_PER_TASK = 4
+_MAX_BLOCKS = 10_000
 
 
 def cell_profile(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -91,7 +92,7 @@ def status_conflicts(log: DataFrame) -> DataFrame:
     keys = rows.groupBy(*STATUS_KEY).agg(F.expr("min(status) < max(status) AS in_conflict"))
     keys = broadcast_if_small(materialize(keys.where("in_conflict").select(*STATUS_KEY)))
     return (
-        drop_repeats(rows.join(keys, list(STATUS_KEY), "left_semi"))
+        drop_repeats(join_summary(rows, keys, STATUS_KEY, "semi"))
         .groupBy(*STATUS_KEY)
         .agg(
             F.count_distinct("status").alias("n_statuses"),
@@ -107,7 +108,8 @@ def lateness(raw: DataFrame, layout: Layout) -> DataFrame:
 
     The feed is cut into equal blocks of arrivals, so a busy station is never sorted whole.
     """
-    bounds = even_bounds(raw, "ingest_seq", _BLOCKS_PER_SLOT * task_slots(raw.sparkSession))
+    n_blocks = min(_BLOCKS_PER_TASK * shuffle_width(raw.sparkSession), _MAX_BLOCKS)
+    bounds = even_bounds(raw, "ingest_seq", n_blocks)
     arrivals = typed(raw.select("ingest_seq", "measurement_date", "station_code"), layout)
     arrivals = present(arrivals, *MOMENT).withColumn("second", second_number("ts")).drop("ts")
     arrivals = with_blocks(arrivals, "ingest_seq", bounds)

@@ -13,7 +13,7 @@ from airledger.functions.clock import (
     floor_hour,
     hours_between,
 )
-from airledger.session import task_slots
+from airledger.session import shuffle_width
 
 # Long requests are cut into pieces of this many hours, which tasks expand independently.
 _PIECE_HOURS = 1_024
@@ -52,7 +52,7 @@ def expand_hours(spans: DataFrame) -> DataFrame:
     pieces = (
         spans.where("n_hours > 0")
         .withColumn("piece", F.expr(f"explode(sequence(0, n_hours - 1, {_PIECE_HOURS}))"))
-        .repartition(task_slots(spans.sparkSession), "request_id", "piece")
+        .repartition(shuffle_width(spans.sparkSession), "request_id", "piece")
     )
     steps = F.expr(f"explode(sequence(piece, least(piece + {_PIECE_HOURS}, n_hours) - 1))")
     return (

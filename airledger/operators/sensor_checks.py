@@ -61,7 +61,7 @@ def _with_spread_across_tasks(hourly: DataFrame) -> DataFrame:
     rows = long_readings(hourly, "station_code", "hour_ts").withColumn("weight", F.lit(1))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n_stations"))
     centres = materialize(sizes.join(medians(rows, keys, "network_median"), keys))
-    rows = rows.join(broadcast_if_small(centres), keys)
+    rows = join_summary(rows, broadcast_if_small(centres), keys)
     distances = rows.withColumn("value", F.expr("abs(value - network_median)"))
     return join_summary(rows, medians(distances, keys, "network_mad"), keys)
 

@@ -9,9 +9,7 @@ from airledger.distributed.frames import union_all
 from airledger.functions.clock import CALENDAR_FEATURES, time_key
 from airledger.models import forecast, forecast_errors, next_hour, robust
 from airledger.network import Network
-from airledger.operators.cleaning import clean, first_statuses, forecast_history
 from airledger.operators.requests import expand_hours, fault_spans, forecast_spans
-from airledger.operators.validity import vouch
 from airledger.schema import MOMENT
 from airledger.session import output_folder
 from airledger.sources.inputs import Source
@@ -58,16 +56,18 @@ def forecast_band_outlook(
     return forecast.band_outlook(table.read(), network.lookup)
 
 
+def _for_forecasts(spark: SparkSession, data: Source) -> Network:
+    network = Network(spark, data)
+    return network.narrowed_to(network.forecast_requests)
+
+
 def valid_history_forecast(spark: SparkSession, data: Source) -> DataFrame:
     """Forecasts from valid readings alone, beside the standard ones that faults can distort."""
-    network = Network(spark, data)
-    requested = forecast.RequestedStations(network.forecast_requests)
-    measurements = requested(network.measurements)
-    valid = vouch(clean(measurements), requested(network.log), network.lookup)
+    network = _for_forecasts(spark, data)
     return forecast.compare(
         network.forecast_requests,
-        standard=forecast.fit_models(forecast_history(measurements)),
-        valid=forecast.fit_valid_models(valid),
+        standard=forecast.fit_models(network.history),
+        valid=forecast.fit_valid_models(network.valid()),
     )
 
 
@@ -84,20 +84,15 @@ def forecast_band_report(spark: SparkSession, data: Source) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data: Source) -> DataFrame:
     """A 90% range around each requested forecast, taken from its model's past errors."""
-    network = Network(spark, data)
-    requested = forecast.RequestedStations(network.forecast_requests)
-    history = forecast_history(requested(network.measurements))
-    return forecast_errors.intervals(network.forecast_requests, history)
+    network = _for_forecasts(spark, data)
+    return forecast_errors.intervals(network.forecast_requests, network.history)
 
 
 def forecast_with_fault_rates(spark: SparkSession, data: Source) -> DataFrame:
     """Each forecast hour with how often its instrument was faulty at that hour and season."""
-    network = Network(spark, data)
-    requests = network.forecast_requests
-    requested = forecast.RequestedStations(requests)
-    models = forecast.fit_models(forecast_history(requested(network.measurements)))
-    statuses = first_statuses(requested(network.log))
-    return forecast.answer_with_fault_rates(requests, models, statuses, network.lookup)
+    network = _for_forecasts(spark, data)
+    requests, models = network.forecast_requests, forecast.fit_models(network.history)
+    return forecast.answer_with_fault_rates(requests, models, network.statuses, network.lookup)
 
 
 def robust_forecast_models(spark: SparkSession, data: Source) -> DataFrame:

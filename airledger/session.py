@@ -68,3 +68,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the application can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a step should have whose work is far larger than its input suggests."""
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -9,9 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import fence
 from airledger.errors import InputError
-from airledger.functions.cells import read_field
+from airledger.functions.cells import read_code, read_field
 from airledger.schema import INSTRUMENT_LOG, NORMAL, Field, Layout
 from airledger.session import task_slots
 from airledger.sources.csv_feeds import read_csv_feed
@@ -105,10 +104,30 @@ def spread(raw: DataFrame, path: str, layout: Layout, neighbours: int = 1) -> Da
 
 
 def typed(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Read the layout's cells, each exactly once. Other columns pass through."""
-    fields = {field.column: field for field in layout.fields}
-    columns = [read_field(fields[name]) if name in fields else name for name in raw.columns]
-    return fence(raw.select(*columns))
+    """Read the layout's cells. Other columns pass through.
+
+    Nearly every plan filters on times and codes, and Spark would repeat their parsing in each
+    filter. Producing them from a generator prevents that. Other columns that a plan does not
+    use are neither parsed nor read.
+    """
+    fields = [field for field in layout.fields if field.column in raw.columns]
+    keys = [field for field in fields if field.kind in ("time", "code")]
+    names = {field.column: field.name for field in fields}
+    rows = raw.selectExpr(
+        *(column for column in raw.columns if column not in names),
+        *(read_field(field) for field in fields if field not in keys),
+        f"inline(array(struct({', '.join(map(read_field, keys))})))",
+    )
+    return rows.selectExpr(*(names.get(column, column) for column in raw.columns))
+
+
+def having_codes(raw: DataFrame, column: str, codes: DataFrame) -> DataFrame:
+    """The raw rows whose code is among a few, so that the others' cells need not be parsed.
+
+    ``codes`` has one column and is broadcast; the caller answers for its size.
+    """
+    wanted = F.broadcast(codes.toDF("wanted"))
+    return raw.join(wanted, F.expr(f"{read_code(column)} = wanted"), "semi")
 
 
 def typed_faults(raw_log: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ class ForecastErrors(StreamJob):
         return daily_errors(forecast_history(measurements), self.models.read())
 
     def prepare(self, measurements: DataFrame) -> DataFrame:
-        return complete(measurements).where(F.col("ts") >= moment(self._cutoff))
+        return complete(measurements.where(F.col("ts") >= moment(self._cutoff)))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._days.load(rows, batch)

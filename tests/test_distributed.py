@@ -127,8 +127,9 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(20_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
     joined = frames.join_summary(rows, rows.groupBy("key").count(), ["key"])
-    assert joined.toArrow().num_rows == 20_000
-    assert "skew=true" in physical_plan(joined)
+    regrouped = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
+    assert regrouped.toArrow().num_rows == 2_000
+    assert "skew=true" in physical_plan(regrouped)
 
 
 def test_only_few_rows_are_broadcast(spark):

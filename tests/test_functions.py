@@ -18,8 +18,8 @@ def test_numbers_and_codes_are_read_strictly(spark):
     texts = ["".join(p) for n in range(5) for p in itertools.product("05.e+- \td\n", repeat=n)]
     texts += [None, "NaN", "inf", "1e999", "1e-999", "0x1p3", "９", "٣", "1_0", "0,5", "5f"]
     texts += ["9" * 15, "1" + "0" * 15, "-" + "9" * 15, "2147483648", "209.5", "2.09E2", "9" * 400]
-    read = frame(spark, [(text,) for text in texts], "cell string").select(
-        "cell", cells.read_code("cell").alias("code"), cells.read_number("cell").alias("number")
+    read = frame(spark, [(text,) for text in texts], "cell string").selectExpr(
+        "cell", cells.read_code("cell") + " AS code", cells.read_number("cell") + " AS number"
     )
     assert_same(read, [(text, as_code(text), as_number(text)) for text in texts], tolerance=0)
 
@@ -37,7 +37,7 @@ def test_times_are_read_strictly(spark):
     }
     read = frame(spark, [(text,) for text in texts], "cell string")
     expected = [(text, as_time(text)) for text in texts]
-    assert_same(read.withColumn("ts", cells.read_time("cell")), expected)
+    assert_same(read.withColumn("ts", F.expr(cells.read_time("cell"))), expected)
 
 
 def test_the_clock_ignores_daylight_saving(spark):

@@ -48,7 +48,7 @@ def test_each_feed_is_scanned_once(run):
     assert scans and len(scans) == len(set(scans))
 
 
-@runs("late_arrivals", on=["sf0.01"])
+@runs("late_arrivals", "reporting_gaps", "training_statuses", on=["sf0.01"])
 def test_only_needed_columns_are_read(run):
     assert "remark" not in run.plan and "so2" not in run.plan
 
