@@ -7,6 +7,8 @@ of one period, however many rows a station has.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,15 +42,16 @@ def look_back(
     )
 
 
-def _with_run(
-    pieces: DataFrame, window: WindowSpec, adjacent: Column, same: Sequence[str]
-) -> DataFrame:
-    """Add ``run``, a number that rises wherever a piece does not continue the one before."""
-    for column in same:
-        adjacent &= F.lag(column).over(window) == F.col(column)
+def _agrees(neighbour: Callable[[str], Column], window: WindowSpec, same: Sequence[str]) -> Column:
+    """Whether the row before or after, as ``lag`` or ``lead`` says, has this row's values."""
+    tests = (neighbour(column).over(window) == F.col(column) for column in same)
+    return reduce(and_, tests, F.lit(True))
+
+
+def _with_run(pieces: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``run``, a number that rises at every row that does not have ``continues``."""
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opened = pieces.withColumn("opens", F.when(adjacent, 0).otherwise(1))
-    return opened.withColumn("run", F.sum("opens").over(so_far))
+    return pieces.withColumn("run", F.expr("count_if(continues IS NOT TRUE)").over(so_far))
 
 
 def runs(
@@ -67,36 +70,53 @@ def runs(
     that spans ``min_span`` seconds or more. ``totals`` maps columns to aggregates that can be
     applied to their own results, such as ``sum`` and ``max``.
 
-    Runs are found within each period first. Only a period's first and last run can go on in
-    another one, so only these two meet the rest of their series.
+    Runs are found within each period first, from no more rows than it takes to describe them.
+    Only a period's first and last run can go on in another one, so only these two meet the rest
+    of their series, in lane -1.
     """
-    totals = {"first": F.min, "last": F.max, "n_rows": F.sum, **(totals or {})}
-    merged = [aggregate(column).alias(column) for column, aggregate in totals.items()]
-
-    in_period = Window.partitionBy(*series, "period").orderBy("first")
-    previous, following = F.lag("first").over(in_period), F.lead("first").over(in_period)
-    points = (
-        rows.withColumn("first", second_number(time))
-        .withColumn("period", F.expr(f"first DIV {PERIOD}"))
-        .withColumns({"previous": previous, "at_edge": previous.isNull() | following.isNull()})
-    )
+    own_totals = [aggregate(column).alias(column) for column, aggregate in (totals or {}).items()]
+
+    in_period = Window.partitionBy(*series, "period").orderBy("second")
+    since = F.col("second") - F.lag("second").over(in_period)
+    until = F.lead("second").over(in_period) - F.col("second")
+    neighbourhood = {
+        "place": F.row_number().over(in_period),
+        "continues": (since <= max_gap) & _agrees(F.lag, in_period, same),
+        "goes_on": (until <= max_gap) & _agrees(F.lead, in_period, same),
+        "at_edge": since.isNull() | until.isNull(),
+    }
+    points = rows.withColumn("second", second_number(time))
+    points = points.withColumn("period", F.expr(f"second DIV {PERIOD}")).withColumns(neighbourhood)
+    if min_span:
+        points = points.where("at_edge OR continues OR goes_on")
+    if not totals:
+        points = points.where("at_edge OR NOT (continues AND goes_on)")
     pieces = (
-        _with_run(points, in_period, F.expr(f"first - previous <= {max_gap}"), same)
-        .withColumns({"last": F.col("first"), "n_rows": F.lit(1)})
+        _with_run(points, in_period)
         .groupBy(*series, "period", "run", *same)
-        .agg(*merged, F.max("at_edge").alias("at_edge"))
-        .where(f"at_edge OR last - first >= {min_span}")
-        .withColumn("lane", F.expr("if(at_edge, -1, period)"))
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.expr("max(place) - min(place) + 1 AS n_rows"),
+            F.expr("if(max(at_edge), -1, period) AS lane"),
+            *own_totals,
+        )
+        .where(f"lane = -1 OR last - first >= {min_span}")
     )
 
     in_lane = Window.partitionBy(*series, "lane").orderBy("first")
     crosses = F.lag("period").over(in_lane) != F.col("period")
     close = F.col("first") - F.lag("last").over(in_lane) <= max_gap
+    pieces = pieces.withColumn("continues", crosses & close & _agrees(F.lag, in_lane, same))
     return (
-        _with_run(pieces, in_lane, crosses & close, same)
+        _with_run(pieces, in_lane)
         .groupBy(*series, "lane", "run", *same)
-        .agg(*merged)
-        .where(f"last - first >= {min_span}")
-        .withColumns({"start_ts": at_second("first"), "end_ts": at_second("last")})
-        .drop("lane", "run", "first", "last")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *own_totals,
+            at_second(F.min("first")).alias("start_ts"),
+            at_second(F.max("last")).alias("end_ts"),
+        )
+        .where(f"end_ts - start_ts >= INTERVAL {min_span} SECOND")
+        .drop("lane", "run")
     )

@@ -15,9 +15,12 @@ from airledger.schema import FAULT_REQUESTS, INSTRUMENT_LOG, POLLUTANT_FILE
 from airledger.sources.documents import read_document
 from airledger.sources.tables import Table
 
+# The file name that consumers of the document expect.
 DOCUMENT = "predictions_task_3.json"
+
 HOLDOUT_TABLE = "fault_holdout_report"
 
+# The inputs of the job, and the optional columns that it cannot do without.
 NEEDS = {INSTRUMENT_LOG: [], POLLUTANT_FILE: [], FAULT_REQUESTS: []}
 
 

@@ -13,8 +13,10 @@ from airledger.operators.requests import latest_per_station
 from airledger.schema import FORECAST_REQUESTS, MEASUREMENTS, POLLUTANTS
 from airledger.sources.documents import read_document
 
+# The file name that consumers of the document expect.
 DOCUMENT = "predictions_task_2.json"
 
+# The inputs of the job, and the optional columns that it cannot do without.
 NEEDS = {MEASUREMENTS: list(POLLUTANTS.values()), FORECAST_REQUESTS: []}
 
 

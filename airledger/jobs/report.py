@@ -13,8 +13,10 @@ from airledger.operators.report import REPORTED_POLLUTANTS, SEASONAL_STATION, ne
 from airledger.schema import BANDS, INSTRUMENT_LOG, MEASUREMENTS, POLLUTANT_FILE, POLLUTANTS
 from airledger.sources.documents import entry, write_document
 
+# The file name that consumers of the document expect.
 DOCUMENT = "questions.json"
 
+# The inputs of the job, and the optional columns that it cannot do without.
 NEEDS = {
     MEASUREMENTS: [POLLUTANTS[name] for name in REPORTED_POLLUTANTS],
     INSTRUMENT_LOG: [],

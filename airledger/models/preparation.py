@@ -14,6 +14,7 @@ from airledger.functions.numeric import uniform_hash, weighted_mean, weighted_st
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.schema import INSTRUMENT, TRAINING_CUTOFF
 
+# The seed of every random choice, and the part of the statuses that is kept back for testing.
 SEED = 42
 HOLDOUT_SHARE = 0.2
 

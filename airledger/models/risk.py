@@ -27,7 +27,7 @@ from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, day_of, moment
 from airledger.functions.numeric import clamped
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
-from airledger.operators.validity import with_statuses
+from airledger.operators.validity import join_moments, with_statuses
 from airledger.schema import ABNORMAL_DATA, INSTRUMENT, MOMENT, NORMAL, POLLUTANTS, TRAINING_CUTOFF
 
 _HASHED_FEATURES = 1 << 13
@@ -138,7 +138,7 @@ def reading_fault_scores(
     """
     measurements = fence(measurements.drop("remark"))
     labelled = with_statuses(measurements, log, lookup)
-    wide = staged(labelled.join(_recent_readings(measurements), list(MOMENT)))
+    wide = staged(join_moments(labelled, _recent_readings(measurements)))
     rows = by_pollutant(
         wide.withColumn("hour", F.hour("ts").cast("string")),
         ["ingest_seq AS measurement_seq", *MOMENT, "hour"],

@@ -141,18 +141,25 @@ class Network:
         """The first status to arrive for each station, time and item."""
         return cleaning.first_statuses(self.log)
 
-    def valid(self, *pollutants: str) -> DataFrame:
-        """Wide valid readings of the named pollutants, or of all six."""
+    def _normal_statuses(self, pollutants: Collection[str]) -> DataFrame:
         if not pollutants:
-            return validity.vouch(self.clean_measurements, self.log, self.lookup)
+            return validity.normal_statuses(self.log, self.lookup)
         lookup, layout = only(self.lookup, *pollutants), schema.INSTRUMENT_LOG
         log = having_codes(self.raw_feed(layout), "item_code", lookup.select("item_code"))
-        return validity.vouch(self.clean_measurements, typed(log, layout), lookup)
+        return validity.normal_statuses(typed(log, layout), lookup)
+
+    def valid(self, *pollutants: str) -> DataFrame:
+        """Wide valid readings of the named pollutants, or of all six."""
+        return validity.vouch(self.clean_measurements, self._normal_statuses(pollutants))
+
+    def moments(self, *pollutants: str) -> DataFrame:
+        """The `valid` readings folded to one wide row per station and time."""
+        return validity.valid_moments(self.clean_measurements, self._normal_statuses(pollutants))
 
     def hourly(self) -> DataFrame:
         """Wide means of the valid readings per station and clock hour."""
-        return concentrations.hourly_means(self.valid())
+        return concentrations.hourly_means(self.moments())
 
     def daily(self, *pollutants: str) -> DataFrame:
         """Means of the valid readings per station, pollutant and day."""
-        return concentrations.daily_means(self.valid(*pollutants))
+        return concentrations.daily_means(self.moments(*pollutants))

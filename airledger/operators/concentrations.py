@@ -1,4 +1,7 @@
-"""Means, spreads and band counts of wide valid readings."""
+"""Means, spreads and band counts of the valid readings.
+
+Spreads and band counts take the wide ``valid`` readings. For the rest, valid ``moments`` do.
+"""
 
 from __future__ import annotations
 
@@ -23,16 +26,17 @@ _MEAN = "sum({p} * {p}_weight) / sum({p}_weight) AS {p}"
 _WEIGHT = "sum({p}_weight) AS {p}_weight"
 
 
-def hourly_means(valid: DataFrame) -> DataFrame:
+def hourly_means(moments: DataFrame) -> DataFrame:
     """Wide means per station and clock hour, each weighing as much as the readings behind it."""
-    hours = valid.groupBy("station_code", floor_hour("ts").alias("hour_ts"))
+    hours = moments.groupBy("station_code", floor_hour("ts").alias("hour_ts"))
     return hours.agg(*for_each_pollutant(_MEAN, _WEIGHT))
 
 
-def daily_means(valid: DataFrame) -> DataFrame:
+def daily_means(moments: DataFrame) -> DataFrame:
     """Count, mean and extremes per station, pollutant and day."""
-    days = valid.groupBy("station_code", day_of("ts").alias("day")).agg(
-        *for_each_pollutant(_MEAN, _WEIGHT, "min({p}) AS {p}_min", "max({p}) AS {p}_max")
+    extremes = "min({p}_min) AS {p}_min", "max({p}_max) AS {p}_max"
+    days = moments.groupBy("station_code", day_of("ts").alias("day")).agg(
+        *for_each_pollutant(_MEAN, _WEIGHT, *extremes)
     )
     figures = {
         "n_readings": "{p}_weight",
@@ -54,9 +58,9 @@ def network_means(daily: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_means(valid: DataFrame) -> DataFrame:
+def seasonal_means(moments: DataFrame) -> DataFrame:
     """Count and mean per station, pollutant and season, with all years pooled."""
-    seasons = valid.groupBy("station_code", season("ts").alias("season")).agg(
+    seasons = moments.groupBy("station_code", season("ts").alias("season")).agg(
         *for_each_pollutant(_MEAN, _WEIGHT)
     )
     return long_readings(seasons, "station_code", "season").selectExpr(
@@ -106,14 +110,14 @@ def band_counts(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def worst_bands(valid: DataFrame, lookup: DataFrame) -> DataFrame:
+def worst_bands(moments: DataFrame, lookup: DataFrame) -> DataFrame:
     """The worst band per station and clock hour, and the first pollutant that reaches it.
 
     A higher value never has a better band, so each pollutant's peak stands for its hour.
     """
     keys = ["station_code", "hour_ts"]
-    peaks = valid.groupBy("station_code", floor_hour("ts").alias("hour_ts")).agg(
-        *for_each_pollutant("max({p}) AS {p}")
+    peaks = moments.groupBy("station_code", floor_hour("ts").alias("hour_ts")).agg(
+        *for_each_pollutant("max({p}_max) AS {p}")
     )
     graded = with_limits(by_pollutant(peaks, keys, position="{i}", value="{p}"), lookup)
     graded = present(graded.withColumn("level", band_level(F.col("value"))), "level")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present, union_all
@@ -21,14 +21,14 @@ from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.schema import POLLUTANTS, SERIES
 
 
-def data_capture(moments: DataFrame) -> DataFrame:
+def data_capture(presence: DataFrame) -> DataFrame:
     """Hours with a value and with a valid value per station, pollutant and month.
 
-    ``moments`` is the feeds' presence. A day's hours are gathered as bits, which counts distinct
-    hours without a shuffle for each pollutant. Silent months between others are reported too.
+    A day's hours are gathered as bits, which counts distinct hours without a shuffle for each
+    pollutant. Silent months between others are reported too.
     """
     days = (
-        moments.where("measured")
+        presence.where("measured")
         .withColumn("hour_bit", F.expr("shiftleft(1, hour(ts))"))
         .groupBy("station_code", day_of("ts").alias("day"))
         .agg(
@@ -69,7 +69,7 @@ def data_capture(moments: DataFrame) -> DataFrame:
 def fill_short_gaps(hourly: DataFrame, max_hours: int = 3) -> DataFrame:
     """Long hourly means, with gaps of up to ``max_hours`` filled along a straight line."""
 
-    def previous(window):
+    def previous(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         columns = {}
         for p in POLLUTANTS.values():

@@ -1,4 +1,4 @@
-"""Changes in an instrument's level, seen against the stations that share its air.
+"""Lasting changes in an instrument's level, seen against the stations that share its air.
 
 Weather moves partner stations together, so the ratio of their daily levels stays flat. When it
 steps or starts to slide, one of the two instruments has changed; when that happens against most
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import materialize, present
+from airledger.distributed.frames import join_summary, materialize, present
 from airledger.functions.clock import day_of
 from airledger.functions.numeric import TOLERANCE, comparable
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
@@ -19,14 +19,19 @@ from airledger.schema import POLLUTANTS, SERIES
 
 _PAIR = [*SERIES, "other_station"]
 
-# Lengths, in days on record, that are tried for a shift that comes and goes again.
-_EXCURSION_DAYS = (4, 7, 14)
+# A change is a regressor x that is zero before its day: 1 from then on for a jump, and the days
+# since for a drift. These are the sums of x, x * x and x * r, and the height that x reaches.
+_SHAPES = """stack(2,
+    'jump', double(n_days_after), double(n_days_after), sum_r, 1D,
+    'drift', sum_t - t * n_days_after, sum_tt - 2 * t * sum_t + t * t * n_days_after,
+             sum_tr - t * sum_r, -t
+) AS (kind, sum_x, sum_xx, sum_xr, height)"""
 
 
-def daily_levels(valid: DataFrame) -> DataFrame:
-    """Wide means of the logarithm of positive readings per station and day. Spikes hardly count."""
-    days = valid.groupBy("station_code", day_of("ts").alias("day"))
-    return days.agg(*for_each_pollutant("avg(if({p} > 0, ln({p}), NULL)) AS {p}"))
+def daily_levels(valid: DataFrame, min_readings: int = 6) -> DataFrame:
+    """Wide means of the logarithm of positive readings, for the station-days that have enough."""
+    level = f"if(count(ln({{p}})) >= {min_readings}, avg(ln({{p}})), NULL) AS {{p}}"
+    return valid.groupBy("station_code", day_of("ts").alias("day")).agg(*for_each_pollutant(level))
 
 
 def _log_ratios(levels: DataFrame, partners: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def _log_ratios(levels: DataFrame, partners: DataFrame) -> DataFrame:
         F.struct(*POLLUTANTS.values()).alias("other"),
     )
     pairs = levels.join(partners.select("station_code", "other_station"), "station_code")
-    pairs = pairs.join(others, ["other_station", "day"])
+    pairs = join_summary(pairs, others.hint("merge"), ["other_station", "day"])
     keep = ["station_code", "other_station", "day"]
     return present(by_pollutant(pairs, keep, ratio="{p} - other.{p}"), "ratio")
 
@@ -44,50 +49,40 @@ def _log_ratios(levels: DataFrame, partners: DataFrame) -> DataFrame:
 def _best_changes(ratios: DataFrame, min_days: int) -> DataFrame:
     """For each pair, the day and shape of the change that explains most of its ratio's variance.
 
-    Each shape is a regressor that is zero before the day: 1 from then on for a jump, the days
-    since for a drift, and 1 for a few days for an excursion. Running sums fit all shapes for all
-    days in one pass.
+    Sums from the series' end backwards fit both shapes for all days in one pass. Local weather
+    lasts for days, so the score is a t statistic discounted for the residuals' autocorrelation.
     """
     whole = Window.partitionBy(*_PAIR)
     backwards = whole.orderBy(F.desc("day"))
-    onwards = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     centred = ratios.withColumns(
         {
             "r": F.col("ratio") - F.avg("ratio").over(whole),
             "t": F.datediff("day", F.max("day").over(whole)).cast("double"),
+            "step": F.col("ratio") - F.lag("ratio").over(backwards),
             "n_days": F.count("*").over(whole),
         }
     )
     terms = {"n_days_after": "1", "sum_r": "r", "sum_t": "t", "sum_tt": "t * t", "sum_tr": "t * r"}
-    sums = {name: F.expr(f"sum({term})").over(onwards) for name, term in terms.items()}
-    sums |= {f"sum_{n}": F.sum("r").over(backwards.rowsBetween(1 - n, 0)) for n in _EXCURSION_DAYS}
+    sums = {name: F.expr(f"sum({term})").over(backwards) for name, term in terms.items()}
     sums["variation"] = F.expr("sum(r * r)").over(whole)
-    # Each shape gives its kind, the days that it needs, the sums of x, x * x and x * r over its
-    # regressor x, and the height that x reaches.
-    shapes = [
-        f"'jump', {min_days}, double(n_days_after), double(n_days_after), sum_r, 1D",
-        f"""'drift', {min_days}, sum_t - t * n_days_after,
-            sum_tt - 2 * t * sum_t + t * t * n_days_after, sum_tr - t * sum_r, -t""",
-        *(f"'excursion', {n + 1}, {n}D, {n}D, sum_{n}, 1D" for n in _EXCURSION_DAYS),
-    ]
-    columns = "kind, needs, sum_x, sum_xx, sum_xr, height"
-    candidates = (
-        centred.withColumns(sums)
-        .selectExpr("*", f"stack({len(shapes)}, {', '.join(shapes)}) AS ({columns})")
-        .where(f"n_days_after >= needs AND n_days - n_days_after >= {min_days}")
-    )
-    fits = candidates.withColumn("slope", F.expr("sum_xr / (sum_xx - sum_x * sum_x / n_days)"))
-    noise = f"greatest(variation - slope * sum_xr, {TOLERANCE}) / (n_days - 2)"
-    strongest_first = whole.orderBy(comparable(F.expr("slope * sum_xr")).desc(), "day", "kind")
+    sums["roughness"] = F.expr("sum(step * step)").over(whole)
+    strongest_first = whole.orderBy(comparable("explained").desc(), "day", "kind")
     return (
-        fits.withColumn("place", F.row_number().over(strongest_first))
+        centred.withColumns(sums)
+        .where(f"least(n_days_after, n_days - n_days_after) >= {min_days}")
+        .selectExpr("*", _SHAPES)
+        .withColumn("slope", F.expr("sum_xr / (sum_xx - sum_x * sum_x / n_days)"))
+        .withColumn("explained", F.expr("slope * sum_xr"))
+        .withColumn("place", F.row_number().over(strongest_first))
         .where("place = 1")
+        .withColumn("noise", F.expr(f"greatest(variation - explained, {TOLERANCE})"))
+        .withColumn("memory", F.expr("greatest(1 - roughness / (2 * noise), 0)"))
         .selectExpr(
             *_PAIR,
             "day AS change_day",
             "kind",
             "slope * height AS shift",
-            f"sqrt(slope * sum_xr / ({noise})) AS score",
+            "sqrt((n_days - 2) * explained / noise * (1 - memory) / (1 + memory)) AS score",
             "n_days - n_days_after AS n_days_before",
             "n_days_after",
         )
@@ -98,29 +93,31 @@ def changepoints(
     levels: DataFrame,
     partners: DataFrame,
     min_days: int = 5,
-    min_score: float = 6.0,
+    min_score: float = 5.0,
     min_change: float = 0.15,
     agree_within_days: int = 90,
 ) -> DataFrame:
-    """The strongest change of each instrument that at least two partners confirm.
+    """The likeliest change of each instrument that has two partners, and whether it is real.
 
-    ``kind`` is ``jump``, ``drift`` or ``excursion``, a jump that ends again. ``relative_change``
-    is how far the level moved in all, and ``score`` its t statistic against ``other_station``.
+    The clearest of an instrument's changes may be that partner's own, so the second clearest is
+    given: ``kind`` is ``jump`` or ``drift``, ``relative_change`` how far the level has moved by
+    the last shared day, and ``score`` how clear that is against ``other_station``. A change is
+    ``confirmed`` if it is large and clear, and two partners agree on its direction and time.
     """
-    changes = _best_changes(_log_ratios(levels, partners), min_days).where(
-        f"score >= {min_score} AND abs(shift) >= ln(1 + {min_change})"
-    )
     instrument = Window.partitionBy(*SERIES)
-    strongest_first = instrument.orderBy(comparable("score").desc(), "other_station")
+    clearest_first = instrument.orderBy(comparable("score").desc(), "other_station").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    runner_up = F.nth_value(F.struct("other_station", "change_day", "shift"), 2)
     agrees = F.expr(
-        f"""shift * strongest.shift > 0
-            AND abs(datediff(change_day, strongest.change_day)) <= {agree_within_days}"""
+        f"""score >= {min_score} AND abs(shift) >= ln(1 + {min_change}) AND shift * given.shift > 0
+            AND abs(datediff(change_day, given.change_day)) <= {agree_within_days}"""
     )
-    strongest = F.first(F.struct("other_station", "change_day", "shift")).over(strongest_first)
     return (
-        changes.withColumn("strongest", strongest)
-        .withColumn("n_partners", F.count_if(agrees).over(instrument))
-        .where("other_station = strongest.other_station AND n_partners >= 2")
+        _best_changes(_log_ratios(levels, partners), min_days)
+        .withColumn("given", runner_up.over(clearest_first))
+        .withColumn("confirmed", agrees & (F.count_if(agrees).over(instrument) >= 2))
+        .where("other_station = given.other_station")
         .selectExpr(
             *SERIES,
             "change_day",
@@ -130,7 +127,7 @@ def changepoints(
             "n_days_before",
             "n_days_after",
             "other_station",
-            "n_partners",
+            "confirmed",
         )
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present
@@ -21,7 +21,7 @@ AVERAGING_HOURS = {"SO2": 24, "NO2": 24, "O3": 8, "CO": 8, "PM10": 24, "PM2.5":
 def rolling_means(hourly: DataFrame, min_coverage: float = 0.75) -> DataFrame:
     """The mean over the averaging period that ends with each hour, if enough hours are present."""
 
-    def trailing(window):
+    def trailing(window: WindowSpec) -> dict[str, Column]:
         columns = {}
         for name, p in POLLUTANTS.items():
             period = window.rangeBetween(-(AVERAGING_HOURS[name] - 1) * HOUR, Window.currentRow)

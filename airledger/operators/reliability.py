@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import fence
@@ -94,7 +94,7 @@ def availability(statuses: DataFrame) -> DataFrame:
 def transitions(statuses: DataFrame, max_gap: int = HOUR) -> DataFrame:
     """How often one status follows another within ``max_gap`` seconds, per kind of instrument."""
 
-    def previous(window):
+    def previous(window: WindowSpec) -> dict[str, Column]:
         return {"from_status": F.lag("status").over(window), "since": F.lag("second").over(window)}
 
     counts = (
@@ -109,13 +109,17 @@ def transitions(statuses: DataFrame, max_gap: int = HOUR) -> DataFrame:
 
 def site_faults(statuses: DataFrame, min_items: int = 3) -> DataFrame:
     """Moments at which at least ``min_items`` instruments of one station report a fault."""
-    fault = F.when(F.col("status") != NORMAL, F.struct("item_code", "status"))
-    moments = statuses.groupBy(*MOMENT).agg(
-        F.count("*").alias("n_items"), F.collect_list(fault).alias("faults")
+    statuses = fence(statuses.drop("ingest_seq"))
+    logged = statuses.groupBy(*MOMENT).agg(F.count("*").alias("n_items"))
+    faulty = (
+        statuses.where(F.col("status") != NORMAL)
+        .groupBy(*MOMENT)
+        .agg(F.collect_list(F.struct("item_code", "status")).alias("faults"))
+        .where(F.size("faults") >= min_items)
     )
     by_frequency = """transform(array_distinct(faults.status), code ->
         struct(-size(filter(faults, fault -> fault.status = code)) AS rarity, code AS status))"""
-    return moments.where(F.size("faults") >= min_items).selectExpr(
+    return faulty.join(logged.hint("merge"), list(MOMENT)).selectExpr(
         *MOMENT,
         "n_items",
         "bigint(size(faults)) AS n_faulty",

@@ -45,9 +45,9 @@ def upload_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     differs = " OR ".join(f"({p} IS NOT NULL AND NOT {p} <=> old.{p})" for p in values)
     action = f"""CASE WHEN old IS NULL THEN 'inserted'
                       WHEN {differs} THEN 'updated' ELSE 'unchanged' END AS action"""
-    return uploaded.join(
-        stored.select(*MOMENT, F.struct(*values).alias("old")), list(MOMENT), "left"
-    ).select(*MOMENT, *for_each_pollutant("coalesce({p}, old.{p}) AS {p}"), F.expr(action))
+    before = stored.select(*MOMENT, F.struct(*values).alias("old")).hint("merge")
+    merged = for_each_pollutant("coalesce({p}, old.{p}) AS {p}")
+    return uploaded.join(before, list(MOMENT), "left").select(*MOMENT, *merged, F.expr(action))
 
 
 def revision_summary(measurements: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from airledger.functions.clock import HOUR
 from airledger.functions.numeric import TOLERANCE
 from airledger.operators.cleaning import usable
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
-from airledger.operators.validity import long_readings, vouch
+from airledger.operators.validity import long_readings, normal_statuses, vouch
 from airledger.schema import MOMENT, SERIES
 
 # The most stations of one hour whose medians are taken within a single task.
@@ -35,7 +35,7 @@ def stuck_runs(
     """
     first = for_each_pollutant("min_by({p}, nvl2({p}, ingest_seq, NULL)) AS {p}")
     originals = usable(measurements).groupBy(*MOMENT).agg(*first)
-    values = long_readings(vouch(originals, log, lookup), *MOMENT)
+    values = long_readings(vouch(originals, normal_statuses(log, lookup)), *MOMENT)
     spells = runs(values, SERIES, "ts", HOUR, same=["value"], min_span=min_hours * HOUR)
     return spells.selectExpr(*SERIES, "start_ts", "end_ts", "value", "n_rows AS n_times")
 

@@ -6,10 +6,10 @@ The log is folded to wide rows before it is shuffled, which leaves about a sixth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import join_summary, materialize, present, union_all
+from airledger.distributed.frames import fence, join_summary, materialize, present, union_all
 from airledger.distributed.ordering import medians
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import HOUR, at_second, month_start
@@ -19,16 +19,22 @@ from airledger.operators.lookup import with_codes, with_positions
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.schema import MOMENT, NORMAL, POLLUTANTS
 
+_VOUCHERS = "sum(bit_get(normal, {i})) AS {p}_vouchers"
 
-def _normal_statuses(log: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per station, time and remark, when each pollutant's normal status first arrived."""
-    normal = usable(log).where(F.col("status") == NORMAL).drop("status")
-    return (
-        with_positions(normal, lookup)
-        .groupBy(*content_columns(normal.drop("item_code")))
-        .agg(*for_each_pollutant("min(if(position = {i}, ingest_seq, NULL)) AS {p}_seq"))
-        .selectExpr(*MOMENT, *(f"{column}_seq" for column in POLLUTANTS.values()))
-    )
+
+def join_moments(measurements: DataFrame, moments: DataFrame, how: str = "inner") -> DataFrame:
+    """Join measurements to rows about their station and time.
+
+    Both sides grow with the feeds. Spark guesses their size from the files, which compress
+    twentyfold, and without the hint would broadcast millions of rows.
+    """
+    return join_summary(measurements, moments.hint("merge"), MOMENT, how)
+
+
+def _distinct_normal_rows(log: DataFrame, lookup: DataFrame) -> GroupedData:
+    """Normal statuses, grouped so that a group has at most one distinct row for each pollutant."""
+    normal = usable(log).where(f"status = {NORMAL}").drop("status")
+    return with_positions(normal, lookup).groupBy(*content_columns(normal.drop("item_code")))
 
 
 def valid_pairs(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def valid_pairs(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> D
 
     ``measurements`` must be clean; ``log`` may hold repeats.
     """
-    matched = join_summary(measurements, _normal_statuses(log, lookup), MOMENT)
+    arrivals = for_each_pollutant("min(if(position = {i}, ingest_seq, NULL)) AS {p}_seq")
+    matched = join_moments(measurements, _distinct_normal_rows(log, lookup).agg(*arrivals))
     matched = matched.withColumn("month_start", month_start("ts")).hint("rebalance", "month_start")
     keep = ["ingest_seq AS measurement_seq", *MOMENT, "month_start"]
     pairs = by_pollutant(matched, keep, status_seq="{p}_seq", value="{p}")
@@ -45,26 +52,56 @@ def valid_pairs(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> D
     )
 
 
-def vouch(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Wide valid readings: each pollutant's value, and in ``*_weight`` how often it counts.
+def normal_statuses(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per station, time and remark, ``normal``: a bit for each pollutant that was reported so."""
+    mask = F.expr("bit_or(shiftleft(1, position)) AS normal")
+    return _distinct_normal_rows(log, lookup).agg(mask)
+
+
+def vouch(measurements: DataFrame, normal: DataFrame) -> DataFrame:
+    """Wide valid readings, from clean measurements and `normal_statuses`.
 
-    Both are null where the value is missing or not valid. Statistics over these weights equal
-    those over `valid_pairs`, without pairing every revision with every status of its moment.
+    Each pollutant has its value, and in ``*_weight`` how often that counts; both are null unless
+    it is valid. Statistics over these weights equal those over `valid_pairs`, without pairing
+    every revision with every status of its moment.
     """
-    weights = (
-        _normal_statuses(log, lookup)
-        .groupBy(*MOMENT)
-        .agg(*for_each_pollutant("count({p}_seq) AS {p}_weight"))
-    )
-    return join_summary(measurements, weights, MOMENT).select(
+    vouchers = normal.groupBy(*MOMENT).agg(*for_each_pollutant(_VOUCHERS))
+    return join_moments(measurements, vouchers).select(
         *MOMENT,
         *for_each_pollutant(
-            "if({p}_weight > 0, {p}, NULL) AS {p}",
-            "if({p}_weight > 0 AND {p} IS NOT NULL, {p}_weight, NULL) AS {p}_weight",
+            "if({p}_vouchers > 0, {p}, NULL) AS {p}",
+            "if({p}_vouchers > 0 AND {p} IS NOT NULL, {p}_vouchers, NULL) AS {p}_weight",
         ),
     )
 
 
+def valid_moments(*feeds: DataFrame) -> DataFrame:
+    """Like `vouch`, with a moment's revisions folded into their mean, ``*_min`` and ``*_max``.
+
+    That is all that means and extremes need. It takes one aggregate and no join, so it does not
+    matter how many rows a moment has, or whether the two kinds of rows come apart or mixed.
+    """
+    both = union_all(feeds).groupBy(*MOMENT)
+    moments = both.agg(
+        *for_each_pollutant(
+            _VOUCHERS,
+            "count({p}) AS {p}_values",
+            "sum({p}) AS {p}_sum",
+            "min({p}) AS {p}_min",
+            "max({p}) AS {p}_max",
+        )
+    )
+    figures = {
+        "{p}": "{p}_sum / {p}_values",
+        "{p}_weight": "{p}_vouchers * {p}_values",
+        "{p}_min": "{p}_min",
+        "{p}_max": "{p}_max",
+    }
+    is_valid = "{p}_vouchers > 0 AND {p}_values > 0"
+    valid = (f"if({is_valid}, {figure}, NULL) AS {name}" for name, figure in figures.items())
+    return moments.select(*MOMENT, *for_each_pollutant(*valid))
+
+
 def long_readings(wide: DataFrame, *keep: str) -> DataFrame:
     """Wide valid or hourly readings as ``keep``, ``item_name``, ``value`` and ``weight``."""
     return present(by_pollutant(wide, keep, value="{p}", weight="{p}_weight"), "value")
@@ -111,7 +148,7 @@ def _first_status_columns(statuses: DataFrame) -> DataFrame:
 def with_statuses(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Measurements with each pollutant's first status at that moment as ``*_status``, or null."""
     statuses = _first_status_columns(with_positions(usable(log), lookup))
-    return join_summary(measurements, statuses, MOMENT, "left")
+    return join_moments(measurements, statuses, "left")
 
 
 def values_by_status(labelled: DataFrame) -> DataFrame:
@@ -137,9 +174,10 @@ def last_known_statuses(
     The distinct times of both feeds form one timeline per station, along which statuses are
     carried forward. No reading is compared with more than one status.
     """
+    measurements = fence(measurements.drop("remark"))
     times = union_all([with_positions(usable(log), lookup), measurements.select(*MOMENT)])
 
-    def carried(window):
+    def carried(window: WindowSpec) -> dict[str, Column]:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         columns = {}
         for p in POLLUTANTS.values():
@@ -150,7 +188,7 @@ def last_known_statuses(
     timeline = look_back(_first_status_columns(times), ["station_code"], "ts", max_age, carried)
     incomplete = timeline.where(" OR ".join(f"{p}_status IS NULL" for p in POLLUTANTS.values()))
     readings = by_pollutant(
-        measurements.join(incomplete, list(MOMENT)),
+        join_moments(measurements, incomplete),
         ["ingest_seq AS measurement_seq", *MOMENT, "second"],
         value="{p}",
         own_status="{p}_status",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs.daily import daily_means_table, mix_feeds
+from airledger.jobs.daily import daily_means_table, fold_mix, mix_feeds
 from airledger.models import site_types
 from airledger.network import Network
 from airledger.operators import (
@@ -32,8 +32,8 @@ def hourly_station_means(spark: SparkSession, data: Source) -> DataFrame:
 def daily_station_means(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Load the feeds into a table of daily means. Further loads correct the days they touch."""
     network = Network(spark, data)
-    days = daily_means_table(network.lookup, output_folder(spark, out))
-    return days.load(mix_feeds(network.measurements, network.log)).read()
+    rows = fold_mix(mix_feeds(network.measurements, network.log, network.lookup))
+    return daily_means_table(spark, output_folder(spark, out)).load(rows).read()
 
 
 def mean_of_daily_means(spark: SparkSession, data: Source) -> DataFrame:
@@ -43,7 +43,7 @@ def mean_of_daily_means(spark: SparkSession, data: Source) -> DataFrame:
 
 def seasonal_station_means(spark: SparkSession, data: Source) -> DataFrame:
     """The mean of each station and pollutant in each season, with all years pooled."""
-    return concentrations.seasonal_means(Network(spark, data).valid())
+    return concentrations.seasonal_means(Network(spark, data).moments())
 
 
 def hourly_variability(spark: SparkSession, data: Source) -> DataFrame:
@@ -72,7 +72,7 @@ def concentration_rollup(spark: SparkSession, data: Source) -> DataFrame:
 def hourly_worst_band(spark: SparkSession, data: Source) -> DataFrame:
     """One overall grade per station and hour, and the pollutant that is to blame for it."""
     network = Network(spark, data)
-    return concentrations.worst_bands(network.valid(), network.lookup)
+    return concentrations.worst_bands(network.moments(), network.lookup)
 
 
 def rolling_exposure_means(spark: SparkSession, data: Source) -> DataFrame:
@@ -135,7 +135,7 @@ def airshed_groups(spark: SparkSession, data: Source) -> DataFrame:
 
 def station_profile_clusters(spark: SparkSession, data: Source) -> DataFrame:
     """Four site types, told apart by the shape of each station's daily NO2 cycle."""
-    profiles = site_types.daily_profiles(Network(spark, data).valid("NO2"), "NO2")
+    profiles = site_types.daily_profiles(Network(spark, data).moments("NO2"), "NO2")
     return site_types.cluster_profiles(profiles)
 
 
@@ -147,8 +147,8 @@ def sigma_clipped_baselines(spark: SparkSession, data: Source) -> DataFrame:
 def monthly_data_capture(spark: SparkSession, data: Source) -> DataFrame:
     """The share of each month's hours for which a station has a valid value, silent months too."""
     network = Network(spark, data)
-    moments = validity.presence(network.measurements, network.log, network.lookup)
-    return coverage.data_capture(moments)
+    presence = validity.presence(network.measurements, network.log, network.lookup)
+    return coverage.data_capture(presence)
 
 
 def short_gap_fill(spark: SparkSession, data: Source) -> DataFrame:

@@ -67,7 +67,7 @@ def valid_history_forecast(spark: SparkSession, data: Source) -> DataFrame:
     return forecast.compare(
         network.forecast_requests,
         standard=forecast.fit_models(network.history),
-        valid=forecast.fit_valid_models(network.valid()),
+        valid=forecast.fit_valid_models(network.moments()),
     )
 
 

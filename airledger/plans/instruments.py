@@ -65,7 +65,10 @@ def unflagged_outliers(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def sensor_drift_changepoints(spark: SparkSession, data: Source) -> DataFrame:
-    """When an instrument that reports normal jumped or began to drift against similar stations."""
+    """When an instrument that reports normal jumped or began to drift against similar stations.
+
+    Every instrument's likeliest change is listed. The ``confirmed`` ones call for a visit.
+    """
     return drift.instrument_changes(Network(spark, data).valid())
 
 

@@ -64,8 +64,7 @@ class Archive:
         load = f"load-{uuid.uuid4().hex}"
         writer = dated(rows).withColumn("load", F.lit(load)).write.mode("append")
         writer.partitionBy("month_start", "load").parquet(self._folder.path)
-        written = f"month_start=*/load={load}"
-        return self._read([written] if self._folder.names(written) else [])
+        return self._read(self._folder.names(f"month_start=*/load={load}"))
 
     def read(self, station_days: StationDays) -> DataFrame:
         """Everything on record for some station-days."""

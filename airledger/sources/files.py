@@ -50,9 +50,10 @@ class Folder:
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
-        """Sorted last parts of the paths that match a glob pattern."""
+        """The sorted names that match a glob pattern."""
         found = self._files.globStatus(self._at(pattern))
-        return sorted(status.getPath().getName() for status in found or [])
+        paths = (status.getPath().toString().split("/") for status in found or [])
+        return sorted("/".join(parts[-1 - pattern.count("/") :]) for parts in paths)
 
     def create(self, name: str) -> None:
         """Make an empty folder, unless it is there."""

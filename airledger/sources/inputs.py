@@ -19,7 +19,7 @@ from airledger.sources.files import Folder
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 # Spark gives a task at least 4 MB of a file, which is close to a million rows of a feed.
-_SPLIT_BYTES = 4 << 20
+_SPREAD_BYTES_PER_SLOT = 1 << 20
 _WORTH_SPREADING_BYTES = 1 << 19
 
 
@@ -94,11 +94,11 @@ def spread(raw: DataFrame, path: str, layout: Layout, neighbours: int = 1) -> Da
 
     Rows are dealt by their unique arrival number, ``neighbours`` at a time, so no content can
     unbalance the shares. Larger inputs are returned as they are: this never shuffles more than
-    2 MB of files per task slot.
+    1 MB of files per task slot.
     """
     spark = raw.sparkSession
     slots = task_slots(spark)
-    if not _WORTH_SPREADING_BYTES < Folder(spark, path).size() < slots * _SPLIT_BYTES / 2:
+    if not _WORTH_SPREADING_BYTES < Folder(spark, path).size() < slots * _SPREAD_BYTES_PER_SLOT:
         return raw
     return raw.repartition(slots, F.expr(f"{layout.order} DIV {neighbours}"))
 

@@ -46,7 +46,7 @@ class Table:
         self._partition_by = list(partition_by or stored.get("partition_by", ()))
 
     def _numbers(self, pattern: str) -> list[int]:
-        return sorted(int(name.split("=")[1]) for name in self._folder.names(pattern))
+        return sorted(int(name.split("=")[-1]) for name in self._folder.names(pattern))
 
     def _edition(self) -> str:
         editions = self._numbers("edition=*")

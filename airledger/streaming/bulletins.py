@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from airledger.distributed.frames import cached
 from airledger.functions.clock import day_of, hour_number
-from airledger.jobs.daily import valid_in_mix
+from airledger.jobs.daily import fold_mix, valid_in_mix
 from airledger.operators.concentrations import hourly_means, network_bands
 from airledger.sources.archive import Archive
 from airledger.sources.files import Folder
@@ -71,7 +71,7 @@ class HourlyBulletins(MatchingJob):
         """Move each feed's clock. Rows dated in the future must not close the hours up to them."""
         plausible = rows.where(day_of("ts") <= F.current_date() + 1)
         hours = plausible.withColumn("hour", hour_number("ts"))
-        latest = hours.selectExpr("max(nvl2(status, 0, hour))", "max(nvl2(status, hour, 0))")
+        latest = hours.selectExpr("max(nvl2(normal, 0, hour))", "max(nvl2(normal, hour, 0))")
         clocks = [max(clock, hour or 0) for clock, hour in zip(before.clocks, latest.first())]
         moved = replace(before, clocks=clocks, row_schema=rows.schema.jsonValue())
         return self._begin(moved, step, min(clocks) - self._wait_hours)
@@ -86,7 +86,7 @@ class HourlyBulletins(MatchingJob):
         days = (date.fromordinal(1 + hour // 24) for hour in (progress.opened, progress.closed))
         rows = self._archive(progress).read_days(*days)
         rows = rows.where(hour_number("ts").between(progress.opened, progress.closed - 1))
-        bulletins = network_bands(hourly_means(valid_in_mix(rows, self.lookup)), self.lookup)
+        bulletins = network_bands(hourly_means(valid_in_mix(rows)), self.lookup)
         self.table.add(bulletins, progress.step)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -100,7 +100,7 @@ class HourlyBulletins(MatchingJob):
                 progress = self._advance(progress, rows, 2 * batch)
             late = hour_number("ts") < progress.opened
             self.corrections.add(rows.where(late), batch)
-            self._archive(progress).append(rows.where(~late))
+            self._archive(progress).append(fold_mix(rows.where(~late)))
         self._publish(progress)
 
     def flush(self) -> DataFrame:

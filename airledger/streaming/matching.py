@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import materialize
 from airledger.functions.clock import day_of
-from airledger.jobs.daily import DailyTable, daily_means_table, mix_feeds, unmix_feeds
-from airledger.operators.lookup import with_limits, with_positions
-from airledger.operators.reshape import by_pollutant
+from airledger.jobs.daily import DailyTable, daily_means_table, fold_mix, mix_feeds
+from airledger.operators.lookup import with_limits
+from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.schema import FEEDS, MOMENT, SERIES
 from airledger.streaming.base import StreamJob
 
@@ -24,7 +24,7 @@ class MatchingJob(StreamJob):
         self.lookup = materialize(lookup)
 
     def prepare(self, measurements: DataFrame, log: DataFrame) -> DataFrame:
-        return mix_feeds(measurements, log)
+        return mix_feeds(measurements, log, self.lookup)
 
 
 class ValidDailyMeans(MatchingJob):
@@ -32,11 +32,11 @@ class ValidDailyMeans(MatchingJob):
 
     def __init__(self, lookup: DataFrame, folder: str):
         super().__init__(lookup, folder)
-        self._days = daily_means_table(self.lookup, folder)
+        self._days = daily_means_table(self.spark, folder)
         self.table = self._days.table
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._days.load(rows, batch)
+        self._days.load(fold_mix(rows), batch)
 
 
 class VeryBadAlerts(MatchingJob):
@@ -51,25 +51,20 @@ class VeryBadAlerts(MatchingJob):
         self.table = self._days.table
 
     def _alerts(self, mixed: DataFrame) -> DataFrame:
-        measurements, log = unmix_feeds(mixed)
-        values = by_pollutant(measurements, MOMENT, position="{i}", value="{p}")
-        hits = (
-            with_limits(values, self.lookup)
-            .where("value > bad")
-            .groupBy(*MOMENT, "item_name", "position")
-            .agg(F.max("value").alias("value"))
+        peaks = mixed.groupBy(*MOMENT).agg(
+            F.bit_or("normal").alias("vouched"), *for_each_pollutant("max({p}) AS {p}")
         )
-        normal = with_positions(log, self.lookup).groupBy(*MOMENT)
-        normal = normal.agg(F.expr("bit_or(shiftleft(1, position)) AS normal"))
+        values = by_pollutant(peaks, MOMENT, value="{p}", is_valid="bit_get(vouched, {i}) <=> 1")
         return (
-            hits.join(normal, list(MOMENT), "left")
+            with_limits(values, self.lookup)
+            .where("value > bad")
             .groupBy(*SERIES, day_of("ts").alias("day"))
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("value").alias("peak_value"),
-                F.expr("bool_or(bit_get(normal, position) <=> 1) AS confirmed"),
+                F.bool_or("is_valid").alias("confirmed"),
             )
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._days.load(rows, batch)
+        self._days.load(fold_mix(rows), batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -57,6 +58,8 @@ def started_runs(
         result = catalog()[name](spark, data[dataset])
         return Run(name, data[dataset], result.toArrow(), physical_plan(result))
 
+    # Plans make thousands of short calls to the JVM, and each waits for the interpreter again.
+    sys.setswitchinterval(0.0002)
     pool = ThreadPoolExecutor(4)
     yield {key: pool.submit(execute, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)

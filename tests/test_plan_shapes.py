@@ -44,7 +44,7 @@ def test_a_forest_cannot_learn_from_an_empty_log(spark, data, name):
 
 @runs("forecast_backtest", "fault_episodes", "hourly_station_means", "late_arrivals", on=["sf0.01"])
 def test_each_feed_is_scanned_once(run):
-    scans = re.findall(r"FileScan parquet \[ingest_seq#(\d+)", final_plan(run))
+    scans = re.findall(r"FileScan parquet \[\S*measurement_date#(\d+)", final_plan(run))
     assert scans and len(scans) == len(set(scans))
 
 

@@ -106,18 +106,20 @@ def test_planted_changes_are_blamed_on_the_right_instruments(spark):
     levels[2, :, 0] += np.log(1.5) * (days >= 70)
     levels[5, :, 3] += np.log(0.6) * np.maximum(days - 39, 0) / 80
     levels[6, 50, 1] += 1.0
-    levels[7, 20:27, 2] += np.log(2)
+    # Local weather: large, slow and without a direction.
+    levels[7, :, 2] += 0.3 * np.sin(days / 6)
     valid = pd.DataFrame(np.exp(levels).reshape(-1, 6), columns=list(POLLUTANTS.values()))
     valid["station_code"] = np.repeat(np.arange(8), 120)
     valid["ts"] = np.tile(pd.date_range("2022-01-01", periods=120), 8)
     columns = ", ".join(f"{column} double" for column in POLLUTANTS.values())
-    rows = list(valid.itertuples(index=False))
+    rows = 6 * list(valid.itertuples(index=False))
     readings = frame(spark, rows, f"{columns}, station_code bigint, ts timestamp_ntz")
 
-    jump, slide, spell = drift.instrument_changes(readings).orderBy("station_code").collect()
+    changes = drift.instrument_changes(readings).orderBy("station_code").collect()
+    assert len(changes) == 8 * 6
+    jump, slide = (change for change in changes if change.confirmed)
     assert jump[:4] == (2, "SO2", date(2022, 1, 1) + timedelta(70), "jump")
     assert (slide.station_code, slide.item_name, slide.kind) == (5, "CO", "drift")
     assert abs((slide.change_day - date(2022, 1, 1)).days - 39) <= 10
-    assert spell[:4] == (7, "O3", date(2022, 1, 21), "excursion")
     sizes = [jump.relative_change, slide.relative_change]
     np.testing.assert_allclose(sizes, [0.5, -0.4], atol=0.05)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airledger import InputError, Table
 from airledger.plans import feeds
 from airledger.sources import documents
+from airledger.sources.files import Folder
 from tests.compare import assert_same, physical_plan, stated
 from tests.networks import frame
 
@@ -94,3 +95,23 @@ def test_a_failed_write_leaves_the_document_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException, match="stop"):
         documents.write_document(entries(failing(spark)), tmp_path, "out.json")
     assert (tmp_path / "out.json").read_text() == "{}"
+
+
+class PlainFileSystem:
+    """The local file system, made to act like one that can neither join nor replace files."""
+
+    def __init__(self, files):
+        self._files = files
+
+    def __getattr__(self, name):
+        refuses = name in ("hasPathCapability", "rename")
+        return (lambda *_: False) if refuses else getattr(self._files, name)
+
+
+def test_files_are_joined_and_replaced_without_the_file_system_helping(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    folder._files = PlainFileSystem(folder._files)
+    for name, text in (("a", "old"), ("a", "é"), ("b", "!")):
+        folder.write_text(name, text)
+    folder.concatenate(["a", "b"], "both")
+    assert folder.read_text("both") == "é!"

@@ -151,7 +151,7 @@ def test_bulletins_are_published_once_and_later_rows_become_corrections(spark, d
     assert_same(deliver((0, 2, 0.9), (1, 2, 0.02), (5, 1, 0.9)), [(0, 1, "Good"), (1, 2, "Bad")])
     assert job.flush().count() == job.flush().count() == 4
     assert deliver((5, 2, 0.1)).count() == 4
-    corrected = job.corrections.read().where("status IS NULL").select("ts", "so2")
+    corrected = job.corrections.read().where("normal IS NULL").select("ts", "so2")
     assert_same(corrected, [(MIDNIGHT, 0.9), (MIDNIGHT + 5 * HOUR, 0.1)])
 
 
