@@ -48,7 +48,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark stored or materialized rows for broadcast if they are few; else they are shuffled."""
+    """Mark rows for broadcast if they are few; else a join shuffles them.
+
+    Unless ``n_rows`` is given they are counted, so they should be cheap to read twice.
+    """
     n_rows = rows.count() if n_rows is None else n_rows
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows
 

@@ -1,6 +1,8 @@
 """Pearson correlations between two blocks of daily series, over the days that each pair shares."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pandas as pd
@@ -25,25 +27,37 @@ def _slabs(block: pd.DataFrame, calendar: np.ndarray) -> Iterator[tuple[np.ndarr
         yield present, values
 
 
+@dataclass(frozen=True)
 class BlockMatcher:
-    """Finds the best partners of each station among the stations of the facing block."""
+    """Finds the best partners of each station among the stations of the facing block.
 
-    def __init__(self, places: int, min_days: int, min_range: float, decimals: int):
-        self.places = places
-        self.min_days = min_days
-        self.min_range = min_range
-        self.decimals = decimals
+    Pairs need ``min_days`` shared days, on which both series vary by more than ``min_range``.
+    They rank by their correlation at ``decimals`` places. A matrix covers ``chunk`` stations.
+    """
+
+    places: int
+    min_days: int
+    min_range: float
+    decimals: int
+    chunk: int
 
     def match(self, tile: pd.DataFrame) -> pd.DataFrame:
         """Best matches in both directions. A tile with a single block faces itself."""
-        blocks = [block for _, block in tile.sort_values("station_code").groupby("block")]
-        left, right = blocks[0], blocks[-1]
-        n_days, correlation = self._correlate(left, right)
-        if left is right:
-            np.fill_diagonal(correlation, np.nan)
-            return self._best(left, right, n_days, correlation)
-        forth = self._best(left, right, n_days, correlation)
-        return pd.concat([forth, self._best(right, left, n_days.T, correlation.T)])
+        blocks = [
+            [block.iloc[start : start + self.chunk] for start in range(0, len(block), self.chunk)]
+            for _, block in tile.sort_values("station_code").groupby("block")
+        ]
+        facing = product(*blocks) if blocks[1:] else combinations_with_replacement(blocks[0], 2)
+        found = []
+        for left, right in facing:
+            n_days, correlation = self._correlate(left, right)
+            if left is right:
+                np.fill_diagonal(correlation, np.nan)
+            else:
+                found.append(self._best(right, left, n_days.T, correlation.T))
+            found.append(self._best(left, right, n_days, correlation))
+        ranked = pd.concat(found).sort_values(["score", "other_station"], ascending=[False, True])
+        return ranked.groupby("station_code").head(self.places)
 
     def _correlate(self, left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Shared days and correlation of every pair; NaN where the pair is not comparable."""
@@ -80,15 +94,21 @@ class BlockMatcher:
     def _best(
         self, own: pd.DataFrame, facing: pd.DataFrame, n_days: np.ndarray, correlation: np.ndarray
     ) -> pd.DataFrame:
-        """Blocks are sorted by code, so the stable sort gives ties to the lower one."""
-        score = correlation.round(self.decimals)
-        leaders = np.argsort(-score, axis=1, kind="stable")[:, : self.places]
-        rows, columns = np.repeat(np.arange(len(own)), leaders.shape[1]), leaders.ravel()
+        """Stations are sorted by code, so ties go to the lower one."""
+        score = np.where(np.isnan(correlation), -np.inf, correlation.round(self.decimals))
+        rows, columns = [], []
+        for _ in range(self.places):
+            best = score.argmax(axis=1)
+            matched = np.flatnonzero(np.isfinite(score[np.arange(len(own)), best]))
+            score[matched, best[matched]] = -np.inf
+            rows.append(matched)
+            columns.append(best[matched])
+        rows, columns = np.concatenate(rows), np.concatenate(columns)
         matches = {
             "station_code": own["station_code"].to_numpy()[rows],
             "other_station": facing["station_code"].to_numpy()[columns],
             "n_days": n_days[rows, columns].astype(np.int64),
             "correlation": correlation[rows, columns],
-            "score": score[rows, columns],
+            "score": correlation[rows, columns].round(self.decimals),
         }
-        return pd.DataFrame(matches).dropna()
+        return pd.DataFrame(matches)

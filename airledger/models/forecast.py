@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import join_summary
+from airledger.distributed.frames import broadcast_if_small, join_summary
 from airledger.functions.bands import band_level, band_name
 from airledger.functions.clock import (
     CALENDAR_FEATURES,
@@ -124,8 +124,8 @@ def answer_with_fault_rates(
         .groupBy(*INSTRUMENT)
         .agg(F.expr("map_from_entries(collect_list(struct(slot, rate))) AS rates"))
     )
-    codes = lookup.select("item_name", "item_code")
-    spans = forecast_spans(requests).join(codes, "item_name", "left")
+    codes = broadcast_if_small(lookup.select("item_name", "item_code"))
+    spans = join_summary(forecast_spans(requests), codes, ["item_name"], "left")
     spans = join_summary(join_summary(spans, rates, INSTRUMENT, "left"), models, SERIES, "left")
     return (
         expand_hours(spans)

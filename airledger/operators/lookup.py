@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import present
+from airledger.distributed.frames import broadcast_if_small, join_summary, present
 from airledger.schema import POLLUTANTS
 
 _LIMITS = ("good", "normal", "bad")
@@ -57,4 +57,4 @@ def with_limits(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 def with_item_names(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Log rows with the name of their code; of several names, the one that was listed last."""
     names = lookup.groupBy("item_code").agg(F.max_by("item_name", "first_line").alias("item_name"))
-    return log.join(names, "item_code", "left")
+    return join_summary(log, broadcast_if_small(names), ["item_code"], "left")

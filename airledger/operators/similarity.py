@@ -19,8 +19,11 @@ from airledger.functions.numeric import COMPARED_PLACES, TOLERANCE, comparable
 from airledger.kernels.correlation import BlockMatcher
 from airledger.session import task_slots
 
-BLOCK_STATIONS = 1_024
-_TILES_PER_TASK = 16
+# A station is copied once per block, so blocks are as large as a task can easily hold two of.
+BLOCK_STATIONS = 8_192
+_BLOCK_POINTS = 6_000_000
+_CHUNKS_PER_BLOCK = 8
+_TILES_PER_TASK = 4
 
 _MATCH = "station_code long, other_station long, n_days long, correlation double, score double"
 
@@ -41,13 +44,18 @@ def best_partners(
     eligible = series.where(
         f"size(days) >= {min_days} AND array_max(means) - array_min(means) > {TOLERANCE}"
     )
-    n_stations, slots = eligible.count(), task_slots(series.sparkSession)
-    n_blocks = max(math.ceil(n_stations / block_stations), math.isqrt(2 * slots))
+    n_stations, n_points = eligible.selectExpr("count(*)", "coalesce(sum(size(days)), 0)").first()
+    slots = task_slots(series.sparkSession)
+    fitting = math.ceil(max(n_stations / block_stations, n_points / _BLOCK_POINTS))
+    n_blocks = max(fitting, math.isqrt(2 * slots))
     n_tasks = max(slots, n_blocks * (n_blocks + 1) // 2 // _TILES_PER_TASK)
-    matcher = BlockMatcher(places, min_days, TOLERANCE, COMPARED_PLACES)
+    chunk = math.ceil(block_stations / _CHUNKS_PER_BLOCK)
+    matcher = BlockMatcher(places, min_days, TOLERANCE, COMPARED_PLACES, chunk)
 
     def match(tile: pd.DataFrame) -> pd.DataFrame:
-        return matcher.match(tile)
+        # If the facing block is empty, the other must not be matched with itself once more.
+        complete = set(tile["block"]) == set(tile["facing"])
+        return matcher.match(tile) if complete else pd.DataFrame()
 
     matches = (
         eligible.withColumn("block", F.expr(f"pmod(xxhash64(station_code), {n_blocks})"))

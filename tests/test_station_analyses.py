@@ -88,7 +88,7 @@ def test_partners_do_not_depend_on_the_blocks(spark):
     rows = [(s, first_day + timedelta(day), mean) for (day, s), mean in means.stack().items()]
     daily = frame(spark, rows, "station_code bigint, day date, mean_value double")
     series = similarity.daily_series(daily)
-    for block_stations in (6, 100):
+    for block_stations in (2, 24, 1000):
         assert_same(similarity.best_partners(series, block_stations=block_stations), expected)
     tiled = similarity.best_partners(series, block_stations=6)
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(tiled))
