@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from airledger import plans
 from airledger.errors import InputError
+from airledger.jobs.faults import HOLDOUT_TABLE
 from airledger.jobs.runner import JOBS, run_jobs
 from airledger.network import Network
 from airledger.schema import LAYOUTS
@@ -46,7 +47,10 @@ def _network(arguments: argparse.Namespace) -> Network:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    run_jobs(_network(arguments), arguments.out, arguments.job or tuple(JOBS)).show(truncate=False)
+    network, names = _network(arguments), arguments.job or tuple(JOBS)
+    run_jobs(network, arguments.out, names).show(truncate=False)
+    if "faults" in names:
+        Table(network.spark, f"{arguments.out}/{HOLDOUT_TABLE}").read().orderBy("label").show()
 
 
 def _plan(arguments: argparse.Namespace) -> None:

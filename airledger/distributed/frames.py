@@ -92,6 +92,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def side_by_side(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full outer join, in one shuffle, of parts that have one row per key. Null keys match."""
+    rows = union_all(parts)
+    values = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
+
+
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))

@@ -50,14 +50,16 @@ def with_blocks(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFr
     return blocks.withColumn("block", F.col("block").cast("int"))
 
 
-def even_bounds(rows: DataFrame, column: str, n_blocks: int) -> list[float]:
+def even_bounds(rows: DataFrame, column: str, n_blocks: int, min_rows: int = 1) -> list[float]:
     """Bounds that cut the rows into blocks of about equal size by a column of unique numbers.
 
-    As in Spark's range partitioning, the bounds are estimated from a fixed number of values per
-    block. A hash picks these, so the same rows always get the same bounds.
+    There are fewer blocks if they would have less than ``min_rows``. As in Spark's range
+    partitioning, the bounds are estimated from a fixed number of values per block. A hash picks
+    these, so the same rows always get the same bounds.
     """
     n_rows = rows.count()
-    if not n_rows or n_blocks < 2:
+    n_blocks = min(n_blocks, n_rows // min_rows)
+    if n_blocks < 2:
         return []
     probes = rows.where(uniform_hash(column) < _PROBES_PER_BLOCK * n_blocks / n_rows)
     shares = ", ".join(f"{block / n_blocks}D" for block in range(1, n_blocks))

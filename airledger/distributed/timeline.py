@@ -42,6 +42,30 @@ def look_back(
     )
 
 
+def with_last_known(
+    rows: DataFrame, series: Sequence[str], time: str, reach: int, columns: Sequence[str]
+) -> DataFrame:
+    """Add each column's latest earlier value as ``*_before``, and its age in seconds as ``*_age``.
+
+    Nulls are skipped. Both are null if there is no value within ``reach`` seconds.
+    """
+
+    def latest(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        found = {}
+        for name in columns:
+            found[f"{name}_before"] = F.last(name, ignorenulls=True).over(earlier)
+            found[f"{name}_at"] = F.expr(f"max(nvl2({name}, second, NULL))").over(earlier)
+        return found
+
+    fresh = [
+        f"if(second - {name}_at <= {reach}, {value}, NULL) AS {name}_{part}"
+        for name in columns
+        for part, value in (("before", f"{name}_before"), ("age", f"second - {name}_at"))
+    ]
+    return look_back(rows, series, time, reach, latest).selectExpr(*rows.columns, *fresh)
+
+
 def _agrees(neighbour: Callable[[str], Column], window: WindowSpec, same: Sequence[str]) -> Column:
     """Whether the row before or after, as ``lag`` or ``lead`` says, has this row's values."""
     tests = (neighbour(column).over(window) == F.col(column) for column in same)

@@ -5,14 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airledger.distributed.frames import union_all
-from airledger.operators.cleaning import usable
 from airledger.operators.concentrations import daily_means
-from airledger.operators.lookup import with_positions
-from airledger.operators.validity import valid_moments
-from airledger.schema import NORMAL, SERIES
+from airledger.operators.validity import valid_in_mix
+from airledger.schema import SERIES
 from airledger.sources.archive import Archive, StationDays
 from airledger.sources.tables import Table
 
@@ -45,29 +41,6 @@ class DailyTable:
         return self.table.add(self._summarize(archive.read(touched)), batch)
 
 
-def mix_feeds(measurements: DataFrame, log: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Usable measurements and normal statuses in one frame, to be streamed or archived together.
-
-    A status has no values, and its pollutant's bit in ``normal``. A measurement has null there.
-    """
-    statuses = with_positions(usable(log).where(F.col("status") == NORMAL), lookup)
-    statuses = statuses.withColumn("normal", F.expr("shiftleft(1, position)"))
-    mixed = union_all([usable(measurements), statuses])
-    if "other_cells" not in mixed.columns:
-        mixed = mixed.withColumn("other_cells", F.lit(None).cast("string"))
-    return mixed.drop("ingest_seq", "item_code", "status", "position")
-
-
-def fold_mix(mixed: DataFrame) -> DataFrame:
-    """Mixed rows without repeats, and with the statuses of one moment and remark in one row."""
-    return mixed.groupBy(*mixed.drop("normal").columns).agg(F.bit_or("normal").alias("normal"))
-
-
-def valid_in_mix(mixed: DataFrame) -> DataFrame:
-    """The valid moments among mixed rows."""
-    return valid_moments(fold_mix(mixed))
-
-
 def daily_means_table(spark: SparkSession, folder: str) -> DailyTable:
-    """The table of daily valid means, to be loaded with mixed rows."""
+    """The table of daily valid means, to be loaded with the mixed rows of both feeds."""
     return DailyTable(spark, folder, [*SERIES, "day"], lambda rows: daily_means(valid_in_mix(rows)))

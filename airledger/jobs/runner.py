@@ -40,9 +40,8 @@ def _is_finished(spark: SparkSession, folder: Folder, name: str, inputs: int | N
     return (receipt["inputs"], receipt["document"]) == (inputs, published)
 
 
-def _run(network: Network, folder: Folder, name: str) -> None:
+def _run(network: Network, folder: Folder, name: str, inputs: int | None) -> None:
     spark, job = network.spark, JOBS[name]
-    inputs = _fingerprint(spark, map(network.path, job.NEEDS))
     if _is_finished(spark, folder, name, inputs):
         _log.info("Skipping %s: %s is up to date", name, job.DOCUMENT)
         return
@@ -69,9 +68,13 @@ def run_jobs(network: Network, output: str, names: Sequence[str] = tuple(JOBS))
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in JOBS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {list(JOBS)}")
+    # Fingerprints come first: a file that arrives meanwhile must count as a change next time.
+    inputs = {
+        name: _fingerprint(network.spark, map(network.path, JOBS[name].NEEDS)) for name in names
+    }
     for name in names:
         JOBS[name].check(network)
     folder = Folder(network.spark, output)
     for name in names:
-        _run(network, folder, name)
+        _run(network, folder, name, inputs[name])
     return network.spark.read.json([folder.locate(_receipt(name)) for name in names], _MANIFEST)

@@ -26,8 +26,9 @@ from airledger.distributed.ordering import earlier_rows
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, day_of, moment
 from airledger.functions.numeric import clamped
+from airledger.operators.labelling import with_statuses
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
-from airledger.operators.validity import join_moments, with_statuses
+from airledger.operators.validity import join_moments
 from airledger.schema import ABNORMAL_DATA, INSTRUMENT, MOMENT, NORMAL, POLLUTANTS, TRAINING_CUTOFF
 
 _HASHED_FEATURES = 1 << 13

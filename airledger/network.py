@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from contextlib import suppress
 from functools import cached_property
@@ -32,12 +33,13 @@ _FEED_NEIGHBOURS = 1_024
 
 
 class Network:
-    """Lazy views of one set of inputs. An input is opened when it is first needed."""
+    """Lazy views of one set of inputs. An input's files are listed when it is first needed."""
 
     def __init__(self, spark: SparkSession, inputs: Source):
         self.spark = spark
         self.inputs = inputs if isinstance(inputs, Inputs) else Inputs(inputs)
         self._opened: dict[Layout, DataFrame] = {}
+        self._checked: dict[Layout, set[str]] = defaultdict(set)
         self._stations: DataFrame | None = None
 
     def narrowed_to(self, requests: DataFrame) -> Network:
@@ -67,12 +69,13 @@ class Network:
     def require(self, needs: Mapping[Layout, Collection[str]]) -> None:
         """Open these inputs now. Raises `InputError` if one is absent or lacks a listed column."""
         for layout, columns in needs.items():
-            self._opened[layout] = read_raw(self.spark, self.path(layout), layout, columns)
+            if layout not in self._opened or not self._checked[layout].issuperset(columns):
+                self._opened[layout] = read_raw(self.spark, self.path(layout), layout, columns)
+                self._checked[layout].update(columns)
 
     def raw(self, layout: Layout) -> DataFrame:
         """An input with its cells as they were delivered."""
-        if layout not in self._opened:
-            self.require({layout: ()})
+        self.require({layout: ()})
         return self._opened[layout]
 
     def raw_feed(self, layout: Layout) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present, union_all
-from airledger.distributed.timeline import look_back, runs
+from airledger.distributed.timeline import runs, with_last_known
 from airledger.functions.clock import (
     HOUR,
     add_hours,
@@ -68,30 +68,21 @@ def data_capture(presence: DataFrame) -> DataFrame:
 
 def fill_short_gaps(hourly: DataFrame, max_hours: int = 3) -> DataFrame:
     """Long hourly means, with gaps of up to ``max_hours`` filled along a straight line."""
-
-    def previous(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        columns = {}
-        for p in POLLUTANTS.values():
-            columns[f"{p}_before"] = F.last(p, ignorenulls=True).over(earlier)
-            columns[f"{p}_since"] = F.expr(f"max(nvl2({p}, second, NULL))").over(earlier)
-        return columns
-
+    reach, values = (max_hours + 1) * HOUR, list(POLLUTANTS.values())
     rows = by_pollutant(
-        look_back(hourly, ["station_code"], "hour_ts", (max_hours + 1) * HOUR, previous),
+        with_last_known(hourly, ["station_code"], "hour_ts", reach, values),
         ["station_code", "hour_ts"],
         value="{p}",
         before="{p}_before",
-        absent=f"(second - {{p}}_since) DIV {HOUR} - 1",
+        distance=f"coalesce({{p}}_age DIV {HOUR}, 1)",
     )
-    steps = F.expr(f"explode(sequence(0, if(absent <= {max_hours}, absent, 0)))")
     return (
         present(rows, "value")
-        .withColumn("back", steps)
+        .withColumn("back", F.expr("explode(sequence(0, distance - 1))"))
         .select(
             *SERIES,
             add_hours("hour_ts", -F.col("back")).alias("hour_ts"),
-            F.expr("if(back = 0, value, value + (before - value) * back / (absent + 1)) AS value"),
+            F.expr("if(back = 0, value, value + (before - value) * back / distance) AS value"),
             F.expr("back > 0 AS filled"),
         )
     )

@@ -17,7 +17,8 @@ from airledger.sources.inputs import typed
 _UNUSABLE = {"ts": "bad_time", "station_code": "bad_station", "status": "bad_status"}
 
 _BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 10_000
+_MAX_BLOCKS = 4_096
+_MIN_BLOCK_ROWS = 2_000
 
 
 def cell_profile(raw: DataFrame, layout: Layout) -> DataFrame:
@@ -109,7 +110,7 @@ def lateness(raw: DataFrame, layout: Layout) -> DataFrame:
     The feed is cut into equal blocks of arrivals, so a busy station is never sorted whole.
     """
     n_blocks = min(_BLOCKS_PER_TASK * shuffle_width(raw.sparkSession), _MAX_BLOCKS)
-    bounds = even_bounds(raw, "ingest_seq", n_blocks)
+    bounds = even_bounds(raw, "ingest_seq", n_blocks, _MIN_BLOCK_ROWS)
     arrivals = typed(raw.select("ingest_seq", "measurement_date", "station_code"), layout)
     arrivals = present(arrivals, *MOMENT).withColumn("second", second_number("ts")).drop("ts")
     arrivals = with_blocks(arrivals, "ingest_seq", bounds)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import union_all
+from airledger.distributed.frames import side_by_side
 from airledger.functions.bands import band_column
 from airledger.functions.clock import SEASONS, day_of, season
 from airledger.functions.numeric import comparable, weighted_mean, weighted_stddev
@@ -70,13 +70,6 @@ def _reading_answers(valid: DataFrame, lookup: DataFrame, keys: Sequence[str]) -
     )
 
 
-def _side_by_side(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key found in any part, with the columns of all parts."""
-    rows = union_all(parts)
-    columns = rows.drop(*keys).columns if keys else rows.columns
-    return rows.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in columns))
-
-
 def network_report(
     valid: DataFrame, log: DataFrame, lookup: DataFrame, station: int = SEASONAL_STATION
 ) -> DataFrame:
@@ -92,7 +85,7 @@ def network_report(
         _leader(F.col("n_not_normal"), "station_code").alias("q5"),
     )
     any_season = f"coalesce({', '.join(f'co_{name}' for name in SEASONS)})"
-    return _side_by_side([_reading_answers(valid, lookup, []), leaders], []).selectExpr(
+    return side_by_side([_reading_answers(valid, lookup, []), leaders], []).selectExpr(
         f"coalesce(bround(so2_daily_mean, {STATISTIC_PLACES}), 0D) AS q1",
         *(
             f"nvl2({any_season}, bround(co_{name}, {STATISTIC_PLACES}), 0D) AS q2_{number}"
@@ -129,7 +122,7 @@ def yearly_reports(
         usable(measurements).selectExpr("station_code", "year(ts) AS year").distinct(),
     ]
     counts = ["n_abnormal", "n_not_normal", *(f"pm25_{band}" for band in _BAND_COLUMNS)]
-    return _side_by_side(parts, keys).selectExpr(
+    return side_by_side(parts, keys).selectExpr(
         *keys,
         "so2_daily_mean",
         *(f"co_{name}" for name in SEASONS),

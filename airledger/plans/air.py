@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.jobs.daily import daily_means_table, fold_mix, mix_feeds
+from airledger.jobs.daily import daily_means_table
 from airledger.models import site_types
 from airledger.network import Network
 from airledger.operators import (
@@ -12,6 +12,7 @@ from airledger.operators import (
     concentrations,
     coverage,
     exposure,
+    labelling,
     report,
     similarity,
     sketches,
@@ -32,7 +33,7 @@ def hourly_station_means(spark: SparkSession, data: Source) -> DataFrame:
 def daily_station_means(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Load the feeds into a table of daily means. Further loads correct the days they touch."""
     network = Network(spark, data)
-    rows = fold_mix(mix_feeds(network.measurements, network.log, network.lookup))
+    rows = validity.fold_mix(validity.mix_feeds(network.measurements, network.log, network.lookup))
     return daily_means_table(spark, output_folder(spark, out)).load(rows).read()
 
 
@@ -147,7 +148,7 @@ def sigma_clipped_baselines(spark: SparkSession, data: Source) -> DataFrame:
 def monthly_data_capture(spark: SparkSession, data: Source) -> DataFrame:
     """The share of each month's hours for which a station has a valid value, silent months too."""
     network = Network(spark, data)
-    presence = validity.presence(network.measurements, network.log, network.lookup)
+    presence = labelling.presence(network.measurements, network.log, network.lookup)
     return coverage.data_capture(presence)
 
 

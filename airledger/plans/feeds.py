@@ -8,7 +8,7 @@ from airledger.distributed.frames import union_all
 from airledger.functions.clock import floor_hour
 from airledger.jobs import ingest
 from airledger.network import Network
-from airledger.operators import feed_quality, validity
+from airledger.operators import feed_quality, labelling, validity
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.operators.lookup import with_item_names
 from airledger.operators.revisions import mark_first_statuses, revision_summary
@@ -110,7 +110,8 @@ def measurement_revisions(spark: SparkSession, data: Source) -> DataFrame:
 def reading_status_reconciliation(spark: SparkSession, data: Source) -> DataFrame:
     """How many readings are valid, faulty or without a status, and how many statuses lack one."""
     network = Network(spark, data)
-    return validity.reconcile(validity.presence(network.measurements, network.log, network.lookup))
+    presence = labelling.presence(network.measurements, network.log, network.lookup)
+    return labelling.reconcile(presence)
 
 
 def late_arrivals(spark: SparkSession, data: Source) -> DataFrame:

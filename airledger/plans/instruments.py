@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.network import Network
-from airledger.operators import coverage, drift, reliability, sensor_checks, sketches, validity
+from airledger.operators import coverage, drift, labelling, reliability, sensor_checks, sketches
 from airledger.sources.inputs import Source
 
 
@@ -37,8 +37,8 @@ def station_wide_faults(spark: SparkSession, data: Source) -> DataFrame:
 def readings_by_status(spark: SparkSession, data: Source) -> DataFrame:
     """What readings look like under each status, and so what the validity rule removes."""
     network = Network(spark, data)
-    labelled = validity.with_statuses(network.clean_measurements, network.log, network.lookup)
-    return validity.values_by_status(labelled)
+    labelled = labelling.with_statuses(network.clean_measurements, network.log, network.lookup)
+    return labelling.values_by_status(labelled)
 
 
 def reporting_gaps(spark: SparkSession, data: Source) -> DataFrame:
@@ -50,7 +50,7 @@ def reporting_gaps(spark: SparkSession, data: Source) -> DataFrame:
 def status_as_of_readings(spark: SparkSession, data: Source) -> DataFrame:
     """Readings that lack a status, with their instrument's last one of the two hours before."""
     network = Network(spark, data)
-    return validity.last_known_statuses(network.clean_measurements, network.log, network.lookup)
+    return labelling.last_known_statuses(network.clean_measurements, network.log, network.lookup)
 
 
 def stuck_sensor_runs(spark: SparkSession, data: Source) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,9 +42,23 @@ def size_tasks(spark: SparkSession, feed_bytes: int) -> None:
         "spark.sql.files.maxPartitionBytes": task_bytes,
         "spark.sql.shuffle.partitions": max(task_slots(spark), feed_bytes // task_bytes),
     }
-    for setting, value in fitted.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    for name, value in fitted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting while the block runs."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

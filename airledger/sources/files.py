@@ -49,6 +49,10 @@ class Folder:
         """Bytes in the entry, or in the whole folder."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name matches a glob pattern."""
+        return bool(self._files.globStatus(self._at(pattern)))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         found = self._files.globStatus(self._at(pattern))

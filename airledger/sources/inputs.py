@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.functions.cells import read_code, read_field
-from airledger.schema import INSTRUMENT_LOG, NORMAL, Field, Layout
+from airledger.schema import INSTRUMENT_LOG, LAYOUTS, NORMAL, Field, Layout
 from airledger.session import task_slots
 from airledger.sources.csv_feeds import read_csv_feed
 from airledger.sources.files import Folder
@@ -31,6 +31,8 @@ class Inputs:
     """
 
     def __init__(self, folder: str | None = None, **paths: str | None):
+        if unknown := sorted(paths.keys() - LAYOUTS.keys()):
+            raise ValueError(f"Unknown inputs {unknown}; choose from {list(LAYOUTS)}")
         self._folder = folder
         self._paths = {name: str(path) for name, path in paths.items() if path}
 
@@ -56,7 +58,7 @@ Source = Inputs | str
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file or a folder of them, going by the file names."""
     pattern = f"*{{{','.join(_CSV_SUFFIXES)}}}"
-    return path.lower().endswith(_CSV_SUFFIXES) or bool(Folder(spark, path).names(pattern))
+    return path.lower().endswith(_CSV_SUFFIXES) or Folder(spark, path).holds(pattern)
 
 
 def _read_table(spark: SparkSession, path: str, layout: Layout, required: list[Field]) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from airledger.distributed.frames import cached
 from airledger.functions.clock import day_of, hour_number
-from airledger.jobs.daily import fold_mix, valid_in_mix
 from airledger.operators.concentrations import hourly_means, network_bands
+from airledger.operators.validity import fold_mix, valid_in_mix
 from airledger.sources.archive import Archive
 from airledger.sources.files import Folder
 from airledger.sources.tables import Table

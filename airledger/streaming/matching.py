@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import materialize
 from airledger.functions.clock import day_of
-from airledger.jobs.daily import DailyTable, daily_means_table, fold_mix, mix_feeds
+from airledger.jobs.daily import DailyTable, daily_means_table
 from airledger.operators.lookup import with_limits
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
+from airledger.operators.validity import fold_mix, mix_feeds
 from airledger.schema import FEEDS, MOMENT, SERIES
 from airledger.streaming.base import StreamJob
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airledger.distributed.frames import materialize, present, union_all
 from airledger.distributed.timeline import runs
@@ -12,6 +13,7 @@ from airledger.jobs.daily import DailyTable
 from airledger.operators.cleaning import STATUS_KEY, clean, usable
 from airledger.operators.reliability import fault_counts
 from airledger.schema import ABNORMAL_DATA, INSTRUMENT, INSTRUMENT_LOG, MOMENT, NORMAL, Layout
+from airledger.session import setting, task_slots
 from airledger.sources.archive import Archive, StationDays
 from airledger.sources.inputs import typed_faults
 from airledger.sources.tables import Table
@@ -69,6 +71,13 @@ class CurrentStatus(StreamJob):
             rows.write.format("noop").mode("append").save()
         self.table.add(rows, batch)
 
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        # The first start fixes one state store per shuffle partition, and each batch commits all.
+        with setting(self.spark, "spark.sql.shuffle.partitions", task_slots(self.spark)):
+            return super().start(inbox, every, max_files)
+
 
 class FaultSessions(StreamJob):
     """Keeps one row per incident: a station's faults that are at most ``max_gap`` seconds apart.
