@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from airledger.functions.clock import DAY, at_second, second_number
 
-PERIOD = 14 * DAY
+PERIOD = 2 * DAY
+
+# Windows that reach far back get longer periods, so that few rows are copied as context.
+_REACHES_PER_PERIOD = 12
 
 
 def look_back(
@@ -31,13 +34,14 @@ def look_back(
     period are copied into the next one as context and removed again afterwards. Whatever lies
     further back than ``reach`` may or may not be visible.
     """
-    periods = F.expr(f"explode(sequence(second DIV {PERIOD}, (second + {reach}) DIV {PERIOD}))")
+    length = max(PERIOD, _REACHES_PER_PERIOD * reach)
+    periods = F.expr(f"explode(sequence(second DIV {length}, (second + {reach}) DIV {length}))")
     window = Window.partitionBy(*series, "period").orderBy("second")
     return (
         rows.withColumn("second", second_number(time))
         .withColumn("period", periods)
         .withColumns(dict(columns(window)))
-        .where(f"period = second DIV {PERIOD}")
+        .where(f"period = second DIV {length}")
         .drop("period")
     )
 

@@ -24,7 +24,7 @@ from airledger.distributed.frames import (
 )
 from airledger.distributed.ordering import earlier_rows
 from airledger.distributed.timeline import look_back
-from airledger.functions.clock import DAY, day_of, moment
+from airledger.functions.clock import HOUR, day_of, moment
 from airledger.functions.numeric import clamped
 from airledger.operators.labelling import with_statuses
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
@@ -106,7 +106,10 @@ def instrument_risk(statuses: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataF
 
 
 def _recent_readings(measurements: DataFrame) -> DataFrame:
-    """For each station and time, the two wide rows before and the recent mean log levels."""
+    """For each station and time, the two wide rows before and the recent mean log levels.
+
+    After a silence of more than eight hours, the readings before it may be out of sight.
+    """
 
     def past(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(-_RECENT_READINGS, -1)
@@ -119,7 +122,7 @@ def _recent_readings(measurements: DataFrame) -> DataFrame:
         F.struct(*for_each_pollutant("min_by({p}, ingest_seq) AS {p}")).alias("now"),
         *for_each_pollutant("ln(min_by({p}, ingest_seq)) AS {p}_log"),
     )
-    return look_back(moments, ["station_code"], "ts", DAY, past).select(
+    return look_back(moments, ["station_code"], "ts", _RECENT_READINGS * HOUR, past).select(
         *MOMENT, "back1", "back2", *for_each_pollutant("{p}_recent")
     )
 

@@ -31,7 +31,10 @@ def hourly_station_means(spark: SparkSession, data: Source) -> DataFrame:
 
 
 def daily_station_means(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
-    """Load the feeds into a table of daily means. Further loads correct the days they touch."""
+    """Load the feeds into a table of daily means. Further loads correct the days they touch.
+
+    A status keeps the pollutant that the pollutant file gave its code when it was loaded.
+    """
     network = Network(spark, data)
     rows = validity.fold_mix(validity.mix_feeds(network.measurements, network.log, network.lookup))
     return daily_means_table(spark, output_folder(spark, out)).load(rows).read()

@@ -15,8 +15,8 @@ _DOUBLE = f"try_cast({_TEXT} AS DOUBLE)"
 _IS_NUMBER = rf"regexp_full_match({_TEXT}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
 _TIME_FORM = r"(19|20|21)\d\d-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# The statements read cells with these three shorthands.
-_READERS = {
+# Shorthands in the statements: reading cells, and the value of a joined calendar model at a time.
+_SHORTHANDS = {
     "read_number": f"if({_IS_NUMBER} AND isfinite({_DOUBLE}), {_DOUBLE}, NULL)",
     "read_code": (
         f"if({_IS_NUMBER} AND abs({_DOUBLE}) < 1e15 AND {_DOUBLE} = floor({_DOUBLE}),"
@@ -25,6 +25,11 @@ _READERS = {
     "read_time": (
         f"if(regexp_full_match({_TEXT}, '{_TIME_FORM}'), try_cast({_TEXT} AS TIMESTAMP), NULL)"
     ),
+    "fit_at": (
+        "(intercept + coefficients[1] * (hour({0}) - means[1]) / scales[1]"
+        " + coefficients[2] * (isodow({0}) - 1 - means[2]) / scales[2]"
+        " + coefficients[3] * (month({0}) - means[3]) / scales[3])"
+    ),
 }
 
 
@@ -48,5 +53,5 @@ def statement(name: str) -> str:
     """One self-contained query."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _in_reading_order(name))
     query = f"WITH {steps}\nSELECT * FROM {name}"
-    shorthand = rf"({'|'.join(_READERS)})\((\w+)\)"
-    return re.sub(shorthand, lambda call: _READERS[call[1]].format(call[2]), query)
+    shorthand = rf"({'|'.join(_SHORTHANDS)})\((\w+)\)"
+    return re.sub(shorthand, lambda call: _SHORTHANDS[call[1]].format(call[2]), query)

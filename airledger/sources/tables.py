@@ -132,7 +132,7 @@ class Table:
         return union_all(parts).selectExpr(*bulk.columns)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch brought, if the table has not been compacted since."""
+        """The rows of one batch. Compaction leaves all rows under the last batch's number."""
         return self._stored([batch]).where("withdrawn IS NULL").drop("withdrawn", "batch")
 
     def compact(self) -> Table:

@@ -26,7 +26,8 @@ def _append_unseen(table: Table, rows: DataFrame, batch: int) -> None:
     if table.exists():
         touched = StationDays(dated(rows))
         unseen = unseen.subtract(touched.select(table.read()).select(*rows.columns))
-    table.add(dated(unseen).sortWithinPartitions("month_start", "day"), batch)
+    unseen = dated(unseen).withColumn("added_in", F.lit(batch).cast("bigint"))
+    table.add(unseen.sortWithinPartitions("month_start", "day"), batch)
 
 
 class CleanMeasurements(StreamJob):
@@ -53,7 +54,7 @@ class CleanMeasurements(StreamJob):
             _append_unseen(self.table, usable, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day", "month_start")
+        return self.table.read().drop("day", "month_start", "added_in")
 
 
 class ForecastRefresh(StreamJob):
@@ -76,14 +77,15 @@ class ForecastRefresh(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             _append_unseen(self._history, rows, batch)
-        sums = history_sums(self._history.read_batch(batch).withColumns(calendar_features()))
+        added = self._history.read_batch(batch).where(F.col("added_in") == batch)
+        sums = history_sums(added.withColumns(calendar_features()))
         if self._sums.exists():
             earlier = self._sums.read().join(sums, list(SERIES), "left_semi")
             totals = [F.sum(column).alias(column) for column in CALENDAR_MODEL.sum_columns]
             both = union_all([sums, earlier]).groupBy(*SERIES)
             sums = both.agg(F.max("last_ts").alias("last_ts"), *totals)
         self._sums.add(sums.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
-        changed = self._sums.read().where(F.col("changed_in") == batch)
+        changed = self._sums.read_batch(batch).where(F.col("changed_in") == batch)
         self.table.add(next_hours(CALENDAR_MODEL.solve(changed)), batch)
 
 
