@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from airledger.schema import BANDS
 
-
-def band_tests(value: Column) -> dict[str, Column]:
-    """Each band's own condition. One that needs a missing limit is never met."""
-    good, normal, bad = F.col("good"), F.col("normal"), F.col("bad")
-    tests = (
-        value <= good,
-        (value > good) & (value <= normal),
-        (value > normal) & (value <= bad),
-        value > bad,
-    )
-    return dict(zip(BANDS, tests))
+# Each band's own condition, as a template for wide rows that carry all pollutants' ``limits``.
+# One that needs a missing limit is never met.
+BAND_TESTS = {
+    "good": "{p} <= limits.{p}.good",
+    "normal": "{p} > limits.{p}.good AND {p} <= limits.{p}.normal",
+    "bad": "{p} > limits.{p}.normal AND {p} <= limits.{p}.bad",
+    "very_bad": "{p} > limits.{p}.bad",
+}
 
 
 def band_level(value: Column, tolerance: float = 0.0) -> Column:

@@ -22,11 +22,12 @@ def read_number(column: str) -> str:
 def read_code(column: str) -> str:
     """A whole number of at most 15 digits, as a bigint: ``9.0`` is 9 and ``209.5`` is null.
 
-    Nearly all codes are plain integers, which the first branch settles without a pattern.
+    Nearly all codes are plain integers, which the first two branches settle without a pattern.
     """
     plain = f"try_cast({column} AS int)"
     value = f"try_cast({column} AS double)"
-    return f"""CASE WHEN string({plain}) = {column} THEN bigint({plain})
+    return f"""CASE WHEN octet_length({column}) = 1 THEN bigint({plain})
+                    WHEN string({plain}) = {column} THEN bigint({plain})
                     WHEN {column} RLIKE r'{_NUMBER}' AND abs({value}) < 1e15 AND {value} % 1 = 0
                     THEN try_cast({value} AS bigint) END"""
 

@@ -18,11 +18,6 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, COMPARED_PLACES)
 
 
-def not_negative(value: Column) -> Column:
-    """The value raised to zero if it is negative. Unlike with ``greatest``, null stays null."""
-    return F.when(value < 0, 0.0).otherwise(value)
-
-
 def clamped(value: Column, reach: float) -> Column:
     """The value moved into the range from ``-reach`` to ``reach``. Null stays null."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(-reach)), F.lit(reach)))
@@ -38,14 +33,17 @@ def weighted_mean(value: str = "value", weight: str = "weight") -> Column:
     return F.expr(f"sum({value} * {weight}) / sum({weight})")
 
 
-def weighted_stddev(value: str = "value", weight: str = "weight", *, sample: bool) -> Column:
+def weighted_stddev(
+    value: str = "value", weight: str = "weight", *, sample: bool, variance: str = "0"
+) -> Column:
     """Standard deviation of the readings; the sample deviation of a single one is null.
 
+    Where a value is itself a mean of readings, ``variance`` is their population variance.
+
     The sum of squared deviations is ``n * (cov(wv, v) - mean * cov(w, v))``. Spark accumulates
     covariances about their running means, so this does not cancel as a sum of squares would.
     """
-    squares = F.count(value) * (
-        F.expr(f"covar_pop({weight} * {value}, {value})")
-        - weighted_mean(value, weight) * F.expr(f"covar_pop({weight}, {value})")
-    )
-    return F.sqrt(F.try_divide(not_negative(squares), F.expr(f"sum({weight})") - int(sample)))
+    squares = f"""sum({weight} * {variance}) + count({value}) * (
+        covar_pop({weight} * {value}, {value})
+        - sum({value} * {weight}) / sum({weight}) * covar_pop({weight}, {value}))"""
+    return F.expr(f"sqrt(try_divide(greatest({squares}, 0), sum({weight}) - {int(sample)}))")

@@ -38,8 +38,8 @@ def check(network: Network) -> None:
 def run(network: Network, output: str, station: int = SEASONAL_STATION) -> Outcome:
     """Write the document and return its answers as one row. Seasons are those of ``station``."""
     check(network)
-    valid = network.valid(*REPORTED_POLLUTANTS)
-    report = materialize(network_report(valid, network.faults, network.lookup, station))
+    moments = network.graded_moments(*REPORTED_POLLUTANTS)
+    report = materialize(network_report(moments, network.faults, station))
     answers = {
         "Q1": F.col("q1"),
         "Q2": _object({season: f"q2_{season}" for season in "1234"}),

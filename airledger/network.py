@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger import schema
 from airledger.distributed.frames import BROADCAST_ROWS, materialize
 from airledger.errors import InputError
+from airledger.functions.bands import BAND_TESTS
 from airledger.operators import cleaning, concentrations, validity
-from airledger.operators.lookup import only, resolve_pollutants
+from airledger.operators.lookup import only, resolve_pollutants, with_all_limits
 from airledger.schema import Layout
 from airledger.sources.files import Folder
 from airledger.sources.inputs import (
@@ -159,6 +160,11 @@ class Network:
         """The `valid` readings folded to one wide row per station and time."""
         return validity.valid_moments(self.clean_measurements, self._normal_statuses(pollutants))
 
+    def graded_moments(self, *pollutants: str) -> DataFrame:
+        """`moments` that also count their readings by band, in ``*_good`` to ``*_very_bad``."""
+        measurements = with_all_limits(self.clean_measurements, self.lookup)
+        return validity.valid_moments(measurements, self._normal_statuses(pollutants), **BAND_TESTS)
+
     def hourly(self) -> DataFrame:
         """Wide means of the valid readings per station and clock hour."""
         return concentrations.hourly_means(self.moments())

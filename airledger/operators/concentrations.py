@@ -1,7 +1,4 @@
-"""Means, spreads and band counts of the valid readings.
-
-Spreads and band counts take the wide ``valid`` readings. For the rest, valid ``moments`` do.
-"""
+"""Means, spreads and band counts of the valid readings, from their moments."""
 
 from __future__ import annotations
 
@@ -11,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present
-from airledger.functions.bands import band_column, band_level, band_name, band_tests
+from airledger.functions.bands import BAND_TESTS, band_column, band_level, band_name
 from airledger.functions.clock import day_of, floor_hour, season
 from airledger.functions.numeric import TOLERANCE, comparable, weighted_mean, weighted_stddev
 from airledger.operators.lookup import with_limits
@@ -68,17 +65,20 @@ def seasonal_means(moments: DataFrame) -> DataFrame:
     )
 
 
-def variability_by_hour(valid: DataFrame) -> DataFrame:
+def sample_stddev(column: str) -> Column:
+    """The sample standard deviation of a pollutant's readings in a group of moments."""
+    return weighted_stddev(column, f"{column}_weight", sample=True, variance=f"{column}_variance")
+
+
+def variability_by_hour(moments: DataFrame) -> DataFrame:
     """Mean and sample deviation per pollutant and hour of day, marking the most variable hour."""
-    hours = (
-        long_readings(valid.withColumn("hour", F.hour("ts")), "hour")
-        .groupBy("item_name", "hour")
-        .agg(
-            F.sum("weight").alias("n_readings"),
-            weighted_mean().alias("mean_value"),
-            weighted_stddev(sample=True).alias("stddev_value"),
-        )
+    spreads = [sample_stddev(p).alias(f"{p}_stddev") for p in POLLUTANTS.values()]
+    wide = moments.groupBy(F.hour("ts").alias("hour")).agg(
+        *for_each_pollutant(_MEAN, _WEIGHT), *spreads
     )
+    figures = {"n_readings": "{p}_weight", "mean_value": "{p}", "stddev_value": "{p}_stddev"}
+    hours = by_pollutant(wide, ["hour"], **figures)
+    hours = present(hours, "n_readings").select("item_name", "hour", *figures)
     widest_first = Window.partitionBy("item_name").orderBy(
         comparable("stddev_value").desc_nulls_last(), "hour"
     )
@@ -86,27 +86,14 @@ def variability_by_hour(valid: DataFrame) -> DataFrame:
     return hours.withColumn("most_variable", leads)
 
 
-def band_totals() -> list[Column]:
-    """Aggregates ``n_good`` to ``n_very_bad`` over long readings that carry their limits."""
-    return [
-        F.sum(F.when(test, F.col("weight")).otherwise(0)).alias(f"n_{band_column(band)}")
-        for band, test in band_tests(F.col("value")).items()
-    ]
-
-
-def band_counts(valid: DataFrame, lookup: DataFrame) -> DataFrame:
+def band_counts(graded_moments: DataFrame) -> DataFrame:
     """Readings and their share per pollutant and band. Empty bands are reported too."""
-    totals = (
-        with_limits(long_readings(valid), lookup)
-        .groupBy("item_name")
-        .agg(*band_totals(), F.sum("weight").alias("total"))
-    )
-    names = valid.sparkSession.sql("SELECT explode(:names) AS item_name", {"names": [*POLLUTANTS]})
-    bands = ", ".join(f"'{band}', coalesce(n_{band_column(band)}, 0)" for band in BANDS)
-    return (
-        names.join(totals, "item_name", "left")
-        .selectExpr("item_name", "total", f"stack({len(BANDS)}, {bands}) AS (band, n_readings)")
-        .selectExpr("item_name", "band", "n_readings", "n_readings / total AS share")
+    counts = {name: f"{{p}}_{name}" for name in ("weight", *BAND_TESTS)}
+    sums = (f"coalesce(sum({count}), 0) AS {count}" for count in counts.values())
+    totals = by_pollutant(graded_moments.agg(*for_each_pollutant(*sums)), [], **counts)
+    bands = ", ".join(f"'{band}', {band_column(band)}" for band in BANDS)
+    return totals.selectExpr("*", f"stack({len(BANDS)}, {bands}) AS (band, n_readings)").selectExpr(
+        "item_name", "band", "n_readings", "try_divide(n_readings, weight) AS share"
     )
 
 

@@ -54,6 +54,15 @@ def with_limits(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(limits), "item_name", "left")
 
 
+def with_all_limits(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Wide rows with ``limits``, one value that holds each pollutant's limits under its column."""
+    limits = [
+        f"max(if(item_name = '{name}', struct({', '.join(_LIMITS)}), NULL)) AS {column}"
+        for name, column in POLLUTANTS.items()
+    ]
+    return rows.withColumn("limits", lookup.selectExpr(f"struct({', '.join(limits)})").scalar())
+
+
 def with_item_names(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Log rows with the name of their code; of several names, the one that was listed last."""
     names = lookup.groupBy("item_code").agg(F.max_by("item_name", "first_line").alias("item_name"))

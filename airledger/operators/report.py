@@ -16,22 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import side_by_side
-from airledger.functions.bands import band_column
+from airledger.functions.bands import BAND_TESTS
 from airledger.functions.clock import SEASONS, day_of, season
-from airledger.functions.numeric import comparable, weighted_mean, weighted_stddev
+from airledger.functions.numeric import comparable, weighted_mean
 from airledger.operators.cleaning import clean, content_columns, usable
-from airledger.operators.concentrations import STATISTIC_PLACES, band_totals
-from airledger.operators.lookup import with_limits
+from airledger.operators.concentrations import STATISTIC_PLACES, sample_stddev
 from airledger.operators.reliability import fault_counts
-from airledger.operators.validity import long_readings
-from airledger.schema import BANDS, MOMENT, NORMAL
+from airledger.schema import NORMAL
 
 # The pollutants that the questions ask about, and the station whose seasons the report gives.
 REPORTED_POLLUTANTS = ("SO2", "O3", "CO", "PM2.5")
 SEASONAL_STATION = 209
 
-_BAND_COLUMNS = [band_column(band) for band in BANDS]
-
 
 def _leader(score: Column, candidate: str) -> Column:
     """The candidate with the highest score that is not null; the lowest one on ties."""
@@ -39,53 +35,52 @@ def _leader(score: Column, candidate: str) -> Column:
     return F.min(F.when(score.isNotNull(), entry))["candidate"]
 
 
-def _reading_answers(valid: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Questions 1, 2, 3 and 6 per group, from one pass over the valid readings.
+def _reading_answers(graded_moments: DataFrame, keys: Sequence[str], seasonal: str) -> DataFrame:
+    """Questions 1, 2, 3 and 6 per group. Question 2 covers the station-days that are ``seasonal``.
 
-    Each pollutant is asked one question, so each is grouped its own way in the same aggregate.
+    One pass sums the moments both by station-day and by hour of day.
     """
-    slots = {"SO2": F.unix_date(day_of("ts")), "CO": season("ts"), "O3": F.hour("ts")}
-
-    def of(name: str, value: Column | str) -> Column:
-        value = F.expr(value) if isinstance(value, str) else value
-        return F.when(F.col("item_name") == name, value)
-
-    readings = with_limits(long_readings(valid, *dict.fromkeys([*keys, *MOMENT])), lookup)
-    groups = readings.groupBy(
-        *keys,
-        "item_name",
-        of("SO2", "station_code").alias("site"),
-        F.coalesce(*(of(name, slot) for name, slot in slots.items())).alias("slot"),
-    ).agg(
-        weighted_mean().alias("mean"), weighted_stddev(sample=True).alias("spread"), *band_totals()
+    by_day = list(dict.fromkeys([*keys, "station_code", "day"]))
+    bands = [f"pm25_{band}" for band in BAND_TESTS]
+    groups = (
+        graded_moments.withColumns({"day": day_of("ts"), "hour": F.hour("ts")})
+        .groupingSets([by_day, [*keys, "hour"]], *by_day, "hour")
+        .agg(
+            weighted_mean("so2", "so2_weight").alias("so2"),
+            weighted_mean("co", "co_weight").alias("co"),
+            sample_stddev("o3").alias("o3_stddev"),
+            *(F.sum(count).alias(count) for count in ("co_weight", *bands)),
+        )
+        .withColumn("season", F.when(F.expr(seasonal), season("day")))
     )
+    hourly_spread = comparable(F.expr("nvl2(hour, o3_stddev, NULL)"))
     return groups.groupBy(*keys).agg(
-        F.avg(of("SO2", "mean")).alias("so2_daily_mean"),
+        F.expr("avg(nvl2(day, so2, NULL)) AS so2_daily_mean"),
         *(
-            F.max(of("CO", f"if(slot = {number}, mean, NULL)")).alias(f"co_{name}")
+            weighted_mean("co", f"if(season = {number}, co_weight, NULL)").alias(f"co_{name}")
             for number, name in enumerate(SEASONS, start=1)
         ),
-        _leader(of("O3", comparable("spread")), "slot").alias("o3_variable_hour"),
-        *(F.sum(of("PM2.5", f"n_{band}")).alias(f"pm25_{band}") for band in _BAND_COLUMNS),
+        _leader(hourly_spread, "hour").alias("o3_variable_hour"),
+        *(F.expr(f"sum(nvl2(day, {count}, NULL)) AS {count}") for count in bands),
     )
 
 
 def network_report(
-    valid: DataFrame, log: DataFrame, lookup: DataFrame, station: int = SEASONAL_STATION
+    graded_moments: DataFrame, log: DataFrame, station: int = SEASONAL_STATION
 ) -> DataFrame:
     """The six answers for the whole network, as one row. Question 2 is about ``station``.
 
     Only the faults in ``log`` are used. Without data, means, the hour and the counts are zero
     and the stations null; a season without data is null as long as another has some.
     """
-    valid = valid.withColumn("co", F.when(F.col("station_code") == station, F.col("co")))
+    readings = _reading_answers(graded_moments, [], f"station_code = {station:d}")
     stations = fault_counts(clean(log.where(F.col("status") != NORMAL)), "station_code")
     leaders = stations.agg(
         _leader(F.expr("if(n_abnormal > 0, n_abnormal, NULL)"), "station_code").alias("q4"),
         _leader(F.col("n_not_normal"), "station_code").alias("q5"),
     )
     any_season = f"coalesce({', '.join(f'co_{name}' for name in SEASONS)})"
-    return side_by_side([_reading_answers(valid, lookup, []), leaders], []).selectExpr(
+    return side_by_side([readings, leaders], []).selectExpr(
         f"coalesce(bround(so2_daily_mean, {STATISTIC_PLACES}), 0D) AS q1",
         *(
             f"nvl2({any_season}, bround(co_{name}, {STATISTIC_PLACES}), 0D) AS q2_{number}"
@@ -94,7 +89,7 @@ def network_report(
         "coalesce(o3_variable_hour, 0) AS q3",
         "q4",
         "q5",
-        *(f"coalesce(pm25_{band}, 0) AS q6_{band}" for band in _BAND_COLUMNS),
+        *(f"coalesce(pm25_{band}, 0) AS q6_{band}" for band in BAND_TESTS),
     )
 
 
@@ -111,18 +106,12 @@ def _yearly_fault_counts(log: DataFrame) -> DataFrame:
     return fault_counts(distinct, "station_code", "year")
 
 
-def yearly_reports(
-    valid: DataFrame, measurements: DataFrame, log: DataFrame, lookup: DataFrame
-) -> DataFrame:
+def yearly_reports(graded_moments: DataFrame, log: DataFrame) -> DataFrame:
     """The questions answered, unrounded, for each station and year that either feed mentions."""
     keys = ["station_code", "year"]
-    parts = [
-        _reading_answers(valid.withColumn("year", F.year("ts")), lookup, keys),
-        _yearly_fault_counts(log),
-        usable(measurements).selectExpr("station_code", "year(ts) AS year").distinct(),
-    ]
-    counts = ["n_abnormal", "n_not_normal", *(f"pm25_{band}" for band in _BAND_COLUMNS)]
-    return side_by_side(parts, keys).selectExpr(
+    readings = _reading_answers(graded_moments.withColumn("year", F.year("ts")), keys, "true")
+    counts = ["n_abnormal", "n_not_normal", *(f"pm25_{band}" for band in BAND_TESTS)]
+    return side_by_side([readings, _yearly_fault_counts(log)], keys).selectExpr(
         *keys,
         "so2_daily_mean",
         *(f"co_{name}" for name in SEASONS),

@@ -26,14 +26,17 @@ def by_pollutant(rows: DataFrame, keep: Sequence[str], **templates: str) -> Data
     """Six rows for each wide row: ``keep``, ``item_name`` and a column per SQL template.
 
     Templates are filled in as in `for_each_pollutant`, so ``value="{p}"`` takes the values.
+    Unlike with ``stack``, Spark can prune the columns that go unused, and the work behind them.
     """
-    cells = [
-        cell.format(p=column, i=position)
-        for position, (name, column) in enumerate(POLLUTANTS.items())
-        for cell in (f"'{name}'", *templates.values())
-    ]
-    names = ", ".join(("item_name", *templates))
-    return rows.selectExpr(*keep, f"stack({len(POLLUTANTS)}, {', '.join(cells)}) AS ({names})")
+
+    def picked(template: str) -> str:
+        cells = (template.format(p=column, i=i) for i, column in enumerate(POLLUTANTS.values()))
+        return f"CASE item_no {' '.join(f'WHEN {i} THEN {c}' for i, c in enumerate(cells))} END"
+
+    names = ", ".join(f"'{name}'" for name in POLLUTANTS)
+    columns = (f"{picked(template)} AS {name}" for name, template in templates.items())
+    items = rows.selectExpr("*", f"posexplode(array({names})) AS (item_no, item_name)")
+    return items.selectExpr(*keep, "item_name", *columns)
 
 
 def value_of_item() -> Column:

@@ -72,27 +72,33 @@ def vouch(measurements: DataFrame, normal: DataFrame) -> DataFrame:
     )
 
 
-def valid_moments(*feeds: DataFrame) -> DataFrame:
-    """Like `vouch`, with a moment's revisions folded into their mean, ``*_min`` and ``*_max``.
+def valid_moments(*feeds: DataFrame, **tests: str) -> DataFrame:
+    """Like `vouch`, with the revisions of a moment folded into one row.
 
-    That is all that means and extremes need. It takes one aggregate and no join, so it does not
-    matter how many rows a moment has, or whether the two kinds of rows come apart or mixed.
+    A pollutant's column is their mean, beside ``*_min``, ``*_max`` and ``*_variance``. Each of
+    the ``tests``, a condition on ``{p}``, adds ``*_NAME`` with the valid readings that meet it.
+    A moment without valid readings stays, with nulls.
+
+    This takes one aggregate and no join, so it does not matter how many rows a moment has, or
+    whether measurements and statuses come apart or mixed.
     """
-    both = union_all(feeds).groupBy(*MOMENT)
-    moments = both.agg(
+    moments = union_all(feeds).groupBy(*MOMENT)
+    moments = moments.agg(
         *for_each_pollutant(
             _VOUCHERS,
             "count({p}) AS {p}_values",
             "sum({p}) AS {p}_sum",
             "min({p}) AS {p}_min",
             "max({p}) AS {p}_max",
+            "var_pop({p}) AS {p}_variance",
+            *(f"count_if({test}) AS {{p}}_{name}" for name, test in tests.items()),
         )
     )
     figures = {
         "{p}": "{p}_sum / {p}_values",
         "{p}_weight": "{p}_vouchers * {p}_values",
-        "{p}_min": "{p}_min",
-        "{p}_max": "{p}_max",
+        **{name: name for name in ("{p}_min", "{p}_max", "{p}_variance")},
+        **{f"{{p}}_{name}": f"{{p}}_vouchers * {{p}}_{name}" for name in tests},
     }
     is_valid = "{p}_vouchers > 0 AND {p}_values > 0"
     valid = (f"if({is_valid}, {figure}, NULL) AS {name}" for name, figure in figures.items())

@@ -52,20 +52,18 @@ def seasonal_station_means(spark: SparkSession, data: Source) -> DataFrame:
 
 def hourly_variability(spark: SparkSession, data: Source) -> DataFrame:
     """The spread of each pollutant by hour of day, and the hour at which it is widest."""
-    return concentrations.variability_by_hour(Network(spark, data).valid())
+    return concentrations.variability_by_hour(Network(spark, data).moments())
 
 
 def quality_band_counts(spark: SparkSession, data: Source) -> DataFrame:
     """How many readings of each pollutant are Good, Normal, Bad and Very bad."""
-    network = Network(spark, data)
-    return concentrations.band_counts(network.valid(), network.lookup)
+    return concentrations.band_counts(Network(spark, data).graded_moments())
 
 
 def station_yearly_report(spark: SparkSession, data: Source) -> DataFrame:
     """The report's six questions, answered for each station and year."""
     network = Network(spark, data)
-    valid = network.valid(*report.REPORTED_POLLUTANTS)
-    return report.yearly_reports(valid, network.measurements, network.log, network.lookup)
+    return report.yearly_reports(network.graded_moments(*report.REPORTED_POLLUTANTS), network.log)
 
 
 def concentration_rollup(spark: SparkSession, data: Source) -> DataFrame:

@@ -40,6 +40,10 @@ def test_bands_count_every_pairing_without_forming_it(spark, hot):
     assert_same(counts.select("band", "n_readings"), [("Good", 1), ("Very bad", N_REVISIONS**2)])
 
 
+def test_baselines_count_every_pairing_without_forming_it(spark, hot):
+    assert air.sigma_clipped_baselines(spark, hot).first().n_readings == N_REVISIONS**2 + 1
+
+
 def test_every_copy_is_rejected_in_favour_of_the_first(spark, hot):
     rejected = feeds.rejected_rows(spark, hot).groupBy("reason", "duplicate_of").count()
     assert_same(rejected.drop("duplicate_of"), [("duplicate", N_COPIES - 1)])

@@ -10,7 +10,7 @@ import pytest
 
 from airledger import InputError, Inputs, Network, Table, cli
 from airledger.jobs import faults, forecast, report, runner
-from airledger.plans import air
+from airledger.plans import air, catalog
 from tests.compare import assert_same, stated
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -190,6 +190,7 @@ def test_command_line_runs_one_job(spark, data, out, capsys):
 
 def test_command_line_stores_a_plan(spark, inputs, out):
     assert cli.main(["plan", "pollutant_lookup", "--data", str(inputs), "--out", str(out)]) == 0
+    assert cli.main(["compact", str(out)]) == 0
     fine_dust = Table(spark, out).read().where("item_name = 'PM2.5'")
     assert_same(fine_dust, [("PM2.5", 6, 15.0, 35.0, 75.0, 2, True)])
 
@@ -197,3 +198,8 @@ def test_command_line_stores_a_plan(spark, inputs, out):
 def test_command_line_fails_on_a_missing_input(spark, out, capsys):
     assert cli.main(["run", "--job", "faults", "--data", str(out), "--out", str(out)]) == 1
     assert "Cannot find instrument_log" in capsys.readouterr().err
+
+
+def test_command_line_lists_the_plans(capsys):
+    assert cli.main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

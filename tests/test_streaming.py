@@ -17,6 +17,7 @@ from airledger.streaming.base import StreamJob
 from airledger.streaming.bulletins import HourlyBulletins
 from airledger.streaming.matching import ValidDailyMeans, VeryBadAlerts
 from airledger.streaming.measurements import CleanMeasurements, ForecastErrors, ForecastRefresh
+from airledger.streaming.replay import replay
 from airledger.streaming.statuses import CurrentStatus, FaultSessions, StationFaultCounts
 from tests.compare import assert_same, runs, stated
 from tests.networks import HOUR, write_table
@@ -99,6 +100,19 @@ def test_frozen_models_outlast_a_restart(spark, data, tmp_path):
     assert_same(job.result(), expected.toArrow())
 
 
+def test_a_stopped_backfill_goes_on_where_it_was(spark, data, tmp_path):
+    class Stopping(StationFaultCounts):
+        def apply(self, rows, batch):
+            assert batch == 0, "stopped"
+            super().apply(rows, batch)
+
+    network = Network(spark, data["messy"])
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        replay(Stopping(spark, tmp_path), network)
+    counts = replay(StationFaultCounts(spark, tmp_path), network)
+    assert_same(counts, stated(data["messy"], "stream_station_fault_counts"))
+
+
 class Inbox:
     """Delivers made-up rows to a job's feeds, one file per call."""
 
