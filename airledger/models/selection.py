@@ -25,8 +25,8 @@ from airledger.models.preparation import balanced_weights
 from airledger.schema import INSTRUMENT, NORMAL
 from airledger.sources.tables import Table
 
-# A station or an item enters a forest as the rank of its past fault rate on this scale of equal
-# ratios. That keeps the features' combinations few, however many stations there are.
+# A station or an item enters a forest as the tier of its smoothed past fault rate, two tiers to a
+# doubling. That keeps the features' combinations few, however many stations there are.
 _TIERS = {"station_tier": "station_code", "item_tier": "item_code"}
 _TIER = "int(greatest(0, rint(16 + 2 * log2((n_faults + 1) / (n_rows + 20)))))"
 _UNKNOWN_TIER = -1

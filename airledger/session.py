@@ -13,6 +13,8 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream checkpoints a little with every batch, for as long as it runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each Column was made costs about ten calls into the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -41,7 +41,7 @@ class Table:
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        stored = self._description() if self.exists() else {}
+        stored = self._description(self._edition()) if self.exists() else {}
         self._key = list(key or stored.get("key", ()))
         self._partition_by = list(partition_by or stored.get("partition_by", ()))
 
@@ -54,8 +54,8 @@ class Table:
             raise InputError(f"No table has been written to {self._folder.path}")
         return f"edition={editions[-1]}"
 
-    def _description(self) -> dict:
-        return json.loads(self._folder.read_text(f"{self._edition()}/{_DESCRIPTION}"))
+    def _description(self, edition: str) -> dict:
+        return json.loads(self._folder.read_text(f"{edition}/{_DESCRIPTION}"))
 
     def _batches(self) -> list[int]:
         return self._numbers(f"{self._edition()}/batch=*") if self.exists() else []
@@ -63,13 +63,13 @@ class Table:
     def _write(self, rows: DataFrame, name: str) -> None:
         rows.write.partitionBy(*self._partition_by).parquet(self._folder.locate(name))
 
-    def _stored(self, batches: Sequence[int]) -> DataFrame:
+    def _stored(self, edition: str, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with ``withdrawn`` and ``batch`` after the table's columns."""
-        schema = StructType.fromJson(self._description()["schema"])
+        schema = StructType.fromJson(self._description(edition)["schema"])
         schema = schema.add("withdrawn", "boolean").add("batch", "long")
-        edition = self._folder.locate(self._edition())
-        reader = self._spark.read.schema(schema).option("basePath", edition)
-        return reader.parquet(*(f"{edition}/batch={n}" for n in batches)).selectExpr(*schema.names)
+        path = self._folder.locate(edition)
+        reader = self._spark.read.schema(schema).option("basePath", path)
+        return reader.parquet(*(f"{path}/batch={n}" for n in batches)).selectExpr(*schema.names)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -120,10 +120,12 @@ class Table:
         The first batch is usually the bulk. It only loses the keys that later ones mention,
         which takes no shuffle while those are few.
         """
-        batches = self._batches()
+        edition = self._edition()
+        batches = self._numbers(f"{edition}/batch=*")
         if not self._key or len(batches) < 2:
-            return self._stored(batches).drop("withdrawn", "batch")
-        bulk, changes = self.read_batch(batches[0]), self._stored(batches[1:])
+            return self._stored(edition, batches).drop("withdrawn", "batch")
+        bulk = self._stored(edition, batches[:1]).drop("withdrawn", "batch")
+        changes = self._stored(edition, batches[1:])
         values = changes.drop(*self._key, "batch").columns
         newest = changes.groupBy(*self._key).agg(
             *(F.expr(f"max_by({column}, batch) AS {column}") for column in values)
@@ -133,7 +135,8 @@ class Table:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch. Compaction leaves all rows under the last batch's number."""
-        return self._stored([batch]).where("withdrawn IS NULL").drop("withdrawn", "batch")
+        stored = self._stored(self._edition(), [batch])
+        return stored.where("withdrawn IS NULL").drop("withdrawn", "batch")
 
     def compact(self) -> Table:
         """Fold all batches into a new edition, which any Parquet reader can take as it is."""

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import materialize
 from airledger.functions.clock import day_of
 from airledger.jobs.daily import DailyTable, daily_means_table
 from airledger.operators.lookup import with_limits
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import fold_mix, mix_feeds
 from airledger.schema import FEEDS, MOMENT, SERIES
+from airledger.sources.tables import Table
 from airledger.streaming.base import StreamJob
 
 
 class MatchingJob(StreamJob):
-    """A job on both feeds. The pollutant lookup is fixed for as long as the job runs."""
+    """A job on both feeds. It keeps its own copy of the pollutant lookup while it runs."""
 
     feeds = FEEDS
 
     def __init__(self, lookup: DataFrame, folder: str):
         super().__init__(lookup.sparkSession, folder)
-        self.lookup = materialize(lookup)
+        self.lookup = Table(self.spark, f"{folder}/lookup").replace(lookup).read()
 
     def prepare(self, measurements: DataFrame, log: DataFrame) -> DataFrame:
         return mix_feeds(measurements, log, self.lookup)

@@ -123,7 +123,9 @@ class Inbox:
     def deliver(self, measurements=(), log=()) -> str:
         for layout, rows in zip(FEEDS, (measurements, log)):
             numbered = [(self._sent + index, *row) for index, row in enumerate(rows)]
-            write_table(self.path / layout.name / f"{self._sent}.parquet", layout, numbered)
+            hidden = self.path / layout.name / "_incoming"
+            write_table(hidden, layout, numbered)
+            hidden.rename(hidden.with_name(f"{self._sent}.parquet"))
         self._sent += 1000
         return str(self.path)
 
@@ -142,6 +144,18 @@ def test_a_late_fault_joins_two_incidents(spark, tmp_path):
     assert_same(Table(spark, tmp_path / "result").read(), [joined, alone])
 
 
+def test_a_running_board_is_not_set_back_by_a_late_row(spark, tmp_path):
+    job, inbox = CurrentStatus(spark, tmp_path), Inbox(tmp_path)
+    query = job.start(inbox.deliver(log=[(MIDNIGHT, 1, 1, 9)]), every="1 second", max_files=1)
+    try:
+        query.processAllAvailable()
+        inbox.deliver(log=[(MIDNIGHT - HOUR, 1, 1, 0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(job.result(), [(1, 1, MIDNIGHT, 9, MIDNIGHT - HOUR, MIDNIGHT)])
+
+
 def test_an_alert_does_not_wait_for_its_status(spark, data, tmp_path):
     job, inbox = VeryBadAlerts(Network(spark, data["empty"]).lookup, tmp_path), Inbox(tmp_path)
     alert = (1, "SO2", MIDNIGHT.date(), MIDNIGHT, 0.5)
