@@ -35,15 +35,22 @@ CALENDAR_MODEL = LeastSquares(CALENDAR_FEATURES)
 FORECAST_PLACES = 2
 
 
-def history_sums(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The regression sums and ``last_ts`` per station, pollutant and any further columns."""
+def history_sums(history: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """The regression sums, ``last_ts`` and ``more`` per station, pollutant and ``by`` columns."""
     readings = by_pollutant(history, [*MOMENT, *CALENDAR_FEATURES, *by], value="{p}")
-    return readings.groupBy(*SERIES, *by).agg(F.max("ts").alias("last_ts"), *CALENDAR_MODEL.sums())
+    last_ts = F.max("ts").alias("last_ts")
+    return readings.groupBy(*SERIES, *by).agg(last_ts, *CALENDAR_MODEL.sums(), *more)
 
 
 def fit_models(history: DataFrame) -> DataFrame:
-    """The model of every station and pollutant, with ``last_ts``, the end of its history."""
-    return CALENDAR_MODEL.solve(history_sums(history))
+    """The model of every station and pollutant, with ``last_ts``, the end of its history.
+
+    Summing one value over and over always rounds the same way, which would leave a stuck
+    instrument with a trace of a slope. Its coefficients are set to zero instead.
+    """
+    sums = history_sums(history, (), F.expr("min(value) = max(value) AS is_flat"))
+    slopes = {f"coef_{f}": F.expr(f"if(is_flat, 0, coef_{f})") for f in CALENDAR_FEATURES}
+    return CALENDAR_MODEL.solve(sums).withColumns(slopes).drop("is_flat")
 
 
 def fit_valid_models(valid: DataFrame) -> DataFrame:

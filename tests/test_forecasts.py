@@ -10,7 +10,9 @@ import pandas as pd
 from pyarrow.compute import field
 
 from airledger import Network
+from airledger.functions.clock import calendar_features
 from airledger.models import next_hour, robust
+from airledger.models.forecast import fit_models
 from airledger.plans import forecasts, publishing
 from airledger.schema import BANDS, POLLUTANTS
 from tests.compare import assert_same, runs, stated
@@ -98,6 +100,17 @@ def test_models(run):
     assert_same(run.rows, expected)
 
 
+def test_a_long_flat_series_has_no_slope(spark):
+    history = spark.range(300_000, numPartitions=1).selectExpr(
+        "1L AS station_code",
+        "timestamp_ntz '2022-01-01 00:00:00' + id * INTERVAL 77 SECOND AS ts",
+        *(f"333.3D AS {column}" for column in POLLUTANTS.values()),
+    )
+    models = fit_models(history.withColumns(calendar_features()))
+    slopes = models.select("coef_hour", "coef_weekday", "coef_month").distinct()
+    assert_same(slopes, [(0.0, 0.0, 0.0)], tolerance=0)
+
+
 @runs("concentration_forecast_job")
 def test_every_request_is_answered(run):
     assert_rounded(run, requested_forecasts(run))
