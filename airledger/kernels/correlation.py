@@ -27,6 +27,14 @@ def _slabs(block: pd.DataFrame, calendar: np.ndarray) -> Iterator[tuple[np.ndarr
         yield present, values
 
 
+def _dense(block: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """Stations by days, with NaN where a station has no mean."""
+    values = np.full((len(block), len(calendar)), np.nan)
+    for row, days, means in zip(values, block["days"], block["means"]):
+        row[np.searchsorted(calendar, days)] = means
+    return values
+
+
 @dataclass(frozen=True)
 class BlockMatcher:
     """Finds the best partners of each station among the stations of the facing block.
@@ -78,18 +86,23 @@ class BlockMatcher:
                 spread_y > np.maximum(floor, _TRUSTED_SHARE * yy)
             )
         correlation[n < self.min_days] = np.nan
-        ones, others = (list(zip(block["days"], block["means"])) for block in (left, right))
-        for row, column in zip(*np.nonzero((n >= self.min_days) & ~trusted)):
-            correlation[row, column] = self._correlate_pair(*ones[row], *others[column])
+        doubtful = (n >= self.min_days) & ~trusted
+        if doubtful.any():
+            ones, others = _dense(left, calendar), _dense(right, calendar)
+            for row in np.flatnonzero(doubtful.any(axis=1)):
+                days = ~np.isnan(ones[row])
+                facing = others[np.ix_(doubtful[row], days)]
+                correlation[row, doubtful[row]] = self._from_values(ones[row, days], facing)
         return n, np.clip(correlation, -1, 1)
 
-    def _correlate_pair(
-        self, days_a: np.ndarray, means_a: np.ndarray, days_b: np.ndarray, means_b: np.ndarray
-    ) -> float:
-        """One pair from its values, for series that are nearly flat on their shared days."""
-        _, at_a, at_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-        a, b = means_a[at_a], means_b[at_b]
-        return np.corrcoef(a, b)[0, 1] if min(np.ptp(a), np.ptp(b)) > self.min_range else np.nan
+    def _from_values(self, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """One series against many, for pairs that are nearly flat on their shared days."""
+        pairs = np.stack([np.where(np.isnan(others), np.nan, own), others])
+        ranges = np.nanmax(pairs, axis=2) - np.nanmin(pairs, axis=2)
+        a, b = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+        with np.errstate(all="ignore"):
+            correlation = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+        return np.where(ranges.min(axis=0) > self.min_range, correlation, np.nan)
 
     def _best(
         self, own: pd.DataFrame, facing: pd.DataFrame, n_days: np.ndarray, correlation: np.ndarray

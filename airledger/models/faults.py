@@ -26,8 +26,13 @@ _FOREST = RandomForest(features=tuple(f"z_{name}" for name in CALENDAR_FEATURES)
 
 
 def split_counts(statuses: DataFrame) -> DataFrame:
-    """The counts that a `FaultModel` is trained and tested on, with a random fifth held out."""
-    return calendar_counts(statuses, held_out())
+    """The counts that a `FaultModel` is trained and tested on, with a random fifth held out.
+
+    Nothing is held out of a log so short that no row would be left to train on.
+    """
+    counts = calendar_counts(statuses, held_out())
+    can_spare = not counts.where("NOT is_test").isEmpty()
+    return counts.withColumn("is_test", F.col("is_test") & F.lit(can_spare))
 
 
 @dataclass
@@ -39,16 +44,13 @@ class FaultModel:
 
     @classmethod
     def fit(cls, counts: DataFrame) -> FaultModel:
-        """Learn everything from the training part of `split_counts`.
-
-        A log so short that all of it was held out is used whole.
-        """
-        for training in (counts.where("NOT is_test"), counts):
-            scaler = Scaler.fit(training, CALENDAR_FEATURES)
-            if None not in scaler.means.values():
-                weights = balanced_weights(training, "n_rows").drop("n_rows")
-                return cls(scaler, _FOREST.grow(scaler.transform(training).join(weights, "status")))
-        raise InputError("The instrument log has no readable status to learn from")
+        """Learn everything from the training part of `split_counts`."""
+        training = counts.where("NOT is_test")
+        scaler = Scaler.fit(training, CALENDAR_FEATURES)
+        if None in scaler.means.values():
+            raise InputError("The instrument log has no readable status to learn from")
+        weights = balanced_weights(training, "n_rows").drop("n_rows")
+        return cls(scaler, _FOREST.grow(scaler.transform(training).join(weights, "status")))
 
     def save(self, path: str) -> None:
         """Store the trees with their status codes and the scaling, as one table."""

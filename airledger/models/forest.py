@@ -18,12 +18,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from airledger.errors import InputError
 from airledger.functions.numeric import comparable
 from airledger.kernels.trees import TREE_COLUMNS, cast_votes, grow_trees
 from airledger.models.preparation import SEED
 from airledger.schema import NORMAL
 from airledger.session import task_slots
 
+# A task holds a number for each status and node, which comes to a few hundred MB with this many.
+MAX_STATUSES = 5_000
+
 
 def _ddl(rows: DataFrame, *more: str) -> str:
     return ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), *more])
@@ -50,6 +54,8 @@ class RandomForest:
 
     def grow(self, counts: DataFrame) -> DataFrame:
         """The trees, from the features, ``status``, ``n_rows`` and each row's class ``weight``."""
+        if (n_statuses := counts.select("status").distinct().count()) > MAX_STATUSES:
+            raise InputError(f"The log has {n_statuses} statuses; a forest takes {MAX_STATUSES}")
         features, by, depth, seed = list(self.features), list(self.by), self.max_depth, self.seed
         n_trees, n_shares = self.n_trees, self._n_shares(counts)
 

@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import materialize, present, staged
+from airledger.distributed.frames import materialize, present, staged, union_all
 from airledger.distributed.timeline import look_back
 from airledger.functions.clock import DAY, HOUR, moment
 from airledger.functions.numeric import clamped
@@ -24,8 +24,8 @@ _STEP_MODEL = LeastSquares(("to_earlier", "to_median", "to_day"))
 _GROUP = ["item_name", "hour"]
 _LAGS = (1, 2, 3)
 
-# A group with fewer examples gets no model, and its forecast repeats the last value.
-_MIN_EXAMPLES = 30
+# Each hour's model also sees the pollutant's examples of all hours, with the weight of so many.
+_PRIOR_EXAMPLES = 30
 
 # In logarithms: a value this far from the recent median is a spike and counts as no further, and
 # no forecast moves further than the second from the last value.
@@ -85,6 +85,15 @@ def _examples(recent: DataFrame) -> DataFrame:
     return steps.withColumn("to_earlier", _without_spike(F.col("to_second")))
 
 
+def _shrunk(sums: DataFrame) -> DataFrame:
+    """Sums for every hour of day, which lean on the other hours as far as their own are few."""
+    names = _STEP_MODEL.sum_columns
+    prior = (F.expr(f"{_PRIOR_EXAMPLES} * sum({name}) / sum(n_rows) AS {name}") for name in names)
+    pooled = sums.groupBy("item_name").agg(*prior)
+    both = union_all([sums, pooled.withColumn("hour", F.expr("explode(sequence(0, 23))"))])
+    return both.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in names))
+
+
 def next_hour_forecasts(hourly: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the hours before ``cutoff`` and predict each later hour from its own past."""
     examples = _examples(staged(_with_recent_past(hourly)))
@@ -96,7 +105,7 @@ def next_hour_forecasts(hourly: DataFrame, cutoff: str = TRAINING_CUTOFF) -> Dat
         .groupBy(*_GROUP)
         .agg(*_STEP_MODEL.sums())
     )
-    models = materialize(_STEP_MODEL.solve(sums.where(F.col("n_rows") >= _MIN_EXAMPLES)))
+    models = materialize(_STEP_MODEL.solve(_shrunk(sums)))
 
     # There is at most one model for each of the six pollutants and 24 hours.
     scored = examples.where(~is_past).join(F.broadcast(models), _GROUP, "left")

@@ -29,7 +29,7 @@ from airledger.functions.numeric import clamped
 from airledger.operators.labelling import with_statuses
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import join_moments
-from airledger.schema import ABNORMAL_DATA, INSTRUMENT, MOMENT, NORMAL, POLLUTANTS, TRAINING_CUTOFF
+from airledger.schema import ABNORMAL_DATA, INSTRUMENT, MOMENT, NORMAL, TRAINING_CUTOFF
 
 _HASHED_FEATURES = 1 << 13
 
@@ -105,25 +105,28 @@ def instrument_risk(statuses: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataF
     return scored.select(*INSTRUMENT, "day", "abnormal", "risk")
 
 
-def _recent_readings(measurements: DataFrame) -> DataFrame:
+def recent_readings(measurements: DataFrame) -> DataFrame:
     """For each station and time, the two wide rows before and the recent mean log levels.
 
-    After a silence of more than eight hours, the readings before it may be out of sight.
+    Of the last eight rows, only those of the last eight hours count.
     """
+    lags, reach = range(1, _RECENT_READINGS + 1), _RECENT_READINGS * HOUR
 
     def past(window: WindowSpec) -> dict[str, Column]:
-        recent = window.rowsBetween(-_RECENT_READINGS, -1)
-        columns = {f"back{n}": F.lag("now", n).over(window) for n in (1, 2)}
-        for p in POLLUTANTS.values():
-            columns[f"{p}_recent"] = F.avg(f"{p}_log").over(recent)
-        return columns
+        def fresh(n: int) -> Column:
+            age = F.col("second") - F.lag("second", n).over(window)
+            return F.when(age <= reach, F.lag("now", n).over(window))
+
+        return {f"back{n}": fresh(n) for n in lags}
 
     moments = measurements.groupBy(*MOMENT).agg(
-        F.struct(*for_each_pollutant("min_by({p}, ingest_seq) AS {p}")).alias("now"),
-        *for_each_pollutant("ln(min_by({p}, ingest_seq)) AS {p}_log"),
+        F.struct(*for_each_pollutant("min_by({p}, ingest_seq) AS {p}")).alias("now")
     )
-    return look_back(moments, ["station_code"], "ts", _RECENT_READINGS * HOUR, past).select(
-        *MOMENT, "back1", "back2", *for_each_pollutant("{p}_recent")
+    total = " + ".join(f"nvl(ln(back{n}.{{p}}), 0)" for n in lags)
+    count = " + ".join(f"if(back{n}.{{p}} > 0, 1, 0)" for n in lags)
+    recent = for_each_pollutant(f"try_divide({total}, {count}) AS {{p}}_recent")
+    return look_back(moments, ["station_code"], "ts", reach, past).select(
+        *MOMENT, "back1", "back2", *recent
     )
 
 
@@ -142,7 +145,7 @@ def reading_fault_scores(
     """
     measurements = fence(measurements.drop("remark"))
     labelled = with_statuses(measurements, log, lookup)
-    wide = staged(join_moments(labelled, _recent_readings(measurements)))
+    wide = staged(join_moments(labelled, recent_readings(measurements)))
     rows = by_pollutant(
         wide.withColumn("hour", F.hour("ts").cast("string")),
         ["ingest_seq AS measurement_seq", *MOMENT, "hour"],

@@ -68,10 +68,11 @@ def episodes(hourly: DataFrame, lookup: DataFrame, min_hours: int = 3) -> DataFr
     )
 
 
-def network_events(
-    hourly: DataFrame, lookup: DataFrame, min_stations: int = 5, min_hours: int = 3
-) -> DataFrame:
-    """Unbroken spells of hours in which most reporting stations lie above the Normal band."""
+def network_events(hourly: DataFrame, lookup: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Unbroken spells of hours in which most reporting stations lie above the Normal band.
+
+    ``n_stations`` is the fewest that reported in any of a spell's hours.
+    """
     widespread = (
         with_limits(long_readings(hourly, "hour_ts"), lookup)
         .groupBy("item_name", "hour_ts")
@@ -80,12 +81,12 @@ def network_events(
             F.expr(f"count_if(value - normal > {TOLERANCE}) / count(*) AS peak_share"),
             F.avg("value").alias("peak_mean"),
         )
-        .where(f"n_stations >= {min_stations} AND peak_share > 0.5")
+        .where("peak_share > 0.5")
     )
-    peaks = {"peak_share": F.max, "peak_mean": F.max}
+    totals = {"n_stations": F.min, "peak_share": F.max, "peak_mean": F.max}
     min_span = (min_hours - 1) * HOUR
-    spells = runs(widespread, ["item_name"], "hour_ts", HOUR, totals=peaks, min_span=min_span)
-    return spells.selectExpr("item_name", "start_ts", "end_ts", "n_rows AS n_hours", *peaks)
+    spells = runs(widespread, ["item_name"], "hour_ts", HOUR, totals=totals, min_span=min_span)
+    return spells.selectExpr("item_name", "start_ts", "end_ts", "n_rows AS n_hours", *totals)
 
 
 def exceedances(daily: DataFrame, lookup: DataFrame) -> DataFrame:

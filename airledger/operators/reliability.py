@@ -114,15 +114,16 @@ def site_faults(statuses: DataFrame, min_items: int = 3) -> DataFrame:
     faulty = (
         statuses.where(F.col("status") != NORMAL)
         .groupBy(*MOMENT)
-        .agg(F.collect_list(F.struct("item_code", "status")).alias("faults"))
-        .where(F.size("faults") >= min_items)
+        .agg(
+            F.collect_list("item_code").alias("items"),
+            F.mode("status", deterministic=True).alias("main_status"),
+        )
+        .where(F.size("items") >= min_items)
     )
-    by_frequency = """transform(array_distinct(faults.status), code ->
-        struct(-size(filter(faults, fault -> fault.status = code)) AS rarity, code AS status))"""
     return faulty.join(logged.hint("merge"), list(MOMENT)).selectExpr(
         *MOMENT,
         "n_items",
-        "bigint(size(faults)) AS n_faulty",
-        f"array_min({by_frequency}).status AS main_status",
-        "array_join(CAST(sort_array(faults.item_code) AS array<string>), ',') AS faulty_items",
+        "bigint(size(items)) AS n_faulty",
+        "main_status",
+        "array_join(CAST(sort_array(items) AS array<string>), ',') AS faulty_items",
     )

@@ -12,13 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airledger import Network
+from airledger import InputError, Network
 from airledger.kernels.trees import cast_votes, grow_trees
 from airledger.models import risk
 from airledger.models.evaluation import classification_report
 from airledger.models.faults import FaultModel, split_counts
+from airledger.models.forest import MAX_STATUSES, RandomForest
 from airledger.models.preparation import Scaler, balanced_weights, held_out
 from airledger.models.selection import Candidate, ChosenModel, select_model
+from airledger.schema import POLLUTANTS
 from tests.compare import assert_same, runs
 from tests.networks import HOUR, frame
 
@@ -145,10 +147,37 @@ def test_reloaded_model_scores_like_the_saved_one(spark, data, tmp_path):
     assert_same(reloaded.calendar, model.calendar.toArrow(), tolerance=0)
 
 
-def test_a_log_that_was_held_out_whole_still_trains(spark):
-    columns = "is_test boolean, hour int, weekday int, month int, status bigint, n_rows bigint"
-    calendar = FaultModel.fit(frame(spark, [(True, 3, 0, 1, 10**14, 1)], columns)).calendar
-    assert_same(calendar.select("predicted_status", "fault_score").distinct(), [(10**14, 1.0)])
+def test_no_row_of_a_tiny_log_is_both_trained_and_tested_on(spark, data):
+    unlucky = Network(spark, data["messy"]).statuses.where(held_out()).limit(2)
+    counts = split_counts(unlucky.withColumn("status", F.lit(10**14)))
+    model = FaultModel.fit(counts)
+    assert model.holdout_report(counts).isEmpty()
+    assert_same(model.calendar.select("predicted_status", "fault_score").distinct(), [(10**14, 1.0)])
+
+
+def test_a_forest_takes_thousands_of_statuses_and_refuses_more(spark):
+    def counts(n_statuses):
+        cells = ("double(id % 24) AS a", "double(id DIV 24) AS b", "id AS status")
+        return spark.range(n_statuses).selectExpr(*cells, "1000L AS n_rows", "1D AS weight")
+
+    forest = RandomForest(features="ab", n_trees=3)
+    found = forest.predict(forest.grow(counts(2016)), counts(2016).select("a", "b"))
+    assert found.where("predicted_status = 24 * b + a").count() == 2016
+    with pytest.raises(InputError, match="statuses"):
+        forest.grow(counts(MAX_STATUSES + 1))
+
+
+def test_shifting_a_history_by_days_changes_no_detector_feature(spark):
+    histories = spark.range(8).selectExpr("id AS station_code", "explode(array(0, 3, 20, 26)) AS h")
+    readings = histories.selectExpr(
+        "station_code",
+        "timestamp_ntz '2023-01-01 10:00' + (24 * station_code + h) * INTERVAL 1 HOUR AS ts",
+        "h AS ingest_seq",
+        *(f"exp(h) AS {column}" for column in POLLUTANTS.values()),
+    )
+    features = risk.recent_readings(readings).selectExpr("hour(ts)", "ln(back1.co)", "co_recent")
+    expected = [(10, None, None), (13, 0.0, 0.0), (6, None, None), (12, 20.0, 20.0)]
+    assert_same(features.toDF("hour", "last", "recent"), 8 * expected)
 
 
 @settings(deadline=None, max_examples=50, database=None)
