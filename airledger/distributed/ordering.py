@@ -15,6 +15,9 @@ from airledger.functions.numeric import uniform_hash
 # The most rows of one group that a task is given to sort.
 TASK_ROWS = 1_000_000
 
+# Unique bigints that differ only in so many low bits are at most two million, which fit a task.
+BLOCK_BITS = 21
+
 _PROBES_PER_BLOCK = 100
 
 # Two ways to cut doubles into slices that keep their order: sixteen slices for each power of
@@ -50,15 +53,14 @@ def with_blocks(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFr
     return blocks.withColumn("block", F.col("block").cast("int"))
 
 
-def even_bounds(rows: DataFrame, column: str, n_blocks: int, min_rows: int = 1) -> list[float]:
+def even_bounds(rows: DataFrame, column: str, n_blocks: int) -> list[float]:
     """Bounds that cut the rows into blocks of about equal size by a column of unique numbers.
 
-    There are fewer blocks if they would have less than ``min_rows``. As in Spark's range
-    partitioning, the bounds are estimated from a fixed number of values per block. A hash picks
-    these, so the same rows always get the same bounds.
+    As in Spark's range partitioning, the bounds are estimated from a fixed number of values per
+    block. A hash picks these, so the same rows always get the same bounds.
     """
     n_rows = rows.count()
-    n_blocks = min(n_blocks, n_rows // min_rows)
+    n_blocks = min(n_blocks, n_rows)
     if n_blocks < 2:
         return []
     probes = rows.where(uniform_hash(column) < _PROBES_PER_BLOCK * n_blocks / n_rows)
@@ -72,20 +74,24 @@ def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str, depth: int = 1
 ) -> DataFrame:
     """Add the largest ``value`` among the key's rows of lower ``order``; null if there is none.
 
     The rows must have a ``block`` that never falls as ``order`` rises. Each block is sorted on
-    its own, and one value per block carries the maximum on to the later ones.
+    its own, and one value per block carries the maximum on to the later ones. With a ``depth``
+    above 1, those values are themselves handled in blocks of `BLOCK_BITS` bits, and so on.
     """
     block = [*keys, "block"]
     rows = present(rows, *block).repartition(*block)
-    carried = (
-        rows.groupBy(*block)
-        .agg(F.max(value).alias(value), F.min(order).alias(order))
-        .select(*block, F.max(value).over(earlier_rows(keys, order)).alias(name))
-    )
+    peaks = rows.groupBy(*block).agg(F.max(value).alias(value), F.min(order).alias(order))
+    if depth > 1:
+        inner = f"block_{depth}"
+        peaks = peaks.withColumns({inner: F.col("block"), "block": F.shiftright("block", BLOCK_BITS)})
+        peaks = with_earlier_max(peaks, keys, order, value, name, depth - 1)
+        carried = peaks.select(*keys, F.col(inner).alias("block"), name)
+    else:
+        carried = peaks.select(*block, F.max(value).over(earlier_rows(keys, order)).alias(name))
     in_block = F.max(value).over(earlier_rows(block, order))
     return rows.join(carried, block, "left").withColumn(name, F.greatest(name, in_block))
 

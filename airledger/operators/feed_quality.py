@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import broadcast_if_small, join_summary, materialize, present
-from airledger.distributed.ordering import even_bounds, with_blocks, with_earlier_max
+from airledger.distributed.ordering import BLOCK_BITS, with_earlier_max
 from airledger.functions.clock import DAY, second_number
 from airledger.operators.cleaning import STATUS_KEY, content_columns, drop_repeats, usable
 from airledger.schema import MOMENT, NORMAL, Layout
-from airledger.session import shuffle_width
 from airledger.sources.inputs import typed
 
 # Why a row is unusable, by the typed column that is null, in the order of checking.
 _UNUSABLE = {"ts": "bad_time", "station_code": "bad_station", "status": "bad_status"}
 
-_BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 4_096
-_MIN_BLOCK_ROWS = 2_000
-
 
 def cell_profile(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per typed column, how many cells are null, junk, readable and negative, from one scan."""
@@ -107,15 +102,14 @@ def status_conflicts(log: DataFrame) -> DataFrame:
 def lateness(raw: DataFrame, layout: Layout) -> DataFrame:
     """Per station, how far rows lag behind the latest time that had arrived before them.
 
-    The feed is cut into equal blocks of arrivals, so a busy station is never sorted whole.
+    Arrival numbers are unique, so cutting their bits in three bounds the rows of every window,
+    however busy a station and however long the feed is.
     """
-    n_blocks = min(_BLOCKS_PER_TASK * shuffle_width(raw.sparkSession), _MAX_BLOCKS)
-    bounds = even_bounds(raw, "ingest_seq", n_blocks, _MIN_BLOCK_ROWS)
     arrivals = typed(raw.select("ingest_seq", "measurement_date", "station_code"), layout)
     arrivals = present(arrivals, *MOMENT).withColumn("second", second_number("ts")).drop("ts")
-    arrivals = with_blocks(arrivals, "ingest_seq", bounds)
+    arrivals = arrivals.withColumn("block", F.shiftright("ingest_seq", BLOCK_BITS))
     return (
-        with_earlier_max(arrivals, ["station_code"], "ingest_seq", "second", "latest")
+        with_earlier_max(arrivals, ["station_code"], "ingest_seq", "second", "latest", depth=2)
         .withColumn("lag", F.expr("greatest(latest - second, 0)"))
         .groupBy(F.lit(layout.name).alias("source"), "station_code")
         .agg(

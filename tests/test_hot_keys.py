@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger import Network
+from airledger.operators.feed_quality import lateness
 from airledger.plans import air, feeds
 from airledger.schema import INSTRUMENT_LOG
 from airledger.session import task_slots
-from tests.compare import assert_same
-from tests.networks import HOUR, PLAIN_POLLUTANTS, write_network
+from airledger.sources import inputs
+from tests.compare import assert_same, physical_plan
+from tests.networks import HOUR, PLAIN_POLLUTANTS, frame, write_network
 
 NOON = datetime(2023, 1, 2, 12)
 N_REVISIONS = 20_000
@@ -53,3 +55,19 @@ def test_copies_are_spread_over_all_tasks(spark, hot):
     rows = Network(spark, hot).raw_feed(INSTRUMENT_LOG)
     largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 2 * (N_COPIES + N_REVISIONS) / task_slots(spark)
+
+
+def test_copies_fold_before_the_shuffle_in_a_feed_too_large_to_spread(spark, hot, monkeypatch):
+    monkeypatch.setattr(inputs, "_SPREAD_BYTES_PER_SLOT", 0)
+    clean = Network(spark, hot).clean_log
+    plan = physical_plan(clean)
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min")
+    assert clean.count() == N_REVISIONS + 1
+
+
+def test_lateness_is_carried_across_blocks_of_any_distance(spark):
+    arrivals = [-(2**62), -1, 0, 2**21 - 1, 2**21, 2**42, 2**42 + 2**22, 2**63 - 1]
+    hours = [5, 1, 9, 2, 3, 4, 10, 8]
+    rows = [(number, str(NOON + hour * HOUR), "1") for number, hour in zip(arrivals, hours)]
+    raw = frame(spark, rows, "ingest_seq bigint, measurement_date string, station_code string")
+    assert_same(lateness(raw, INSTRUMENT_LOG), [("instrument_log", 1, 8, 5, 0, 7 * 3600)])
