@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.frames import union_all
 from airledger.functions.clock import CALENDAR_FEATURES, time_key
-from airledger.models import forecast, forecast_errors, next_hour, robust
+from airledger.models import forecast, forecast_errors, next_hour, robust, silent_stations
 from airledger.network import Network
 from airledger.operators.requests import expand_hours, fault_spans, forecast_spans
 from airledger.schema import MOMENT
@@ -103,3 +103,8 @@ def robust_forecast_models(spark: SparkSession, data: Source) -> DataFrame:
 def next_hour_forecast(spark: SparkSession, data: Source) -> DataFrame:
     """One-hour-ahead forecasts from recent readings, beside simply repeating the last hour."""
     return next_hour.next_hour_forecasts(Network(spark, data).hourly())
+
+
+def silent_station_estimates(spark: SparkSession, data: Source) -> DataFrame:
+    """Each station's hourly values as the rest of the network suggests them, to cover outages."""
+    return silent_stations.silent_station_estimates(Network(spark, data).hourly())

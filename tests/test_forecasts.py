@@ -11,7 +11,7 @@ from pyarrow.compute import field
 
 from airledger import Network
 from airledger.functions.clock import calendar_features
-from airledger.models import next_hour, robust
+from airledger.models import next_hour, robust, silent_stations
 from airledger.models.forecast import fit_models
 from airledger.plans import forecasts, publishing
 from airledger.schema import BANDS, POLLUTANTS
@@ -303,3 +303,41 @@ def test_next_hour_does_not_look_ahead(spark, data):
 
     untrained = next_hour.next_hour_forecasts(hourly, cutoff="1900-01-01").toPandas()
     assert untrained.predicted.tolist() == untrained.previous_value.clip(0).tolist()
+
+
+@runs("next_hour_forecast", on=["sf0.001"])
+def test_next_hour_learns_from_a_short_history_too(run):
+    rows = run.frame.query("previous_value > 0")
+    assert (rows.predicted != rows.previous_value).all()
+
+
+@runs("silent_station_estimates")
+def test_estimates_cover_each_hour_in_which_another_station_reported(run):
+    hours = run.stated("hourly_station_means").drop(columns="n_readings")
+    later = hours[hours.hour_ts >= CUTOFF]
+    series = hours[["station_code", "item_name"]].drop_duplicates()
+    others = series.merge(later, on="item_name", suffixes=("", "_other"))
+    others = others.query("station_code != station_code_other").groupby([*series, "hour_ts"])
+    expected = others.mean_value.mean().rename("network_mean").reset_index()
+    expected = expected.merge(later.rename(columns={"mean_value": "actual"}), how="left")
+    assert_same(run.rows.drop_columns("estimate"), expected)
+    assert np.isfinite(run.frame.estimate).all() and (run.frame.estimate >= 0).all()
+
+
+@runs("silent_station_estimates", on=["sf0.01"])
+def test_estimates_beat_the_plain_mean_of_the_others(run):
+    rows = run.frame.set_index("item_name")
+    errors = rows[["estimate", "network_mean"]].sub(rows.actual, axis=0).abs()
+    means = errors.groupby("item_name").mean()
+    assert (means.estimate / means.network_mean).mean() <= 0.85
+
+
+def test_an_estimate_ignores_its_stations_later_readings(spark, data):
+    hourly = Network(spark, data["messy"]).hourly().checkpoint()
+    own = f"station_code = 204 AND hour_ts >= timestamp_ntz '{CUTOFF}'"
+    tripled = [f"if({own}, 3 * {p}, {p}) AS {p}" for p in POLLUTANTS.values()]
+    honest, altered = (
+        silent_stations.silent_station_estimates(rows).where(own).drop("actual", "network_mean")
+        for rows in (hourly, hourly.selectExpr(*hourly.drop(*POLLUTANTS.values()).columns, *tripled))
+    )
+    assert_same(altered, honest.toArrow())
