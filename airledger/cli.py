@@ -7,13 +7,17 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from airledger import plans
 from airledger.errors import InputError
+from airledger.jobs import report
 from airledger.jobs.faults import HOLDOUT_TABLE
 from airledger.jobs.runner import JOBS, run_jobs
+from airledger.jobs.store import Store
 from airledger.network import Network
-from airledger.schema import LAYOUTS
+from airledger.operators.report import Questions
+from airledger.schema import LAYOUTS, POLLUTANTS, TIME_FORMAT
 from airledger.session import build_session, size_tasks
 from airledger.sources.inputs import Inputs
 from airledger.sources.tables import Table
@@ -40,31 +44,53 @@ _STREAMS: dict[str, Callable[[Network, str], StreamJob]] = {
 
 
 def _network(arguments: argparse.Namespace) -> Network:
-    inputs = Inputs(arguments.data, **{name: getattr(arguments, name) for name in LAYOUTS})
+    inputs = Inputs(
+        arguments.data,
+        time_formats=arguments.time_format or [TIME_FORMAT],
+        quarantine=arguments.quarantine,
+        upload_feed=arguments.upload_feed,
+        **{name: getattr(arguments, name) for name in LAYOUTS},
+    )
     network = Network(build_session(), inputs)
     size_tasks(network.spark, network.feed_bytes())
     return network
 
 
+def _questions(arguments: argparse.Namespace) -> Questions:
+    return Questions(*(getattr(arguments, field.name) for field in fields(Questions)))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     network, names = _network(arguments), arguments.job or tuple(JOBS)
-    run_jobs(network, arguments.out, names).show(truncate=False)
+    run_jobs(network, arguments.out, names, _questions(arguments)).show(truncate=False)
     if "faults" in names:
         Table(network.spark, f"{arguments.out}/{HOLDOUT_TABLE}").read().orderBy("label").show()
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    if arguments.settings:
+        settings = store.spark.read.parquet(arguments.settings)
+        answers = report.run_from_store(store, settings, arguments.out)
+    else:
+        answers = report.run(store.network(), arguments.out, _questions(arguments)).answers
+    answers.show(truncate=False)
+
+
 def _plan(arguments: argparse.Namespace) -> None:
     network, plan = _network(arguments), plans.catalog()[arguments.name]
-    stores = "out" in inspect.signature(plan).parameters
-    result = plan(network.spark, network.inputs, **({"out": arguments.out} if stores else {}))
-    if arguments.out and not stores:
+    offered = {"out": arguments.out, "asked": _questions(arguments)}
+    taken = {name: offered[name] for name in offered.keys() & inspect.signature(plan).parameters}
+    result = plan(network.spark, network.inputs, **taken)
+    if arguments.out and "out" not in taken:
         result = Table(network.spark, arguments.out).replace(result).read()
     result.show(truncate=False)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    job = _STREAMS[arguments.name](_network(arguments), arguments.out)
-    job.start(arguments.inbox, arguments.every, arguments.max_files).awaitTermination()
+    network = _network(arguments)
+    job, formats = _STREAMS[arguments.name](network, arguments.out), network.inputs.time_formats
+    job.start(arguments.inbox, arguments.every, arguments.max_files, formats).awaitTermination()
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -85,17 +111,35 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--data", metavar="FOLDER", help="holds the inputs under their own names")
     for name in LAYOUTS:
         inputs.add_argument(f"--{name.replace('_', '-')}", metavar="PATH")
+    inputs.add_argument(
+        "--time-format", action="append", help=f"in place of {TIME_FORMAT}; may be repeated"
+    )
+    inputs.add_argument("--quarantine", metavar="FOLDER", help="takes malformed CSV lines")
+    inputs.add_argument("--upload-feed", choices=("measurement", "instrument"))
+
+    asking = argparse.ArgumentParser(add_help=False)
+    questions = asking.add_argument_group("what the report is about")
+    questions.add_argument("--station", type=int, default=Questions.station, help="of question 2")
+    for number, field in zip((1, 2, 3, 6), fields(Questions)[1:]):
+        questions.add_argument(
+            f"--{field.name}", choices=POLLUTANTS, default=field.default, help=f"question {number}"
+        )
 
     def command(name: str, action: Callable, summary: str, *parents) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run, "publish the report, forecast and fault documents", located)
+    run = command("run", _run, "publish the report, forecast and fault documents", located, asking)
     run.add_argument("--out", required=True, metavar="FOLDER")
     run.add_argument("--job", action="append", choices=JOBS, help="only this job; may be repeated")
 
-    plan = command("plan", _plan, "run one ready-made analysis and show its first rows", located)
+    stored = command("report", _report, "publish reports from a store of clean tables", asking)
+    stored.add_argument("store", metavar="STORE", help="filled by the plan load_store")
+    stored.add_argument("--out", required=True, metavar="FOLDER")
+    stored.add_argument("--settings", metavar="PARQUET", help="of station_code and item_name")
+
+    plan = command("plan", _plan, "run one analysis and show its first rows", located, asking)
     plan.add_argument("name", choices=plans.catalog(), metavar="NAME", help="see the list command")
     plan.add_argument("--out", metavar="FOLDER", help="for what the plan stores, or else its rows")
 
@@ -106,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     stream.add_argument("--max-files", type=int, metavar="N", help="per feed and batch")
 
-    compact = command("compact", _compact, "fold a stored table's batches into one")
+    compact = command("compact", _compact, "fold a stored table's parts into one")
     compact.add_argument("table", metavar="FOLDER")
 
     command("list", _list, "name the ready-made analyses")

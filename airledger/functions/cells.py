@@ -6,11 +6,17 @@ Each reader therefore checks the form first, allowing only spaces and tabs aroun
 
 from __future__ import annotations
 
-from airledger.schema import Field
+import re
+from collections.abc import Sequence
+
+from airledger.schema import TIME_FORMAT, Field
 
 # Limited to these characters, the cast to double accepts plain decimal numbers and nothing else.
 _NUMBER = r"\A[0123456789.+\-eE \t]*+\z"
-_TIME = r"\A[ \t]*+(?:19|2[01])\d\d-\d\d-\d\d \d\d:\d\d:\d\d[ \t]*+\z"
+
+# The fields of a time format, from year to second, and the digits that each stands for.
+_TIME_FIELDS = {"yyyy": r"(?:19|2[01])\d\d", **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d")}
+_TIME_FIELD = re.compile(f"({'|'.join(_TIME_FIELDS)})")
 
 
 def read_number(column: str) -> str:
@@ -32,9 +38,37 @@ def read_code(column: str) -> str:
                     THEN try_cast({value} AS bigint) END"""
 
 
-def read_time(column: str) -> str:
-    """A real ``yyyy-MM-dd HH:mm:ss`` time of the years 1900 to 2199, without a zone."""
-    return f"CASE WHEN {column} RLIKE r'{_TIME}' THEN try_cast({column} AS timestamp_ntz) END"
+def respell_time(text: str, written_as: str, wanted: str) -> str:
+    """A time's text in another format. A field that it lacks becomes ``00``."""
+
+    def part(name: str) -> str:
+        if name not in _TIME_FIELDS:
+            return f"r'{name}'"
+        at = written_as.find(name)
+        return f"substr({text}, {at + 1}, {len(name)})" if at >= 0 else "'00'"
+
+    return f"concat({', '.join(map(part, filter(None, _TIME_FIELD.split(wanted))))})"
+
+
+def _read_time_as(column: str, form: str) -> str:
+    parts = _TIME_FIELD.split(form)
+    if not {"yyyy", "MM", "dd"} <= set(parts):
+        raise ValueError(f"The time format {form!r} needs yyyy, MM and dd")
+    pattern = "".join(_TIME_FIELDS.get(part, re.escape(part)) for part in parts)
+    fits = rf"{column} RLIKE r'\A[ \t]*+{pattern}[ \t]*+\z'"
+    if form != TIME_FORMAT:
+        column = respell_time(f"btrim({column}, ' \\t')", form, TIME_FORMAT)
+    return f"CASE WHEN {fits} THEN try_cast({column} AS timestamp_ntz) END"
+
+
+def read_time(column: str, formats: Sequence[str] = (TIME_FORMAT,)) -> str:
+    """A real time of the years 1900 to 2199, without a zone, in the first format that gives one.
+
+    A format has the fields ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm`` and ``ss``.
+    Everything else stands for itself, with or without single quotes around it.
+    """
+    readers = [_read_time_as(column, form.replace("'", "")) for form in formats]
+    return f"coalesce({', '.join(readers)})"
 
 
 def read_timestamp(column: str) -> str:
@@ -42,15 +76,11 @@ def read_timestamp(column: str) -> str:
     return f"try_cast({column} AS timestamp_ntz)"
 
 
-_READERS = {
-    "number": read_number,
-    "code": read_code,
-    "time": read_time,
-    "timestamp": read_timestamp,
-    "text": str,
-}
+_READERS = {"number": read_number, "code": read_code, "timestamp": read_timestamp, "text": str}
 
 
-def read_field(field: Field) -> str:
+def read_field(field: Field, time_formats: Sequence[str]) -> str:
     """The field's delivered column, typed and under its typed name."""
+    if field.kind == "time":
+        return f"{read_time(field.column, time_formats)} AS {field.name}"
     return f"{_READERS[field.kind](field.column)} AS {field.name}"

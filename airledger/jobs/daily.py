@@ -10,7 +10,7 @@ from airledger.operators.concentrations import daily_means
 from airledger.operators.validity import valid_in_mix
 from airledger.schema import SERIES
 from airledger.sources.archive import Archive, StationDays
-from airledger.sources.tables import Table
+from airledger.sources.tables import Batch, Table
 
 
 class DailyTable:
@@ -27,18 +27,16 @@ class DailyTable:
         key: Sequence[str],
         summarize: Callable[[DataFrame], DataFrame],
     ):
-        self._spark = spark
-        self._archive_path = f"{folder}/archive"
+        self._archive = Archive(spark, f"{folder}/archive")
         self._summarize = summarize
         self.table = Table(spark, f"{folder}/result", key)
 
-    def load(self, rows: DataFrame, batch: int | None = None) -> Table:
+    def load(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         """Take in rows with a station and a time, and upsert the figures of their days."""
-        if batch is not None and self.table.has_batch(batch):
+        if self.table.has_batch(batch):
             return self.table
-        archive = Archive(self._spark, self._archive_path, rows.schema)
-        touched = StationDays(archive.append(rows))
-        return self.table.add(self._summarize(archive.read(touched)), batch)
+        touched = StationDays(self._archive.append(rows, batch))
+        return self.table.add(self._summarize(self._archive.read(touched)), batch)
 
 
 def daily_means_table(spark: SparkSession, folder: str) -> DailyTable:

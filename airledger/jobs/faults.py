@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.distributed.frames import materialize
 from airledger.errors import InputError
 from airledger.jobs.outcome import Outcome
 from airledger.jobs.predictions import write_predictions
@@ -37,10 +38,10 @@ def run(network: Network, output: str) -> Outcome:
     counts = split_counts(network.statuses)
     model = FaultModel.fit(counts)
     Table(network.spark, f"{output}/{HOLDOUT_TABLE}").replace(model.holdout_report(counts))
-    latest = latest_per_station(network.fault_requests)
+    latest = materialize(latest_per_station(network.fault_requests))
     write_predictions(latest, model.answer(latest), "predicted_status", output, DOCUMENT)
     faults = model.answer(network.fault_requests)
-    return Outcome(faults, lambda: counts.select(F.sum("n_rows")).first()[0])
+    return Outcome(faults, lambda: counts.select(F.sum("n_rows")).first()[0], latest.count)
 
 
 def read_published(requests: DataFrame, output: str) -> DataFrame:

@@ -30,9 +30,11 @@ def run(network: Network, output: str) -> Outcome:
     check(network)
     requests = network.forecast_requests
     models = materialize(fit_models(network.narrowed_to(requests).history))
-    latest = latest_per_station(requests)
+    if models.isEmpty():
+        network.warn_if_rejected(MEASUREMENTS)
+    latest = materialize(latest_per_station(requests))
     write_predictions(latest, answer(latest, models), "forecast", output, DOCUMENT)
-    return Outcome(answer(requests, models), lambda: network.history.count())
+    return Outcome(answer(requests, models), lambda: network.history.count(), latest.count)
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from airledger.distributed.frames import broadcast_if_small, materialize, union_all
 from airledger.network import Network
 from airledger.operators.feed_quality import copy_groups, rejections
-from airledger.operators.revisions import latest_measurements, upload_changes
-from airledger.schema import FEEDS, MOMENT
+from airledger.operators.revisions import feed_changes, latest_measurements, upload_changes
+from airledger.schema import MOMENT
 from airledger.sources.tables import Table
-from airledger.sources.uploads import ACCEPTED, audit_uploads, upload_rows
+from airledger.sources.uploads import ACCEPTED, audit_uploads
 
 
 def quarantine_rows(network: Network, path: str) -> DataFrame:
@@ -20,7 +20,7 @@ def quarantine_rows(network: Network, path: str) -> DataFrame:
     Fails unless the stored rows and the clean ones add up to the raw rows of each feed.
     """
     rejected, entries = [], []
-    for layout in FEEDS:
+    for layout in network.feeds:
         raw, source = network.raw_feed(layout), f"'{layout.name}' AS source"
         copies = materialize(copy_groups(raw, layout))
         rejected.append(rejections(raw, layout, broadcast_if_small(copies)))
@@ -42,12 +42,17 @@ def quarantine_uploads(uploads: DataFrame, path: str) -> DataFrame:
 
 
 def store_latest_measurements(clean_measurements: DataFrame, path: str) -> Table:
-    """Start a table with the last delivered values of each station and time."""
+    """Keep a table with the last delivered values of each station and time.
+
+    If the table is there, it keeps its other moments and the values that uploads gave it.
+    """
     latest = latest_measurements(clean_measurements, F.col("ingest_seq"))
     table = Table(latest.sparkSession, path, key=MOMENT)
+    if table.exists():
+        return table.add(feed_changes(table.read(), latest))
     return table.replace(latest.withColumn("action", F.lit("kept")))
 
 
-def merge_uploads(table: Table, uploads: DataFrame) -> Table:
+def merge_uploads(table: Table, lines: DataFrame) -> Table:
     """Upsert uploaded measurements in one step. Only the moments that they mention are written."""
-    return table.add(upload_changes(table.read(), upload_rows(uploads, "measurement")))
+    return table.add(upload_changes(table.read(), lines))

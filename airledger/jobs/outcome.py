@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 
 class Outcome(NamedTuple):
-    """The job's answers as rows, and a way to count the cleaned input that they rest on.
+    """The job's answers as rows, and ways to count its clean input and its document's entries.
 
-    Counting may take another pass over the input, so it is left to those who want the number.
+    Counting may take another pass over the input, so it is left to those who want the numbers.
     """
 
     answers: DataFrame
     count_clean_rows: Callable[[], int]
+    count_entries: Callable[[], int]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import union_all
-from airledger.functions.clock import time_key
-from airledger.sources.documents import entry, write_document
+from airledger.functions.clock import month_start, time_key
+from airledger.sources.documents import members, start_of_entry, write_document
 
 
 def write_predictions(
@@ -15,12 +15,24 @@ def write_predictions(
 ) -> None:
     """Publish the answers to one request per station. A station without any maps to ``{}``.
 
-    An entry holds the hours of a single request, however many requests a station has made.
+    An entry is rendered a month at a time, so a request may be of any length. Its first fragment,
+    which has no month, comes from the request.
     """
     pair = F.struct(time_key("ts"), value).alias("pair")
-    rows = union_all([predictions.select("station_code", pair), requests.select("station_code")])
-    hours = F.map_from_entries(F.sort_array(F.collect_list("pair")))
-    entries = rows.groupBy("station_code").agg(
-        entry(F.col("station_code").cast("string"), hours).alias("entry")
+    answers = predictions.select("station_code", month_start("ts").alias("month"), pair)
+    hours = members(F.map_from_entries(F.sort_array(F.collect_list("pair"))))
+    months = union_all([answers, requests.select("station_code")]).groupBy("station_code", "month")
+    months = months.agg(hours.alias("hours")).repartitionByRange("station_code")
+
+    in_order = Window.partitionBy("station_code").orderBy("month")
+    is_first = F.col("station_code") == requests.select(F.min("station_code")).scalar()
+    opening = F.concat(start_of_entry(is_first), F.format_string('"%d":{', "station_code"))
+    text = (
+        F.when(F.isnull("month"), opening)
+        .when(F.lag("month").over(in_order).isNull(), F.col("hours"))
+        .otherwise(F.concat(F.lit(","), "hours"))
     )
-    write_document(entries, output, name)
+    closing = F.when(F.lead("month").over(in_order).isNull(), "}").otherwise("")
+    fragments = months.withColumn("text", F.concat(text, closing))
+    fragments = fragments.sortWithinPartitions("station_code", "month")
+    write_document(fragments.select("text"), output, name)

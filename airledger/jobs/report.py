@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import materialize
 from airledger.functions.bands import band_column
 from airledger.jobs.outcome import Outcome
+from airledger.jobs.store import Store
 from airledger.network import Network
-from airledger.operators.report import REPORTED_POLLUTANTS, SEASONAL_STATION, network_report
-from airledger.schema import BANDS, INSTRUMENT_LOG, MEASUREMENTS, POLLUTANT_FILE, POLLUTANTS
-from airledger.sources.documents import entry, write_document
+from airledger.operators.report import Questions, network_report, reports_for, rounded
+from airledger.schema import BANDS, FEEDS, INSTRUMENT_LOG, MEASUREMENTS, POLLUTANT_FILE, POLLUTANTS
+from airledger.sources.documents import members, start_of_entry, write_document
+from airledger.sources.tables import Table
 
 # The file name that consumers of the document expect.
 DOCUMENT = "questions.json"
 
 # The inputs of the job, and the optional columns that it cannot do without.
-NEEDS = {
-    MEASUREMENTS: [POLLUTANTS[name] for name in REPORTED_POLLUTANTS],
-    INSTRUMENT_LOG: [],
-    POLLUTANT_FILE: ["good", "normal", "bad"],
-}
+NEEDS = {MEASUREMENTS: [], INSTRUMENT_LOG: [], POLLUTANT_FILE: ["good", "normal", "bad"]}
 
 
 def _object(columns: dict[str, str]) -> Column:
@@ -30,17 +28,8 @@ def _object(columns: dict[str, str]) -> Column:
     return F.expr(f"map_filter(map({pairs}), (key, value) -> value IS NOT NULL)")
 
 
-def check(network: Network) -> None:
-    """Raise `InputError` unless the inputs are there with the columns that the job reads."""
-    network.require(NEEDS)
-
-
-def run(network: Network, output: str, station: int = SEASONAL_STATION) -> Outcome:
-    """Write the document and return its answers as one row. Seasons are those of ``station``."""
-    check(network)
-    moments = network.graded_moments(*REPORTED_POLLUTANTS)
-    report = materialize(network_report(moments, network.faults, station))
-    answers = {
+def _entries() -> dict[str, Column]:
+    return {
         "Q1": F.col("q1"),
         "Q2": _object({season: f"q2_{season}" for season in "1234"}),
         "Q3": F.col("q3"),
@@ -48,6 +37,45 @@ def run(network: Network, output: str, station: int = SEASONAL_STATION) -> Outco
         "Q5": F.col("q5"),
         "Q6": _object({band: f"q6_{band_column(band)}" for band in BANDS}),
     }
-    entries = F.array(*(entry(F.lit(question), answer) for question, answer in answers.items()))
-    write_document(report.select(F.explode(entries).alias("entry")), output, DOCUMENT)
-    return Outcome(report, lambda: network.clean_measurements.count() + network.clean_log.count())
+
+
+def check(network: Network, asked: Questions = Questions()) -> None:
+    """Raise `InputError` unless the inputs are there with the columns that the job reads."""
+    network.require({**NEEDS, MEASUREMENTS: [POLLUTANTS[name] for name in asked.pollutants]})
+
+
+def run(network: Network, output: str, asked: Questions = Questions()) -> Outcome:
+    """Write the document and return its answers as one row."""
+    check(network, asked)
+    moments = network.graded_moments(*asked.pollutants)
+    report = materialize(network_report(moments, network.faults, asked))
+    if not report.first().q1:
+        for feed in FEEDS:
+            network.warn_if_rejected(feed)
+    lines = [
+        F.concat(start_of_entry(F.lit(n == 0)), members(F.create_map(F.lit(question), answer)))
+        for n, (question, answer) in enumerate(_entries().items())
+    ]
+    write_document(report.select(F.concat(*lines)), output, DOCUMENT)
+
+    def count_clean_rows() -> int:
+        return network.clean_measurements.count() + network.clean_log.count()
+
+    return Outcome(report, count_clean_rows, lambda: len(lines))
+
+
+def run_from_store(store: Store, settings: DataFrame, output: str) -> DataFrame:
+    """Answer for each ``station_code`` and ``item_name`` of the settings, from the store alone.
+
+    Each setting's document is the one file in its folder of the JSON table at ``output``, so all
+    are replaced at once. For one station and a pollutant per question, `run` takes the store's
+    network.
+    """
+    network = store.network()
+    readings = store.valid_readings.read()
+    answers = materialize(reports_for(settings, readings, network.faults, network.lookup))
+    target = F.struct(*(answer.alias(question) for question, answer in _entries().items()))
+    folders = ["item_name", "station_code"]
+    documents = rounded(answers).select(*folders, target.alias("target"))
+    Table(store.spark, output, partition_by=folders, file_format="json").replace(documents)
+    return answers

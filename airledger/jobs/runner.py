@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import faults, forecast, report
 from airledger.network import Network
-from airledger.sources.documents import read_document
+from airledger.operators.report import Questions
 from airledger.sources.files import Folder
+from airledger.sources.inputs import fingerprint
 
 JOBS = {"report": report, "forecast": forecast, "faults": faults}
 
@@ -20,61 +21,60 @@ _MANIFEST = "job string, output_name string, n_clean_rows bigint, n_entries bigi
 _log = logging.getLogger(__name__)
 
 
-def _fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
-    """A hash of the names, sizes and modification times of all files under the paths."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-
-
 def _receipt(name: str) -> str:
     return f"receipts/{name}.json"
 
 
-def _is_finished(spark: SparkSession, folder: Folder, name: str, inputs: int | None) -> bool:
+def _is_finished(spark: SparkSession, folder: Folder, name: str, inputs: str) -> bool:
     """Whether the job's document is still the one that it made from these inputs."""
     document = JOBS[name].DOCUMENT
     if not (folder.exists(_receipt(name)) and folder.exists(document)):
         return False
     receipt = json.loads(folder.read_text(_receipt(name)))
-    published = _fingerprint(spark, [folder.locate(document)])
+    published = fingerprint(spark, [folder.locate(document)])
     return (receipt["inputs"], receipt["document"]) == (inputs, published)
 
 
-def _run(network: Network, folder: Folder, name: str, inputs: int | None) -> None:
+def _run(network: Network, folder: Folder, name: str, inputs: str, arguments: tuple) -> None:
     spark, job = network.spark, JOBS[name]
     if _is_finished(spark, folder, name, inputs):
         _log.info("Skipping %s: %s is up to date", name, job.DOCUMENT)
         return
-    outcome = job.run(network, folder.path)
+    outcome = job.run(network, folder.path, *arguments)
     document = folder.locate(job.DOCUMENT)
     receipt = {
         "job": name,
         "output_name": job.DOCUMENT,
         "n_clean_rows": outcome.count_clean_rows(),
-        "n_entries": read_document(spark, document).count(),
+        "n_entries": outcome.count_entries(),
         "inputs": inputs,
-        "document": _fingerprint(spark, [document]),
+        "document": fingerprint(spark, [document]),
     }
     folder.write_text(_receipt(name), json.dumps(receipt))
     _log.info("Wrote %s", document)
 
 
-def run_jobs(network: Network, output: str, names: Sequence[str] = tuple(JOBS)) -> DataFrame:
+def run_jobs(
+    network: Network,
+    output: str,
+    names: Sequence[str] = tuple(JOBS),
+    asked: Questions = Questions(),
+) -> DataFrame:
     """Run the named jobs and return a manifest with a row for each document.
 
-    All inputs are checked before anything is written. A job leaves a receipt when it is done,
-    and is skipped for as long as its inputs and its document stay as the receipt describes them.
+    All inputs are checked before anything is written, and each raw feed is cleaned once for all
+    jobs. A job leaves a receipt when it is done, and is skipped for as long as its inputs, its
+    settings and its document stay as the receipt describes them.
     """
-    names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in JOBS]:
         raise ValueError(f"Unknown jobs {unknown}; choose from {list(JOBS)}")
+    arguments = {name: (asked,) if JOBS[name] is report else () for name in names}
     # Fingerprints come first: a file that arrives meanwhile must count as a change next time.
-    inputs = {
-        name: _fingerprint(network.spark, map(network.path, JOBS[name].NEEDS)) for name in names
-    }
-    for name in names:
-        JOBS[name].check(network)
-    folder = Folder(network.spark, output)
-    for name in names:
-        _run(network, folder, name, inputs[name])
-    return network.spark.read.json([folder.locate(_receipt(name)) for name in names], _MANIFEST)
+    files = {n: fingerprint(network.spark, map(network.path, JOBS[n].NEEDS)) for n in arguments}
+    for name, own in arguments.items():
+        JOBS[name].check(network, *own)
+    network, folder = network.cleaning_once(), Folder(network.spark, output)
+    for name, own in arguments.items():
+        _run(network, folder, name, repr((files[name], network.inputs.time_formats, *own)), own)
+    receipts = [folder.locate(_receipt(name)) for name in arguments]
+    return network.spark.read.json(receipts, _MANIFEST)

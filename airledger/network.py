@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from contextlib import suppress
+from copy import copy
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger import schema
-from airledger.distributed.frames import BROADCAST_ROWS, materialize
+from airledger.distributed.frames import BROADCAST_ROWS, materialize, staged
 from airledger.errors import InputError
 from airledger.functions.bands import BAND_TESTS
+from airledger.functions.clock import calendar_features, month_start
 from airledger.operators import cleaning, concentrations, validity
 from airledger.operators.lookup import only, resolve_pollutants, with_all_limits
 from airledger.schema import Layout
@@ -27,21 +32,40 @@ from airledger.sources.inputs import (
     typed,
     typed_faults,
 )
-from airledger.sources.uploads import read_upload_folder
+from airledger.sources.tables import Table
+from airledger.sources.uploads import read_upload_folder, upload_rows
 
 # Rows of one moment arrive one after another. Kept in one task, they fold before a shuffle.
 _FEED_NEIGHBOURS = 1_024
 
+_log = logging.getLogger(__name__)
+
 
 class Network:
-    """Lazy views of one set of inputs. An input's files are listed when it is first needed."""
+    """Lazy views of one set of inputs. An input's files are listed when it is first needed.
+
+    A feed may be a stored table of clean rows. It then gives the same answers without being parsed
+    or de-duplicated again, and filters on it reach the files.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Source):
         self.spark = spark
         self.inputs = inputs if isinstance(inputs, Inputs) else Inputs(inputs)
         self._opened: dict[Layout, DataFrame] = {}
         self._checked: dict[Layout, set[str]] = defaultdict(set)
+        self._cleaned: dict[Layout, DataFrame | None] = {}
+        self._cleans_once = False
         self._stations: DataFrame | None = None
+        self._months: tuple[date, date] | None = None
+
+    def _variant(self, **changes) -> Network:
+        """A network that shares the opened inputs with this one, but none of the views."""
+        variant = copy(self)
+        for name in vars(self):
+            if isinstance(getattr(Network, name, None), cached_property):
+                delattr(variant, name)
+        vars(variant).update(changes)
+        return variant
 
     def narrowed_to(self, requests: DataFrame) -> Network:
         """A network that gives the same answers to these requests, with less work if it can.
@@ -49,16 +73,29 @@ class Network:
         Its feeds skip the stations that no request names, unless these are too many to broadcast.
         """
         stations = materialize(requests.select("station_code").distinct())
-        if stations.count() > BROADCAST_ROWS:
-            return self
-        narrowed = Network(self.spark, self.inputs)
-        narrowed._opened, narrowed._stations = self._opened, stations
-        return narrowed
+        return self if stations.count() > BROADCAST_ROWS else self._variant(_stations=stations)
+
+    def in_months(self, first: date, last: date) -> Network:
+        """The network's typed rows from the month of ``first`` to that of ``last``."""
+        return self._variant(_months=(first.replace(day=1), last))
+
+    def cleaning_once(self) -> Network:
+        """The same network for several jobs: it keeps each feed's clean rows once it has them."""
+        return self._variant(_cleans_once=True, _cleaned={})
 
     def path(self, layout: Layout) -> str:
         """Where an input is."""
         return self.inputs.locate(self.spark, layout)
 
+    def reading(self, layout: Layout) -> Layout:
+        """The layout with the time formats of these inputs."""
+        return layout.with_time_formats(self.inputs.time_formats)
+
+    @property
+    def feeds(self) -> list[Layout]:
+        """The layouts by which the two feeds are read."""
+        return [self.reading(layout) for layout in schema.FEEDS]
+
     def feed_bytes(self) -> int:
         """The stored size of the two feeds, as far as they are there."""
         total = 0
@@ -71,9 +108,15 @@ class Network:
         """Open these inputs now. Raises `InputError` if one is absent or lacks a listed column."""
         for layout, columns in needs.items():
             if layout not in self._opened or not self._checked[layout].issuperset(columns):
-                self._opened[layout] = read_raw(self.spark, self.path(layout), layout, columns)
+                self._opened[layout] = read_raw(self.spark, self.inputs, layout, columns)
                 self._checked[layout].update(columns)
 
+    def warn_if_rejected(self, layout: Layout) -> None:
+        """Log a warning if a feed has rows but no usable one, as after a wrong time format."""
+        if cleaning.usable(self._typed(layout)).isEmpty() and not self.raw(layout).isEmpty():
+            formats = ", ".join(self.inputs.time_formats)
+            _log.warning("Every row of %s is rejected; times are read as %s", layout.name, formats)
+
     def raw(self, layout: Layout) -> DataFrame:
         """An input with its cells as they were delivered."""
         self.require({layout: ()})
@@ -81,31 +124,68 @@ class Network:
 
     def raw_feed(self, layout: Layout) -> DataFrame:
         """One of the two feeds as delivered, in enough partitions for the work of typing it."""
-        raw = spread(self.raw(layout), self.path(layout), layout, _FEED_NEIGHBOURS)
-        return raw if self._stations is None else having_codes(raw, "station_code", self._stations)
+        return spread(self.raw(layout), self.path(layout), layout, _FEED_NEIGHBOURS)
 
     def _typed(self, layout: Layout) -> DataFrame:
-        return typed(self.raw(layout), layout)
+        return typed(self.raw(layout), self.reading(layout))
+
+    def _stored(self, layout: Layout) -> DataFrame | None:
+        """A whole feed's clean rows, if they are stored or are to be."""
+        if layout not in self._cleaned:
+            table = Table(self.spark, self.path(layout))
+            rows = table.read() if table.exists() else None
+            if rows is None and self._cleans_once:
+                rows = staged(cleaning.clean(typed(self.raw_feed(layout), self.reading(layout))))
+            self._cleaned[layout] = rows
+        return self._cleaned[layout]
+
+    def _feed(self, layout: Layout, **codes: DataFrame) -> DataFrame:
+        """A feed's typed rows. ``codes`` lists the few values that a column may have."""
+        if self._stations is not None:
+            codes["station_code"] = self._stations
+        if (rows := self._stored(layout)) is None:
+            rows = self.raw_feed(layout)
+            for column, wanted in codes.items():
+                rows = having_codes(rows, column, wanted)
+            rows = typed(rows, self.reading(layout))
+        else:
+            for column, wanted in codes.items():
+                rows = rows.join(F.broadcast(wanted), column, "semi").select(*rows.columns)
+        if self._months:
+            month = F.col("month_start") if "month_start" in rows.columns else month_start("ts")
+            rows = rows.where(month.between(*self._months))
+        return rows.drop("month_start")
+
+    def _without_repeats(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        return cleaning.drop_repeats(rows) if self._stored(layout) is None else rows
 
     @cached_property
     def measurements(self) -> DataFrame:
         """All measurement rows, typed. Unreadable cells are null."""
-        return typed(self.raw_feed(schema.MEASUREMENTS), schema.MEASUREMENTS)
+        return self._feed(schema.MEASUREMENTS)
 
     @cached_property
     def log(self) -> DataFrame:
         """All rows of the instrument log, typed. Unreadable cells are null."""
-        return typed(self.raw_feed(schema.INSTRUMENT_LOG), schema.INSTRUMENT_LOG)
+        return self._feed(schema.INSTRUMENT_LOG)
 
     @cached_property
     def faults(self) -> DataFrame:
         """The typed log rows with a fault status."""
-        return typed_faults(self.raw(schema.INSTRUMENT_LOG))
+        layout = schema.INSTRUMENT_LOG
+        if self._stored(layout) is None and not self._months:
+            return typed_faults(self.raw(layout), self.reading(layout))
+        return self.log.where(F.col("status") != schema.NORMAL)
+
+    @cached_property
+    def pollutant_lines(self) -> DataFrame:
+        """The lines of the pollutant file, typed."""
+        return self._typed(schema.POLLUTANT_FILE)
 
     @cached_property
     def lookup(self) -> DataFrame:
         """Code and band limits per pollutant name."""
-        return resolve_pollutants(self._typed(schema.POLLUTANT_FILE))
+        return resolve_pollutants(self.pollutant_lines)
 
     @cached_property
     def forecast_requests(self) -> DataFrame:
@@ -117,28 +197,40 @@ class Network:
         """Requests for fault predictions, typed."""
         return self._typed(schema.FAULT_REQUESTS)
 
+    @cached_property
+    def sampler_readings(self) -> DataFrame:
+        """The daily means that samplers sent, as far as they are readable and marked normal."""
+        rows = cleaning.usable(self._typed(schema.SAMPLER_READINGS))
+        measured = F.col("item_name").isin(*schema.POLLUTANTS)
+        return rows.where(measured).where(f"status = {schema.NORMAL} AND value IS NOT NULL")
+
     @cached_property
     def uploads(self) -> DataFrame:
         """Logger read-outs, from a table with a row per file or from a folder of CSV files."""
         path = self.path(schema.CSV_UPLOADS)
         if is_csv(self.spark, path):
-            return read_upload_folder(self.spark, path)
+            return read_upload_folder(self.spark, path, self.inputs.upload_feed)
         return spread(self.raw(schema.CSV_UPLOADS), path, schema.CSV_UPLOADS)
 
+    def uploaded(self, feed: str) -> DataFrame:
+        """The typed lines of the accepted ``measurement`` or ``instrument`` uploads."""
+        return upload_rows(self.uploads, feed, self.inputs.time_formats)
+
     @cached_property
     def clean_measurements(self) -> DataFrame:
         """Measurements that have a time and a station, without repeats."""
-        return cleaning.clean(self.measurements)
+        return self._without_repeats(cleaning.usable(self.measurements), schema.MEASUREMENTS)
 
     @cached_property
     def clean_log(self) -> DataFrame:
         """Log rows that have a time, a station and a status, without repeats."""
-        return cleaning.clean(self.log)
+        return self._without_repeats(cleaning.usable(self.log), schema.INSTRUMENT_LOG)
 
     @cached_property
     def history(self) -> DataFrame:
         """Clean measurements with all six values, and their calendar features."""
-        return cleaning.forecast_history(self.measurements)
+        rows = self._without_repeats(cleaning.complete(self.measurements), schema.MEASUREMENTS)
+        return rows.withColumns(calendar_features())
 
     @cached_property
     def statuses(self) -> DataFrame:
@@ -148,9 +240,9 @@ class Network:
     def _normal_statuses(self, pollutants: Collection[str]) -> DataFrame:
         if not pollutants:
             return validity.normal_statuses(self.log, self.lookup)
-        lookup, layout = only(self.lookup, *pollutants), schema.INSTRUMENT_LOG
-        log = having_codes(self.raw_feed(layout), "item_code", lookup.select("item_code"))
-        return validity.normal_statuses(typed(log, layout), lookup)
+        lookup = only(self.lookup, *pollutants)
+        log = self._feed(schema.INSTRUMENT_LOG, item_code=lookup.select("item_code"))
+        return validity.normal_statuses(log, lookup)
 
     def valid(self, *pollutants: str) -> DataFrame:
         """Wide valid readings of the named pollutants, or of all six."""

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from airledger.distributed.frames import join_summary, materialize, present
 from airledger.functions.clock import day_of
 from airledger.functions.numeric import TOLERANCE, comparable
-from airledger.operators.reshape import by_pollutant, for_each_pollutant
-from airledger.operators.similarity import best_partners, daily_series
-from airledger.schema import POLLUTANTS, SERIES
+from airledger.operators.similarity import daily_series, good_partners
+from airledger.schema import SERIES
 
 _PAIR = [*SERIES, "other_station"]
 
+# No day counts as lower than this share of its series' usual level, so a fall to zero is finite.
+_FLOOR = 0.05
+
 # A change is a regressor x that is zero before its day: 1 from then on for a jump, and the days
 # since for a drift. These are the sums of x, x * x and x * r, and the height that x reaches.
 _SHAPES = """stack(2,
@@ -28,22 +30,32 @@ _SHAPES = """stack(2,
 ) AS (kind, sum_x, sum_xx, sum_xr, height)"""
 
 
-def daily_levels(valid: DataFrame, min_readings: int = 6) -> DataFrame:
-    """Wide means of the logarithm of positive readings, for the station-days that have enough."""
-    level = f"if(count(ln({{p}})) >= {min_readings}, avg(ln({{p}})), NULL) AS {{p}}"
-    return valid.groupBy("station_code", day_of("ts").alias("day")).agg(*for_each_pollutant(level))
+def daily_levels(readings: DataFrame) -> DataFrame:
+    """The logarithm of each series' typical value on each of its days, from long readings.
+
+    That is the geometric mean of the positive readings times their share. Zero and negative
+    readings thus pull a day down, as far as a small floor.
+    """
+    typical = F.expr("nvl(exp(avg(ln(value))), 0) * count(ln(value)) / count(*) AS typical")
+    days = readings.groupBy(*SERIES, day_of("ts").alias("day")).agg(typical)
+    usual = F.exp(F.avg(F.ln("typical")).over(Window.partitionBy(*SERIES)))
+    floor = _FLOOR * F.coalesce(usual, F.lit(1.0))
+    return days.select(*SERIES, "day", F.ln(F.greatest("typical", floor)).alias("level"))
+
+
+def _weather(levels: DataFrame) -> DataFrame:
+    """Each station's step from day to day over all its pollutants, in which a drift barely shows."""
+    before = F.lag("level").over(Window.partitionBy(*SERIES).orderBy("day"))
+    steps = present(levels.withColumn("step", F.col("level") - before), "step")
+    days = steps.groupBy("station_code", "day").agg(F.median("step").alias("mean_value"))
+    return daily_series(days)
 
 
 def _log_ratios(levels: DataFrame, partners: DataFrame) -> DataFrame:
-    others = levels.select(
-        F.col("station_code").alias("other_station"),
-        "day",
-        F.struct(*POLLUTANTS.values()).alias("other"),
-    )
+    others = levels.withColumnsRenamed({"station_code": "other_station", "level": "other_level"})
     pairs = levels.join(partners.select("station_code", "other_station"), "station_code")
-    pairs = join_summary(pairs, others.hint("merge"), ["other_station", "day"])
-    keep = ["station_code", "other_station", "day"]
-    return present(by_pollutant(pairs, keep, ratio="{p} - other.{p}"), "ratio")
+    pairs = join_summary(pairs, others.hint("merge"), ["other_station", "item_name", "day"])
+    return pairs.selectExpr(*_PAIR, "day", "level - other_level AS ratio")
 
 
 def _best_changes(ratios: DataFrame, min_days: int) -> DataFrame:
@@ -97,25 +109,27 @@ def changepoints(
     min_change: float = 0.15,
     agree_within_days: int = 90,
 ) -> DataFrame:
-    """The likeliest change of each instrument that has two partners, and whether it is real.
+    """The likeliest change of each instrument that has a partner, and whether it is real.
 
     The clearest of an instrument's changes may be that partner's own, so the second clearest is
-    given: ``kind`` is ``jump`` or ``drift``, ``relative_change`` how far the level has moved by
-    the last shared day, and ``score`` how clear that is against ``other_station``. A change is
-    ``confirmed`` if it is large and clear, and two partners agree on its direction and time.
+    given if there is one: ``kind`` is ``jump`` or ``drift``, ``relative_change`` how far the level
+    has moved by the last shared day, and ``score`` how clear that is against ``other_station``.
+    A change is ``confirmed`` if it is large and clear, and two partners agree on its direction
+    and time.
     """
     instrument = Window.partitionBy(*SERIES)
     clearest_first = instrument.orderBy(comparable("score").desc(), "other_station").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    runner_up = F.nth_value(F.struct("other_station", "change_day", "shift"), 2)
+    change = F.struct("other_station", "change_day", "shift")
+    given = F.coalesce(*(F.nth_value(change, n).over(clearest_first) for n in (2, 1)))
     agrees = F.expr(
         f"""score >= {min_score} AND abs(shift) >= ln(1 + {min_change}) AND shift * given.shift > 0
             AND abs(datediff(change_day, given.change_day)) <= {agree_within_days}"""
     )
     return (
         _best_changes(_log_ratios(levels, partners), min_days)
-        .withColumn("given", runner_up.over(clearest_first))
+        .withColumn("given", given)
         .withColumn("confirmed", agrees & (F.count_if(agrees).over(instrument) >= 2))
         .where("other_station = given.other_station")
         .selectExpr(
@@ -132,8 +146,22 @@ def changepoints(
     )
 
 
-def instrument_changes(valid: DataFrame, min_shared_days: int = 15) -> DataFrame:
-    """`changepoints` of all instruments, against the stations whose PM2.5 follows theirs best."""
-    levels = materialize(daily_levels(valid))
-    fine_dust = present(levels, "pm25").withColumnRenamed("pm25", "mean_value")
-    return changepoints(levels, best_partners(daily_series(fine_dust), min_days=min_shared_days))
+def instrument_changes(readings: DataFrame, min_days: int = 5) -> DataFrame:
+    """A row for every series among long valid readings, with its `changepoints` and a ``finding``.
+
+    That is ``confirmed`` or ``unconfirmed``, or else the reason why it cannot be judged. A change
+    needs ``min_days`` days on either side: a series may have ``too_few_days`` for that, or
+    ``no_partner`` that measured its pollutant on so many of them.
+    """
+    levels = materialize(daily_levels(readings))
+    partners = good_partners(_weather(levels), min_days=2 * min_days - 1)
+    finding = f"""CASE WHEN confirmed THEN 'confirmed' WHEN NOT confirmed THEN 'unconfirmed'
+                       WHEN count < {2 * min_days} THEN 'too_few_days' ELSE 'no_partner' END"""
+    return (
+        levels.groupBy(*SERIES)
+        .count()
+        .join(changepoints(levels, partners, min_days), list(SERIES), "left")
+        .withColumn("finding", F.expr(finding))
+        .fillna({"confirmed": False})
+        .drop("count")
+    )

@@ -11,22 +11,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import side_by_side
+from airledger.distributed.frames import present, side_by_side, staged
 from airledger.functions.bands import BAND_TESTS
 from airledger.functions.clock import SEASONS, day_of, season
 from airledger.functions.numeric import comparable, weighted_mean
 from airledger.operators.cleaning import clean, content_columns, usable
 from airledger.operators.concentrations import STATISTIC_PLACES, sample_stddev
+from airledger.operators.lookup import with_limits
 from airledger.operators.reliability import fault_counts
-from airledger.schema import NORMAL
+from airledger.schema import NORMAL, POLLUTANTS, SERIES
 
-# The pollutants that the questions ask about, and the station whose seasons the report gives.
-REPORTED_POLLUTANTS = ("SO2", "O3", "CO", "PM2.5")
-SEASONAL_STATION = 209
+_BY_SEASON = tuple(f"q2_{number}" for number in range(1, len(SEASONS) + 1))
+_BY_BAND = tuple(f"q6_{band}" for band in BAND_TESTS)
+
+
+@dataclass(frozen=True)
+class Questions:
+    """The ``station`` of question 2, and the pollutants of questions 1, 2, 3 and 6."""
+
+    station: int = 209
+    daily: str = "SO2"
+    seasonal: str = "CO"
+    variable: str = "O3"
+    graded: str = "PM2.5"
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.pollutants) - POLLUTANTS.keys()):
+            raise ValueError(f"Unknown pollutants {unknown}; choose from {list(POLLUTANTS)}")
+
+    @property
+    def pollutants(self) -> tuple[str, ...]:
+        """The four pollutants in the order of their questions."""
+        return self.daily, self.seasonal, self.variable, self.graded
 
 
 def _leader(score: Column, candidate: str) -> Column:
@@ -35,62 +56,112 @@ def _leader(score: Column, candidate: str) -> Column:
     return F.min(F.when(score.isNotNull(), entry))["candidate"]
 
 
-def _reading_answers(graded_moments: DataFrame, keys: Sequence[str], seasonal: str) -> DataFrame:
-    """Questions 1, 2, 3 and 6 per group. Question 2 covers the station-days that are ``seasonal``.
+def _answers(groups: DataFrame, keys: Sequence[str], seasonal: str) -> DataFrame:
+    """Questions 1, 2, 3 and 6, from sums that each have either a ``day`` or an ``hour``.
 
-    One pass sums the moments both by station-day and by hour of day.
+    Question 2 covers the station-days that are ``seasonal``.
     """
-    by_day = list(dict.fromkeys([*keys, "station_code", "day"]))
-    bands = [f"pm25_{band}" for band in BAND_TESTS]
-    groups = (
-        graded_moments.withColumns({"day": day_of("ts"), "hour": F.hour("ts")})
-        .groupingSets([by_day, [*keys, "hour"]], *by_day, "hour")
-        .agg(
-            weighted_mean("so2", "so2_weight").alias("so2"),
-            weighted_mean("co", "co_weight").alias("co"),
-            sample_stddev("o3").alias("o3_stddev"),
-            *(F.sum(count).alias(count) for count in ("co_weight", *bands)),
-        )
-        .withColumn("season", F.when(F.expr(seasonal), season("day")))
-    )
-    hourly_spread = comparable(F.expr("nvl2(hour, o3_stddev, NULL)"))
+    groups = groups.withColumn("season", F.when(F.expr(seasonal), season("day")))
     return groups.groupBy(*keys).agg(
-        F.expr("avg(nvl2(day, so2, NULL)) AS so2_daily_mean"),
+        F.expr("avg(nvl2(day, daily_mean, NULL)) AS q1"),
         *(
-            weighted_mean("co", f"if(season = {number}, co_weight, NULL)").alias(f"co_{name}")
-            for number, name in enumerate(SEASONS, start=1)
+            weighted_mean("seasonal_mean", f"if(season = {n}, weight, NULL)").alias(name)
+            for n, name in enumerate(_BY_SEASON, start=1)
         ),
-        _leader(hourly_spread, "hour").alias("o3_variable_hour"),
-        *(F.expr(f"sum(nvl2(day, {count}, NULL)) AS {count}") for count in bands),
+        _leader(comparable(F.expr("nvl2(hour, spread, NULL)")), "hour").alias("q3"),
+        *(F.expr(f"sum(nvl2(day, {count}, NULL)) AS {count}") for count in _BY_BAND),
     )
 
 
-def network_report(
-    graded_moments: DataFrame, log: DataFrame, station: int = SEASONAL_STATION
-) -> DataFrame:
-    """The six answers for the whole network, as one row. Question 2 is about ``station``.
+def _by_day_and_by_hour(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """One pass sums the rows both by station-day and by hour of day."""
+    by_day = list(dict.fromkeys([*keys, "station_code", "day"]))
+    rows = rows.withColumns({"day": day_of("ts"), "hour": F.hour("ts")})
+    return rows.groupingSets([by_day, [*keys, "hour"]], *by_day, "hour")
+
+
+def _moment_sums(graded_moments: DataFrame, keys: Sequence[str], asked: Questions) -> DataFrame:
+    daily, seasonal, variable, graded = (POLLUTANTS[name] for name in asked.pollutants)
+    return _by_day_and_by_hour(graded_moments, keys).agg(
+        weighted_mean(daily, f"{daily}_weight").alias("daily_mean"),
+        weighted_mean(seasonal, f"{seasonal}_weight").alias("seasonal_mean"),
+        F.sum(f"{seasonal}_weight").alias("weight"),
+        sample_stddev(variable).alias("spread"),
+        *(F.sum(f"{graded}_{band}").alias(f"q6_{band}") for band in BAND_TESTS),
+    )
 
-    Only the faults in ``log`` are used. Without data, means, the hour and the counts are zero
-    and the stations null; a season without data is null as long as another has some.
-    """
-    readings = _reading_answers(graded_moments, [], f"station_code = {station:d}")
+
+def _fault_leaders(log: DataFrame) -> DataFrame:
     stations = fault_counts(clean(log.where(F.col("status") != NORMAL)), "station_code")
-    leaders = stations.agg(
+    return stations.agg(
         _leader(F.expr("if(n_abnormal > 0, n_abnormal, NULL)"), "station_code").alias("q4"),
         _leader(F.col("n_not_normal"), "station_code").alias("q5"),
     )
-    any_season = f"coalesce({', '.join(f'co_{name}' for name in SEASONS)})"
-    return side_by_side([readings, leaders], []).selectExpr(
-        f"coalesce(bround(so2_daily_mean, {STATISTIC_PLACES}), 0D) AS q1",
-        *(
-            f"nvl2({any_season}, bround(co_{name}, {STATISTIC_PLACES}), 0D) AS q2_{number}"
-            for number, name in enumerate(SEASONS, start=1)
-        ),
-        "coalesce(o3_variable_hour, 0) AS q3",
+
+
+def _with_defaults(answers: DataFrame, *keys: str) -> DataFrame:
+    any_season = f"coalesce({', '.join(_BY_SEASON)})"
+    return answers.selectExpr(
+        *keys,
+        "coalesce(q1, 0D) AS q1",
+        *(f"nvl2({any_season}, {name}, 0D) AS {name}" for name in _BY_SEASON),
+        "coalesce(q3, 0) AS q3",
         "q4",
         "q5",
-        *(f"coalesce(pm25_{band}, 0) AS q6_{band}" for band in BAND_TESTS),
+        *(f"coalesce({count}, 0) AS {count}" for count in _BY_BAND),
+    )
+
+
+def rounded(answers: DataFrame) -> DataFrame:
+    """The answers with their means as they are published."""
+    return answers.withColumns({q: F.bround(q, STATISTIC_PLACES) for q in ("q1", *_BY_SEASON)})
+
+
+def network_report(
+    graded_moments: DataFrame, log: DataFrame, asked: Questions = Questions()
+) -> DataFrame:
+    """The six answers for the whole network, as one row.
+
+    Only the faults in ``log`` are used. Without data, means, the hour and the counts are zero
+    and the stations null; a season without data is null as long as another has some.
+    """
+    sums = _moment_sums(graded_moments, [], asked)
+    readings = _answers(sums, [], f"station_code = {asked.station:d}")
+    return rounded(_with_defaults(side_by_side([readings, _fault_leaders(log)], [])))
+
+
+def reports_for(
+    settings: DataFrame, valid_readings: DataFrame, log: DataFrame, lookup: DataFrame
+) -> DataFrame:
+    """`network_report`, unrounded, for each distinct station and measured pollutant in ``settings``.
+
+    All four questions about readings take the setting's pollutant. The readings are scanned once,
+    however many settings there are.
+    """
+    tests = {
+        f"q6_{band}": test.replace("limits.{p}.", "").format(p="value")
+        for band, test in BAND_TESTS.items()
+    }
+    sums = _by_day_and_by_hour(with_limits(valid_readings, lookup), ["item_name"]).agg(
+        F.avg("value").alias("daily_mean"),
+        F.avg("value").alias("seasonal_mean"),
+        F.count("*").alias("weight"),
+        F.stddev_samp("value").alias("spread"),
+        *(F.count_if(F.expr(test)).alias(count) for count, test in tests.items()),
+    )
+    sums = staged(sums)
+    # A row for each of the six pollutants at most.
+    by_pollutant = F.broadcast(_answers(sums, ["item_name"], "false").drop(*_BY_SEASON))
+    by_series = _answers(sums, SERIES, "true").select(*SERIES, *_BY_SEASON)
+    wanted = present(settings, "station_code").where(F.col("item_name").isin(*POLLUTANTS))
+    answers = (
+        wanted.select(*SERIES)
+        .distinct()
+        .join(by_series, list(SERIES), "left")
+        .join(by_pollutant, "item_name", "left")
+        .withColumn("leaders", _fault_leaders(log).select(F.struct("q4", "q5")).scalar())
     )
+    return _with_defaults(answers.select("*", "leaders.*"), *SERIES)
 
 
 def _yearly_fault_counts(log: DataFrame) -> DataFrame:
@@ -109,12 +180,13 @@ def _yearly_fault_counts(log: DataFrame) -> DataFrame:
 def yearly_reports(graded_moments: DataFrame, log: DataFrame) -> DataFrame:
     """The questions answered, unrounded, for each station and year that either feed mentions."""
     keys = ["station_code", "year"]
-    readings = _reading_answers(graded_moments.withColumn("year", F.year("ts")), keys, "true")
-    counts = ["n_abnormal", "n_not_normal", *(f"pm25_{band}" for band in BAND_TESTS)]
-    return side_by_side([readings, _yearly_fault_counts(log)], keys).selectExpr(
+    sums = _moment_sums(graded_moments.withColumn("year", F.year("ts")), keys, Questions())
+    answers = side_by_side([_answers(sums, keys, "true"), _yearly_fault_counts(log)], keys)
+    return answers.selectExpr(
         *keys,
-        "so2_daily_mean",
-        *(f"co_{name}" for name in SEASONS),
-        "o3_variable_hour",
-        *(f"coalesce({count}, 0) AS {count}" for count in counts),
+        "q1 AS so2_daily_mean",
+        *(f"{answer} AS co_{name}" for answer, name in zip(_BY_SEASON, SEASONS)),
+        "q3 AS o3_variable_hour",
+        *(f"coalesce({count}, 0) AS {count}" for count in ("n_abnormal", "n_not_normal")),
+        *(f"coalesce(q6_{band}, 0) AS pm25_{band}" for band in BAND_TESTS),
     )

@@ -50,6 +50,19 @@ def upload_changes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return uploaded.join(before, list(MOMENT), "left").select(*MOMENT, *merged, F.expr(action))
 
 
+def feed_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows to upsert so that stored measurements follow the feed's `latest_measurements`.
+
+    Where an upload has had its say, the feed only fills the values that are still missing.
+    """
+    values = list(POLLUTANTS.values())
+    before = stored.select(*MOMENT, "action", F.struct(*values).alias("old")).hint("merge")
+    merged = for_each_pollutant("if(action = 'kept', {p}, coalesce(old.{p}, {p})) AS {p}")
+    rows = latest.join(before, list(MOMENT), "left").fillna({"action": "kept"})
+    rows = rows.select(*MOMENT, *merged, "action", "old")
+    return rows.where(~F.struct(*values).eqNullSafe(F.col("old"))).drop("old")
+
+
 def revision_summary(measurements: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per station and pollutant, how often and how far a moment's last value is from its first.
 

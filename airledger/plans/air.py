@@ -63,7 +63,8 @@ def quality_band_counts(spark: SparkSession, data: Source) -> DataFrame:
 def station_yearly_report(spark: SparkSession, data: Source) -> DataFrame:
     """The report's six questions, answered for each station and year."""
     network = Network(spark, data)
-    return report.yearly_reports(network.graded_moments(*report.REPORTED_POLLUTANTS), network.log)
+    moments = network.graded_moments(*report.Questions().pollutants)
+    return report.yearly_reports(moments, network.log)
 
 
 def concentration_rollup(spark: SparkSession, data: Source) -> DataFrame:

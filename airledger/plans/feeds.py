@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.distributed.frames import union_all
 from airledger.functions.clock import floor_hour
 from airledger.jobs import ingest
+from airledger.jobs.backfill import Backfill
+from airledger.jobs.store import Store, load_feeds
 from airledger.network import Network
 from airledger.operators import feed_quality, labelling, validity
 from airledger.operators.cleaning import STATUS_KEY
 from airledger.operators.lookup import with_item_names
 from airledger.operators.revisions import mark_first_statuses, revision_summary
-from airledger.schema import FEEDS
 from airledger.session import output_folder
 from airledger.sources.inputs import Source
 from airledger.sources.tables import Table
-from airledger.sources.uploads import upload_rows
 
 
 def _stored(rows: DataFrame, out: str | None, *partition_by: str) -> DataFrame:
@@ -31,12 +31,12 @@ def csv_upload_audit(spark: SparkSession, data: Source, out: str | None = None)
 
 def read_measurement_csv(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Store the lines of all accepted measurement uploads as one typed table, with their origin."""
-    return _stored(upload_rows(Network(spark, data).uploads, "measurement"), out)
+    return _stored(Network(spark, data).uploaded("measurement"), out)
 
 
 def read_instrument_csv(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Store the lines of all accepted log uploads as one table, marking each key's first status."""
-    lines = upload_rows(Network(spark, data).uploads, "instrument").drop("remark")
+    lines = Network(spark, data).uploaded("instrument").drop("remark")
     return _stored(mark_first_statuses(lines), out)
 
 
@@ -46,7 +46,21 @@ def merge_uploaded_measurements(
     """Store the latest values per station and time, then let uploads fill and revise them."""
     network = Network(spark, data)
     table = ingest.store_latest_measurements(network.clean_measurements, output_folder(spark, out))
-    return ingest.merge_uploads(table, network.uploads).read()
+    return ingest.merge_uploads(table, network.uploaded("measurement")).read()
+
+
+def load_store(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
+    """Clean both feeds once into a store for other analyses, and account for each day's lines."""
+    return load_feeds(Network(spark, data), Store(spark, output_folder(spark, out)))
+
+
+def outage_backfill_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
+    """Fill holes in a store from logger read-outs, and list each daily mean that is restated.
+
+    The store is filled from the feeds first, unless ``out`` already holds one.
+    """
+    network, store = Network(spark, data), Store(spark, output_folder(spark, out))
+    return Backfill(store if store.is_complete() else store.fill(network)).run(network)
 
 
 def pollutant_lookup(spark: SparkSession, data: Source) -> DataFrame:
@@ -93,7 +107,8 @@ def rejected_rows(spark: SparkSession, data: Source, out: str | None = None) ->
 def cell_quality_profile(spark: SparkSession, data: Source) -> DataFrame:
     """Null, junk and negative cells per raw column, which shows what typing throws away."""
     network = Network(spark, data)
-    return union_all(feed_quality.cell_profile(network.raw_feed(feed), feed) for feed in FEEDS)
+    profiles = (feed_quality.cell_profile(network.raw_feed(feed), feed) for feed in network.feeds)
+    return union_all(profiles)
 
 
 def conflicting_statuses(spark: SparkSession, data: Source) -> DataFrame:
@@ -117,4 +132,4 @@ def reading_status_reconciliation(spark: SparkSession, data: Source) -> DataFram
 def late_arrivals(spark: SparkSession, data: Source) -> DataFrame:
     """How far out of order each station delivers, which tells how long results must stay open."""
     network = Network(spark, data)
-    return union_all(feed_quality.lateness(network.raw(feed), feed) for feed in FEEDS)
+    return union_all(feed_quality.lateness(network.raw(feed), feed) for feed in network.feeds)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.network import Network
 from airledger.operators import coverage, drift, labelling, reliability, sensor_checks, sketches
+from airledger.operators.validity import long_readings
+from airledger.schema import MOMENT
 from airledger.sources.inputs import Source
 
 
@@ -67,9 +69,14 @@ def unflagged_outliers(spark: SparkSession, data: Source) -> DataFrame:
 def sensor_drift_changepoints(spark: SparkSession, data: Source) -> DataFrame:
     """When an instrument that reports normal jumped or began to drift against similar stations.
 
-    Every instrument's likeliest change is listed. The ``confirmed`` ones call for a visit.
+    Every instrument with a valid reading is listed. The ``confirmed`` ones call for a visit.
     """
-    return drift.instrument_changes(Network(spark, data).valid())
+    return drift.instrument_changes(long_readings(Network(spark, data).moments(), *MOMENT))
+
+
+def sampler_drift_changepoints(spark: SparkSession, data: Source) -> DataFrame:
+    """The same search for jumps and drifts among the samplers, which send one mean a day."""
+    return drift.instrument_changes(Network(spark, data).sampler_readings)
 
 
 def approx_faulty_station_hours(spark: SparkSession, data: Source) -> DataFrame:

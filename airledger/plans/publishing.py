@@ -7,14 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.jobs import faults, forecast, report, runner
+from airledger.jobs.store import Store
 from airledger.network import Network
+from airledger.operators.report import Questions
 from airledger.session import output_folder
 from airledger.sources.inputs import Source
 
 
-def air_quality_report_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
+def air_quality_report_job(
+    spark: SparkSession, data: Source, out: str | None = None, asked: Questions = Questions()
+) -> DataFrame:
     """Answer the six standing questions from the raw feeds and write ``questions.json``."""
-    return report.run(Network(spark, data), output_folder(spark, out)).answers
+    return report.run(Network(spark, data), output_folder(spark, out), asked).answers
+
+
+def stored_report_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
+    """Clean the feeds into a store, and report from it on each requested station and pollutant."""
+    network, out = Network(spark, data), output_folder(spark, out)
+    settings = network.forecast_requests
+    store = Store(spark, f"{out}/store").fill(network)
+    return report.run_from_store(store, settings, f"{out}/reports")
 
 
 def concentration_forecast_job(
@@ -34,9 +46,10 @@ def run_all_jobs(
     data: Source,
     out: str | None = None,
     jobs: Sequence[str] = tuple(runner.JOBS),
+    asked: Questions = Questions(),
 ) -> DataFrame:
     """Write all three documents, skipping those that are up to date, and list what they hold."""
-    return runner.run_jobs(Network(spark, data), output_folder(spark, out), jobs)
+    return runner.run_jobs(Network(spark, data), output_folder(spark, out), jobs, asked)
 
 
 def forecast_json_export(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:

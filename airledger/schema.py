@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -18,6 +20,9 @@ BANDS = ("Good", "Normal", "Bad", "Very bad")
 # Models that are judged on later data learn from the time before this date by default.
 TRAINING_CUTOFF = "2023-01-01"
 
+# How the feeds write their times, unless the caller names other formats.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 SERIES = ("station_code", "item_name")
 INSTRUMENT = ("station_code", "item_code")
 MOMENT = ("station_code", "ts")
@@ -46,6 +51,11 @@ class Layout:
     name: str
     order: str
     fields: tuple[Field, ...]
+    time_formats: tuple[str, ...] = dataclasses.field(default=(TIME_FORMAT,), compare=False)
+
+    def with_time_formats(self, formats: Sequence[str]) -> Layout:
+        """The same input, with times that are written in any of these formats."""
+        return dataclasses.replace(self, time_formats=tuple(formats))
 
     @property
     def ddl(self) -> str:
@@ -86,8 +96,14 @@ CSV_UPLOADS = Layout(
         Field("Content", "content", "text", required=True),
     ),
 )
+SAMPLER_READINGS = Layout(
+    "sampler_readings",
+    "ingest_seq",
+    (_TIME, _STATION, _ITEM_NAME, Field("Value", "value", "number", required=True), _STATUS),
+)
 
+_REQUESTS = (FORECAST_REQUESTS, FAULT_REQUESTS)
 LAYOUTS = {
     layout.name: layout
-    for layout in (*FEEDS, POLLUTANT_FILE, FORECAST_REQUESTS, FAULT_REQUESTS, CSV_UPLOADS)
+    for layout in (*FEEDS, POLLUTANT_FILE, *_REQUESTS, CSV_UPLOADS, SAMPLER_READINGS)
 }

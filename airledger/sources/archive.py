@@ -2,78 +2,64 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airledger.distributed.frames import broadcast_if_small, materialize
-from airledger.sources.files import Folder
+from airledger.functions.clock import day_of
+from airledger.sources.tables import Batch, Table
 
-
-def dated(rows: DataFrame) -> DataFrame:
-    """Add ``month_start``, by which readers skip folders, and ``day``, by which they skip pages."""
-    return rows.selectExpr("*", "date(ts) AS day", "trunc(date(ts), 'month') AS month_start")
+# Up to so many stations are named in a scan's filter. Of more, it gets only the range.
+_NAMED_STATIONS = 1_000
 
 
 class StationDays:
-    """A set of ``station_code`` and ``day`` pairs. Only the distinct dates leave the cluster."""
+    """The stations and days of some rows. Only the dates and a few stations leave the cluster."""
 
     def __init__(self, rows: DataFrame):
-        keys = materialize(rows.select("station_code", "day").distinct())
-        counts = keys.groupBy("day").count().collect()
-        self._keys = broadcast_if_small(keys, sum(count for _, count in counts))
-        self._days = sorted(day for day, _ in counts)
-        self.months = sorted({day.replace(day=1) for day in self._days})
+        keys = materialize(rows.select("station_code", day_of("ts").alias("day")).distinct())
+        days, n_keys, lowest, highest = keys.selectExpr(
+            "collect_set(string(day))", "count(*)", "min(station_code)", "max(station_code)"
+        ).first()
+        named = keys.select("station_code").distinct().head(_NAMED_STATIONS + 1)
+        self.days = frozenset(days)
+        self._keys = broadcast_if_small(keys, n_keys)
+        self.station_filter: Column = F.col("station_code").between(lowest, highest)
+        if 0 < len(named) <= _NAMED_STATIONS:
+            listed = ", ".join(f"{station}L" for (station,) in named)
+            self.station_filter = F.expr(f"station_code IN ({listed})")
 
     def select(self, stored: DataFrame) -> DataFrame:
-        """The rows of these station-days, among rows that were stored `dated`."""
-        for column, dates in (("month_start", self.months), ("day", self._days)):
-            listed = ", ".join(f"DATE '{day}'" for day in dates)
-            stored = stored.where(f"{column} IN ({listed})" if dates else F.lit(False))
-        wanted = stored.join(self._keys, ["station_code", "day"], "left_semi")
-        return wanted.drop("day", "month_start")
+        """The rows of these station-days, among rows with a ``station_code`` and a ``day``."""
+        wanted = stored.where(self.station_filter).join(self._keys, ["station_code", "day"], "semi")
+        return wanted.select(*stored.columns)
 
 
 class Archive:
-    """Rows with a station and a time, as plain Parquet in ``month_start=M/load=L``.
-
-    A load that is retried appends its rows again, so readers must not count repeats. Reading
-    lists only the months that are asked for.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = StructType(list(schema)).add("day", "date").add("month_start", "date")
+    """Rows with a station and a time, in a table with a folder per day and sorted by station."""
 
-    def _months(self) -> list[date]:
-        names = self._folder.names("month_start=*")
-        return [date.fromisoformat(name.split("=")[1]) for name in names]
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, partition_by=["day"], sort_by=["station_code"])
 
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        paths = [self._folder.locate(name) for name in names]
-        options = {"basePath": self._folder.path} if paths else {}
-        return self._spark.read.schema(self._schema).options(**options).parquet(*paths).drop("load")
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add the rows, and return them as stored. A batch that is offered again adds nothing."""
+        dated = rows.withColumn("day", day_of("ts")).hint("rebalance", "day")
+        return self.table.add(dated, batch).read_newest().drop("day")
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored, with their ``day``."""
-        load = f"load-{uuid.uuid4().hex}"
-        writer = dated(rows).withColumn("load", F.lit(load)).write.mode("append")
-        writer.partitionBy("month_start", "load").parquet(self._folder.path)
-        return self._read(self._folder.names(f"month_start=*/load={load}"))
+    def append_unseen(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Like `append`, for distinct rows of which the archive may already have a repeat."""
+        if self.table.exists() and not self.table.has_batch(batch):
+            content = F.struct(*rows.drop("ingest_seq").columns)
+            seen = self.read(StationDays(rows)).select(content.alias("seen"))
+            rows = rows.join(seen, content == F.col("seen"), "anti")
+        return self.append(rows, batch)
 
     def read(self, station_days: StationDays) -> DataFrame:
         """Everything on record for some station-days."""
-        months = sorted(set(station_days.months).intersection(self._months()))
-        return station_days.select(self._read(f"month_start={month}" for month in months))
+        return station_days.select(self.table.read(station_days.days.__contains__)).drop("day")
 
-    def read_days(self, first: date, last: date) -> DataFrame:
+    def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """Everything on record from one day to another."""
-        months = [month for month in self._months() if first.replace(day=1) <= month <= last]
-        stored = self._read(f"month_start={month}" for month in months)
-        wanted = stored.where(f"day >= DATE '{first}' AND day <= DATE '{last}'")
-        return wanted.drop("day", "month_start")
+        return self.table.read(lambda day: str(first) <= day <= str(last)).drop("day")

@@ -2,95 +2,138 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, fence
+from airledger.distributed.frames import broadcast_if_small, fence, materialize
 from airledger.distributed.ordering import numbered
 from airledger.errors import InputError
-from airledger.functions.csv_text import header_names, position_of
+from airledger.functions import csv_text
 from airledger.schema import Field, Layout
+from airledger.sources.files import Folder
+from airledger.sources.tables import Table
 
-# A row's place in the feed is one bigint: the place of its file split, then its place in its task.
-_SPLIT_PLACES = 2**32
-_ROW_PLACES = 2**31
+# A row's place in the feed is one bigint: the number of its split, then its place in its task.
+_ROW_PLACES = 2**33
 
+_SPLIT = ["file", "split"]
 
-def _headers(lines: DataFrame, marker: str) -> DataFrame:
-    """``file``, ``names`` and ``file_no`` of each file, numbered in the order of their paths.
+_log = logging.getLogger(__name__)
 
-    ``names`` is empty unless the first line that is not blank holds ``marker``. Keying on the
-    marked lines keeps all the others out of the aggregate's memory.
-    """
-    line = F.col("value")
-    candidates = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^ \t]"))
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.when(line.contains(marker), line).alias("line"),
-            F.monotonically_increasing_id().alias("place"),
-        )
-        .groupBy("file", "line")
-        .agg(F.min("place").alias("place"))
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that are not blank, with their ``cells``. Those are null if a quote is astray."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        f"monotonically_increasing_id() % {_ROW_PLACES} AS place",
+        "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line",
     )
-    first = candidates.groupBy("file").agg(F.min_by("line", "place").alias("line"))
-    names = F.coalesce(header_names(F.col("line")), F.array())
-    return numbered(first.select("file", names.alias("names")), ["file"], "file_no")
+    line = F.col("line")
+    cells = F.when(~csv_text.is_badly_quoted(line), csv_text.cells_of(line))
+    return lines.where(line.rlike(r"[^ \t]")).withColumn("cells", cells)
 
 
-def _place_in_feed(n_files: int) -> Column:
-    """A number that rises from row to row, through each file and from file to file."""
-    per_file = _SPLIT_PLACES // n_files
-    split = F.expr(f"(file_no - 1) * {per_file} + floor(split_share * {per_file})")
-    return split * _ROW_PLACES + F.col("place_in_task") % _ROW_PLACES
+def _survey(lines: DataFrame, marker: str) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``header``, its ``names`` and whether it ``is_sound``; and the numbered splits.
+
+    ``names`` is empty unless the file's first line holds ``marker``. Keying on the marked lines
+    keeps all the others out of the aggregate's memory.
+    """
+    marked = F.when(F.col("line").contains(marker), F.col("line")).alias("header")
+    groups = materialize(
+        lines.groupBy(*_SPLIT, marked).agg(
+            F.min("place").alias("place"),
+            F.max(F.array_size("cells")).alias("width"),
+            F.every(F.isnotnull("cells")).alias("well_quoted"),
+        )
+    )
+    files = groups.groupBy("file").agg(
+        F.expr("min_by(header, (split, place)) AS header"),
+        F.max("width").alias("width"),
+        F.every("well_quoted").alias("well_quoted"),
+    )
+    files = files.withColumn("names", F.coalesce(csv_text.header_names(F.col("header")), F.array()))
+    files = files.withColumn("is_sound", F.expr("well_quoted AND width <= size(names)"))
+    return materialize(files), numbered(groups.select(*_SPLIT).distinct(), _SPLIT, "split_no")
 
 
 def _other_cells(known: Sequence[str]) -> Column:
     """The filled cells of unknown columns as one JSON text, whatever their order in the file."""
     named = F.zip_with(
-        "names", "cells", lambda name, cell: F.struct(name.alias("name"), cell.alias("cell"))
+        "names",
+        "cells",
+        lambda name, cell: F.struct(name.alias("name"), csv_text.unquote(cell).alias("cell")),
     )
     others = F.filter(named, lambda pair: pair["cell"].isNotNull() & ~pair["name"].isin(*known))
     return F.to_json(F.sort_array(others))
 
 
 def read_csv_feed(
-    spark: SparkSession, path: str, layout: Layout, required: Sequence[Field]
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    required: Sequence[Field],
+    quarantine: str | None = None,
 ) -> DataFrame:
     """A CSV file, or a folder of them, with the layout's delivered columns as text.
 
-    Files may order their columns differently and lack optional ones. Large files are split
-    among tasks, and the layout's order column still follows the order of the lines. Unknown
-    columns are kept in ``other_cells``, since rows that differ there are not repeats.
+    Files may order their columns differently, lack optional ones and repeat their header. Large
+    files are split among tasks, and the layout's order column still follows the order of the
+    lines. Unknown columns are kept in ``other_cells``, since rows that differ there are not repeats.
+
+    The cells of a line with a stray quote, or with more of them than its header, cannot be told
+    apart. Such lines are stored in the table ``quarantine``, or raise `InputError` without one.
     """
     known = [field.header for field in layout.fields]
     needed = [field.header for field in required]
-    headers = _headers(spark.read.text(path), needed[0])
+    files, splits = _survey(_lines(spark, path), needed[0])
     lacking = F.array_except(F.lit(needed), "names")
-    n_files, width, has_others, flawed = headers.select(
+    n_files, has_others, flawed, unsound = files.select(
         F.count("*"),
-        F.max(F.size("names")),
         F.max(F.size(F.array_except("names", F.lit(known))) > 0),
         F.min(F.when(F.size(lacking) > 0, F.struct("file", lacking.alias("lacking")))),
+        F.expr("min(if(is_sound, NULL, file))"),
     ).first()
     if not n_files:
         raise InputError(f"{path} holds no CSV header")
     if flawed:
         raise InputError(f"{flawed.file} lacks the columns {', '.join(flawed.lacking)}")
-
-    cells = [f"cell_{index}" for index in range(width)]
-    by_position = ", ".join(f"{cell} string" for cell in cells)
-    lines = spark.read.csv(path, schema=by_position, header=True, escape='"').selectExpr(
-        f"array({', '.join(cells)}) AS cells",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start / _metadata.file_size AS split_share",
-        "monotonically_increasing_id() AS place_in_task",
-    )
-    positions = {field.column: position_of("names", field.header) for field in layout.fields}
-    bound = lines.join(broadcast_if_small(headers.withColumns(positions), n_files), "file")
-    columns = [F.get("cells", F.col(column)).alias(column) for column in positions]
-    if has_others:
-        columns.append(_other_cells(known).alias("other_cells"))
-    return fence(bound.select(_place_in_feed(n_files).alias(layout.order), *columns))
+    if unsound and not quarantine:
+        raise InputError(f"{unsound} has malformed lines; name a quarantine to set them aside")
+
+    positions = {f.column: csv_text.position_of("names", f.header) for f in layout.fields}
+    bindings = materialize(splits.join(files.withColumns(positions), "file"))
+    lines = _lines(spark, path).join(broadcast_if_small(bindings), _SPLIT).where("line != header")
+    lines = lines.withColumn(layout.order, F.col("split_no") * _ROW_PLACES + F.col("place"))
+    fits = F.expr("nvl(array_size(cells) <= size(names), false)")
+    if quarantine:
+        reason = F.expr("if(cells IS NULL, 'bad_quoting', 'long_line') AS reason")
+        malformed = lines.where(~fits if unsound else F.lit(False))
+        Table(spark, quarantine).replace(malformed.select(layout.order, "file", reason, "line"))
+    if unsound:
+        _log.warning("Malformed lines of %s were set aside in %s", layout.name, quarantine)
+    others = [_other_cells(known).alias("other_cells")] if has_others else []
+    cells = [csv_text.unquote(F.get("cells", F.col(name))).alias(name) for name in positions]
+    return fence(lines.where(fits).select(layout.order, *cells, *others))
+
+
+def write_csv_feed(raw: DataFrame, layout: Layout, folder: str, name: str) -> None:
+    """Export delivered rows as a new folder of CSV files with headers, which appears whole.
+
+    A cell cannot hold a line end, so each carriage return or line feed in one becomes ``?``.
+    """
+    cells = (F.translate(f.column, "\r\n", "??").alias(f.header) for f in layout.fields)
+    output = Folder(raw.sparkSession, folder)
+    with output.draft() as draft:
+        raw.select(*cells).write.csv(
+            output.locate(draft),
+            header=True,
+            escape='"',
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+        output.move(draft, name)

@@ -1,7 +1,7 @@
 """The published JSON documents, ``{"target": {key: value, ...}}``.
 
-A document is one file with one entry per line. Tasks render the lines and parse them again, so
-no process holds more than one entry.
+A document is one file with one entry per line. Tasks render it in fragments, so no process holds
+a whole entry while it is written.
 """
 
 from __future__ import annotations
@@ -11,32 +11,33 @@ from pyspark.sql import functions as F
 
 from airledger.sources.files import Folder
 
-_OPENING = '{"target": {\n'
+_OPENING = '{"target": {'
 _INDENT = "  "
-_SEPARATOR = ",\n"
 _CLOSING = "\n}}\n"
 
 
-def entry(key: Column, value: Column) -> Column:
-    """The JSON text ``"key": value`` of one entry. A null value is kept."""
-    text = F.to_json(F.create_map(key, value))
+def members(mapping: Column) -> Column:
+    """The JSON text of a map without its braces. Null values are kept."""
+    text = F.to_json(mapping)
     return F.substr(text, F.lit(2), F.length(text) - 2)
 
 
-def write_document(entries: DataFrame, folder: str, name: str) -> None:
-    """Publish the column ``entry`` as a document, in place of any earlier one of that name.
+def start_of_entry(is_first: Column) -> Column:
+    """What comes before an entry's key."""
+    return F.when(is_first, f"\n{_INDENT}").otherwise(f",\n{_INDENT}")
 
-    Tasks write their lines as parts, which the file system then joins into one file.
+
+def write_document(fragments: DataFrame, folder: str, name: str) -> None:
+    """Publish one sorted column of text as a document, in place of any earlier one of that name.
+
+    Tasks write their fragments, with spaces between, as parts that are then joined into one file.
     """
-    output = Folder(entries.sparkSession, folder)
+    output = Folder(fragments.sparkSession, folder)
     with output.draft() as draft:
-        lines = entries.select(F.concat(F.lit(_INDENT), "entry"))
-        lines.write.text(output.locate(draft), compression="none", lineSep=_SEPARATOR)
-        pieces = Folder(entries.sparkSession, output.locate(draft))
+        fragments.write.text(output.locate(draft), compression="none", lineSep=" ")
+        pieces = Folder(fragments.sparkSession, output.locate(draft))
         parts = [part for part in pieces.names("part-*") if pieces.size(part)]
-        if parts:
-            pieces.copy_start(parts[-1], "last", pieces.size(parts[-1]) - len(_SEPARATOR))
-            parts[-1] = "last"
+        parts.sort(key=lambda part: int(part.split("-")[1]))
         pieces.write_text("opening", _OPENING)
         pieces.write_text("closing", _CLOSING)
         pieces.concatenate(["opening", *parts, "closing"], name)
@@ -49,6 +50,6 @@ def read_document(spark: SparkSession, path: str, value_type: str = "string") ->
     A value that does not fit ``value_type`` is an error. As ``string`` it stays JSON text.
     """
     line = F.col("value")
-    text = F.concat(F.lit("{"), F.rtrim(line, F.lit(",")), F.lit("}"))
+    text = F.concat(F.lit("{"), F.rtrim(line, F.lit(", ")), F.lit("}"))
     parsed = F.from_json(text, f"map<string, {value_type}>", {"mode": "FAILFAST"})
     return spark.read.text(path).where(line.startswith(_INDENT)).select(F.explode(parsed))

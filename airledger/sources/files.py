@@ -75,14 +75,9 @@ class Folder:
                 sink.write(bytearray(text.encode()))
             self.publish(draft, name)
 
-    def _copy_into(self, sink: JavaObject, name: str, n_bytes: int = -1) -> None:
+    def _copy_into(self, sink: JavaObject, name: str) -> None:
         with closing(self._files.open(self._at(name))) as source:
-            self._java("org.apache.commons.io.IOUtils").copyLarge(source, sink, 0, n_bytes)
-
-    def copy_start(self, name: str, new_name: str, n_bytes: int) -> None:
-        """Make a new file of the first bytes of another."""
-        with closing(self._files.create(self._at(new_name), False)) as sink:
-            self._copy_into(sink, name, n_bytes)
+            self._java("org.apache.commons.io.IOUtils").copyLarge(source, sink)
 
     def concatenate(self, parts: Sequence[str], new_name: str) -> None:
         """Make a new file of parts that lie beside it, and may be used up in doing so.

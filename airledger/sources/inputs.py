@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.functions.cells import read_code, read_field
-from airledger.schema import INSTRUMENT_LOG, LAYOUTS, NORMAL, Field, Layout
+from airledger.schema import INSTRUMENT_LOG, LAYOUTS, NORMAL, TIME_FORMAT, Field, Layout
 from airledger.session import task_slots
 from airledger.sources.csv_feeds import read_csv_feed
 from airledger.sources.files import Folder
+from airledger.sources.tables import Table
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -27,14 +28,30 @@ class Inputs:
     """Where the inputs are: in one folder under their own names, or each at a given path.
 
     In the folder, ``measurements`` is looked for as ``measurements.parquet``,
-    ``measurements.csv`` and ``measurements``. Each may be a file or a folder of files.
+    ``measurements.csv`` and ``measurements``. Each may be a file or a folder of files, or a
+    `Table` of rows that are already typed and clean.
+
+    Times are read in the first of the ``time_formats`` that fits. Malformed lines of CSV inputs
+    are an error, unless ``quarantine`` names a folder for them. ``upload_feed`` names the feed of
+    all files in a folder of uploads, which is otherwise told by their headers.
     """
 
-    def __init__(self, folder: str | None = None, **paths: str | None):
+    def __init__(
+        self,
+        folder: str | None = None,
+        *,
+        time_formats: Sequence[str] = (TIME_FORMAT,),
+        quarantine: str | None = None,
+        upload_feed: str | None = None,
+        **paths: str | None,
+    ):
         if unknown := sorted(paths.keys() - LAYOUTS.keys()):
             raise ValueError(f"Unknown inputs {unknown}; choose from {list(LAYOUTS)}")
         self._folder = folder
         self._paths = {name: str(path) for name, path in paths.items() if path}
+        self.time_formats = tuple(time_formats)
+        self.quarantine = quarantine
+        self.upload_feed = upload_feed
 
     def locate(self, spark: SparkSession, layout: Layout) -> str:
         """The path of one input. Raises `InputError` if there is nothing."""
@@ -61,8 +78,18 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.lower().endswith(_CSV_SUFFIXES) or Folder(spark, path).holds(pattern)
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A hash of the names, sizes and modification times of all files under the paths."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    mixed = "bit_xor(xxhash64(path, length, modificationTime))"
+    return files.selectExpr(f"hex(nvl({mixed}, 0))").first()[0]
+
+
 def _read_table(spark: SparkSession, path: str, layout: Layout, required: list[Field]) -> DataFrame:
-    table = spark.read.parquet(path)
+    if (clean := Table(spark, path)).exists():
+        table = clean.read().withColumnsRenamed({f.name: f.column for f in layout.fields})
+    else:
+        table = spark.read.parquet(path)
     stored = set(table.columns)
     needed = [layout.order, *(field.column for field in required)]
     if lacking := [column for column in needed if column not in stored]:
@@ -72,21 +99,24 @@ def _read_table(spark: SparkSession, path: str, layout: Layout, required: list[F
         cell = field.column if field.column in stored else "NULL"
         return cell if field.kind == "timestamp" else f"string({cell}) AS {field.column}"
 
-    return table.selectExpr(layout.order, *map(delivered, layout.fields))
+    return table.selectExpr(layout.order, *map(delivered, layout.fields), *stored & {"other_cells"})
 
 
 def read_raw(
-    spark: SparkSession, path: str, layout: Layout, require: Collection[str] = ()
+    spark: SparkSession, inputs: Inputs, layout: Layout, require: Collection[str] = ()
 ) -> DataFrame:
     """An input as it was delivered, from Parquet or CSV. Absent optional columns are null.
 
     Raises `InputError` if it cannot be opened or lacks a column that the layout, or the caller
     in ``require``, cannot do without.
     """
+    path = inputs.locate(spark, layout)
     required = [field for field in layout.fields if field.required or field.column in require]
-    read = read_csv_feed if is_csv(spark, path) else _read_table
     try:
-        return read(spark, path, layout, required)
+        if not is_csv(spark, path):
+            return _read_table(spark, path, layout, required)
+        quarantine = inputs.quarantine and f"{inputs.quarantine}/{layout.name}"
+        return read_csv_feed(spark, path, layout, required, quarantine)
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"Cannot read {layout.name} from {path}") from error
 
@@ -113,12 +143,13 @@ def typed(raw: DataFrame, layout: Layout) -> DataFrame:
     use are neither parsed nor read.
     """
     fields = [field for field in layout.fields if field.column in raw.columns]
+    readers = {field: read_field(field, layout.time_formats) for field in fields}
     keys = [field for field in fields if field.kind in ("time", "code")]
     names = {field.column: field.name for field in fields}
     rows = raw.selectExpr(
         *(column for column in raw.columns if column not in names),
-        *(read_field(field) for field in fields if field not in keys),
-        f"inline(array(struct({', '.join(map(read_field, keys))})))",
+        *(readers[field] for field in fields if field not in keys),
+        f"inline(array(struct({', '.join(map(readers.get, keys))})))",
     )
     return rows.selectExpr(*(names.get(column, column) for column in raw.columns))
 
@@ -132,7 +163,7 @@ def having_codes(raw: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     return raw.join(wanted, F.expr(f"{read_code(column)} = wanted"), "semi")
 
 
-def typed_faults(raw_log: DataFrame) -> DataFrame:
+def typed_faults(raw_log: DataFrame, layout: Layout = INSTRUMENT_LOG) -> DataFrame:
     """Type just the log rows with a fault status. Most others are dropped during the scan."""
     suspects = raw_log.where(f"instrument_status != '{NORMAL}'")
-    return typed(suspects, INSTRUMENT_LOG).where(f"status != {NORMAL}")
+    return typed(suspects, layout).where(f"status != {NORMAL}")

@@ -1,15 +1,17 @@
-"""Parquet tables that change by gaining folders, so that a stop never damages one.
+"""Tables of files that change by gaining folders, so that a stop never damages one.
 
-A table's rows lie in ``edition=E/batch=B``. Replacing the table starts a new edition, and
-appending or upserting adds a batch to the newest. Each folder appears whole, by one rename.
-Nothing is deleted: running readers keep their files, and old editions can expire by the
-storage's own retention rules. A table has one writer at a time.
+A table's rows lie in the folders ``edition=E/part=P`` that its description names. Every change
+writes a new folder and then swaps the description by one rename, so readers see all of it or none
+and never list the table. Nothing is deleted: running readers keep their files, and folders that
+are no longer named can be left to expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +21,26 @@ from airledger.distributed.frames import union_all
 from airledger.errors import InputError
 from airledger.sources.files import Folder
 
-_DESCRIPTION = "_table.json"
+DESCRIPTION = "_table.json"
+
+
+class Batch(NamedTuple):
+    """A change that must take effect once: who offers it, and a number that rises with each."""
+
+    writer: str
+    number: int
 
 
 class Table:
-    """A stored table. With a ``key``, a later batch's row replaces the one with the same key.
+    """A stored table. With a ``key``, a later row replaces the one with the same key.
 
-    Key columns must not be null. ``key`` and ``partition_by`` are stored with the table, so only
-    its first writer needs to know them.
+    Key columns must not be null. Files are sorted by ``sort_by``, so that filters on it skip most
+    of them. The layout is stored with the table, so only its first writer needs to know it.
     """
 
-    # Reading a keyed table merges its batches, so they are folded into one at this many.
-    compact_at = 64
+    # So many parts of one level are folded into one of the next, which rewrites each row a number
+    # of times that grows only with the logarithm of the number of batches.
+    fan_in = 16
 
     def __init__(
         self,
@@ -38,106 +48,144 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
-        stored = self._description(self._edition()) if self.exists() else {}
-        self._key = list(key or stored.get("key", ()))
-        self._partition_by = list(partition_by or stored.get("partition_by", ()))
-
-    def _numbers(self, pattern: str) -> list[int]:
-        return sorted(int(name.split("=")[-1]) for name in self._folder.names(pattern))
+        self._layout = {
+            "key": list(key),
+            "partition_by": list(partition_by),
+            "sort_by": list(sort_by),
+            "format": file_format,
+        }
 
-    def _edition(self) -> str:
-        editions = self._numbers("edition=*")
-        if not editions:
+    def _state(self) -> dict:
+        if not self.exists():
             raise InputError(f"No table has been written to {self._folder.path}")
-        return f"edition={editions[-1]}"
-
-    def _description(self, edition: str) -> dict:
-        return json.loads(self._folder.read_text(f"{edition}/{_DESCRIPTION}"))
-
-    def _batches(self) -> list[int]:
-        return self._numbers(f"{self._edition()}/batch=*") if self.exists() else []
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder.locate(name))
+        return json.loads(self._folder.read_text(DESCRIPTION))
+
+    def _free_name(self, pattern: str, start: int) -> tuple[int, str]:
+        """The first number from ``start`` on that no stopped writer has left a folder under."""
+        number = next(n for n in count(start) if not self._folder.exists(pattern.format(n)))
+        return number, pattern.format(number)
+
+    def _commit(self, state: dict, rows: DataFrame, level: int | None) -> Table:
+        """Write the rows as the part after those of ``state``, and make that the table."""
+        number, name = self._free_name(f"edition={state['edition']}/part={{}}", state["next_part"])
+        partition_by = state["partition_by"]
+        if state["sort_by"]:
+            rows = rows.sortWithinPartitions(*partition_by, *state["sort_by"])
+        with self._folder.draft() as draft:
+            writer = rows.write.partitionBy(*partition_by).option("ignoreNullFields", False)
+            writer.save(self._folder.locate(draft), state["format"])
+            self._folder.move(draft, name)
+        inside = Folder(self._spark, self._folder.locate(name))
+        partitions = inside.names(f"{partition_by[0]}=*") if partition_by else []
+        parts = [*state["parts"], {"name": name, "level": level, "partitions": partitions}]
+        state = {**state, "parts": parts, "next_part": number + 1}
+        self._folder.write_text(DESCRIPTION, json.dumps(state))
+        return self
 
-    def _stored(self, edition: str, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with ``withdrawn`` and ``batch`` after the table's columns."""
-        schema = StructType.fromJson(self._description(edition)["schema"])
-        schema = schema.add("withdrawn", "boolean").add("batch", "long")
-        path = self._folder.locate(edition)
-        reader = self._spark.read.schema(schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/batch={n}" for n in batches)).selectExpr(*schema.names)
+    def _start_edition(self, layout: dict, rows: DataFrame, writers: dict[str, int]) -> Table:
+        edition, _ = self._free_name("edition={}", self._state()["edition"] if self.exists() else 0)
+        state = {"edition": edition, "next_part": 0, "parts": [], "writers": writers}
+        return self._commit({**layout, **state, "schema": rows.schema.jsonValue()}, rows, None)
+
+    def _stored(
+        self, state: dict, parts: Sequence[dict], wanted: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """The rows of some parts, with ``withdrawn`` and ``part`` after the table's columns."""
+        schema = StructType.fromJson(state["schema"]).add("withdrawn", "boolean").add("part", "long")
+        names = [part["name"] for part in parts]
+        if wanted:
+            names = [f"{part['name']}/{name}" for part in parts for name in part["partitions"]]
+            names = [name for name in names if wanted(name.rpartition("=")[2])]
+        reader = self._spark.read.schema(schema).format(state["format"])
+        if names:
+            reader = reader.option("basePath", self._folder.locate(f"edition={state['edition']}"))
+        return reader.load([self._folder.locate(name) for name in names]).select(*schema.names)
+
+    def _folded(
+        self, state: dict, parts: Sequence[dict], wanted: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """The rows of some parts as if they were one, which keeps their withdrawals."""
+        rows = self._stored(state, parts, wanted)
+        if not state["key"]:
+            return rows.drop("part")
+        values = rows.drop(*state["key"], "part").columns
+        newest = (F.expr(f"max_by({column}, part) AS {column}") for column in values)
+        return rows.groupBy(*state["key"]).agg(*newest)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._numbers("edition=*"))
+        return self._folder.exists(DESCRIPTION)
+
+    def writers(self) -> dict[str, int]:
+        """The number of the last batch that each writer has added."""
+        return self._state()["writers"] if self.exists() else {}
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch has been applied. Batch numbers only rise."""
-        return batch <= max(self._batches(), default=-1)
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this batch has been applied."""
+        return batch is not None and batch.number <= self.writers().get(batch.writer, -1)
 
-    def replace(self, rows: DataFrame, batch: int = 0) -> Table:
+    def replace(self, rows: DataFrame) -> Table:
         """Make these rows the whole table."""
-        edition = max(self._numbers("edition=*"), default=-1) + 1
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "key": self._key,
-            "partition_by": self._partition_by,
-        }
-        with self._folder.draft() as draft:
-            self._write(rows, f"{draft}/batch={batch}")
-            self._folder.write_text(f"{draft}/{_DESCRIPTION}", json.dumps(description))
-            self._folder.move(draft, f"edition={edition}")
-        return self
+        return self._start_edition(self._layout, rows, {})
 
     def add(
-        self, rows: DataFrame, batch: int | None = None, withdraw: DataFrame | None = None
+        self, rows: DataFrame, batch: Batch | None = None, withdraw: DataFrame | None = None
     ) -> Table:
         """Append the rows, or upsert them if the table has a key.
 
-        A numbered batch is applied once, however often it is offered. ``withdraw`` holds keys,
-        other than those of ``rows``, that leave the table in the same step.
+        A ``batch`` is applied once, however often it is offered. ``withdraw`` holds keys, other
+        than those of ``rows``, that leave the table in the same step.
         """
-        batches = self._batches()
-        if not batches:
-            return self.replace(rows, batch or 0)
-        batch = batches[-1] + 1 if batch is None else batch
-        if batch <= batches[-1]:
+        if self.has_batch(batch):
             return self
+        writers = self.writers() | dict([batch] if batch else [])
+        if not self.exists():
+            return self._start_edition(self._layout, rows, writers)
+        state = self._fold_full_levels()
         if withdraw is not None:
-            rows = union_all([rows, withdraw.select(*self._key, F.lit(True).alias("withdrawn"))])
-        with self._folder.draft() as draft:
-            self._write(rows, draft)
-            self._folder.move(draft, f"{self._edition()}/batch={batch}")
-        return self.compact() if self._key and len(batches) + 1 >= self.compact_at else self
-
-    def read(self) -> DataFrame:
+            rows = union_all([rows, withdraw.select(*state["key"], F.lit(True).alias("withdrawn"))])
+        return self._commit({**state, "writers": writers}, rows, 0)
+
+    def _fold_full_levels(self) -> dict:
+        while True:
+            state = self._state()
+            kept, last = state["parts"][: -self.fan_in], state["parts"][-self.fan_in :]
+            if not kept or last[0]["level"] != last[-1]["level"]:
+                return state
+            rows = self._folded(state, last).hint("rebalance", *state["partition_by"])
+            self._commit({**state, "parts": kept}, rows, last[0]["level"] + 1)
+
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The current rows. Filters on the key or the partition columns reach the files.
 
-        The first batch is usually the bulk. It only loses the keys that later ones mention,
+        ``partitions`` picks values, as text, of the first partition column. The folders of the
+        others are not even listed.
+
+        The first part is usually the bulk. It only loses the keys that later ones mention,
         which takes no shuffle while those are few.
         """
-        edition = self._edition()
-        batches = self._numbers(f"{edition}/batch=*")
-        if not self._key or len(batches) < 2:
-            return self._stored(edition, batches).drop("withdrawn", "batch")
-        bulk = self._stored(edition, batches[:1]).drop("withdrawn", "batch")
-        changes = self._stored(edition, batches[1:])
-        values = changes.drop(*self._key, "batch").columns
-        newest = changes.groupBy(*self._key).agg(
-            *(F.expr(f"max_by({column}, batch) AS {column}") for column in values)
-        )
-        parts = [bulk.join(changes, self._key, "left_anti"), newest.where("withdrawn IS NULL")]
-        return union_all(parts).selectExpr(*bulk.columns)
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch. Compaction leaves all rows under the last batch's number."""
-        stored = self._stored(self._edition(), [batch])
-        return stored.where("withdrawn IS NULL").drop("withdrawn", "batch")
+        state = self._state()
+        key, parts = state["key"], state["parts"]
+        if not key or len(parts) < 2:
+            return self._stored(state, parts, partitions).drop("withdrawn", "part")
+        bulk = self._stored(state, parts[:1], partitions).drop("withdrawn", "part")
+        unchanged = bulk.join(self._stored(state, parts[1:], partitions), key, "left_anti")
+        changed = self._folded(state, parts[1:], partitions).where("withdrawn IS NULL")
+        return union_all([unchanged, changed]).select(*bulk.columns)
+
+    def read_newest(self) -> DataFrame:
+        """The rows that were added last."""
+        state = self._state()
+        stored = self._stored(state, state["parts"][-1:])
+        return stored.where("withdrawn IS NULL").drop("withdrawn", "part")
 
     def compact(self) -> Table:
-        """Fold all batches into a new edition, which any Parquet reader can take as it is."""
-        return self.replace(self.read().hint("rebalance", *self._partition_by), self._batches()[-1])
+        """Fold all parts into a new edition, which any reader of the format can take as it is."""
+        state = self._state()
+        rows = self.read().hint("rebalance", *state["partition_by"])
+        return self._start_edition(state, rows, state["writers"])

@@ -5,36 +5,52 @@ An upload is one row with the file's whole text, because a file is accepted or r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import broadcast_if_small, fence
+from airledger.distributed.frames import broadcast_if_small, fence, staged, union_all
 from airledger.distributed.ordering import numbered
 from airledger.functions import csv_text
-from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS
+from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS, TIME_FORMAT
 from airledger.sources.inputs import typed
 
 _LAYOUTS = {"measurement": MEASUREMENTS, "instrument": INSTRUMENT_LOG}
 ACCEPTED = "accepted"
 
 
+def _without_scheme(column: str) -> Column:
+    return F.regexp_replace(column, r"^\w+:/+", "").alias("path")
+
+
 def read_upload_folder(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """The files of a folder as uploads, numbered by modification time and then by name.
 
-    Without a ``feed``, a file whose header names the instrument status is an instrument log,
-    and any other holds measurements. Spark does not list files of length zero.
+    Compressed files are unpacked. Files without a byte, and those that cannot be unpacked, have
+    no content and come last. Without a ``feed``, a file whose header names the item code or the
+    instrument status is an instrument log, and any other holds measurements.
     """
-    files = spark.read.format("binaryFile").load(path)
-    order = ["modificationTime", "path"]
-    ids = numbered(files.select(*order), order, "upload_id").select("path", "upload_id")
-    content = F.make_valid_utf8(F.col("content").cast("string"))
-    is_log = F.get(csv_text.lines_of(content), 0).contains("Instrument status")
+    files = spark.read.option("ignoreCorruptFiles", True).text(path, wholetext=True)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    files = files.select(
+        _without_scheme("_metadata.file_path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.make_valid_utf8("value").alias("content"),
+    )
+    files = staged(files)
+    listed = listed.select(_without_scheme("uri")).join(files.drop("content"), "path", "left")
+    ids = numbered(listed, [F.asc_nulls_last("modified"), "path"], "upload_id")
+    header = F.get(csv_text.lines_of(F.col("content")), 0)
+    is_log = header.contains("Instrument status") | header.contains("Item code")
     guessed = F.when(is_log, "instrument").otherwise("measurement")
-    return files.join(broadcast_if_small(ids), "path").select(
+    filled = files.drop("modified").join(broadcast_if_small(ids), "path")
+    return union_all([filled, ids.where("modified IS NULL")]).select(
         "upload_id",
         (F.lit(feed) if feed else guessed).alias("feed"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        content.alias("content"),
+        F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"),
+        "content",
     )
 
 
@@ -68,9 +84,11 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     return fence(_inspected(uploads).withColumn("n_lines", n_lines).drop("lines", "names"))
 
 
-def upload_rows(uploads: DataFrame, feed: str) -> DataFrame:
+def upload_rows(
+    uploads: DataFrame, feed: str, time_formats: Sequence[str] = (TIME_FORMAT,)
+) -> DataFrame:
     """Every data line of the feed's accepted uploads, typed, with ``upload_id`` and ``line_no``."""
-    layout = _LAYOUTS[feed]
+    layout = _LAYOUTS[feed].with_time_formats(time_formats)
     positions = {
         field.column: csv_text.position_of("names", field.header) for field in layout.fields
     }

@@ -2,6 +2,6 @@
 
 Rows come up to weeks late and may be re-sent at any time, and most of these jobs must still
 count each exactly once. No watermark could bound a state store under that rule, so their memory
-is Parquet partitioned by month, of which a batch reads only the station-days that it touches.
+is Parquet partitioned by day, of which a batch reads only the station-days that it touches.
 Spark's state store is used where the state is a fixed amount per instrument.
 """

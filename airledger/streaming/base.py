@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.schema import Layout
+from airledger.schema import TIME_FORMAT, Layout
+from airledger.sources.files import Folder
 from airledger.sources.inputs import typed
-from airledger.sources.tables import Table
+from airledger.sources.tables import Batch, Table
 
 
 class StreamJob(ABC):
@@ -37,15 +40,24 @@ class StreamJob(ABC):
         """The one stream that `apply` gets its batches from."""
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Bring the job's tables up to date with one batch."""
 
+    def _offer(self, rows: DataFrame, number: int) -> None:
+        """Numbers start again with each new query, so tables know a batch by the query's id too."""
+        query = json.loads(Folder(self.spark, self.folder).read_text("checkpoint/metadata"))
+        self.apply(rows, Batch(query["id"], number))
+
     def result(self) -> DataFrame:
         """The job's output as it stands."""
         return self.table.read()
 
     def start(
-        self, inbox: str, every: str | None = None, max_files: int | None = None
+        self,
+        inbox: str,
+        every: str | None = None,
+        max_files: int | None = None,
+        time_formats: Sequence[str] = (TIME_FORMAT,),
     ) -> StreamingQuery:
         """Follow the Parquet files that arrive anywhere under ``inbox/FEED``.
 
@@ -58,13 +70,14 @@ class StreamJob(ABC):
         streams = []
         for layout in self.feeds:
             reader = self.spark.readStream.schema(layout.ddl).options(**options)
-            streams.append(self.read_cells(reader.parquet(f"{inbox}/{layout.name}"), layout))
+            raw = reader.parquet(f"{inbox}/{layout.name}")
+            streams.append(self.read_cells(raw, layout.with_time_formats(time_formats)))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._offer)
             .start()
         )

@@ -1,117 +1,130 @@
 """Hourly bulletins on the whole network, each published once and never revised.
 
-A watermark would close the hours too, but it drops late rows unseen. This job keeps the same
-kind of mark itself, so that it can set those rows aside as corrections.
+A watermark would close the hours too, but it follows the single latest time and drops late rows
+unseen. This job's mark follows the majority of the stations, so a wrong clock cannot move it, and
+every valid reading ends up either in a bulletin or in the corrections.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from airledger.distributed.frames import cached
-from airledger.functions.clock import day_of, hour_number
+from airledger.distributed.frames import cached, staged, union_all
+from airledger.distributed.ordering import earlier_rows
+from airledger.functions.clock import at_hour, floor_hour, hour_number
+from airledger.operators import validity
+from airledger.operators.cleaning import drop_repeats, usable
 from airledger.operators.concentrations import hourly_means, network_bands
-from airledger.operators.validity import fold_mix, valid_in_mix
-from airledger.sources.archive import Archive
+from airledger.schema import NORMAL, POLLUTANTS
+from airledger.sources.archive import Archive, StationDays
 from airledger.sources.files import Folder
-from airledger.sources.tables import Table
+from airledger.sources.tables import Batch, Table
 from airledger.streaming.matching import MatchingJob
 
-_PROGRESS = "progress.json"
+# Holds the number of the first hour that is not closed, counted from the start of the calendar.
+_MARK = "first_open_hour"
 
+_CLOCK = ["is_status", "station_code"]
 
-@dataclass(frozen=True)
-class _Progress:
-    """The latest step, which publishes the hours from ``opened`` to before ``closed``.
 
-    Batch n is step 2n, which leaves a step between two batches for `HourlyBulletins.flush`.
-    Hours are counted from the start of the calendar; the clocks are each feed's latest hour.
-    """
+def _feeds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    readings = rows.where("status IS NULL").drop("item_code", "status")
+    return readings, rows.where("status IS NOT NULL").drop(*POLLUTANTS.values())
+
 
-    step: int = -1
-    opened: int = 0
-    closed: int = 0
-    clocks: Sequence[int] = (0, 0)
-    row_schema: dict | None = None
+def _day_of_hour(hour: int) -> date:
+    return date.fromordinal(1 + hour // 24)
 
 
 class HourlyBulletins(MatchingJob):
-    """Publishes an hour's quality bands once both feeds have moved ``wait_hours`` past its end.
+    """Publishes an hour's quality bands once most stations are ``wait_hours`` past its end.
 
-    Readings and normal statuses that come later go to the table `corrections`.
+    That must hold in both feeds, among the stations heard in the last ``patience`` batches.
+    A reading that becomes valid after its hour was closed goes to the table `corrections`, once.
     """
 
-    def __init__(self, lookup: DataFrame, folder: str, wait_hours: int = 3):
+    def __init__(self, lookup: DataFrame, folder: str, wait_hours: int = 3, patience: int = 24):
         super().__init__(lookup, folder)
-        self._wait_hours = wait_hours
+        self._wait_hours, self._patience = wait_hours, patience
         self._files = Folder(self.spark, folder)
-        self.table = Table(self.spark, f"{folder}/result")
+        self._archive = Archive(self.spark, f"{folder}/archive")
+        self._clocks = Table(self.spark, f"{folder}/clocks", key=_CLOCK)
+        self.table = Table(self.spark, f"{folder}/result", sort_by=["hour_ts"])
         self.corrections = Table(self.spark, f"{folder}/corrections")
 
-    def _progress(self) -> _Progress:
-        if not self._files.exists(_PROGRESS):
-            return _Progress()
-        return _Progress(**json.loads(self._files.read_text(_PROGRESS)))
-
-    def _begin(self, before: _Progress, step: int, closed: int) -> _Progress:
-        """Record which hours a step closes before it acts, so that a retry closes the same."""
-        closed = max(closed, before.closed)
-        progress = replace(before, step=step, opened=before.closed, closed=closed)
-        self._files.write_text(_PROGRESS, json.dumps(asdict(progress)))
-        return progress
-
-    def _advance(self, before: _Progress, rows: DataFrame, step: int) -> _Progress:
-        """Move each feed's clock. Rows dated in the future must not close the hours up to them."""
-        plausible = rows.where(day_of("ts") <= F.current_date() + 1)
-        hours = plausible.withColumn("hour", hour_number("ts"))
-        latest = hours.selectExpr("max(nvl2(normal, 0, hour))", "max(nvl2(normal, hour, 0))")
-        clocks = [max(clock, hour or 0) for clock, hour in zip(before.clocks, latest.first())]
-        moved = replace(before, clocks=clocks, row_schema=rows.schema.jsonValue())
-        return self._begin(moved, step, min(clocks) - self._wait_hours)
-
-    def _archive(self, progress: _Progress) -> Archive:
-        schema = StructType.fromJson(progress.row_schema)
-        return Archive(self.spark, self._files.locate("archive"), schema)
-
-    def _publish(self, progress: _Progress) -> None:
-        if self.table.has_batch(progress.step):
-            return
-        days = (date.fromordinal(1 + hour // 24) for hour in (progress.opened, progress.closed))
-        rows = self._archive(progress).read_days(*days)
-        rows = rows.where(hour_number("ts").between(progress.opened, progress.closed - 1))
-        bulletins = network_bands(hourly_means(valid_in_mix(rows)), self.lookup)
-        self.table.add(bulletins, progress.step)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        progress = self._progress()
-        if self.table.has_batch(2 * batch):
-            return
+    def prepare(self, measurements: DataFrame, log: DataFrame) -> DataFrame:
+        return union_all([usable(measurements), usable(log).where(F.col("status") == NORMAL)])
+
+    def _first_open_hour(self) -> int:
+        return int(self._files.read_text(_MARK)) if self._files.exists(_MARK) else 0
+
+    def _with_closed(self, rows: DataFrame, mark: int) -> DataFrame:
+        """Add whether a row's hour is ``closed``: before the mark, or published by a flush."""
+        rows = rows.withColumn("closed", hour_number("ts") < mark)
+        if not self.table.exists():
+            return rows
+        flushed = self.table.read().where(F.col("hour_ts") >= at_hour(F.lit(mark)))
+        flushed = flushed.select("hour_ts").distinct()
+        rows = rows.join(flushed, floor_hour("ts") == F.col("hour_ts"), "left")
+        return rows.withColumn("closed", F.expr("closed OR hour_ts IS NOT NULL")).drop("hour_ts")
+
+    def _correct(self, added: DataFrame, mark: int, batch: Batch) -> None:
+        def valid(rows: DataFrame) -> DataFrame:
+            return validity.valid_pairs(*_feeds(rows), self.lookup).drop("month_start")
+
+        late = self._with_closed(added, mark).where("closed").drop("closed")
+        around = self._with_closed(self._archive.read(StationDays(late)), mark).where("closed")
+        around = staged(around.drop("closed"))
+        self.corrections.add(valid(around).subtract(valid(around.subtract(late))), batch)
+
+    def _majority_hour(self, added: DataFrame, batch: Batch) -> int:
+        """The latest hour that more than half of the stations have reached in each feed."""
+        heard = added.withColumn("is_status", F.isnotnull("status")).groupBy(*_CLOCK)
+        heard = heard.agg(F.max(hour_number("ts")).alias("hour"), F.lit(batch.number).alias("heard"))
+        if self._clocks.exists():
+            both = union_all([heard, self._clocks.read().join(heard, _CLOCK, "semi")])
+            heard = both.groupBy(*_CLOCK).agg(*(F.max(c).alias(c) for c in ("hour", "heard")))
+        clocks = self._clocks.add(heard, batch).read()
+        # The calendar bounds the rows of these windows.
+        hours = clocks.where(F.col("heard") > batch.number - self._patience)
+        hours = hours.groupBy("is_status", "hour").count().withColumn("countdown", -F.col("hour"))
+        behind, ahead = (
+            F.coalesce(F.sum("count").over(earlier_rows(["is_status"], order)), F.lit(0))
+            for order in ("hour", "countdown")
+        )
+        reached = hours.withColumn("by_most", ahead + F.col("count") > behind).where("by_most")
+        feeds = reached.groupBy("is_status").max("hour").collect()
+        return min(hour for _, hour in feeds) if len(feeds) == len(self.feeds) else 0
+
+    def _publish(self, mark: int, end: int | None, batch: Batch | None) -> None:
+        """Publish the open hours before ``end``, or all of them."""
+        last_day = date.max if end is None else _day_of_hour(end)
+        rows = self._with_closed(self._archive.read_days(_day_of_hour(mark), last_day), mark)
+        due = F.lit(True) if end is None else hour_number("ts") < end
+        readings, log = _feeds(rows.where(~F.col("closed") & due).drop("closed"))
+        moments = validity.valid_moments(readings, validity.normal_statuses(log, self.lookup))
+        self.table.add(network_bands(hourly_means(moments), self.lookup), batch)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Each step takes effect once, and the mark moves last, so a retry decides the same."""
+        mark = self._first_open_hour()
         with cached(rows):
-            if progress.step < 2 * batch:
-                # A flush may have been stopped between closing its hours and publishing them.
-                self._publish(progress)
-                progress = self._advance(progress, rows, 2 * batch)
-            late = hour_number("ts") < progress.opened
-            self.corrections.add(rows.where(late), batch)
-            self._archive(progress).append(fold_mix(rows.where(~late)))
-        self._publish(progress)
+            added = self._archive.append_unseen(drop_repeats(rows), batch)
+        self._correct(added, mark, batch)
+        end = max(mark, self._majority_hour(added, batch) - self._wait_hours)
+        self._publish(mark, end, batch)
+        self._files.write_text(_MARK, str(end))
 
     def flush(self) -> DataFrame:
         """Publish the hours that are still waiting, as at the end of a backfill, and return all.
 
-        The query must have finished its last batch and must not be running.
+        Hours without a valid reading so far stay open. The query must have finished its last
+        batch and must not be running.
         """
-        progress = self._progress()
-        if progress.step % 2 == 0:
-            if not self.table.has_batch(progress.step):
-                raise RuntimeError("Let the query finish its last batch before flushing")
-            progress = self._begin(progress, progress.step + 1, max(progress.clocks) + 1)
-        self._publish(progress)
+        if self._archive.table.writers() != self.table.writers():
+            raise RuntimeError("Let the query finish its last batch before flushing")
+        self._publish(self._first_open_hour(), None, None)
         return self.result()

@@ -11,7 +11,7 @@ from airledger.operators.lookup import with_limits
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import fold_mix, mix_feeds
 from airledger.schema import FEEDS, MOMENT, SERIES
-from airledger.sources.tables import Table
+from airledger.sources.tables import Batch, Table
 from airledger.streaming.base import StreamJob
 
 
@@ -36,7 +36,7 @@ class ValidDailyMeans(MatchingJob):
         self._days = daily_means_table(self.spark, folder)
         self.table = self._days.table
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._days.load(fold_mix(rows), batch)
 
 
@@ -67,5 +67,5 @@ class VeryBadAlerts(MatchingJob):
             )
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._days.load(fold_mix(rows), batch)

@@ -13,23 +13,11 @@ from airledger.models.forecast_errors import daily_errors
 from airledger.operators.cleaning import complete, forecast_history
 from airledger.operators.feed_quality import with_reasons
 from airledger.schema import MEASUREMENTS, SERIES, TRAINING_CUTOFF, Layout
-from airledger.sources.archive import StationDays, dated
-from airledger.sources.tables import Table
+from airledger.sources.archive import Archive, StationDays
+from airledger.sources.tables import Batch, Table
 from airledger.streaming.base import StreamJob
 
 
-def _append_unseen(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append the distinct rows that the table lacks. Only their station-days are searched."""
-    if table.has_batch(batch):
-        return
-    unseen = rows.distinct()
-    if table.exists():
-        touched = StationDays(dated(rows))
-        unseen = unseen.subtract(touched.select(table.read()).select(*rows.columns))
-    unseen = dated(unseen).withColumn("added_in", F.lit(batch).cast("bigint"))
-    table.add(unseen.sortWithinPartitions("month_start", "day"), batch)
-
-
 class CleanMeasurements(StreamJob):
     """Appends each distinct usable row once, and quarantines rows without time or station."""
 
@@ -37,7 +25,8 @@ class CleanMeasurements(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/result", partition_by=["month_start"])
+        self._archive = Archive(spark, f"{folder}/result")
+        self.table = self._archive.table
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def read_cells(self, raw: DataFrame, layout: Layout) -> DataFrame:
@@ -46,15 +35,15 @@ class CleanMeasurements(StreamJob):
     def prepare(self, measurements: DataFrame) -> DataFrame:
         return measurements.withColumn("delivered", F.expr("nvl2(reason, delivered, NULL)"))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             unusable = rows.where("reason IS NOT NULL")
             self.quarantine.add(unusable.select("ingest_seq", "delivered.*", "reason"), batch)
             usable = rows.where("reason IS NULL").drop("ingest_seq", "delivered", "reason")
-            _append_unseen(self.table, usable, batch)
+            self._archive.append_unseen(usable.distinct(), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day", "month_start", "added_in")
+        return self._archive.read_days()
 
 
 class ForecastRefresh(StreamJob):
@@ -67,25 +56,24 @@ class ForecastRefresh(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = Table(spark, f"{folder}/history", partition_by=["month_start"])
-        self._sums = Table(spark, f"{folder}/sums", key=SERIES)
+        self._history = Archive(spark, f"{folder}/history")
+        self._sums = Table(spark, f"{folder}/sums", key=SERIES, sort_by=SERIES)
         self.table = Table(spark, f"{folder}/result", key=[*SERIES, "lead_hours"])
 
     def prepare(self, measurements: DataFrame) -> DataFrame:
         return complete(measurements).drop("ingest_seq")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            _append_unseen(self._history, rows, batch)
-        added = self._history.read_batch(batch).where(F.col("added_in") == batch)
+            added = self._history.append_unseen(rows.distinct(), batch)
         sums = history_sums(added.withColumns(calendar_features()))
         if self._sums.exists():
-            earlier = self._sums.read().join(sums, list(SERIES), "left_semi")
+            earlier = self._sums.read().where(StationDays(added).station_filter)
+            earlier = earlier.join(sums, list(SERIES), "left_semi")
             totals = [F.sum(column).alias(column) for column in CALENDAR_MODEL.sum_columns]
             both = union_all([sums, earlier]).groupBy(*SERIES)
             sums = both.agg(F.max("last_ts").alias("last_ts"), *totals)
-        self._sums.add(sums.withColumn("changed_in", F.lit(batch).cast("bigint")), batch)
-        changed = self._sums.read_batch(batch).where(F.col("changed_in") == batch)
+        changed = self._sums.add(sums, batch).read_newest()
         self.table.add(next_hours(CALENDAR_MODEL.solve(changed)), batch)
 
 
@@ -114,5 +102,5 @@ class ForecastErrors(StreamJob):
     def prepare(self, measurements: DataFrame) -> DataFrame:
         return complete(measurements.where(F.col("ts") >= moment(self._cutoff)))
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._days.load(rows, batch)

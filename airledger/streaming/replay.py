@@ -8,6 +8,7 @@ from airledger.distributed.ordering import even_bounds, with_blocks
 from airledger.network import Network
 from airledger.schema import Layout
 from airledger.sources.files import Folder
+from airledger.sources.inputs import fingerprint
 from airledger.streaming.base import StreamJob
 
 
@@ -30,16 +31,18 @@ def replay(job: StreamJob, network: Network, n_deliveries: int = 3) -> DataFrame
     """Pass the network's feeds through the job, a delivery at a time, and return its result.
 
     Deliveries go to ``inbox`` in the job's folder, where live ones can follow. A replay that was
-    stopped goes on where it was.
+    stopped goes on where it was, and a feed that has changed since is delivered anew.
     """
-    folder = Folder(job.spark, job.folder)
+    folder, versions = Folder(job.spark, job.folder), {}
     for layout in job.feeds:
+        versions[layout] = f"{layout.name}/replay-{fingerprint(job.spark, [network.path(layout)])}"
         folder.create(f"inbox/{layout.name}")
-        if not folder.exists(pending := f"pending/{layout.name}"):
+        if not folder.exists(pending := f"pending/{versions[layout]}"):
             _cut_into_deliveries(network, layout, folder, pending, n_deliveries)
     for number in range(n_deliveries):
-        for layout in job.feeds:
-            if folder.exists(delivery := f"pending/{layout.name}/block={number}"):
-                folder.move(delivery, f"inbox/{layout.name}/replay-{number}")
-        job.start(folder.locate("inbox")).awaitTermination()
+        for version in versions.values():
+            if folder.exists(delivery := f"pending/{version}/block={number}"):
+                folder.move(delivery, f"inbox/{version}-{number}")
+        query = job.start(folder.locate("inbox"), time_formats=network.inputs.time_formats)
+        query.awaitTermination()
     return job.result()

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.distributed.frames import materialize, present, union_all
-from airledger.distributed.timeline import runs
-from airledger.functions.clock import HOUR, day_of, second_number
+from airledger.functions.clock import HOUR, day_of, moment, second_number
 from airledger.jobs.daily import DailyTable
 from airledger.operators.cleaning import STATUS_KEY, clean, usable
 from airledger.operators.reliability import fault_counts
@@ -16,9 +15,11 @@ from airledger.schema import ABNORMAL_DATA, INSTRUMENT, INSTRUMENT_LOG, MOMENT,
 from airledger.session import setting, task_slots
 from airledger.sources.archive import Archive, StationDays
 from airledger.sources.inputs import typed_faults
-from airledger.sources.tables import Table
+from airledger.sources.tables import Batch, Table
 from airledger.streaming.base import StreamJob
 
+_INCIDENT = ["station_code", "start_ts", "end_ts"]
+
 
 class StationFaultCounts(StreamJob):
     """Keeps the counts of distinct log rows and faults per station and day."""
@@ -37,18 +38,23 @@ class StationFaultCounts(StreamJob):
     def prepare(self, log: DataFrame) -> DataFrame:
         return usable(log)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._days.load(rows, batch)
 
 
 class CurrentStatus(StreamJob):
-    """Keeps each instrument's newest status. Its state only moves forward in measurement time."""
+    """Keeps each instrument's newest status. Its state only moves forward in measurement time.
+
+    The first start fixes the number of state stores for good, and each batch commits them all.
+    ``state_partitions`` defaults to the task slots that the application has then.
+    """
 
     feeds = (INSTRUMENT_LOG,)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        self._state_partitions = state_partitions or task_slots(spark)
         self.table = Table(spark, f"{folder}/result", key=INSTRUMENT)
 
     def prepare(self, log: DataFrame) -> DataFrame:
@@ -65,25 +71,23 @@ class CurrentStatus(StreamJob):
             *INSTRUMENT, "newest.ts", "newest.status", "last_normal_ts", "last_fault_ts"
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.has_batch(batch):
             # The state store commits a batch only if all of its rows are read.
             rows.write.format("noop").mode("append").save()
         self.table.add(rows, batch)
 
-    def start(
-        self, inbox: str, every: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        # The first start fixes one state store per shuffle partition, and each batch commits all.
-        with setting(self.spark, "spark.sql.shuffle.partitions", task_slots(self.spark)):
-            return super().start(inbox, every, max_files)
+    def start(self, inbox: str, *arguments, **options) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", self._state_partitions):
+            return super().start(inbox, *arguments, **options)
 
 
 class FaultSessions(StreamJob):
     """Keeps one row per incident: a station's faults that are at most ``max_gap`` seconds apart.
 
-    A batch's faults form spans, which merge with the stored incidents that they reach. Those
-    incidents are counted again from the archive, and the ones that they swallow are withdrawn.
+    A batch's faults form spans, which merge with the stored incidents that they reach. Their
+    figures add up, as the archive of the batch's own days tells which times are new. So a batch
+    costs the same however long an incident has lasted.
     """
 
     feeds = (INSTRUMENT_LOG,)
@@ -91,65 +95,69 @@ class FaultSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 2 * HOUR):
         super().__init__(spark, folder)
         self._max_gap = max_gap
-        self.table = Table(spark, f"{folder}/result", key=["station_code", "start_ts"])
+        self._times = Archive(spark, f"{folder}/archive")
+        # With both bounds in the key, filters on them reach every part of the table.
+        self.table = Table(spark, f"{folder}/result", key=_INCIDENT, sort_by=_INCIDENT)
 
     def read_cells(self, raw: DataFrame, layout: Layout) -> DataFrame:
-        return typed_faults(raw)
+        return typed_faults(raw, layout)
 
     def prepare(self, faults: DataFrame) -> DataFrame:
         return usable(faults).select(*STATUS_KEY, "status")
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        """The spans of every incident that has an ``is_new`` one, with the incident's bounds.
-
-        A station's spans of either kind lie over ``max_gap`` apart, so the calendar bounds them.
-        """
-        in_order = Window.partitionBy("station_code").orderBy("start_ts", "is_new")
-        reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = second_number("start_ts") - second_number(reached) > self._max_gap
-        incident = Window.partitionBy("station_code", "incident")
-        return (
-            spans.select("station_code", "start_ts", "end_ts", "is_new", opens.alias("opens"))
-            .withColumn("incident", F.count_if("opens").over(in_order))
-            .withColumns(
-                {
-                    "first_ts": F.min("start_ts").over(incident),
-                    "last_ts": F.max("end_ts").over(incident),
-                    "changed": F.max("is_new").over(incident),
-                }
-            )
-            .where("changed")
+    def _incidents(self, spans: DataFrame, *within: str) -> DataFrame:
+        """Merge a station's spans that reach each other, keeping the stored ones as ``former``."""
+        in_order = Window.partitionBy("station_code", *within).orderBy("start_ts", "end_ts")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        gap = second_number("start_ts") - second_number(F.max("end_ts").over(earlier))
+        spans = spans.withColumn("opens", gap > self._max_gap)
+        spans = spans.withColumn("incident", F.count_if("opens").over(in_order))
+        merged = spans.groupBy("station_code", *within, "incident").agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("n_times").alias("n_times"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items"),
+            F.bool_or("has_abnormal").alias("has_abnormal"),
+            F.expr("collect_list(if(is_stored, struct(start_ts, end_ts), NULL)) AS former"),
         )
+        return merged.drop(*within, "incident")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def _new_spans(self, faults: DataFrame, batch: Batch) -> DataFrame:
+        """The batch's own incidents, day by day so that no station is sorted whole."""
+        times = materialize(
+            faults.groupBy(*MOMENT).agg(
+                F.collect_set("item_code").alias("items"),
+                F.bool_or(F.col("status") == ABNORMAL_DATA).alias("has_abnormal"),
+            )
+        )
+        unseen = self._times.append_unseen(times.select(*MOMENT), batch)
+        times = times.join(unseen.withColumn("n_times", F.lit(1)), list(MOMENT), "left")
+        bounds = {"start_ts": F.col("ts"), "end_ts": F.col("ts"), "day": day_of("ts")}
+        times = times.fillna({"n_times": 0}).withColumns({**bounds, "is_stored": F.lit(False)})
+        return materialize(self._incidents(times, "day").drop("former"))
+
+    def _within_reach(self, spans: DataFrame) -> DataFrame:
+        """The stored incidents of the spans' stations that lie near the time which they cover."""
+        gap = F.expr(f"INTERVAL {self._max_gap} SECOND")
+        reach = (F.min("start_ts") - gap).cast("string"), (F.max("end_ts") + gap).cast("string")
+        first, last = map(moment, spans.select(*reach).first())
+        stations = StationDays(spans.withColumnRenamed("start_ts", "ts")).station_filter
+        near = self.table.read().where((F.col("end_ts") >= first) & (F.col("start_ts") <= last))
+        return near.where(stations).join(spans, "station_code", "semi")
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.has_batch(batch):
             return
-        archive = Archive(self.spark, f"{self.folder}/archive", rows.schema)
-        times = archive.append(rows).select(*MOMENT).distinct()
-        spans = runs(times, ["station_code"], "ts", self._max_gap).withColumn("is_new", F.lit(True))
+        new = self._new_spans(rows, batch)
+        spans = [new.withColumn("is_stored", F.lit(False))]
         if self.table.exists():
-            stations = times.select("station_code").distinct()
-            stored = self.table.read().join(stations, "station_code", "left_semi")
-            spans = union_all([spans, stored.withColumn("is_new", F.lit(False))])
-        merged = materialize(self._merge(spans))
-
-        days = merged.where("opens IS NOT FALSE").selectExpr(
-            "station_code",
-            "first_ts AS start_ts",
-            "last_ts AS end_ts",
-            "explode(sequence(date(first_ts), date(last_ts))) AS day",
-        )
-        incidents = (
-            archive.read(StationDays(days))
-            .withColumn("day", day_of("ts"))
-            .join(days, ["station_code", "day"])
-            .where("ts >= start_ts AND ts <= end_ts")
-            .groupBy("station_code", "start_ts", "end_ts")
-            .agg(
-                F.count_distinct("ts").alias("n_times"),
-                F.count_distinct("item_code").alias("n_items"),
-                F.bool_or(F.col("status") == ABNORMAL_DATA).alias("has_abnormal"),
-            )
+            spans.append(self._within_reach(new).withColumn("is_stored", F.lit(True)))
+        incidents = materialize(self._incidents(union_all(spans)))
+        outdated = F.expr("inline(array_remove(former, struct(start_ts, end_ts)))")
+        withdrawn = incidents.select("station_code", outdated)
+        self.table.add(incidents.drop("former"), batch, withdraw=withdrawn)
+
+    def result(self) -> DataFrame:
+        return self.table.read().selectExpr(
+            *_INCIDENT, "n_times", "bigint(size(items)) AS n_items", "has_abnormal"
         )
-        swallowed = merged.where("NOT is_new AND start_ts > first_ts")
-        self.table.add(incidents, batch, withdraw=swallowed)

@@ -19,12 +19,13 @@ from airledger.schema import LAYOUTS
 
 @dataclass(frozen=True)
 class Run:
-    """What a plan returned for a folder of inputs, and the physical plan of its last step."""
+    """What a plan returned for a folder of inputs, and the physical plans of its steps."""
 
     name: str
     folder: str
     rows: pa.Table
     plan: str
+    stored_steps: list[str]
 
     @property
     def frame(self) -> pd.DataFrame:

@@ -14,6 +14,7 @@ from airledger.plans import catalog
 from airledger.session import build_session
 from tests.compare import Run, physical_plan
 from tests.networks import PLAIN_POLLUTANTS, write_messy_network, write_network
+from tests.recording import PlanRecorder
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -35,15 +37,18 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class _DataSets(dict):
+    def __missing__(self, scale: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of inputs by name."""
-    delivered = os.environ["TEST_DATA_DIR"]
-    return {
-        "messy": write_messy_network(tmp_path_factory.mktemp("messy")),
-        "empty": write_network(tmp_path_factory.mktemp("empty"), pollutants=PLAIN_POLLUTANTS),
-        **{scale: f"{delivered}/{scale}" for scale in ("sf0.001", "sf0.01", "sf0.1")},
-    }
+    """Folders of inputs by name. Only the samples, such as ``sf0.01``, need ``TEST_DATA_DIR``."""
+    return _DataSets(
+        messy=write_messy_network(tmp_path_factory.mktemp("messy")),
+        empty=write_network(tmp_path_factory.mktemp("empty"), pollutants=PLAIN_POLLUTANTS),
+    )
 
 
 @pytest.fixture(scope="session")
@@ -55,14 +60,16 @@ def started_runs(
     wanted = dict.fromkeys(call.params["run"] for call in calls if "run" in call.params)
 
     def execute(name: str, dataset: str) -> Run:
+        steps = recorder.start()
         result = catalog()[name](spark, data[dataset])
-        return Run(name, data[dataset], result.toArrow(), physical_plan(result))
+        return Run(name, data[dataset], result.toArrow(), physical_plan(result), steps)
 
     # Plans make thousands of short calls to the JVM, and each waits for the interpreter again.
     sys.setswitchinterval(0.0002)
-    pool = ThreadPoolExecutor(4)
-    yield {key: pool.submit(execute, *key) for key in wanted}
-    pool.shutdown(cancel_futures=True)
+    with PlanRecorder() as recorder:
+        pool = ThreadPoolExecutor(4)
+        yield {key: pool.submit(execute, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -3,14 +3,17 @@
 import csv
 import gzip
 import random
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airledger import InputError, Inputs, Network
+from airledger import InputError, Inputs, Network, Table
 from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS
+from airledger.sources.csv_feeds import write_csv_feed
 from tests.compare import assert_same, stated
+from tests.networks import write_network
 
 
 def test_split_files_with_different_headers_keep_their_order(spark, data, tmp_path):
@@ -69,3 +72,41 @@ def test_unusable_inputs_are_named(spark, tmp_path, name, content, complaint):
     (tmp_path / name).write_text(content)
     with pytest.raises(InputError, match=complaint):
         Network(spark, str(tmp_path)).raw(MEASUREMENTS)
+
+
+def test_malformed_lines_are_an_error_or_go_to_quarantine(spark, tmp_path):
+    # Made-up lines: a decimal comma, an empty cell too many, an open quote, and a sound one.
+    cells = ["1,0,004", "2,0.5,", '3,"0.5', '4,"0.5"']
+    lines = [f"2023-01-01 00:00:00,{rest}" for rest in cells]
+    (folder := tmp_path / "measurements").mkdir()
+    (folder / "a.csv").write_text("\n".join(["Measurement date,Station code,SO2", *lines]))
+    (folder / "wider.csv").write_text("Measurement date,Station code,SO2,NO2,O3\n")
+    with pytest.raises(InputError, match="a.csv has malformed lines"):
+        Network(spark, str(tmp_path)).raw(MEASUREMENTS)
+    network = Network(spark, Inputs(str(tmp_path), quarantine=f"{tmp_path}/aside"))
+    assert_same(network.clean_measurements.select("station_code", "so2"), [(4, 0.5)])
+    aside = Table(spark, f"{tmp_path}/aside/measurements").read().select("line", "reason")
+    assert_same(aside, list(zip(lines, ["long_line", "long_line", "bad_quoting"])))
+
+
+def test_exported_cells_survive_the_round_trip(spark, tmp_path):
+    remarks = [' padded\t', 'a, "b"', '"', "back\\slash\\", "#hash", "é\x00", None]
+    rows = [(None, n, *[None] * 6, remark) for n, remark in enumerate([*remarks, "a\r\nb", ""])]
+    raw = Network(spark, write_network(tmp_path, measurements=[*rows, ()])).raw(MEASUREMENTS)
+    write_csv_feed(raw, MEASUREMENTS, str(tmp_path / "csv"), "measurements")
+    read = Network(spark, str(tmp_path / "csv")).measurements.select("station_code", "remark")
+    assert_same(read, [*enumerate([*remarks, "a??b", None]), (None, None)])
+
+
+def test_times_are_read_in_the_named_formats_only(spark, tmp_path):
+    times = {
+        " 12/03/2023 02:30\t": datetime(2023, 3, 12, 2, 30),
+        "2023-03-12T02:30:59": datetime(2023, 3, 12, 2, 30, 59),
+        "2023.03.12": datetime(2023, 3, 12),
+        **dict.fromkeys(["2023-03-12 02:30:00", "2023x03x12", "29/02/2023 00:00", "1/3/2023 02:30"]),
+        **dict.fromkeys(["12/03/2023 24:00", "12/03/1899 00:00", None]),
+    }
+    folder = write_network(tmp_path, measurements=[(text, n) for n, text in enumerate(times)])
+    formats = ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss", "yyyy.MM.dd"]
+    read = Network(spark, Inputs(folder, time_formats=formats)).measurements
+    assert_same(read.select("station_code", "ts"), list(enumerate(times.values())))

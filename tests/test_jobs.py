@@ -203,3 +203,23 @@ def test_command_line_fails_on_a_missing_input(spark, out, capsys):
 def test_command_line_lists_the_plans(capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
+
+
+def test_minute_times_need_their_format_and_are_warned_about(spark, inputs, out, caplog):
+    for name in ("measurements.csv", "instrument_log.csv"):
+        (inputs / name).write_text(FILES[name].replace(":00:00", ":00"))
+    command = ["run", "--job", "report", "--data", str(inputs), "--out", str(out)]
+    assert cli.main(command) == 0
+    assert "Every row of measurements is rejected" in caplog.text
+    assert cli.main([*command, "--time-format", "yyyy-MM-dd HH:mm"]) == 0
+    assert target(out / report.DOCUMENT) == ANSWERS
+
+
+def test_a_store_answers_other_questions_without_the_raw_feeds(spark, inputs, tmp_path, out):
+    store = str(tmp_path / "store")
+    assert cli.main(["report", store, "--out", str(out)]) == 1
+    assert cli.main(["plan", "load_store", "--data", str(inputs), "--out", store]) == 0
+    inputs.rename(tmp_path / "elsewhere")
+    asked = ["--station", "210", "--seasonal", "PM2.5", "--daily", "CO"]
+    assert cli.main(["report", store, "--out", str(out), *asked]) == 0
+    assert target(out / report.DOCUMENT) == {**ANSWERS, "Q1": 0.35, "Q2": {"3": -1.0}}

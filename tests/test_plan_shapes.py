@@ -28,7 +28,14 @@ def test_every_plan_is_described():
 
 @runs(*catalog(), on=["messy"])
 def test_no_cross_join_and_no_row_wise_python(run):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", run.plan)
+    for plan in (*run.stored_steps, run.plan):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@runs("run_all_jobs", "stored_report_job", "outage_backfill_job", on=["messy"])
+def test_whole_jobs_read_each_raw_feed_once(run):
+    scans = re.findall(r"FileScan parquet \[\S*measurement_date#", "".join(run.stored_steps))
+    assert len(scans) == 2 and "measurement_date" not in run.plan
 
 
 @runs(*sorted(catalog().keys() - {*sql.names(), *NEED_STATUSES}), on=["empty"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -108,18 +108,39 @@ def test_planted_changes_are_blamed_on_the_right_instruments(spark):
     levels[6, 50, 1] += 1.0
     # Local weather: large, slow and without a direction.
     levels[7, :, 2] += 0.3 * np.sin(days / 6)
-    valid = pd.DataFrame(np.exp(levels).reshape(-1, 6), columns=list(POLLUTANTS.values()))
-    valid["station_code"] = np.repeat(np.arange(8), 120)
-    valid["ts"] = np.tile(pd.date_range("2022-01-01", periods=120), 8)
-    columns = ", ".join(f"{column} double" for column in POLLUTANTS.values())
-    rows = 6 * list(valid.itertuples(index=False))
-    readings = frame(spark, rows, f"{columns}, station_code bigint, ts timestamp_ntz")
-
-    changes = drift.instrument_changes(readings).orderBy("station_code").collect()
-    assert len(changes) == 8 * 6
-    jump, slide = (change for change in changes if change.confirmed)
+    levels[0, 90:, 4] = -np.inf
+    start = datetime(2022, 1, 1)
+    rows = [
+        (station, list(POLLUTANTS)[item], start + timedelta(day), np.exp(level))
+        for (station, day, item), level in np.ndenumerate(levels[:, :, :5])
+    ]
+    rows += [(1, "PM2.5", start + timedelta(day), 9.0) for day in range(120)] + [(8, "CO", start, -1)]
+    columns = "station_code bigint, item_name string, ts timestamp_ntz, value double"
+
+    changes = drift.instrument_changes(frame(spark, rows, columns)).orderBy("station_code").collect()
+    assert len(changes) == 8 * 5 + 2
+    unjudged = [(*change[:2], change.finding) for change in changes if change.score is None]
+    assert unjudged == [(1, "PM2.5", "no_partner"), (8, "CO", "too_few_days")]
+    dead, jump, slide = (change for change in changes if change.confirmed)
+    assert dead[:4] == (0, "PM10", date(2022, 1, 1) + timedelta(90), "jump")
     assert jump[:4] == (2, "SO2", date(2022, 1, 1) + timedelta(70), "jump")
     assert (slide.station_code, slide.item_name, slide.kind) == (5, "CO", "drift")
     assert abs((slide.change_day - date(2022, 1, 1)).days - 39) <= 10
-    sizes = [jump.relative_change, slide.relative_change]
-    np.testing.assert_allclose(sizes, [0.5, -0.4], atol=0.05)
+    sizes = [dead.relative_change, jump.relative_change, slide.relative_change]
+    np.testing.assert_allclose(sizes, [-0.95, 0.5, -0.4], atol=0.05)
+
+
+@runs("sensor_drift_changepoints")
+def test_every_valid_series_has_a_drift_row(run):
+    series = run.stated("valid_readings")[["station_code", "item_name"]].drop_duplicates()
+    assert_same(run.rows.select(["station_code", "item_name"]), series)
+
+
+def test_good_partners_come_from_the_same_air_when_blocks_are_small(spark):
+    chance = np.random.default_rng(5)
+    means = np.tile(chance.normal(size=(6, 60)), (20, 1)) + chance.normal(0, 0.3, (120, 60))
+    rows = [(station, list(range(60)), own.tolist()) for station, own in enumerate(means)]
+    series = frame(spark, rows, "station_code bigint, days array<int>, means array<double>")
+    partners = similarity.good_partners(series, block_stations=12).toPandas()
+    assert len(partners) == 3 * 120
+    assert ((partners.station_code - partners.other_station) % 6 == 0).mean() > 0.8

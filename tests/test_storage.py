@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airledger import InputError, Table
+from airledger.jobs.predictions import write_predictions
 from airledger.plans import feeds
 from airledger.sources import documents
 from airledger.sources.files import Folder
+from airledger.sources.tables import Batch
 from tests.compare import assert_same, physical_plan, stated
 from tests.networks import frame
 
@@ -33,16 +35,36 @@ def test_later_batches_replace_and_withdraw_keys(spark, tmp_path):
 
 def test_a_numbered_batch_is_applied_once_even_after_compaction(spark, tmp_path):
     table, rows = Table(spark, tmp_path, partition_by=["key"]), frame(spark, [(1, "a")], COLUMNS)
-    table.add(rows.limit(0), 0).add(rows, 1).add(rows, 1).add(rows, 10).compact().add(rows, 10)
-    assert_same(table.read(), [(1, "a"), (1, "a")])
+    first, second, later = (Batch("stream", number) for number in (0, 1, 10))
+    table.add(rows.limit(0), first).add(rows, second).add(rows, second).add(rows, later)
+    assert_same(table.compact().add(rows, later).read(), [(1, "a"), (1, "a")])
 
 
-def test_keyed_tables_compact_themselves(spark, tmp_path):
+def test_batch_numbers_count_for_each_writer_apart(spark, tmp_path):
+    table, rows = Table(spark, tmp_path), frame(spark, [(1, "a")], COLUMNS)
+    table.add(rows).add(rows, Batch("one", 0)).add(rows, Batch("other", 0)).add(rows, Batch("one", 0))
+    assert table.read().count() == 3
+
+
+def test_small_parts_are_folded_without_rewriting_the_bulk(spark, tmp_path):
     table = Table(spark, tmp_path, key=["key"])
-    table.compact_at = 3
-    for batch in range(3):
-        table.add(frame(spark, [(0, str(batch))], COLUMNS), batch)
-    assert_same(spark.read.parquet(f"{tmp_path}/edition=1"), [(0, "2", 2)])
+    table.fan_in = 2
+    bulk = table.add(frame(spark, [(0, "first"), (1, "gone"), (2, "stays")], COLUMNS)).read()
+    table.add(bulk.limit(0), withdraw=frame(spark, [(1,)], "key int"))
+    for number in range(4):
+        table.add(frame(spark, [(0, str(number))], COLUMNS))
+    files = table.read().inputFiles()
+    assert set(bulk.inputFiles()) < set(files) and len({f.rpartition("/")[0] for f in files}) == 3
+    assert_same(table.read_newest(), [(0, "3")])
+    assert_same(table.read(), [(0, "3"), (2, "stays")])
+    table.compact()
+    assert_same(spark.read.parquet(f"{tmp_path}/edition=1"), [(0, "3", 0), (2, "stays", 0)])
+
+
+def test_a_folder_that_a_stopped_writer_left_is_passed_over(spark, tmp_path):
+    table = Table(spark, tmp_path).add(frame(spark, [(1, "a")], COLUMNS))
+    frame(spark, [(2, "never committed")], COLUMNS).write.parquet(f"{tmp_path}/edition=0/part=1")
+    assert_same(table.add(frame(spark, [(3, "c")], COLUMNS)).read(), [(1, "a"), (3, "c")])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -76,7 +98,22 @@ def test_valid_readings_are_read_by_pollutant_and_month_after_a_rerun(spark, dat
 
 
 def entries(rows):
-    return rows.select(documents.entry(F.col("key").cast("string"), F.col("value")).alias("entry"))
+    entry = documents.members(F.create_map(F.col("key").cast("string"), "value"))
+    return rows.orderBy("key").select(F.concat(documents.start_of_entry(F.col("key") == 0), entry))
+
+
+def test_a_request_of_many_years_is_written_whole_and_in_order(spark, tmp_path):
+    n_hours = 30 * 8760
+    hours = spark.range(n_hours + 2).selectExpr(
+        f"if(id < {n_hours}, 7L, id) AS station_code",
+        "timestamp_ntz '2000-01-01' + id * INTERVAL 1 HOUR AS ts",
+        "id AS value",
+    )
+    requests = frame(spark, [(-1,), (7,), (n_hours,), (n_hours + 1,)], "station_code bigint")
+    write_predictions(requests, hours.repartition(5), "value", tmp_path, "out.json")
+    written = json.loads((tmp_path / "out.json").read_text())["target"]
+    assert [len(entry) for entry in written.values()] == [0, n_hours, 1, 1]
+    assert list(written["7"].values()) == list(range(n_hours))
 
 
 @pytest.mark.parametrize("n_entries", [0, 1, 40])

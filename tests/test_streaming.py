@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from airledger import Network, Table, cli
 from airledger.models.forecast import fit_models, next_hours
 from airledger.models.forecast_errors import daily_errors
+from airledger.plans import air, streams
 from airledger.schema import FEEDS
 from airledger.streaming.base import StreamJob
 from airledger.streaming.bulletins import HourlyBulletins
@@ -20,7 +22,8 @@ from airledger.streaming.measurements import CleanMeasurements, ForecastErrors,
 from airledger.streaming.replay import replay
 from airledger.streaming.statuses import CurrentStatus, FaultSessions, StationFaultCounts
 from tests.compare import assert_same, runs, stated
-from tests.networks import HOUR, write_table
+from tests.networks import HOUR, PLAIN_POLLUTANTS, write_network, write_table
+from tests.recording import PlanRecorder
 
 MIDNIGHT = datetime(2023, 3, 12)
 
@@ -34,7 +37,7 @@ def run_roughly(job: StreamJob, source: str) -> None:
 
     def apply_and_stop(rows, batch):
         apply(rows, batch)
-        if batch in stops:
+        if batch.number in stops:
             raise RuntimeError(f"stopped after batch {stops.pop()}")
 
     job.apply = apply_and_stop
@@ -103,7 +106,7 @@ def test_frozen_models_outlast_a_restart(spark, data, tmp_path):
 def test_a_stopped_backfill_goes_on_where_it_was(spark, data, tmp_path):
     class Stopping(StationFaultCounts):
         def apply(self, rows, batch):
-            assert batch == 0, "stopped"
+            assert batch.number == 0, "stopped"
             super().apply(rows, batch)
 
     network = Network(spark, data["messy"])
@@ -141,7 +144,7 @@ def test_a_late_fault_joins_two_incidents(spark, tmp_path):
     cli.main(command)
     joined = (1, MIDNIGHT - HOUR, MIDNIGHT + 3 * HOUR, 3, 2, True)
     alone = (1, MIDNIGHT + 9 * HOUR, MIDNIGHT + 9 * HOUR, 1, 1, False)
-    assert_same(Table(spark, tmp_path / "result").read(), [joined, alone])
+    assert_same(FaultSessions(spark, tmp_path).result(), [joined, alone])
 
 
 def test_a_running_board_is_not_set_back_by_a_late_row(spark, tmp_path):
@@ -173,14 +176,68 @@ def test_bulletins_are_published_once_and_later_rows_become_corrections(spark, d
         job.start(inbox.deliver(rows, [(*row[:2], 1, 0) for row in rows])).awaitTermination()
         return job.result().selectExpr("hour(hour_ts) AS hour", "n_stations", "band")
 
-    # The last reading is dated in the next century, and must not close the hours before it.
-    first = deliver((0, 1, 0.001), (1, 1, 0.001), (4, 1, 0.004), (900_000, 1, 0.001))
+    # The clock of station 3 is two years ahead, and must not close the hours before it.
+    first = deliver((0, 1, 0.001), (1, 1, 0.001), (4, 1, 0.004), (4, 2, 0.004), (17_520, 3, 0.001))
     assert_same(first, [(0, 1, "Good")])
-    assert_same(deliver((0, 2, 0.9), (1, 2, 0.02), (5, 1, 0.9)), [(0, 1, "Good"), (1, 2, "Bad")])
-    assert job.flush().count() == job.flush().count() == 4
-    assert deliver((5, 2, 0.1)).count() == 4
-    corrected = job.corrections.read().where("normal IS NULL").select("ts", "so2")
-    assert_same(corrected, [(MIDNIGHT, 0.9), (MIDNIGHT + 5 * HOUR, 0.1)])
+    second = deliver((0, 1, 0.001), (0, 2, 0.9), (1, 2, 0.02), (5, 1, 0.9))
+    assert_same(second, [(0, 1, "Good"), (1, 2, "Bad")])
+    assert job.flush().count() == job.flush().count() == 5
+    assert deliver((5, 2, 0.1), (0, 2, 0.9), (6, 1, 0.001), (10, 1, 0.001)).count() == 6
+    corrected = job.corrections.read().select("ts", "station_code", "value")
+    assert_same(corrected, [(MIDNIGHT, 2, 0.9), (MIDNIGHT + 5 * HOUR, 2, 0.1)])
+
+
+def test_bulletins_and_corrections_add_up_to_the_valid_readings(spark, data, tmp_path):
+    job = HourlyBulletins(Network(spark, data["messy"]).lookup, tmp_path)
+    run_roughly(job, data["messy"])
+    keys = ["hour_ts", "item_name"]
+
+    def totals(readings):
+        hours = readings.assign(hour_ts=readings.ts.dt.floor("h")).groupby(keys)
+        return hours.value.agg(n_readings="size", total="sum")
+
+    bulletins = job.flush().withColumn("total", F.expr("n_readings * mean_value")).toPandas()
+    bulletins = bulletins.set_index(keys, verify_integrity=True)
+    corrections = totals(job.corrections.read().toPandas())
+    expected = totals(stated(data["messy"], "valid_readings").to_pandas())
+    missed = expected.sub(corrections, fill_value=0).sub(bulletins[expected.columns], fill_value=0)
+    assert len(corrections) and (missed.n_readings == 0).all()
+    assert missed.total[bulletins.query("n_stations == 1").index].abs().max() < 1e-9
+
+
+def small_network(folder: Path, *stations: int) -> str:
+    return write_network(
+        folder,
+        measurements=[(MIDNIGHT, station, 0.001) for station in stations],
+        instrument_log=[(MIDNIGHT, station, 1, 0) for station in stations],
+        pollutants=PLAIN_POLLUTANTS,
+    )
+
+
+def test_a_stream_loses_nothing_after_a_batch_load_or_on_changed_input(spark, tmp_path):
+    out = str(tmp_path / "out")
+    air.daily_station_means(spark, small_network(tmp_path / "batch", 1), out)
+    streams.stream_valid_daily_means(spark, small_network(tmp_path / "feeds", 2), out)
+    means = streams.stream_valid_daily_means(spark, small_network(tmp_path / "feeds", 2, 3), out)
+    assert_same(means.select("station_code", "n_readings"), [(1, 1), (2, 1), (3, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "count"), [(FaultSessions, "n_times"), (StationFaultCounts, "n_rows")]
+)
+def test_a_small_batch_reads_only_its_own_station_and_day(spark, tmp_path, job_class, count):
+    job, inbox = job_class(spark, tmp_path), Inbox(tmp_path)
+    endless = [(MIDNIGHT - hour * HOUR, station, 1, 8) for hour in range(480) for station in (1, 2)]
+    job.start(inbox.deliver(log=endless)).awaitTermination()
+    # The earlier days are corrupted on purpose, so that reading any of them would fail.
+    for file in tmp_path.glob("archive/*/*/day=*/*.parquet"):
+        if file.parent.name != f"day={MIDNIGHT.date()}":
+            file.write_text("not Parquet")
+    with PlanRecorder() as recorder:
+        plans = recorder.start()
+        job.start(inbox.deliver(log=[(MIDNIGHT + HOUR, 1, 1, 8)])).awaitTermination()
+    assert any("EqualTo(station_code,1)" in plan for plan in plans)
+    assert_same(job.result().groupBy("station_code").sum(count), [(1, 481), (2, 480)])
 
 
 @runs("stream_hourly_bulletins", on=["sf0.01"])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import os
 import re
 
 import pandas as pd
 import pyarrow.parquet as pq
 
-from airledger import Inputs, Network, Table
-from airledger.jobs import ingest
+from airledger import Inputs, Table
 from airledger.plans import feeds
 from airledger.schema import POLLUTANTS
 from tests.by_hand import as_code, as_number, as_time
@@ -119,8 +119,7 @@ def test_merge(run):
 
 def test_merging_again_changes_no_value(spark, data, tmp_path):
     once = feeds.merge_uploaded_measurements(spark, data["messy"], str(tmp_path)).toArrow()
-    uploads = Network(spark, data["messy"]).uploads
-    twice = ingest.merge_uploads(Table(spark, str(tmp_path)), uploads).read().toArrow()
+    twice = feeds.merge_uploaded_measurements(spark, data["messy"], str(tmp_path)).toArrow()
     assert_same(twice.drop_columns("action"), once.drop_columns("action"))
     assert set(twice["action"].to_pylist()) == {"kept", "unchanged"}
 
@@ -157,3 +156,41 @@ def test_very_long_quoted_cells_are_read_whole(spark, tmp_path):
     content = 'Measurement date,Station code,Remark\n,1,"' + remark.replace('"', '""') + '"'
     folder = write_network(tmp_path, csv_uploads=[("measurement", "long.csv", content)])
     assert feeds.read_measurement_csv(spark, folder).first().remark == remark
+
+
+def test_a_later_merge_keeps_the_earlier_ones(spark, tmp_path):
+    def merge(name, station, feed):
+        upload = ("measurement", "a.csv", f"{TIME},{STATION},SO2\n2023-01-01 00:00:00,{station},7")
+        rows = [("2023-01-01 00:00:00", *row) for row in feed]
+        folder = write_network(tmp_path / name, measurements=rows, csv_uploads=[upload])
+        merged = feeds.merge_uploaded_measurements(spark, folder, str(tmp_path / "out"))
+        return merged.select("station_code", "so2", "no2", "action")
+
+    merge("first", 1, feed=[(3, 0.1)])
+    assert_same(
+        merge("second", 2, feed=[(3, 0.2), (1, 5, 6)]),
+        [(1, 7.0, 6.0, "inserted"), (2, 7.0, None, "inserted"), (3, 0.2, None, "kept")],
+    )
+
+
+def test_empty_packed_and_incomplete_files_get_their_verdicts(spark, tmp_path):
+    good = f"{TIME},{STATION},CO\n2023-01-01 00:00:00,1,0.5".encode()
+    # Made-up read-outs; the last one only claims to be compressed.
+    files = {
+        "no status.csv": f"{TIME},{STATION},Item code\n2023-01-01 00:00:00,2,4".encode(),
+        "a+b.csv.gz": gzip.compress(good),
+        "nothing.csv": b"",
+        "broken.csv.gz": good,
+    }
+    (folder := tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    inputs = Inputs(csv_uploads=folder)
+    assert feeds.csv_upload_audit(spark, inputs, str(tmp_path / "out")).count() == 4
+    assert_same(
+        Table(spark, tmp_path / "out").read().select("file_name", "verdict"),
+        [("no status.csv", "missing_column"), ("nothing.csv", "empty"), ("broken.csv.gz", "empty")],
+    )
+    assert_same(feeds.read_measurement_csv(spark, inputs).select("station_code", "co"), [(1, 0.5)])
+    named = Inputs(csv_uploads=folder, upload_feed="instrument")
+    assert feeds.read_measurement_csv(spark, named).isEmpty()
