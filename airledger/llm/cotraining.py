@@ -26,7 +26,7 @@ from airledger.llm.kernels import arrays, content
 VIEWS = ("content", "metadata")
 
 _CATEGORY_BUCKETS = 32
-_PENALTY = 0.03
+_PENALTY, _PRIOR_PENALTY = 0.03, 1.0
 _NEWTON_STEPS = 25
 
 # One labelled row in so many is held out for calibration, if each class then has a few.
@@ -67,20 +67,24 @@ class _Linear:
         return F.aggregate(terms, F.lit(float(self.bias)), lambda total, term: total + term)
 
 
-def _fit(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> _Linear:
-    """Ridge-penalised logistic regression by Newton steps, halved until they lower the loss."""
+def _fit(
+    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: _Linear | None = None
+) -> _Linear:
+    """Logistic regression, drawn lightly to zero or firmly to a ``prior``, by damped Newton steps."""
     design = np.column_stack([features, np.ones(len(features))])
+    centre = np.append(prior.weights, prior.bias) if prior else np.zeros(design.shape[1])
+    penalty = _PRIOR_PENALTY if prior else _PENALTY
 
     def loss(at: np.ndarray) -> float:
-        odds = design @ at
-        return weights @ (np.logaddexp(0, odds) - targets * odds) + _PENALTY / 2 * at @ at
+        odds, distance = design @ at, at - centre
+        return weights @ (np.logaddexp(0, odds) - targets * odds) + penalty / 2 * distance @ distance
 
-    fitted = np.zeros(design.shape[1])
+    fitted = centre.copy()
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(design @ fitted / 2)) / 2
-        slope = design.T @ (weights * (chances - targets)) + _PENALTY * fitted
+        slope = design.T @ (weights * (chances - targets)) + penalty * (fitted - centre)
         scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + _PENALTY * np.eye(len(fitted)), slope)
+        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(fitted)), slope)
         if slope @ step < 1e-4:
             break
         while loss(fitted - step) > loss(fitted):
@@ -93,20 +97,27 @@ def _matrix(rows: pa.Table, view: str) -> np.ndarray:
     return arrays.flat(rows[view]).reshape(len(rows), -1)
 
 
-def _fit_held_out(odds: np.ndarray, held_out: pa.Table) -> _Linear:
-    """Platt scaling: its targets stop short of 0 and 1 by as much as few labels warrant."""
-    labels = held_out["label"].to_numpy()
-    doubt = 1 / (np.bincount(labels)[labels] + 2)
-    return _fit(odds, np.abs(labels - doubt), held_out["weight"].to_numpy())
+def _labels_and_weights(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["label"].to_numpy(), rows["weight"].to_numpy()
 
 
 def _calibrated(view: str, examples: pa.Table, held_out: pa.Table) -> _Linear:
-    labels, weights = examples["label"].to_numpy(), examples["weight"].to_numpy()
-    model = _fit(_matrix(examples, view), labels, weights)
-    scaling = _fit_held_out(model.of(_matrix(held_out, view))[:, None], held_out)
+    """A view's model after Platt scaling, whose targets stop as short of 0 and 1 as labels are few."""
+    model = _fit(_matrix(examples, view), *_labels_and_weights(examples))
+    labels, weights = _labels_and_weights(held_out)
+    targets = np.abs(labels - 1 / (np.bincount(labels)[labels] + 2))
+    scaling = _fit(model.of(_matrix(held_out, view))[:, None], targets, weights)
     return _Linear(model.weights * scaling.weights, scaling.of(np.array([model.bias])))
 
 
+def _combination(models: dict[str, _Linear], held_out: pa.Table) -> _Linear:
+    """Independent views would add up their evidence. Held-out labels correct that where needed."""
+    labels, weights = _labels_and_weights(held_out)
+    bad, good = np.bincount(labels, weights, 2) + 1
+    odds = np.column_stack([models[view].of(_matrix(held_out, view)) for view in VIEWS])
+    return _fit(odds, labels, weights, _Linear(np.ones(len(VIEWS)), np.log(bad / good)))
+
+
 def _metadata_vector(docs: DataFrame, columns: Sequence[str]) -> Column:
     """The layout, numbers on a log scale, and other values hashed into one-hot buckets."""
     size = F.octet_length(whole_text())
@@ -187,7 +198,7 @@ def _confident(
 def _weighted_like(labelled: pa.Table, taught: pa.Table, pseudo_weight: float) -> pa.Table:
     """Pseudo-labelled rows, which together never outweigh that share of their class's true ones."""
     labels = taught["label"].to_numpy()
-    true_weights = np.bincount(labelled["label"].to_numpy(), labelled["weight"].to_numpy(), 2)
+    true_weights = np.bincount(*_labels_and_weights(labelled), 2)
     weights = np.minimum(true_weights[labels] / np.bincount(labels, minlength=2)[labels], 1)
     return taught.append_column("weight", [pseudo_weight * weights]).cast(labelled.schema)
 
@@ -230,9 +241,8 @@ def score_quality(
     if len(labelled):
         unlabelled = described.where("label IS NULL AND NOT blank")
         models = _co_train(unlabelled, labelled, held_out, settings)
-        held_odds = np.column_stack([models[view].of(_matrix(held_out, view)) for view in VIEWS])
         odds = F.array(*(models[view].column(view) for view in VIEWS))
-        combined = _fit_held_out(held_odds, held_out).column("odds")
+        combined = _combination(models, held_out).column("odds")
     else:
         odds, combined = F.lit([0.0] * len(VIEWS)), F.lit(0.0)
 
