@@ -70,14 +70,14 @@ class _Linear:
 def _fit(
     features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: _Linear | None = None
 ) -> _Linear:
-    """Logistic regression, drawn lightly to zero or firmly to a ``prior``, by damped Newton steps."""
+    """Logistic regression by Newton steps, drawn lightly to zero or firmly to a ``prior``."""
     design = np.column_stack([features, np.ones(len(features))])
     centre = np.append(prior.weights, prior.bias) if prior else np.zeros(design.shape[1])
     penalty = _PRIOR_PENALTY if prior else _PENALTY
 
     def loss(at: np.ndarray) -> float:
-        odds, distance = design @ at, at - centre
-        return weights @ (np.logaddexp(0, odds) - targets * odds) + penalty / 2 * distance @ distance
+        odds, away = design @ at, at - centre
+        return weights @ (np.logaddexp(0, odds) - targets * odds) + penalty / 2 * away @ away
 
     fitted = centre.copy()
     for _ in range(_NEWTON_STEPS):
@@ -102,7 +102,7 @@ def _labels_and_weights(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _calibrated(view: str, examples: pa.Table, held_out: pa.Table) -> _Linear:
-    """A view's model after Platt scaling, whose targets stop as short of 0 and 1 as labels are few."""
+    """A view's model after Platt scaling, which claims less certainty from fewer labels."""
     model = _fit(_matrix(examples, view), *_labels_and_weights(examples))
     labels, weights = _labels_and_weights(held_out)
     targets = np.abs(labels - 1 / (np.bincount(labels)[labels] + 2))

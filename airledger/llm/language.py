@@ -101,7 +101,7 @@ def _centroids(examples: DataFrame, idf: np.ndarray, per_language: int, limit: i
 
 
 def _band_floors(bands: list) -> np.ndarray:
-    """A band with few texts takes its floor from the nearest one with many, halved per step down."""
+    """A band with few texts takes the floor of the nearest with many, halved per step down."""
     enough = min(_MIN_TEXTS_PER_BAND, max(band.n_texts for band in bands))
     known = {}
     for band in bands:

@@ -52,7 +52,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the rest."""
     cleaned = remove_repeated_spans(read_table(spark, folder, "documents"), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:

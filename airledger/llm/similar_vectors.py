@@ -47,7 +47,7 @@ class Search:
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
-    """One vector for each id that has one with a direction. Floats stay floats while they travel."""
+    """One vector for each id that has one with a direction. Floats travel as floats."""
     is_float = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     rows = vectors.select(F.col("vec_id").cast("long"), embedding).where(
@@ -92,7 +92,7 @@ def _within_crowds(placed: DataFrame) -> DataFrame:
 
 
 def _links(points: DataFrame, n_points: int, search: Search) -> DataFrame:
-    """For distinct vectors of one length: links to add to a ``node``, and an ``other`` it reaches."""
+    """For distinct vectors of one length: links of a ``node``, and an ``other`` that it reaches."""
     drawn = points.select(uniform_hash("node").alias("draw"), "embedding")
     drawn = drawn.where(F.col("draw") < 2 * search.sample_size / n_points)
     sample = drawn.orderBy("draw").limit(search.sample_size).toArrow()["embedding"]
@@ -104,9 +104,8 @@ def _links(points: DataFrame, n_points: int, search: Search) -> DataFrame:
         search.leaf_size,
         search.seed,
     )
-    placed = staged(
-        points.mapInArrow(index.place, f"{points.schema.toDDL()}, crowd bigint, leaves array<bigint>")
-    )
+    columns = f"{points.schema.toDDL()}, crowd bigint, leaves array<bigint>"
+    placed = staged(points.mapInArrow(index.place, columns))
     tile = ["leaf", "low", "high"]
     tiles = _tiles(placed, search.leaf_size).repartition(shuffle_width(points.sparkSession), *tile)
     compared = tiles.groupBy(*tile).applyInArrow(lambda rows: index.compare(rows), _LINKS)
@@ -124,10 +123,11 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
     the lowest id that links lead to, and ``kept``, whether that is its own.
     """
     rows = _comparable(vectors)
-    points = rows.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = staged(points)
+    equal = rows.groupBy("embedding")
+    points = staged(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    by_length = points.groupBy(F.size("embedding")).count()
     links = [points.selectExpr("node", "copies - 1 AS n_links", "node AS other")]
-    for length, n_points in points.groupBy(F.size("embedding")).count().where("count > 1").collect():
+    for length, n_points in by_length.where("count > 1").collect():
         links.append(_links(points.where(F.size("embedding") == length), n_points, search))
     links = staged(union_all(links))
     nodes = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))

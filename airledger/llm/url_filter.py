@@ -103,7 +103,7 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = urls.select("host", "path", F.explode(F.sequence(F.lit(1), n_labels)).alias("n"))
     domains = domains.selectExpr("host", "path", "substring_index(host, '.', -n) AS domain")
     fitting = join_summary(domains, broadcast_if_small(rules, n_rules), ["domain"])
-    fitting = fitting.where("startswith(path, prefix)").withColumn("rule", F.expr("domain || prefix"))
+    fitting = fitting.where("startswith(path, prefix)").selectExpr("*", "domain || prefix AS rule")
     best = fitting.groupBy("host", "path").agg(F.expr("max((length(rule), allows, rule)) AS best"))
     return best.selectExpr(
         "host", "path", "best.rule", f"if(best.allows, '{ALLOW}', '{BLOCK}') AS action"

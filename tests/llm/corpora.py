@@ -33,7 +33,8 @@ def words_of(text: str | None) -> list[str]:
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, null and repeated ids, and a repeated row."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "naïve\u00a0café 語 🙂\x00\x1f", prose("long", 200_000)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "naïve\u00a0café 語 🙂\x00\x1f"]
+    texts.append(prose("long", 200_000))
     twice, shared_id = (first_id + 50, prose("twice", 60)), first_id + 51
     return [
         *enumerate(texts, first_id),

@@ -38,7 +38,11 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
 
 @pytest.mark.parametrize(
     "labels",
-    [[], [(9003, 1)], [(9003, 0), (9050, 1), (9050, 1), (9004, 0), (9004, 1), (None, 1), (1, None)]],
+    [
+        [],
+        [(9003, 1)],
+        [(9003, 0), (9050, 1), (9050, 1), (9004, 0), (9004, 1), (None, 1), (1, None)],
+    ],
 )
 def test_odd_rows_and_labels(spark, labels):
     sizes = [None, float("nan"), -3.0, float("inf")]

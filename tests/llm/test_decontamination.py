@@ -9,7 +9,13 @@ STORY = (
     "{} walks {} {} to the market and buys {} baskets of plums. {} then meets {}, who has carried "
     "{} baskets for {} {}. How many baskets do {} and {} have together?"
 )
-ITEM = STORY.format("Maya", 3, "km", 7, "Maya", "Omar", 12, 2, "km", "Maya", "Omar")
+
+
+def story(slots):
+    return STORY.format(*slots.split("|"))
+
+
+ITEM = story("Maya|3|km|7|Maya|Omar|12|2|km|Maya|Omar")
 LONG_ITEM = prose("long item", 70)
 SHORT_ITEM = "Which ocean lies west of Peru?"
 
@@ -19,14 +25,14 @@ BENCHMARK = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, SHORT_ITEM), (4, "Yes."),
 LEAKS = [
     (ITEM, 1, False),
     (ITEM.upper().replace(" ", "\n").replace(",", " —"), 1, False),
-    (STORY.format("Li", "4.5", "miles", "nine", "Li", "Ann", "1,200", 1, "mile", "Li", "Ann"), 1, True),
-    (STORY.format("Jo Ann", 8, "m", "twenty-one", "Jo Ann", "Éva", 8, 6, "m", "Jo Ann", "Éva"), 1, True),
+    (story("Li|4.5|miles|nine|Li|Ann|1,200|1|mile|Li|Ann"), 1, True),
+    (story("Jo Ann|8|m|twenty-one|Jo Ann|Éva|8|6|m|Jo Ann|Éva"), 1, True),
     (" ".join(LONG_ITEM.split()[20:40]), 2, False),
     (SHORT_ITEM, 3, False),
 ]
 CLEAN = [
-    STORY.format("Li", 4, "km", 9, "Sam", "Ann", 5, 1, "hours", "Ivo", "Uma"),
-    STORY.format("Li", 4, "km", 9, "Li", "Li", 5, 1, "km", "Li", "Li"),
+    story("Li|4|km|9|Sam|Ann|5|1|hours|Ivo|Uma"),
+    story("Li|4|km|9|Li|Li|5|1|km|Li|Li"),
     "Maya walks 3 km to the market and back. Yes.",
     " ".join(LONG_ITEM.split()[20:30]),
     " ".join(reversed(LONG_ITEM.split())),

@@ -45,7 +45,8 @@ def test_sequences_hold_every_document_exactly(spark, tokenizer):
     rows = [(n, prose(n, n)) for n in range(150)] + [(150, "a" + " a" * 126)] + odd_rows()
     pieces = packing.cut_into_pieces(documents(spark, rows), queries.tokenizer_file(), 1, 128)
     placed = packing.place_pieces(with_clashing_columns(pieces), 128)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 7, 128).collect()}
+    assembled = packing.assemble_sequences(placed, pad_id=7, max_length=128)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     assert sorted(sequences) == list(range(len(sequences)))
     for row in sequences.values():
         n_padding = 0 if row.n_tokens.bit_count() == 1 else 128 - row.n_tokens

@@ -14,7 +14,7 @@ def by_brute_force(rows, window):
     windows = [[tuple(w[at : at + window]) for at in range(len(w) - window + 1)] for w in texts]
     counts = Counter(one for own in windows for one in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
-        gone = {at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)}
+        gone = {at + n for at, one in enumerate(own) if counts[one] > 1 for n in range(window)}
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
         yield doc_id, len(words), len(gone), frozenset(gone), kept
 
