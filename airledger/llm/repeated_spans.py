@@ -36,7 +36,7 @@ def _sole_place() -> list[Column]:
     return [row.alias("row"), F.min("start").alias("start")]
 
 
-def _survey(docs: DataFrame, window: int, bucket_rows: int) -> tuple[DataFrame, np.ndarray]:
+def _bucket_census(docs: DataFrame, window: int, bucket_rows: int) -> tuple[DataFrame, np.ndarray]:
     """The super-k-mers that would be alone in their bucket, and the overfull buckets.
 
     The first are most of a corpus. Their windows are unique, so their words need not travel.
@@ -86,7 +86,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, bucket_rows: int =
     if window < 1:
         raise ValueError("A window needs at least one word")
     docs = keyed_texts(docs)
-    alone, hot = _survey(docs, window, bucket_rows)
+    alone, hot = _bucket_census(docs, window, bucket_rows)
     docs = docs.join(_per_document(alone, "unique"), "row", "left")
     counted = _per_document(_count_in_buckets(docs, window, hot), "counted")
     judged = docs.join(counted, "row", "left").selectExpr(
