@@ -31,10 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet: slower to start, but smaller and faster for many rows."""
+    """Like `materialize`, as Parquet: slower to start, but smaller and faster for many rows.
+
+    The copy gets a new folder of its own, which is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = output_folder(spark)
     rows.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -86,8 +86,8 @@ def with_earlier_max(
     rows = present(rows, *block).repartition(*block)
     peaks = rows.groupBy(*block).agg(F.max(value).alias(value), F.min(order).alias(order))
     if depth > 1:
-        inner = f"block_{depth}"
-        peaks = peaks.withColumns({inner: F.col("block"), "block": F.shiftright("block", BLOCK_BITS)})
+        inner, outer = f"block_{depth}", F.shiftright("block", BLOCK_BITS)
+        peaks = peaks.withColumns({inner: F.col("block"), "block": outer})
         peaks = with_earlier_max(peaks, keys, order, value, name, depth - 1)
         carried = peaks.select(*keys, F.col(inner).alias("block"), name)
     else:

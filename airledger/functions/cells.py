@@ -15,7 +15,10 @@ from airledger.schema import TIME_FORMAT, Field
 _NUMBER = r"\A[0123456789.+\-eE \t]*+\z"
 
 # The fields of a time format, from year to second, and the digits that each stands for.
-_TIME_FIELDS = {"yyyy": r"(?:19|2[01])\d\d", **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d")}
+_TIME_FIELDS = {
+    "yyyy": r"(?:19|2[01])\d\d",
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d\d"),
+}
 _TIME_FIELD = re.compile(f"({'|'.join(_TIME_FIELDS)})")
 
 

@@ -56,7 +56,7 @@ class Backfill:
             _lacking(source.uploaded("measurement"), "max", MOMENT, stored.measurements),
             _lacking(statuses, "min", STATUS_KEY, stored.log),
         ]
-        arrivals = union_all(rows.select("ingest_seq") for rows in (stored.measurements, stored.log))
+        arrivals = union_all([stored.measurements, stored.log])
         last = arrivals.selectExpr("nvl(max(ingest_seq), 0)").first()[0]
         rows = numbered(staged(union_all(found)), _ORIGIN, "ingest_seq")
         return rows.withColumn("ingest_seq", F.col("ingest_seq") + last)

@@ -35,7 +35,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.valid_readings = self.table("valid_readings", partition_by=["item_name", "month_start"])
+        self.valid_readings = self.table(
+            "valid_readings", partition_by=["item_name", "month_start"]
+        )
 
     def table(self, name: str, **layout) -> Table:
         """A table in the store's folder."""
@@ -102,7 +104,9 @@ def load_feeds(network: Network, store: Store) -> DataFrame:
     accounts = []
     for layout, clean in zip(network.feeds, (stored.clean_measurements, stored.clean_log)):
         kept = clean.groupBy(day_of("ts").alias("day")).agg(
-            F.count("*").alias("n_clean"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+            F.count("*").alias("n_clean"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
         account = side_by_side([_quarantine_unusable(network, layout, store), kept], ["day"])
         accounts.append(account.select(F.lit(layout.name).alias("source"), "*"))

@@ -68,9 +68,9 @@ def silent_station_estimates(hourly: DataFrame, cutoff: str = TRAINING_CUTOFF) -
     log_factor = F.expr("coalesce(by_hour[hour(hour_ts)], overall, 0)")
 
     # Sums on a grid are exact, so taking a station's own term out leaves no trace of it.
-    level = F.rint((F.ln("value") - log_factor) * 2**20) / 2**20
+    level = (F.rint((F.ln("value") - log_factor) * 2**20) / 2**20).alias("level")
     later = join_summary(readings.where(~is_past), series, SERIES)
-    later = later.select("station_code", *_HOUR, F.col("value").alias("actual"), level.alias("level"))
+    later = later.select("station_code", *_HOUR, F.col("value").alias("actual"), level)
     totals = later.groupBy(*_HOUR).agg(
         *(F.count(name).alias(f"n_{name}") for name in ("actual", "level")),
         *(F.sum(name).alias(f"sum_{name}") for name in ("actual", "level")),

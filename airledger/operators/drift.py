@@ -44,7 +44,7 @@ def daily_levels(readings: DataFrame) -> DataFrame:
 
 
 def _weather(levels: DataFrame) -> DataFrame:
-    """Each station's step from day to day over all its pollutants, in which a drift barely shows."""
+    """Each station's daily steps over all its pollutants, in which a drift barely shows."""
     before = F.lag("level").over(Window.partitionBy(*SERIES).orderBy("day"))
     steps = present(levels.withColumn("step", F.col("level") - before), "step")
     days = steps.groupBy("station_code", "day").agg(F.median("step").alias("mean_value"))

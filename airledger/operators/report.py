@@ -133,7 +133,7 @@ def network_report(
 def reports_for(
     settings: DataFrame, valid_readings: DataFrame, log: DataFrame, lookup: DataFrame
 ) -> DataFrame:
-    """`network_report`, unrounded, for each distinct station and measured pollutant in ``settings``.
+    """`network_report`, unrounded, for each distinct station and measured pollutant asked for.
 
     All four questions about readings take the setting's pollutant. The readings are scanned once,
     however many settings there are.

@@ -52,7 +52,7 @@ def _eligible(series: DataFrame, min_days: int, block_stations: int) -> tuple[Da
 def _best_in_tiles(
     seats: DataFrame, n_tiles: int, places: int, min_days: int, block_stations: int
 ) -> DataFrame:
-    """Each station's best matches, from a row for each block that its own ``block`` is ``facing``."""
+    """Each station's best matches, from a row for each block that its ``block`` is ``facing``."""
     chunk = math.ceil(block_stations / _CHUNKS_PER_BLOCK)
     matcher = BlockMatcher(places, min_days, TOLERANCE, COMPARED_PLACES, chunk)
 
@@ -99,7 +99,8 @@ def good_partners(
     """
     eligible, n_stations, n_blocks = _eligible(series, min_days, block_stations)
     terms = "zip_with(days, means, (day, mean) -> mean * sign(hash(day, axis)))"
-    signs = f"transform(sequence(1, {_PROJECTIONS}), axis -> reduce({terms}, 0D, (a, b) -> a + b) > 0)"
+    projection = f"reduce({terms}, 0D, (total, term) -> total + term)"
+    signs = f"transform(sequence(1, {_PROJECTIONS}), axis -> {projection} > 0)"
     line = numbered(eligible.withColumn("signs", F.expr(signs)), ["signs", "station_code"], "place")
     block = F.expr(f"(place - 1) * {n_blocks} DIV {max(n_stations, 1)}")
     seats = line.select(*series.columns, block.alias("block"), block.alias("facing"))

@@ -37,7 +37,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(line.rlike(r"[^ \t]")).withColumn("cells", cells)
 
 
-def _survey(lines: DataFrame, marker: str) -> tuple[DataFrame, DataFrame]:
+def _inspect(lines: DataFrame, marker: str) -> tuple[DataFrame, DataFrame]:
     """Each file's ``header``, its ``names`` and whether it ``is_sound``; and the numbered splits.
 
     ``names`` is empty unless the file's first line holds ``marker``. Keying on the marked lines
@@ -83,14 +83,14 @@ def read_csv_feed(
 
     Files may order their columns differently, lack optional ones and repeat their header. Large
     files are split among tasks, and the layout's order column still follows the order of the
-    lines. Unknown columns are kept in ``other_cells``, since rows that differ there are not repeats.
+    lines. Unknown columns are kept in ``other_cells``, as rows that differ there are no repeats.
 
     The cells of a line with a stray quote, or with more of them than its header, cannot be told
     apart. Such lines are stored in the table ``quarantine``, or raise `InputError` without one.
     """
     known = [field.header for field in layout.fields]
     needed = [field.header for field in required]
-    files, splits = _survey(_lines(spark, path), needed[0])
+    files, splits = _inspect(_lines(spark, path), needed[0])
     lacking = F.array_except(F.lit(needed), "names")
     n_files, has_others, flawed, unsound = files.select(
         F.count("*"),

@@ -96,7 +96,8 @@ class Table:
         self, state: dict, parts: Sequence[dict], wanted: Callable[[str], bool] | None = None
     ) -> DataFrame:
         """The rows of some parts, with ``withdrawn`` and ``part`` after the table's columns."""
-        schema = StructType.fromJson(state["schema"]).add("withdrawn", "boolean").add("part", "long")
+        schema = StructType.fromJson(state["schema"])
+        schema = schema.add("withdrawn", "boolean").add("part", "long")
         names = [part["name"] for part in parts]
         if wanted:
             names = [f"{part['name']}/{name}" for part in parts for name in part["partitions"]]

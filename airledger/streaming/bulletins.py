@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import cached, staged, union_all
+from airledger.distributed.frames import cached, materialize, union_all
 from airledger.distributed.ordering import earlier_rows
 from airledger.functions.clock import at_hour, floor_hour, hour_number
 from airledger.operators import validity
@@ -77,13 +77,14 @@ class HourlyBulletins(MatchingJob):
 
         late = self._with_closed(added, mark).where("closed").drop("closed")
         around = self._with_closed(self._archive.read(StationDays(late)), mark).where("closed")
-        around = staged(around.drop("closed"))
+        around = materialize(around.drop("closed"))
         self.corrections.add(valid(around).subtract(valid(around.subtract(late))), batch)
 
     def _majority_hour(self, added: DataFrame, batch: Batch) -> int:
         """The latest hour that more than half of the stations have reached in each feed."""
         heard = added.withColumn("is_status", F.isnotnull("status")).groupBy(*_CLOCK)
-        heard = heard.agg(F.max(hour_number("ts")).alias("hour"), F.lit(batch.number).alias("heard"))
+        heard = heard.agg(F.max(hour_number("ts")).alias("hour"))
+        heard = heard.withColumn("heard", F.lit(batch.number).cast("bigint"))
         if self._clocks.exists():
             both = union_all([heard, self._clocks.read().join(heard, _CLOCK, "semi")])
             heard = both.groupBy(*_CLOCK).agg(*(F.max(c).alias(c) for c in ("hour", "heard")))

@@ -152,7 +152,8 @@ def test_no_row_of_a_tiny_log_is_both_trained_and_tested_on(spark, data):
     counts = split_counts(unlucky.withColumn("status", F.lit(10**14)))
     model = FaultModel.fit(counts)
     assert model.holdout_report(counts).isEmpty()
-    assert_same(model.calendar.select("predicted_status", "fault_score").distinct(), [(10**14, 1.0)])
+    verdicts = model.calendar.select("predicted_status", "fault_score").distinct()
+    assert_same(verdicts, [(10**14, 1.0)])
 
 
 def test_a_forest_takes_thousands_of_statuses_and_refuses_more(spark):

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 from pyarrow.compute import field
+from pyspark.sql import functions as F
 
 from airledger import Network
 from airledger.functions.clock import calendar_features
@@ -335,9 +336,9 @@ def test_estimates_beat_the_plain_mean_of_the_others(run):
 def test_an_estimate_ignores_its_stations_later_readings(spark, data):
     hourly = Network(spark, data["messy"]).hourly().checkpoint()
     own = f"station_code = 204 AND hour_ts >= timestamp_ntz '{CUTOFF}'"
-    tripled = [f"if({own}, 3 * {p}, {p}) AS {p}" for p in POLLUTANTS.values()]
+    tripled = {p: F.expr(f"if({own}, 3 * {p}, {p})") for p in POLLUTANTS.values()}
     honest, altered = (
         silent_stations.silent_station_estimates(rows).where(own).drop("actual", "network_mean")
-        for rows in (hourly, hourly.selectExpr(*hourly.drop(*POLLUTANTS.values()).columns, *tripled))
+        for rows in (hourly, hourly.withColumns(tripled))
     )
     assert_same(altered, honest.toArrow())

@@ -103,8 +103,8 @@ def test_times_are_read_in_the_named_formats_only(spark, tmp_path):
         " 12/03/2023 02:30\t": datetime(2023, 3, 12, 2, 30),
         "2023-03-12T02:30:59": datetime(2023, 3, 12, 2, 30, 59),
         "2023.03.12": datetime(2023, 3, 12),
-        **dict.fromkeys(["2023-03-12 02:30:00", "2023x03x12", "29/02/2023 00:00", "1/3/2023 02:30"]),
-        **dict.fromkeys(["12/03/2023 24:00", "12/03/1899 00:00", None]),
+        **dict.fromkeys(["2023-03-12 02:30:00", "2023x03x12", "29/02/2023 00:00"]),
+        **dict.fromkeys(["1/3/2023 02:30", "12/03/2023 24:00", "12/03/1899 00:00", None]),
     }
     folder = write_network(tmp_path, measurements=[(text, n) for n, text in enumerate(times)])
     formats = ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss", "yyyy.MM.dd"]

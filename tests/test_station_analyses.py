@@ -114,10 +114,11 @@ def test_planted_changes_are_blamed_on_the_right_instruments(spark):
         (station, list(POLLUTANTS)[item], start + timedelta(day), np.exp(level))
         for (station, day, item), level in np.ndenumerate(levels[:, :, :5])
     ]
-    rows += [(1, "PM2.5", start + timedelta(day), 9.0) for day in range(120)] + [(8, "CO", start, -1)]
+    rows += [(1, "PM2.5", start + timedelta(day), 9.0) for day in range(120)]
+    rows.append((8, "CO", start, -1))
     columns = "station_code bigint, item_name string, ts timestamp_ntz, value double"
 
-    changes = drift.instrument_changes(frame(spark, rows, columns)).orderBy("station_code").collect()
+    changes = sorted(drift.instrument_changes(frame(spark, rows, columns)).collect())
     assert len(changes) == 8 * 5 + 2
     unjudged = [(*change[:2], change.finding) for change in changes if change.score is None]
     assert unjudged == [(1, "PM2.5", "no_partner"), (8, "CO", "too_few_days")]
@@ -144,3 +145,11 @@ def test_good_partners_come_from_the_same_air_when_blocks_are_small(spark):
     partners = similarity.good_partners(series, block_stations=12).toPandas()
     assert len(partners) == 3 * 120
     assert ((partners.station_code - partners.other_station) % 6 == 0).mean() > 0.8
+
+
+@runs("sampler_drift_changepoints", on=["sf0.1"])
+def test_samplers_that_went_wrong_stand_out(run):
+    """Nearly a fifth of the sample's instruments jump or drift unflagged."""
+    scores = run.frame.groupby("confirmed").score
+    assert 0.15 < run.frame.confirmed.mean() < 0.25
+    assert scores.quantile(0.1)[True] > 2 * scores.quantile(0.75)[False]

@@ -42,7 +42,8 @@ def test_a_numbered_batch_is_applied_once_even_after_compaction(spark, tmp_path)
 
 def test_batch_numbers_count_for_each_writer_apart(spark, tmp_path):
     table, rows = Table(spark, tmp_path), frame(spark, [(1, "a")], COLUMNS)
-    table.add(rows).add(rows, Batch("one", 0)).add(rows, Batch("other", 0)).add(rows, Batch("one", 0))
+    for batch in (None, Batch("one", 0), Batch("other", 0), Batch("one", 0)):
+        table.add(rows, batch)
     assert table.read().count() == 3
 
 

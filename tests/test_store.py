@@ -1,6 +1,7 @@
 """The store of clean tables: analyses that start from it, its reports and its backfills."""
 
 import json
+import re
 from datetime import date, datetime
 
 import pytest
@@ -20,7 +21,8 @@ def store(spark, data, tmp_path_factory) -> Store:
 
 
 @pytest.mark.parametrize(
-    "name", ["quality_band_counts", "station_yearly_report", "training_statuses", "forecast_intervals"]
+    "name",
+    ["quality_band_counts", "station_yearly_report", "training_statuses", "forecast_intervals"],
 )
 def test_stored_and_raw_inputs_give_equal_answers(spark, data, store, name):
     requests = f"{data['messy']}/forecast_requests.parquet"
@@ -37,7 +39,7 @@ def test_a_single_clean_table_can_stand_in_for_its_feed(spark, data, tmp_path):
 def test_station_and_month_filters_reach_the_files(data, store):
     march = date(2023, 3, 15)
     days = store.network().in_months(march, march).daily().where("station_code = 204")
-    scans = [line for line in physical_plan(days).splitlines() if "FileScan" in line and "ts#" in line]
+    scans = re.findall(r"FileScan parquet \S*ts#.*", physical_plan(days))
     assert len(scans) == 2
     for scan in scans:
         assert "EqualTo(station_code,204)" in scan and ">= 2023-03-01" in scan.split("Partition")[1]
