@@ -14,7 +14,7 @@ from airledger.functions.clock import day_of, month_start
 from airledger.network import Network
 from airledger.operators import validity
 from airledger.operators.feed_quality import with_reasons
-from airledger.schema import INSTRUMENT_LOG, MEASUREMENTS, MOMENT, POLLUTANT_FILE, Layout
+from airledger.schema import FEEDS, MOMENT, POLLUTANT_FILE, Layout
 from airledger.sources.files import Folder
 from airledger.sources.tables import Batch, Table
 
@@ -59,21 +59,31 @@ class Store:
             raise InputError(f"{self.folder.path} holds no complete store")
         return Network(self.spark, self.folder.path)
 
-    def fill(self, network: Network) -> Store:
-        """Replace the store's content with the network's, reading each raw feed once."""
-        network.require(dict.fromkeys([MEASUREMENTS, INSTRUMENT_LOG, POLLUTANT_FILE], ()))
+    def replace_feeds(self, network: Network) -> Network:
+        """Replace just the two feeds, and return views of them. `complete` does the rest."""
+        network.require(dict.fromkeys(FEEDS, ()))
         self._mark(complete=False)
-        self.table(POLLUTANT_FILE.name).replace(network.pollutant_lines)
-        clean = {MEASUREMENTS: network.clean_measurements, INSTRUMENT_LOG: network.clean_log}
-        for layout, rows in clean.items():
+        for layout, rows in zip(FEEDS, (network.clean_measurements, network.clean_log)):
             if self._feed(layout).replace(_by_month(rows)).read().isEmpty():
                 network.warn_if_rejected(layout)
+        return Network(self.spark, self.folder.path)
+
+    def complete(self, pollutant_lines: DataFrame) -> Store:
+        """Store the pollutant file, and the valid readings that it gives with the stored feeds."""
+        self._mark(complete=False)
+        self.table(POLLUTANT_FILE.name).replace(pollutant_lines)
         stored = Network(self.spark, self.folder.path)
         pairs = validity.valid_pairs(stored.clean_measurements, stored.log, stored.lookup)
         self.valid_readings.replace(pairs)
         self._mark(complete=True)
         return self
 
+    def fill(self, network: Network) -> Store:
+        """Replace the store's content with the network's, reading each raw feed once."""
+        pollutant_lines = network.pollutant_lines
+        self.replace_feeds(network)
+        return self.complete(pollutant_lines)
+
     def extend(self, layout: Layout, rows: DataFrame, batch: Batch) -> None:
         """Append clean rows that a stored feed lacks, once."""
         self._feed(layout).add(_by_month(rows), batch)
@@ -92,7 +102,7 @@ def _quarantine_unusable(network: Network, layout: Layout, store: Store) -> Data
 
 
 def load_feeds(network: Network, store: Store) -> DataFrame:
-    """Fill the store, quarantine what cannot be loaded, and account for each feed day by day.
+    """Replace the store's feeds, quarantine what cannot be loaded, and account for each day.
 
     ``n_lines`` were delivered and ``n_clean`` kept, from ``first_ts`` to ``last_ts``. Lines whose
     time cannot be read count under a null ``day``.
@@ -100,7 +110,7 @@ def load_feeds(network: Network, store: Store) -> DataFrame:
     inputs = copy(network.inputs)
     inputs.quarantine = inputs.quarantine or store.folder.locate("quarantine/malformed")
     network = Network(network.spark, inputs)
-    stored = store.fill(network).network()
+    stored = store.replace_feeds(network)
     accounts = []
     for layout, clean in zip(network.feeds, (stored.clean_measurements, stored.clean_log)):
         kept = clean.groupBy(day_of("ts").alias("day")).agg(

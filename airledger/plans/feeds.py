@@ -51,7 +51,11 @@ def merge_uploaded_measurements(
 
 def load_store(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
     """Clean both feeds once into a store for other analyses, and account for each day's lines."""
-    return load_feeds(Network(spark, data), Store(spark, output_folder(spark, out)))
+    network, store = Network(spark, data), Store(spark, output_folder(spark, out))
+    pollutant_lines = network.pollutant_lines
+    account = load_feeds(network, store)
+    store.complete(pollutant_lines)
+    return account
 
 
 def outage_backfill_job(spark: SparkSession, data: Source, out: str | None = None) -> DataFrame:
