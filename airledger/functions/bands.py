@@ -16,6 +16,11 @@ BAND_TESTS = {
     "very_bad": "{p} > limits.{p}.bad",
 }
 
+# The same conditions on the ``value`` of long rows that carry their own limits.
+VALUE_BAND_TESTS = {
+    band: test.replace("limits.{p}.", "").format(p="value") for band, test in BAND_TESTS.items()
+}
+
 
 def band_level(value: Column, tolerance: float = 0.0) -> Column:
     """Position of the first band whose limit holds the value; null if any limit is missing."""

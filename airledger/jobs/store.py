@@ -16,10 +16,9 @@ from airledger.operators import validity
 from airledger.operators.feed_quality import with_reasons
 from airledger.schema import FEEDS, MOMENT, POLLUTANT_FILE, Layout
 from airledger.sources.files import Folder
+from airledger.sources.inputs import STORE_STATE, VALID_READINGS, Inputs, store_is_complete
 from airledger.sources.tables import Batch, Table
 
-_STATE = "_store.json"
-
 
 def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_start", month_start("ts")).hint("rebalance", "month_start")
@@ -35,9 +34,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.valid_readings = self.table(
-            "valid_readings", partition_by=["item_name", "month_start"]
-        )
+        self.valid_readings = self.table(VALID_READINGS, partition_by=["item_name", "month_start"])
 
     def table(self, name: str, **layout) -> Table:
         """A table in the store's folder."""
@@ -47,11 +44,15 @@ class Store:
         return self.table(layout.name, partition_by=["month_start"], sort_by=MOMENT)
 
     def _mark(self, complete: bool) -> None:
-        self.folder.write_text(_STATE, json.dumps({"complete": complete}))
+        self.folder.write_text(STORE_STATE, json.dumps({"complete": complete}))
+
+    def _so_far(self) -> Network:
+        names = (layout.name for layout in (*FEEDS, POLLUTANT_FILE))
+        return Network(self.spark, Inputs(**{name: self.folder.locate(name) for name in names}))
 
     def is_complete(self) -> bool:
         """Whether all tables are there and were filled from the same inputs."""
-        return self.folder.exists(_STATE) and json.loads(self.folder.read_text(_STATE))["complete"]
+        return bool(store_is_complete(self.spark, self.folder.path))
 
     def network(self) -> Network:
         """Views of the stored rows. Raises `InputError` if the store is missing or half-written."""
@@ -66,13 +67,13 @@ class Store:
         for layout, rows in zip(FEEDS, (network.clean_measurements, network.clean_log)):
             if self._feed(layout).replace(_by_month(rows)).read().isEmpty():
                 network.warn_if_rejected(layout)
-        return Network(self.spark, self.folder.path)
+        return self._so_far()
 
     def complete(self, pollutant_lines: DataFrame) -> Store:
         """Store the pollutant file, and the valid readings that it gives with the stored feeds."""
         self._mark(complete=False)
         self.table(POLLUTANT_FILE.name).replace(pollutant_lines)
-        stored = Network(self.spark, self.folder.path)
+        stored = self._so_far()
         pairs = validity.valid_pairs(stored.clean_measurements, stored.log, stored.lookup)
         self.valid_readings.replace(pairs)
         self._mark(complete=True)

@@ -151,6 +151,9 @@ class Network:
         else:
             for column, wanted in codes.items():
                 rows = rows.join(F.broadcast(wanted), column, "semi").select(*rows.columns)
+        return self._in_period(rows)
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
         if self._months:
             month = F.col("month_start") if "month_start" in rows.columns else month_start("ts")
             rows = rows.where(month.between(*self._months))
@@ -248,6 +251,13 @@ class Network:
         """Wide valid readings of the named pollutants, or of all six."""
         return validity.vouch(self.clean_measurements, self._normal_statuses(pollutants))
 
+    def readings(self) -> DataFrame:
+        """The `valid` readings as long rows with a ``weight``. A store has them ready."""
+        if stored := self.inputs.valid_readings(self.spark):
+            columns = *schema.MOMENT, "item_name", "value", "1L AS weight"
+            return self._in_period(stored.read()).selectExpr(*columns)
+        return validity.long_readings(self.valid(), *schema.MOMENT)
+
     def moments(self, *pollutants: str) -> DataFrame:
         """The `valid` readings folded to one wide row per station and time."""
         return validity.valid_moments(self.clean_measurements, self._normal_statuses(pollutants))

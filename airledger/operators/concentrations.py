@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import present
-from airledger.functions.bands import BAND_TESTS, band_column, band_level, band_name
+from airledger.distributed.frames import present, side_by_side
+from airledger.functions.bands import VALUE_BAND_TESTS, band_column, band_level, band_name
 from airledger.functions.clock import day_of, floor_hour, season
 from airledger.functions.numeric import TOLERANCE, comparable, weighted_mean, weighted_stddev
 from airledger.operators.lookup import with_limits
@@ -86,11 +86,15 @@ def variability_by_hour(moments: DataFrame) -> DataFrame:
     return hours.withColumn("most_variable", leads)
 
 
-def band_counts(graded_moments: DataFrame) -> DataFrame:
-    """Readings and their share per pollutant and band. Empty bands are reported too."""
-    counts = {name: f"{{p}}_{name}" for name in ("weight", *BAND_TESTS)}
-    sums = (f"coalesce(sum({count}), 0) AS {count}" for count in counts.values())
-    totals = by_pollutant(graded_moments.agg(*for_each_pollutant(*sums)), [], **counts)
+def band_counts(readings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Long readings and their share per pollutant and band. Empty bands are reported too."""
+    counts = [
+        F.expr(f"sum(if({test}, weight, 0)) AS {band}") for band, test in VALUE_BAND_TESTS.items()
+    ]
+    totals = with_limits(readings, lookup).groupBy("item_name")
+    totals = totals.agg(F.sum("weight").alias("weight"), *counts)
+    names = readings.sparkSession.tvf.explode(F.lit(list(POLLUTANTS))).toDF("item_name")
+    totals = side_by_side([totals, names], ["item_name"]).fillna(0)
     bands = ", ".join(f"'{band}', {band_column(band)}" for band in BANDS)
     return totals.selectExpr("*", f"stack({len(BANDS)}, {bands}) AS (band, n_readings)").selectExpr(
         "item_name", "band", "n_readings", "try_divide(n_readings, weight) AS share"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import present, side_by_side, staged
-from airledger.functions.bands import BAND_TESTS
+from airledger.functions.bands import BAND_TESTS, VALUE_BAND_TESTS
 from airledger.functions.clock import SEASONS, day_of, season
 from airledger.functions.numeric import comparable, weighted_mean
 from airledger.operators.cleaning import clean, content_columns, usable
@@ -138,16 +138,12 @@ def reports_for(
     All four questions about readings take the setting's pollutant. The readings are scanned once,
     however many settings there are.
     """
-    tests = {
-        f"q6_{band}": test.replace("limits.{p}.", "").format(p="value")
-        for band, test in BAND_TESTS.items()
-    }
     sums = _by_day_and_by_hour(with_limits(valid_readings, lookup), ["item_name"]).agg(
         F.avg("value").alias("daily_mean"),
         F.avg("value").alias("seasonal_mean"),
         F.count("*").alias("weight"),
         F.stddev_samp("value").alias("spread"),
-        *(F.count_if(F.expr(test)).alias(count) for count, test in tests.items()),
+        *(F.expr(f"count_if({test}) AS q6_{band}") for band, test in VALUE_BAND_TESTS.items()),
     )
     sums = staged(sums)
     # A row for each of the six pollutants at most.

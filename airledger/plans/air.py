@@ -57,7 +57,8 @@ def hourly_variability(spark: SparkSession, data: Source) -> DataFrame:
 
 def quality_band_counts(spark: SparkSession, data: Source) -> DataFrame:
     """How many readings of each pollutant are Good, Normal, Bad and Very bad."""
-    return concentrations.band_counts(Network(spark, data).graded_moments())
+    network = Network(spark, data)
+    return concentrations.band_counts(network.readings(), network.lookup)
 
 
 def station_yearly_report(spark: SparkSession, data: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -11,12 +12,25 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.functions.cells import read_code, read_field
-from airledger.schema import INSTRUMENT_LOG, LAYOUTS, NORMAL, TIME_FORMAT, Field, Layout
+from airledger.schema import (
+    FEEDS,
+    INSTRUMENT_LOG,
+    LAYOUTS,
+    NORMAL,
+    POLLUTANT_FILE,
+    TIME_FORMAT,
+    Field,
+    Layout,
+)
 from airledger.session import task_slots
 from airledger.sources.csv_feeds import read_csv_feed
 from airledger.sources.files import Folder
 from airledger.sources.tables import Table
 
+# In a store: the file that says whether it is complete, and the table of valid readings.
+STORE_STATE = "_store.json"
+VALID_READINGS = "valid_readings"
+
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 # Spark gives a task at least 4 MB of a file, which is close to a million rows of a feed.
@@ -58,6 +72,8 @@ class Inputs:
         if layout.name in self._paths:
             candidates = [self._paths[layout.name]]
         elif self._folder:
+            if store_is_complete(spark, self._folder) is False:
+                raise InputError(f"{self._folder} holds no complete store")
             endings = (".parquet", *_CSV_SUFFIXES, "")
             candidates = [f"{self._folder}/{layout.name}{ending}" for ending in endings]
         else:
@@ -67,11 +83,26 @@ class Inputs:
                 return path
         raise InputError(f"Cannot find {layout.name} at {candidates[-1]}")
 
+    def valid_readings(self, spark: SparkSession) -> Table | None:
+        """The stored valid readings, if the feeds and the pollutant file all come from a store."""
+        elsewhere = self._paths.keys() & {layout.name for layout in (*FEEDS, POLLUTANT_FILE)}
+        if elsewhere or not self._folder or not store_is_complete(spark, self._folder):
+            return None
+        return Table(spark, f"{self._folder}/{VALID_READINGS}")
+
 
 # A folder that holds the inputs, or their separate locations.
 Source = Inputs | str
 
 
+def store_is_complete(spark: SparkSession, path: str) -> bool | None:
+    """Whether all tables of a store stem from the same inputs; ``None`` if it is no store."""
+    folder = Folder(spark, path)
+    if not folder.exists(STORE_STATE):
+        return None
+    return json.loads(folder.read_text(STORE_STATE))["complete"]
+
+
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path is a CSV file or a folder of them, going by the file names."""
     pattern = f"*{{{','.join(_CSV_SUFFIXES)}}}"

@@ -30,6 +30,11 @@ def test_stored_and_raw_inputs_give_equal_answers(spark, data, store, name):
     assert_same(catalog()[name](spark, inputs), stated(data["messy"], name))
 
 
+def test_bands_are_counted_from_the_stored_valid_readings(spark, store):
+    files = air.quality_band_counts(spark, store.folder.path).inputFiles()
+    assert set(re.findall(r"(\w+)/edition", str(files))) == {"valid_readings", "pollutants"}
+
+
 def test_a_single_clean_table_can_stand_in_for_its_feed(spark, data, tmp_path):
     feeds.clean_measurements(spark, data["messy"], str(tmp_path))
     means = air.seasonal_station_means(spark, Inputs(data["messy"], measurements=tmp_path))
@@ -77,6 +82,8 @@ def test_a_half_written_store_is_refused(spark, data, tmp_path, monkeypatch):
         Store(spark, tmp_path).fill(Network(spark, data["empty"]))
     with pytest.raises(InputError, match="no complete store"):
         Store(spark, tmp_path).network()
+    with pytest.raises(InputError, match="no complete store"):
+        feeds.complete_measurements(spark, str(tmp_path))
 
 
 def test_backfills_survive_a_stop_and_add_up(spark, tmp_path, monkeypatch):
