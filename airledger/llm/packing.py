@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import staged
@@ -36,7 +36,7 @@ _SLOTS = (
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Encode each document, append ``end_id`` and cut it wherever a sequence would be full.
+    """Encode each document, append ``end_id`` and cut it after every ``max_length`` ids.
 
     The file is a definition for the ``tokenizers`` library and is read only where this is called.
     A null or empty text is just the end id, and each of some repeated rows is encoded.
@@ -107,22 +107,20 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     return pieces.join(blocks, ["length", "block"]).withColumn("rank", F.col("before") + in_block)
 
 
-def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``max_length``.
-
-    Sequences are numbered from 0 and filled without gaps. Pieces of one length are ordered by
-    their content, so the same rows always get the same places. Other columns are carried along.
-    """
-    pieces = staged(pieces.drop("sequence_id", "offset"))
-    pieces = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
+def _histogram(pieces: DataFrame, max_length: int) -> dict[int, int]:
     fitting = F.when(F.col("length").between(1, max_length), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
+    return histogram
+
+
+def _placed(pieces: DataFrame, histogram: Mapping[int, int], max_length: int) -> DataFrame:
     # Each length adds at most three patterns, and a pattern has under √(2 max_length) lengths.
     slots = list(_slots(plan_patterns(histogram, max_length)))
     slots = F.broadcast(pieces.sparkSession.createDataFrame(slots, _SLOTS))
     takes = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
+    pieces = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
     placed = _ranked(pieces, histogram).join(slots, takes)
     return placed.selectExpr(
         "piece.*",
@@ -131,6 +129,54 @@ def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFr
     )
 
 
+def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` from 1 to ``max_length``.
+
+    Sequences are numbered from 0 and filled without gaps. Pieces of one length are ordered by
+    their content, so the same rows always get the same places. Other columns are carried along.
+    """
+    pieces = staged(pieces.drop("sequence_id", "offset"))
+    return _placed(pieces, _histogram(pieces, max_length), max_length)
+
+
+def longest_cut(histogram: Mapping[int, int], max_length: int, max_padding: float) -> int:
+    """``max_length``, halved until pieces no longer than that pack with little enough padding."""
+    fewest = math.ceil(sum(map(math.prod, histogram.items())) / max_length)
+    longest = max_length
+    while plan_patterns(histogram, max_length).total() * (1 - max_padding) > fewest:
+        longest, shorter = longest // 2, Counter()
+        for length, count in histogram.items():
+            shorter.update({longest: count * (length // longest), length % longest: count})
+        histogram = {length: count for length, count in shorter.items() if length}
+    return longest
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int = SEQUENCE_LENGTH,
+    max_padding: float = 0.03,
+    payload: Column | str = "ids",
+) -> DataFrame:
+    """`cut_into_pieces` and `place_pieces`, with no more cuts than a tight packing needs.
+
+    A document is cut where a sequence would be full. Only if the lengths then leave more than the
+    share ``max_padding`` empty, as when all lie just over half a sequence, are all cut finer.
+    Pieces carry ``payload``, such as a checksum, in place of their ``ids``.
+    """
+
+    def cut(longest: int) -> tuple[DataFrame, dict[int, int]]:
+        pieces = cut_into_pieces(docs, tokenizer_file, end_id, longest)
+        pieces = staged(pieces.select("doc_id", "start", "length", payload, "doc_tokens"))
+        return pieces, _histogram(pieces, longest)
+
+    pieces, histogram = cut(max_length)
+    if (longest := longest_cut(histogram, max_length, max_padding)) < max_length:
+        pieces, histogram = cut(longest)
+    return _placed(pieces, histogram, max_length)
+
+
 def assemble_sequences(
     placed: DataFrame, pad_id: int = 0, max_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:

@@ -93,9 +93,8 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(tokenizer_folder), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    definition, checksum = tokenizer_file(tokenizer_folder), F.crc32("ids").alias("ids_crc32")
+    return packing.pack_documents(docs, definition, END_OF_DOCUMENT, payload=checksum)
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,18 @@ def test_the_sample_corpus_has_right_checksums_and_little_padding(spark, data, t
     assert len({piece.sequence_id for piece in pieces}) * 2048 < 1.02 * n_tokens
 
 
+def test_documents_of_just_over_half_a_sequence_are_cut_once_more(spark):
+    docs = documents(spark, [(n, " a" * 1099) for n in range(100)])
+    pieces = queries.packing_manifest(docs).toPandas()
+    assert Counter(pieces.length) == {1024: 100, 76: 100}
+    assert pieces.sequence_id.nunique() == 54
+
+
+@given(st.dictionaries(st.integers(1, 100), st.integers(1, 10**6)))
+def test_some_cut_always_packs_without_padding(histogram):
+    assert 1 <= packing.longest_cut(histogram, 100, max_padding=0) <= 100
+
+
 def test_a_length_goes_to_the_shortest_pack():
     assert packing.plan_patterns({7: 1, 5: 1, 3: 1}, 10) == {((7, 1),): 1, ((5, 1), (3, 1)): 1}
 
