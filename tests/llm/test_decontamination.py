@@ -1,7 +1,10 @@
 """Decontamination, on a benchmark and documents that are made up for the test."""
 
+import re
+
 import pytest
 
+from airledger.llm import queries
 from airledger.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm.corpora import bag, documents, odd_rows, prose, table, with_clashing_columns
 
@@ -75,6 +78,17 @@ def test_a_tie_goes_to_the_lowest_item(spark):
     assert bag(found) == bag([(1, True, 2, 7, 1.0, False)])
 
 
+def test_the_sample_corpus_against_a_plain_search(spark, data):
+    def spelled(name):
+        rows = queries.read_table(spark, data["sf0.01"], name).collect()
+        return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows}
+
+    wanted = spelled("benchmark").values()
+    leaks = {n for n, text in spelled("documents").items() if any(item in text for item in wanted)}
+    found = queries.benchmark_decontamination(spark, data["sf0.01"]).where("contaminated")
+    assert leaks and {row.doc_id for row in found.collect()} == leaks
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), items(spark, BENCHMARK)).collect() == []
     assert drop_contaminated(documents(spark, [(1, ITEM)]), items(spark, [])).count() == 1

@@ -1,9 +1,14 @@
 """Line deduplication on made-up pages whose boilerplate is known."""
 
+import math
+import re
+from collections import defaultdict
+
 import pytest
 
+from airledger.llm import queries
 from airledger.llm.line_templates import TemplateTree, drop_template_lines, recurring_lines
-from tests.llm.corpora import bag, documents, odd_rows, prose
+from tests.llm.corpora import bag, documents, odd_rows, prose, words_of
 
 NAMES = "Ada Bo Cy Di Ed Flo Gus Hal Ida Jo Kit Lou".split()
 
@@ -66,5 +71,39 @@ def test_full_similarity_generalises_only_masked_fields(spark, pages):
     assert {row.at for row in found.collect()} == {5, 6, 7}
 
 
+def by_brute_force(rows):
+    """Each text without its recurring lines, with the whole tree in memory."""
+    texts_of = defaultdict(set)
+    shapes = {}
+    for _, text in rows:
+        for line in filter(words_of, text.split("\n")):
+            masked = ["<*>" if re.search(r"[0-9@]|://", word) else word for word in words_of(line)]
+            tokens = words_of(line) if set(masked) == {"<*>"} else masked
+            shapes[line] = (len(masked), *masked[:2]), tuple(tokens)
+            texts_of[shapes[line]].add(text)
+    support = defaultdict(int)
+    for (leaf, tokens), texts in texts_of.items():
+        for cell in enumerate(tokens):
+            support[leaf, cell] += len(texts)
+
+    def template(leaf, tokens):
+        counts = [support[leaf, cell] for cell in enumerate(tokens)]
+        weakest = min(sorted(counts, reverse=True)[: max(math.ceil(len(tokens) * 3 / 5), 3)])
+        return tuple(token if n >= weakest else "<*>" for token, n in zip(tokens, counts))
+
+    holders = defaultdict(set)
+    for shape, texts in texts_of.items():
+        holders[template(*shape)] |= texts
+    recurring = {line for line, shape in shapes.items() if len(holders[template(*shape)]) >= 5}
+    for doc_id, text in rows:
+        yield doc_id, "\n".join(line for line in text.split("\n") if line not in recurring)
+
+
+def test_the_sample_corpus_by_brute_force(spark, data):
+    rows = queries.read_table(spark, data["sf0.01"], "documents").select("doc_id", "text").collect()
+    found = queries.line_dedup(spark, data["sf0.01"]).select("doc_id", "text")
+    assert bag(found) == bag(by_brute_force(rows)) != bag(rows)
+
+
 def test_no_documents(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
