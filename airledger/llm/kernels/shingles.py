@@ -14,6 +14,9 @@ from airledger.llm.kernels.text import Tokens, pieces, split_words
 # A signature keeps four bits of each minimum (Li and König, "b-Bit Minwise Hashing", 2010).
 MINIMA_PER_WORD = 16
 
+# With so many bits, collisions hide under a tenth of the difference between two similar sets.
+_PARITY_BITS_PER_SHINGLE = 3
+
 
 def _spans(words: Tokens, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and length of each shingle, and their number per text. A short text is one."""
@@ -42,7 +45,8 @@ def _exact_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     starts, lengths, counts = _spans(words, size)
     steps = np.arange(size)
-    grams = np.where(steps < lengths[:, None], words.ids.take(starts[:, None] + steps, mode="clip"), -1)
+    grams = words.ids.take(starts[:, None] + steps, mode="clip")
+    grams[steps >= lengths[:, None]] = -1
     packed = pa.binary(size * grams.itemsize)
     grams = pa.Array.from_buffers(packed, len(grams), [None, pa.py_buffer(grams.ravel())])
     numbers, counts = _as_sets(grams.dictionary_encode().indices.to_numpy().copy(), counts)
@@ -80,6 +84,19 @@ def sign(
         )
 
 
+def add_parities(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Add ``parities``, a bitmap of a power of two of words in which each shingle flips one bit."""
+    for piece in pieces(batches):
+        shingles, counts = _hashed_sets(piece["text"], size)
+        needed = np.maximum(counts * _PARITY_BITS_PER_SHINGLE / 64, 1)
+        n_words = 1 << np.ceil(np.log2(needed)).astype(np.int64)
+        texts, offsets = arrays.owners(counts), arrays.offsets_of(n_words)
+        bits = shingles.view(np.int64) & (64 * n_words[texts] - 1)
+        words = np.zeros(offsets[-1], np.int64)
+        np.bitwise_xor.at(words, offsets[texts] + (bits >> 6), 1 << (bits & 63))
+        yield piece.append_column("parities", arrays.as_lists(words, n_words))
+
+
 def holders(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Each shingle of a piece with the number of texts that have it, and the first of those."""
     for piece in pieces(batches):

@@ -12,6 +12,9 @@ expanded into all their pairs:
 
 Boilerplate fills buckets with texts that are not alike. Before the third step, counting each
 text's private shingles bounds its overlap with any other, which rules most of those out at once.
+Signatures are too coarse for the many pairs that lie a little below the threshold in a large
+family of edited copies. Bitmaps of parities rule those out, also without error (Sandes et al.,
+"Bitmap Filter", 2020).
 """
 
 from __future__ import annotations
@@ -83,7 +86,7 @@ def _signed(docs: DataFrame, scheme: MinHash) -> DataFrame:
     )
 
 
-def _suspects(originals: DataFrame, docs: DataFrame) -> DataFrame:
+def _suspects(originals: DataFrame, docs: DataFrame, scheme: MinHash) -> DataFrame:
     """The texts that share a bucket, with those ``buckets`` and their summed sizes as ``reach``."""
     members = originals.select("row", F.explode("buckets").alias("bucket"))
     shared = staged(members.groupBy("bucket").count().where("count > 1"))
@@ -91,17 +94,32 @@ def _suspects(originals: DataFrame, docs: DataFrame) -> DataFrame:
     met = met.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach"))
     met = staged(met.join(originals.drop("buckets"), "row"))
     texts = look_up(docs, met.select("row"), ["row"], "semi").dropDuplicates(["row"])
-    return met.join(texts, "row").withColumn("node", F.col("row.doc_id")).drop("row")
+    found = met.join(texts, "row").withColumn("node", F.col("row.doc_id")).drop("row")
+    return found.mapInArrow(
+        partial(shingles.add_parities, size=scheme.shingle_words),
+        f"{found.schema.toNullable().toDDL()}, parities array<bigint>",
+    )
+
+
+def _least_difference(left: str, right: str) -> Column:
+    """How many shingles two texts must differ in, by their parities. A longer bitmap is folded."""
+    n_words = f"least(size({left}), size({right}))"
+    halves = (f"{own}[at] ^ nvl(get({own}, at + {n_words}), 0)" for own in (left, right))
+    add = f"(total, at) -> total + bit_count({' ^ '.join(halves)})"
+    foldable = f"size({left}) + size({right}) <= 3 * {n_words}"
+    return F.expr(f"if({foldable}, aggregate(sequence(0, {n_words} - 1), 0, {add}), 0)")
 
 
 def _candidates(pairs: DataFrame, scheme: MinHash) -> DataFrame:
     """The distinct pairs of a ``member`` and a ``probe`` that sizes and signatures leave open."""
+    both = F.col("member.n_shingles") + F.col("probe.n_shingles")
     most_common = F.least("member.n_shared", "probe.n_shared")
-    fewest_either = F.col("member.n_shingles") + F.col("probe.n_shingles") - most_common
+    differing = _least_difference("member.parities", "probe.parities")
     likely = pairs.where(
         (F.col("member.component") != F.col("probe.component"))
-        & scheme.reached(most_common, fewest_either)
+        & scheme.reached(most_common, both - most_common)
         & scheme.signatures_agree("member.signature", "probe.signature")
+        & scheme.reached(both - differing, both + differing)
     )
     return likely.selectExpr(
         "greatest(member.node, probe.node) AS node", "least(member.node, probe.node) AS other"
@@ -109,7 +127,8 @@ def _candidates(pairs: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    member = F.struct("reach", "node", "component", "n_shingles", "n_shared", "signature")
+    sketches = "n_shingles", "n_shared", "signature", "parities"
+    member = F.struct("reach", "node", "component", *sketches)
     return nodes.select(F.explode("buckets").alias("bucket"), member.alias("member"))
 
 
@@ -193,7 +212,7 @@ def _grouped(docs: DataFrame, scheme: MinHash) -> DataFrame:
     firsts = named.groupBy("digest").agg(F.min("row.doc_id").alias("node"))
     copies = staged(join_summary(named, firsts, ["digest"]).drop("digest"))
     originals = signed.drop("digest").join(copies.where("row.doc_id = node"), "row", "semi")
-    suspects = staged(_suspects(staged(originals.dropDuplicates(["row"])), docs))
+    suspects = staged(_suspects(staged(originals.dropDuplicates(["row"])), docs, scheme))
     groups = join_summary(copies, _components(suspects, scheme), ["node"], "left")
     rows = signed.select("row", "n_shingles").join(groups, "row", "left")
     rows = rows.withColumn("component_id", F.coalesce("component", "node", "row.doc_id"))
