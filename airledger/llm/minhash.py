@@ -145,7 +145,7 @@ def _unsettled(suspects: DataFrame, components: DataFrame, scheme: MinHash) -> D
 
     ``n_shared`` counts the shingles of a text that any other one in such a bucket has too.
     """
-    placed = suspects.drop("text").join(components, "node", "left")
+    placed = look_up(suspects.drop("text"), components, ["node"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     members = placed.select("node", "component", F.explode("buckets").alias("bucket"))
     spans = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
@@ -203,21 +203,30 @@ def _components(suspects: DataFrame, scheme: MinHash) -> DataFrame:
     return connected_components(links.union(stars), "node", "other")
 
 
+def _linkable(signed: DataFrame) -> DataFrame:
+    """The rows, of which only those that can be linked keep their ``digest``."""
+    signed = signed.withColumn("doc_id", F.col("row.doc_id"))
+    named = "n_shingles > 0 AND doc_id IS NOT NULL"
+    by_id = signed.where(named).groupBy("doc_id")
+    by_id = by_id.agg(F.min("row.text_hash").alias("own"), F.max("row.text_hash").alias("last"))
+    signed = look_up(signed, staged(by_id.where("own < last").drop("last")), ["doc_id"], "left")
+    digest = F.expr(f"if({named} AND nvl(own = row.text_hash, true), digest, NULL)")
+    return signed.withColumn("digest", digest)
+
+
 def _grouped(docs: DataFrame, scheme: MinHash) -> DataFrame:
     docs = keyed_texts(docs)
-    signed = staged(_signed(docs, scheme))
-    named = signed.where("n_shingles > 0 AND row.doc_id IS NOT NULL")
-    named = named.groupBy("row.doc_id").agg(F.min(F.struct("digest", "row")).alias("own"))
-    named = named.select("own.*")
-    firsts = named.groupBy("digest").agg(F.min("row.doc_id").alias("node"))
-    copies = staged(join_summary(named, firsts, ["digest"]).drop("digest"))
-    originals = signed.drop("digest").join(copies.where("row.doc_id = node"), "row", "semi")
-    suspects = staged(_suspects(staged(originals.dropDuplicates(["row"])), docs, scheme))
-    groups = join_summary(copies, _components(suspects, scheme), ["node"], "left")
-    rows = signed.select("row", "n_shingles").join(groups, "row", "left")
-    rows = rows.withColumn("component_id", F.coalesce("component", "node", "row.doc_id"))
+    signed = _linkable(staged(_signed(docs, scheme)))
+    first = F.min(F.struct("row", "n_shingles", "signature", "buckets")).alias("first")
+    originals = signed.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("n"))
+    originals = staged(originals.select("digest", "n", "first.*"))
+    components = _components(staged(_suspects(originals.drop("digest", "n"), docs, scheme)), scheme)
+    nodes = originals.selectExpr("digest", "n", "row.doc_id AS node")
+    groups = look_up(nodes, components, ["node"], "left").where("n > 1 OR component IS NOT NULL")
+    rows = join_summary(signed, groups, ["digest"], "left")
+    rows = rows.withColumn("component_id", F.coalesce("component", "node", "doc_id"))
     return rows.selectExpr(
-        "row", "row.doc_id", "n_shingles", "component_id", "row.doc_id <=> component_id AS kept"
+        "row", "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
 
 
