@@ -230,7 +230,8 @@ def score_quality(
 
     ``labels`` has a ``doc_id`` and a ``label`` of 0 or 1; a document with no such label, or with
     both, is unlabelled. ``metadata`` names the columns of ``docs`` that describe the page. In
-    these, a null is a category of its own or the number 0. Repeated rows are one example.
+    these, a null is a category of its own or the number 0. Repeated rows are one example. If a
+    class has fewer than a dozen labels, none can be held out, and calibration reuses them all.
 
     Returns a row for each input row: ``doc_id``, the calibrated ``content_score`` and
     ``metadata_score``, the combined ``score``, and ``keep``, whether that is at least 0.5.
