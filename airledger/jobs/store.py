@@ -8,15 +8,16 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import side_by_side, union_all
+from airledger.distributed.frames import side_by_side, staged, union_all
 from airledger.errors import InputError
 from airledger.functions.clock import day_of, month_start
 from airledger.network import Network
-from airledger.operators import validity
+from airledger.operators import cleaning, validity
 from airledger.operators.feed_quality import with_reasons
+from airledger.operators.lookup import resolve_pollutants
 from airledger.schema import FEEDS, MOMENT, POLLUTANT_FILE, Layout
 from airledger.sources.files import Folder
-from airledger.sources.inputs import STORE_STATE, VALID_READINGS, Inputs, store_is_complete
+from airledger.sources.inputs import STORE_STATE, VALID_READINGS, is_csv, store_is_complete
 from airledger.sources.tables import Batch, Table
 
 
@@ -46,10 +47,6 @@ class Store:
     def _mark(self, complete: bool) -> None:
         self.folder.write_text(STORE_STATE, json.dumps({"complete": complete}))
 
-    def _so_far(self) -> Network:
-        names = (layout.name for layout in (*FEEDS, POLLUTANT_FILE))
-        return Network(self.spark, Inputs(**{name: self.folder.locate(name) for name in names}))
-
     def is_complete(self) -> bool:
         """Whether all tables are there and were filled from the same inputs."""
         return bool(store_is_complete(self.spark, self.folder.path))
@@ -60,29 +57,26 @@ class Store:
             raise InputError(f"{self.folder.path} holds no complete store")
         return Network(self.spark, self.folder.path)
 
-    def replace_feeds(self, network: Network) -> Network:
-        """Replace just the two feeds, and return views of them. `complete` does the rest."""
-        network.require(dict.fromkeys(FEEDS, ()))
+    def replace_feed(self, layout: Layout, clean: DataFrame) -> DataFrame:
+        """Replace one feed's clean rows and return them as stored. `complete` must follow."""
         self._mark(complete=False)
-        for layout, rows in zip(FEEDS, (network.clean_measurements, network.clean_log)):
-            if self._feed(layout).replace(_by_month(rows)).read().isEmpty():
-                network.warn_if_rejected(layout)
-        return self._so_far()
+        return self._feed(layout).replace(_by_month(clean)).read()
 
     def complete(self, pollutant_lines: DataFrame) -> Store:
         """Store the pollutant file, and the valid readings that it gives with the stored feeds."""
         self._mark(complete=False)
-        self.table(POLLUTANT_FILE.name).replace(pollutant_lines)
-        stored = self._so_far()
-        pairs = validity.valid_pairs(stored.clean_measurements, stored.log, stored.lookup)
-        self.valid_readings.replace(pairs)
+        lookup = resolve_pollutants(self.table(POLLUTANT_FILE.name).replace(pollutant_lines).read())
+        feeds = (self._feed(layout).read().drop("month_start") for layout in FEEDS)
+        self.valid_readings.replace(validity.valid_pairs(*feeds, lookup))
         self._mark(complete=True)
         return self
 
     def fill(self, network: Network) -> Store:
         """Replace the store's content with the network's, reading each raw feed once."""
         pollutant_lines = network.pollutant_lines
-        self.replace_feeds(network)
+        for layout, clean in zip(FEEDS, (network.clean_measurements, network.clean_log)):
+            if self.replace_feed(layout, clean).isEmpty():
+                network.warn_if_rejected(layout)
         return self.complete(pollutant_lines)
 
     def extend(self, layout: Layout, rows: DataFrame, batch: Batch) -> None:
@@ -90,16 +84,25 @@ class Store:
         self._feed(layout).add(_by_month(rows), batch)
 
 
-def _quarantine_unusable(network: Network, layout: Layout, store: Store) -> DataFrame:
-    """Store the rows without a time, station or status, and count all delivered lines by day."""
+def _load_feed(network: Network, layout: Layout, store: Store) -> DataFrame:
+    """Parse one feed once, for its clean table, its quarantine and its account."""
     rows = with_reasons(network.raw_feed(layout), layout)
+    rows = staged(rows.withColumn("delivered", F.expr("nvl2(reason, delivered, NULL)")))
     unusable = rows.where("reason IS NOT NULL").select("ingest_seq", "reason", "delivered.*")
     store.table(f"quarantine/unusable/{layout.name}").replace(unusable)
-    days = [rows.select(day_of("ts").alias("day"))]
-    malformed = Table(store.spark, f"{network.inputs.quarantine}/{layout.name}")
-    if malformed.exists():
-        days.append(malformed.read().selectExpr("date(NULL) AS day"))
-    return union_all(days).groupBy("day").agg(F.count("*").alias("n_lines"))
+    stored = store.replace_feed(layout, cleaning.clean(rows.drop("delivered", "reason")))
+    if stored.isEmpty():
+        network.warn_if_rejected(layout)
+
+    lines, day = [rows.select("ts")], day_of("ts").alias("day")
+    if is_csv(store.spark, network.path(layout)):
+        lines.append(Table(store.spark, f"{network.inputs.quarantine}/{layout.name}").read())
+    delivered = union_all(lines).groupBy(day).agg(F.count("*").alias("n_lines"))
+    kept = stored.groupBy(day).agg(
+        F.count("*").alias("n_clean"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    account = side_by_side([delivered, kept], ["day"]).fillna({"n_clean": 0})
+    return account.select(F.lit(layout.name).alias("source"), "*")
 
 
 def load_feeds(network: Network, store: Store) -> DataFrame:
@@ -111,14 +114,5 @@ def load_feeds(network: Network, store: Store) -> DataFrame:
     inputs = copy(network.inputs)
     inputs.quarantine = inputs.quarantine or store.folder.locate("quarantine/malformed")
     network = Network(network.spark, inputs)
-    stored = store.replace_feeds(network)
-    accounts = []
-    for layout, clean in zip(network.feeds, (stored.clean_measurements, stored.clean_log)):
-        kept = clean.groupBy(day_of("ts").alias("day")).agg(
-            F.count("*").alias("n_clean"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-        account = side_by_side([_quarantine_unusable(network, layout, store), kept], ["day"])
-        accounts.append(account.select(F.lit(layout.name).alias("source"), "*"))
-    return union_all(accounts).fillna({"n_clean": 0})
+    network.require(dict.fromkeys(FEEDS, ()))
+    return union_all(_load_feed(network, layout, store) for layout in network.feeds)
