@@ -51,11 +51,11 @@ def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     )
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(
     request: pytest.FixtureRequest, spark: SparkSession, data: dict[str, str]
 ) -> Iterator[dict[tuple[str, str], Future]]:
-    """Every plan that a selected test asks for, run once and several at a time."""
+    """Every plan that a selected test asks for, run once and alongside the other tests."""
     calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(call.params["run"] for call in calls if "run" in call.params)
 

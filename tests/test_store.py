@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -65,11 +66,11 @@ def test_each_setting_gets_a_document_and_a_rerun_replaces_them(spark, data, sto
     assert silent["target"] == {**busy["target"], "Q2": dict.fromkeys("1234", 0.0)}
 
 
-def stop_before_writing(monkeypatch, name: str) -> None:
+def stop_before_writing(monkeypatch, path: Path) -> None:
     commit = Table._commit
 
     def stopping(table, state, *arguments):
-        if table._folder.path.endswith(name):
+        if table._folder.path == str(path):
             raise KeyboardInterrupt
         return commit(table, state, *arguments)
 
@@ -77,7 +78,7 @@ def stop_before_writing(monkeypatch, name: str) -> None:
 
 
 def test_a_half_written_store_is_refused(spark, data, tmp_path, monkeypatch):
-    stop_before_writing(monkeypatch, "instrument_log")
+    stop_before_writing(monkeypatch, tmp_path / "instrument_log")
     with pytest.raises(KeyboardInterrupt):
         Store(spark, tmp_path).fill(Network(spark, data["empty"]))
     with pytest.raises(InputError, match="no complete store"):
@@ -102,7 +103,7 @@ def test_backfills_survive_a_stop_and_add_up(spark, tmp_path, monkeypatch):
     readings = "first", "measurement", f"SO2\n{NOON + 2 * HOUR},1,3\n{NOON},1,99"
     statuses = "second", "instrument", f"Item code,Instrument status\n{NOON + HOUR},1,1,0"
     with monkeypatch.context() as patches, pytest.raises(KeyboardInterrupt):
-        stop_before_writing(patches, "restatements")
+        stop_before_writing(patches, tmp_path / "store/restatements")
         backfill(*readings)
     assert_same(backfill(*readings), [(1, 2, 1.0, 2.0)])
     assert_same(backfill(*statuses), [(1, 3, 1.0, 3.0)])
