@@ -12,6 +12,9 @@ from airledger.functions.numeric import uniform_hash
 
 ROW_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+# A sample falls short of its limit by at most one slice, which is about a hundredth of it.
+_SLICES_PER_DOUBLING = 64
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as the operators read it: never null, and valid UTF-8."""
@@ -53,12 +56,13 @@ def sample_per_group(rows: DataFrame, group: str, by: Sequence[str], limit: int)
     """At most ``limit`` rows of each group, picked by a hash of the columns ``by``.
 
     Rows that agree in these columns count once. The hash, from 0 to 1, is added as ``draw``.
-    Groups are thinned to about twice the limit before they are shuffled.
+    Counting the draws in slices of their logarithm tells where to cut, so no group is sorted.
     """
     rows = rows.withColumn("draw", uniform_hash(*by))
-    cut = F.expr(f"greatest({2 * limit} / count(*), min(draw)) AS cut")
-    cuts = materialize(rows.groupBy(group).agg(cut))
-    drawn = look_up(rows, cuts, [group], "inner").where("draw <= cut")
-    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
-    placed = drawn.dropDuplicates([group, "draw"]).withColumn("place", place)
-    return placed.where(F.col("place") <= limit).drop("cut", "place")
+    slices = rows.groupBy(group, F.floor(_SLICES_PER_DOUBLING * F.log2("draw"))).agg(
+        F.count_distinct("draw").alias("n"), F.max("draw").alias("cut")
+    )
+    slices = slices.withColumn("n", F.sum("n").over(Window.partitionBy(group).orderBy("cut")))
+    cuts = slices.where(F.col("n") <= limit).groupBy(group).agg(F.max("cut").alias("cut"))
+    drawn = look_up(rows, materialize(cuts), [group], "inner").where("draw <= cut")
+    return drawn.dropDuplicates([group, "draw"]).drop("cut")
