@@ -55,10 +55,18 @@ class MinHash:
         if self.n_bands * self.band_rows % shingles.MINIMA_PER_WORD:
             raise ValueError(f"The minima must be a multiple of {shingles.MINIMA_PER_WORD}")
 
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+
     def reached(self, n_common: Column, n_either: Column) -> Column:
         """Whether an overlap reaches the threshold, in whole numbers."""
-        share = Fraction(self.threshold).limit_denominator(1_000_000)
-        return n_common * share.denominator >= n_either * share.numerator
+        part, whole = self._ratio()
+        return n_common * whole >= n_either * part
+
+    def tolerates(self, n_differing: Column, both_sizes: Column) -> Column:
+        """Whether two sets still reach the threshold if so many shingles are in only one."""
+        part, whole = self._ratio()
+        return n_differing * (whole + part) <= both_sizes * (whole - part)
 
     def signatures_agree(self, left: str, right: str) -> Column:
         """Whether two signatures differ in few enough minima for a pair at the threshold."""
@@ -107,7 +115,7 @@ def _least_difference(left: str, right: str) -> Column:
     halves = (f"{own}[at] ^ nvl(get({own}, at + {n_words}), 0)" for own in (left, right))
     add = f"(total, at) -> total + bit_count({' ^ '.join(halves)})"
     foldable = f"size({left}) + size({right}) <= 3 * {n_words}"
-    return F.expr(f"if({foldable}, aggregate(sequence(0, {n_words} - 1), 0, {add}), 0)")
+    return F.expr(f"if({foldable}, aggregate(sequence(0, {n_words} - 1), 0L, {add}), 0)")
 
 
 def _candidates(pairs: DataFrame, scheme: MinHash) -> DataFrame:
@@ -119,7 +127,7 @@ def _candidates(pairs: DataFrame, scheme: MinHash) -> DataFrame:
         (F.col("member.component") != F.col("probe.component"))
         & scheme.reached(most_common, both - most_common)
         & scheme.signatures_agree("member.signature", "probe.signature")
-        & scheme.reached(both - differing, both + differing)
+        & scheme.tolerates(differing, both)
     )
     return likely.selectExpr(
         "greatest(member.node, probe.node) AS node", "least(member.node, probe.node) AS other"
