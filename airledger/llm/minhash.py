@@ -253,6 +253,8 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The documents that `near_duplicate_groups` keeps, with one of any repeated rows."""
-    dropped = _grouped(docs, scheme).where("NOT kept").select("row")
-    kept = keyed_documents(docs).join(dropped.hint("merge"), "row", "anti")
-    return kept.dropDuplicates(["row"]).select("document.*")
+    verdicts = _grouped(docs, scheme).groupBy("row", "kept").count()
+    affected, docs = staged(verdicts.where("NOT kept OR count > 1")), keyed_documents(docs)
+    untouched = look_up(docs, affected.select("row"), ["row"], "anti")
+    repeated = look_up(docs, affected.where("kept").select("row"), ["row"], "semi")
+    return untouched.union(repeated.dropDuplicates(["row"])).select("document.*")
