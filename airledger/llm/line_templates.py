@@ -98,8 +98,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     lines = staged(_lines_in_busy_leaves(docs, tree))
     places = lines.select("row", "at", "shape_id")
     matched = staged(join_summary(places, _generalised(lines, tree), ["shape_id"]).drop("shape_id"))
-    templates = matched.groupBy("template").agg(
-        F.count_distinct("row.text_hash").alias("n_documents"), F.min("row").alias("first")
+    texts = matched.groupBy("template", "row.text_hash").agg(F.min("row.doc_id").alias("doc_id"))
+    templates = texts.groupBy("template").agg(
+        F.count("*").alias("n_documents"), F.min(F.struct("doc_id", "text_hash")).alias("first")
     )
     recurring = templates.where(F.col("n_documents") >= tree.min_documents)
     return join_summary(matched, recurring, ["template"])
@@ -122,7 +123,9 @@ def drop_template_lines(
         lines = lines.where("row != first")
     edits = lines.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     edited = keyed_documents(docs).join(edits, "row", "left")
-    edited = edited.withColumn("lines", F.split(whole_text("document.text"), "\n"))
+    # Behind a generator, the split cannot be copied into the loop over the lines by a later filter.
+    split = F.split(whole_text("document.text"), "\n")
+    edited = edited.withColumn("lines", F.explode(F.array(split)))
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), at -> lines[at])"
     return edited.selectExpr(
         "row.doc_id",

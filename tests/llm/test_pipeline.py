@@ -52,6 +52,14 @@ def test_later_stages_pass_odd_rows_on(spark, tmp_path, name):
     assert bag(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))) == bag(docs)
 
 
+def test_a_document_of_very_many_lines_is_stripped_in_linear_time(spark):
+    body = prose("many lines", 100_000).replace(" ", "\n")
+    rows = [(n, f"{prose(n, 9)}\n{FOOTER.format(n)}") for n in range(5)]
+    docs = documents(spark, [*rows, (5, f"{body}\n{FOOTER.format(5)}")])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, "")
+    assert stripped.where("doc_id = 5").first().text == body
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
