@@ -22,7 +22,7 @@ from airledger.llm.kernels import ngrams
 _GRAMS_PER_SHARD = 2_000_000
 
 _BLOCK = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, ids binary"
-_ROUTE = "block bigint, shard bigint"
+_ROUTE = "block bigint, shard int"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -78,9 +78,11 @@ def cross_entropy_difference(
         models.requests,
         f"{_ROUTE}, grams array<bigint>, target array<int>, background array<int>",
     )
-    replies = requests.groupBy("shard").applyInArrow(
+    shards = requests.repartitionById(n_shards, "shard").groupBy("shard")
+    replies = shards.applyInArrow(
         ngrams.reply, f"{_ROUTE}, target array<bigint>, background array<bigint>"
     )
+    blocks, replies = (rows.repartition(n_shards, "block") for rows in (blocks, replies))
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     losses = answered.applyInArrow(lambda block, totals: models.losses(block, totals), _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -111,7 +111,7 @@ class ModelPair:
             yield pa.record_batch(
                 {
                     "block": pa.repeat(row["block"][0], len(first)),
-                    "shard": shards[first].astype(np.int64),
+                    "shard": shards[first].astype(np.int32),
                     "grams": arrays.as_lists(grams, sizes),
                     **{k: arrays.as_lists(n.astype(np.int32), sizes) for k, n in counts.items()},
                 }
