@@ -1,45 +1,100 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Two n-gram models with the same vocabulary, order and smoothing are counted, one on the target
-documents and one on the whole corpus. Neither is pruned or gathered in one place. Each block of
-documents sends its distinct n-grams to their shards, which add up the counts and send the totals
-back. However frequent an n-gram is, it travels once per block.
+documents and one on the whole corpus. Neither they nor the vocabulary are pruned or gathered in one
+place. Each block of documents sends its distinct words to their shards, which add up the counts and
+send back the totals and an id. Its n-grams of those ids then make the same trip. However frequent
+a word or n-gram is, it travels once per block.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import staged
+from airledger.distributed.frames import staged, union_all
 from airledger.llm.corpus import look_up, texts
 from airledger.llm.kernels import ngrams
 
+_BLOCK_BYTES = 1 << 22
 _GRAMS_PER_SHARD = 2_000_000
 
-_BLOCK = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, ids binary"
-_ROUTE = "block bigint, shard int"
+_BLOCK = (
+    "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, "
+    "tokens binary, n_words bigint, words binary"
+)
+_REQUEST = "block bigint, shard int, keys binary, target binary, background binary"
+_REPLY = "block bigint, shard int, target binary, background binary"
+_SHARD_FIGURES = ("n_known", "target_unknown", "background_unknown")
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
-def _vocabulary(docs: DataFrame, size: int, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the shared words, and both models' counts of every id."""
-    counted = docs.mapInArrow(ngrams.count_words, "word bigint, target bigint, background bigint")
-    sums = [F.sum(name).alias(name) for name in ngrams.MODELS]
-    counts = staged(counted.groupBy("word").agg(*sums))
-    frequent = counts.where(F.col("word").isNotNull() & (F.col("target") >= max(min_count, 1)))
-    words = frequent.orderBy(F.desc("target"), "word").limit(size).toArrow()
-    unigrams = np.zeros((len(ngrams.MODELS), ngrams.FIRST_WORD + len(words)), np.int64)
-    unigrams[:, ngrams.FIRST_WORD :] = [words[name].to_numpy() for name in ngrams.MODELS]
-    known = unigrams.sum(axis=1)
-    for is_boundary, *totals in counts.groupBy(F.isnull("word")).agg(*sums).collect():
-        unigrams[:, ngrams.BOUNDARY if is_boundary else ngrams.UNKNOWN] = totals
-    unigrams[:, ngrams.UNKNOWN] -= known
-    return words["word"].to_numpy(), unigrams
+def _blocks(docs: DataFrame, target: DataFrame) -> DataFrame:
+    target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target"))
+    docs = look_up(texts(docs), staged(target.distinct()), ["doc_id"], "left")
+    encode = partial(ngrams.encode, block_bytes=_BLOCK_BYTES)
+    blocks = docs.fillna({"in_target": False}).mapInArrow(encode, _BLOCK)
+    return staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _sums(rows: DataFrame, *more: str, **terms: str) -> Row:
+    sums = (f"nvl(sum({term}), 0) AS {name}" for name, term in terms.items())
+    return rows.selectExpr(*sums, *more).first()
+
+
+def _sizes(blocks: DataFrame) -> Row:
+    tokens = "aggregate({}, 0L, (total, n) -> total + n)"
+    return _sums(
+        blocks,
+        n_words="n_words",
+        target_documents="size(array_remove(in_target, false))",
+        target_tokens=tokens.format("filter(lengths, (n, at) -> in_target[at])"),
+        background_documents="size(lengths)",
+        background_tokens=tokens.format("lengths"),
+    )
+
+
+def _n_shards(n_keys: int) -> int:
+    return max(math.ceil(n_keys / _GRAMS_PER_SHARD), 1)
+
+
+def _answered(
+    requests: DataFrame, n_shards: int, reply: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    shards = requests.repartitionById(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(lambda rows: reply(rows), schema)
+
+
+def _vocabulary(blocks: DataFrame, n_shards: int, min_count: int) -> DataFrame:
+    """Each shard's reply to each block about its words."""
+    requests = blocks.mapInArrow(partial(ngrams.word_requests, n_shards=n_shards), _REQUEST)
+    reply = partial(ngrams.reply_words, n_shards=n_shards, min_count=min_count)
+    figures = ", ".join(f"{name} bigint" for name in _SHARD_FIGURES)
+    return staged(_answered(requests, n_shards, reply, f"{_REPLY}, ids binary, {figures}"))
+
+
+def _models(sizes: Row, vocabulary: DataFrame, order: int, smoothing: float) -> ngrams.ModelPair:
+    shards = vocabulary.select("shard", *_SHARD_FIGURES).distinct()
+    words = _sums(shards, "nvl(max(n_known), 0) AS most", **{n: n for n in _SHARD_FIGURES})
+    totals = {
+        name: ngrams.Totals(
+            sizes[f"{name}_documents"], sizes[f"{name}_tokens"], words[f"{name}_unknown"]
+        )
+        for name in ngrams.MODELS
+    }
+    return ngrams.ModelPair(
+        totals,
+        n_types=ngrams.FIRST_WORD + words.n_known,
+        id_limit=ngrams.FIRST_WORD + words.most * _n_shards(sizes.n_words),
+        order=order,
+        smoothing=smoothing,
+        n_shards=_n_shards((order - 1) * sizes.background_tokens),
+    )
 
 
 def cross_entropy_difference(
@@ -47,42 +102,37 @@ def cross_entropy_difference(
     target: DataFrame,
     order: int = 2,
     smoothing: float = 500.0,
-    vocabulary_size: int = 100_000,
     min_count: int = 2,
 ) -> DataFrame:
     """Score how much more each document resembles the corpus at large than the target.
 
     ``target`` lists the ``doc_id`` of the documents that show what is wanted. The vocabulary is
-    the most frequent tokens among those that the target has ``min_count`` times; all others count
-    as one unknown token. Each order is smoothed towards the next lower one by a Dirichlet prior of
-    weight ``smoothing``. A document's own counts are left out when it is scored, so being in the
-    target gives it no advantage. A repeated row counts as another document.
+    every token that the target has ``min_count`` times; all others count as one unknown token.
+    Each order is smoothed towards the next lower one by a Dirichlet prior of weight ``smoothing``.
+    A document's own counts are left out when it is scored, so being in the target gives it no
+    advantage. A repeated row counts as another document.
 
     Returns a row for each input row: ``doc_id``, ``n_tokens``, ``target_loss`` and
     ``background_loss`` in bits per token, and their difference as ``score``; lower is closer to the
     target. The end of a text is predicted too, so null and empty texts have finite scores. Without
     any target document the target model is uniform.
     """
-    if order < 2 or order * (vocabulary_size + ngrams.FIRST_WORD).bit_length() > 63:
-        raise ValueError("The order must be at least 2, and an n-gram's ids must fit 63 bits")
-    target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target"))
-    docs = look_up(texts(docs), staged(target.distinct()), ["doc_id"], "left")
-    docs = docs.fillna({"in_target": False})
-    words, unigrams = _vocabulary(docs, vocabulary_size, min_count)
-    n_shards = math.ceil((order - 1) * max(unigrams[-1].sum(), 1) / _GRAMS_PER_SHARD)
-    models = ngrams.ModelPair(unigrams, order, smoothing, n_shards)
-
-    blocks = docs.mapInArrow(partial(ngrams.encode, words=words), _BLOCK)
-    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
-    requests = blocks.mapInArrow(
-        models.requests,
-        f"{_ROUTE}, grams array<bigint>, target array<int>, background array<int>",
-    )
-    shards = requests.repartitionById(n_shards, "shard").groupBy("shard")
-    replies = shards.applyInArrow(
-        ngrams.reply, f"{_ROUTE}, target array<bigint>, background array<bigint>"
-    )
-    blocks, replies = (rows.repartition(n_shards, "block") for rows in (blocks, replies))
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    losses = answered.applyInArrow(lambda block, totals: models.losses(block, totals), _LOSSES)
+    if order < 2 or min_count < 1:
+        raise ValueError("The order must be at least 2, and min_count at least 1")
+    blocks = _blocks(docs, target)
+    sizes = _sizes(blocks)
+    vocabulary = _vocabulary(blocks, _n_shards(sizes.n_words), min_count)
+    models = _models(sizes, vocabulary, order, smoothing)
+
+    def per_block(replies: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        own, replied = (
+            rows.repartition(models.n_shards, "block").groupBy("block")
+            for rows in (blocks.drop("words"), replies)
+        )
+        return own.cogroup(replied).applyInArrow(lambda block, rows: work(block, rows), schema)
+
+    words = vocabulary.drop(*_SHARD_FIGURES)
+    requests = per_block(words.drop(*ngrams.MODELS), models.requests, _REQUEST)
+    grams = _answered(requests, models.n_shards, ngrams.reply_grams, _REPLY)
+    losses = per_block(union_all([words, grams]), models.losses, _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

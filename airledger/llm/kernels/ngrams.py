@@ -1,58 +1,45 @@
-"""Counting and looking up the n-grams of blocks of documents, for two models at once."""
+"""Counting and looking up the words and n-grams of blocks of documents, for two models at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from airledger.llm.kernels import arrays
-from airledger.llm.kernels.text import holds, pieces, split_tokens, string_hashes
+from airledger.llm.kernels import arrays, varints
+from airledger.llm.kernels.text import pieces, split_tokens, string_hashes
 
 # The ids before those of the vocabulary's words.
 BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
 
 MODELS = ("target", "background")
 
-_BLOCK_BYTES = 1 << 22
 
+def encode(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row for each block of documents: the sorted hashes of its ``words``, and its ``tokens``.
 
-def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word's hash occurs for each model. A null word counts the documents."""
-    for piece in pieces(batches, _BLOCK_BYTES):
-        tokens, in_target = split_tokens(piece["text"]), holds(piece["in_target"])
-        n_words = len(tokens.vocabulary)
-        target = np.bincount(tokens.ids[np.repeat(in_target, tokens.lengths)], minlength=n_words)
-        words = pa.array(string_hashes(tokens.vocabulary).view(np.int64))
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([words, pa.nulls(1, pa.int64())]),
-                "target": np.append(target, in_target.sum()),
-                "background": np.append(np.bincount(tokens.ids, minlength=n_words), len(piece)),
-            }
-        )
-
-
-def encode(batches: Iterable[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each block of documents, with their ids in the vocabulary ``words``.
-
-    Each document ends with a boundary. The ids are compressed one byte plane after the other.
+    A token is its word's place in that list, from 1, and each document ends with a boundary.
+    They are compressed one byte plane after the other.
     """
-    vocabulary = pd.Index(words)
-    for piece in pieces(batches, _BLOCK_BYTES):
+    for piece in pieces(batches, block_bytes):
         tokens = split_tokens(piece["text"])
-        known = vocabulary.get_indexer(string_hashes(tokens.vocabulary).view(np.int64))
-        ids = np.where(known < 0, UNKNOWN, known + FIRST_WORD).astype(np.uint32)[tokens.ids]
-        planes = np.insert(ids, tokens.offsets[1:], BOUNDARY).view(np.uint8).reshape(-1, 4).T
+        used = np.bincount(tokens.ids, minlength=len(tokens.vocabulary)) > 0
+        hashes = string_hashes(tokens.vocabulary)
+        words = np.sort(hashes[used])
+        places = (words.searchsorted(hashes) + 1).astype(np.uint32)[tokens.ids]
+        planes = np.insert(places, tokens.offsets[1:], BOUNDARY).view(np.uint8).reshape(-1, 4).T
         yield pa.record_batch(
             {
                 "doc_ids": arrays.as_lists(piece["doc_id"], [len(piece)]),
                 "in_target": arrays.as_lists(piece["in_target"], [len(piece)]),
                 "lengths": arrays.as_lists(tokens.lengths + 1, [len(piece)]),
-                "ids": [pa.compress(planes.tobytes(), "zstd", asbytes=True)],
+                "tokens": [pa.compress(planes.tobytes(), "zstd", asbytes=True)],
+                "n_words": [len(words)],
+                "words": varints.pack_ascending(words, np.array([len(words)])),
             }
         )
 
@@ -61,38 +48,126 @@ class _Block:
     """One row of `encode`, unpacked."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
+        self.name = row["block"][0]
         self.lengths = arrays.flat(row["lengths"])
         self.docs = arrays.owners(self.lengths)
         self.depths = arrays.ranges(np.zeros_like(self.lengths), self.lengths)
         self.in_target = arrays.flat(row["in_target"])[self.docs]
-        planes = pa.decompress(row["ids"][0].as_py(), 4 * len(self.docs), "zstd")
+        planes = pa.decompress(row["tokens"][0].as_py(), 4 * len(self.docs), "zstd")
         planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
-        self.ids = planes.T.copy().view(np.uint32).ravel().astype(np.int64)
+        self.tokens = planes.T.copy().view(np.uint32).ravel().astype(np.int64)
+
+    def spelled_out(self, by_word: pa.ChunkedArray, boundary: int) -> np.ndarray:
+        """What the shards replied about each word, at every position of that word."""
+        return np.insert(varints.unpack(by_word)[0].view(np.int64), 0, boundary)[self.tokens]
+
+    def counts(self, numbers: np.ndarray, size: int) -> list[np.ndarray]:
+        """Each model's count of the numbers below ``size``, which are given by position."""
+        seen = numbers[..., self.in_target], numbers
+        return [np.bincount(own.ravel(), minlength=size) for own in seen]
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often the number at each position occurs in the same document."""
-        places, _ = pd.factorize(self.docs << 32 | numbers)
+        places, _ = pd.factorize(numbers * len(self.lengths) + self.docs)
         return np.bincount(places)[places]
 
+    def requests(
+        self, keys: np.ndarray, shards: np.ndarray, counts: Iterable[np.ndarray]
+    ) -> pa.RecordBatch:
+        """A row to each shard with its keys and their counts. They come sorted by shard and key."""
+        first, sizes = arrays.runs(shards)
+        return pa.record_batch(
+            {
+                "block": pa.repeat(self.name, len(first)),
+                "shard": shards[first].astype(np.int32),
+                "keys": varints.pack_ascending(keys, sizes),
+                **{name: varints.pack(own, sizes) for name, own in zip(MODELS, counts)},
+            }
+        )
+
+
+def word_requests(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Each block's word counts. A shard has a range of hashes, so replies keep the words' order."""
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        block, (words, _) = _Block(row), varints.unpack_ascending(row["words"])
+        counts = (own[1:] for own in block.counts(block.tokens, len(words) + 1))
+        yield block.requests(words, (words >> 32) * n_shards >> 32, counts)
+
+
+class _Shard:
+    """The requests to one shard, with each model's ``totals`` for its distinct keys in order."""
+
+    def __init__(self, requests: pa.Table) -> None:
+        self._routes = {name: requests[name] for name in ("block", "shard")}
+        keys, self._sizes = varints.unpack_ascending(requests["keys"])
+        _, self._numbers = np.unique(keys, return_inverse=True)
+        self.totals = {
+            name: np.bincount(self._numbers, varints.unpack(requests[name])[0]).astype(np.int64)
+            for name in MODELS
+        }
+
+    def replies(self, by_key: Mapping[str, np.ndarray], **figures: int) -> pa.Table:
+        """For each request, these values for the keys that it named, and the shard's figures."""
+        packed = {name: varints.pack(n[self._numbers], self._sizes) for name, n in by_key.items()}
+        repeated = {name: np.full(len(self._sizes), n) for name, n in figures.items()}
+        return pa.table({**self._routes, **packed, **repeated})
+
+
+def reply_words(requests: pa.Table, n_shards: int, min_count: int) -> pa.Table:
+    """Each word's totals and id, with the size of the shard's vocabulary and the count of the rest.
+
+    The shards' ids interleave, so each numbers its own words, the most frequent first.
+    """
+    shard = _Shard(requests)
+    in_target = shard.totals["target"]
+    known = np.argsort(-in_target, kind="stable")[: np.count_nonzero(in_target >= min_count)]
+    ids = np.full(len(in_target), UNKNOWN)
+    ids[known] = FIRST_WORD + requests["shard"][0].as_py() + n_shards * np.arange(len(known))
+    unknown = {f"{name}_unknown": n[ids == UNKNOWN].sum() for name, n in shard.totals.items()}
+    return shard.replies({**shard.totals, "ids": ids}, n_known=len(known), **unknown)
+
+
+def reply_grams(requests: pa.Table) -> pa.Table:
+    """The whole corpus's count of each n-gram in place of each block's own."""
+    shard = _Shard(requests)
+    return shard.replies(shard.totals)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """What a model was counted on. Its tokens include a boundary for each document."""
+
+    n_documents: int
+    n_tokens: int
+    n_unknown: int
+
 
 @dataclass(frozen=True)
 class ModelPair:
-    """What every task knows of the two models: their settings and the count of each word.
+    """What every task knows of the two models: their settings and a few totals.
 
-    The counts of longer n-grams are spread over ``n_shards`` shards and are looked up there.
+    There are ``n_types`` ids, all below ``id_limit``. The counts of n-grams are spread over
+    ``n_shards`` shards and are looked up there.
     """
 
-    unigrams: np.ndarray
+    totals: Mapping[str, Totals]
+    n_types: int
+    id_limit: int
     order: int
     smoothing: float
     n_shards: int
 
-    def _grams(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams by shard, their shards, and which ends at each position by order."""
-        bits, key, keys = self.unigrams.shape[1].bit_length(), block.ids + 1, []
+    def _grams(self, block: _Block, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams by shard, their shards, and which ends at each position by order.
+
+        An n-gram is its ids side by side, or a hash of them where they outgrow 64 bits.
+        """
+        bits, digits = self.id_limit.bit_length(), (ids + 1).view(np.uint64)
+        key, keys = digits, []
         for back in range(1, self.order):
-            earlier = np.where(block.depths >= back, np.roll(block.ids, back), BOUNDARY)
-            keys.append(key := key | (earlier + 1) << (bits * back))
+            earlier = np.where(block.depths >= back, np.roll(digits, back), BOUNDARY + 1)
+            fits = bits * (back + 1) <= 64
+            keys.append(key := key | earlier << bits * back if fits else arrays.mix(key) + earlier)
         grams, numbers = np.unique(np.concatenate(keys), return_inverse=True)
         shards = (arrays.mix(grams) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
         by_shard = np.argsort(shards, kind="stable")
@@ -100,51 +175,37 @@ class ModelPair:
         places[by_shard] = np.arange(len(by_shard))
         return grams[by_shard], shards[by_shard], places[numbers].reshape(len(keys), -1)
 
-    def requests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row from each block to each shard, with the block's counts of the shard's n-grams."""
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            block = _Block(row)
-            grams, shards, numbers = self._grams(block)
-            first, sizes = arrays.runs(shards)
-            seen = zip(MODELS, (numbers[:, block.in_target], numbers))
-            counts = {name: np.bincount(own.ravel(), minlength=len(grams)) for name, own in seen}
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(first)),
-                    "shard": shards[first].astype(np.int32),
-                    "grams": arrays.as_lists(grams, sizes),
-                    **{k: arrays.as_lists(n.astype(np.int32), sizes) for k, n in counts.items()},
-                }
-            )
+    def requests(self, row: pa.Table, words: pa.Table) -> pa.Table:
+        """A block's n-gram counts for each shard, given the replies about its words."""
+        block = _Block(row)
+        ids = block.spelled_out(words.sort_by("shard")["ids"], BOUNDARY)
+        grams, shards, numbers = self._grams(block, ids)
+        return pa.table(block.requests(grams, shards, block.counts(numbers, len(grams))))
 
     def losses(self, row: pa.Table, replies: pa.Table) -> pa.Table:
-        """Each document's mean loss in bits under both models, without its own counts."""
+        """Each document's mean loss in bits under both models, without its own counts.
+
+        Replies with ``ids`` are about the block's words, and the others about its n-grams.
+        """
         block, replies = _Block(row), replies.sort_by("shard")
-        _, _, numbers = self._grams(block)
-        own = [block.own_counts(values) for values in (block.ids, *numbers)]
-        sizes = self.unigrams.sum(axis=1)
+        has_ids = pc.field("ids").is_valid()
+        words, grams = replies.filter(has_ids), replies.filter(~has_ids)
+        ids = block.spelled_out(words["ids"], BOUNDARY)
+        _, _, numbers = self._grams(block, ids)
+        own = [block.own_counts(values) for values in (ids, *numbers)]
         result = {"doc_id": row["doc_ids"][0].values, "n_tokens": block.lengths - 1}
-        for name, unigrams, size, seen in zip(MODELS, self.unigrams, sizes, (block.in_target, 1)):
+        for name, seen in zip(MODELS, (block.in_target, 1)):
+            totals, target_size = self.totals[name], self.totals["target"].n_tokens
             # Priors grow with the corpus, so both models are smoothed as one of the target's size.
-            scale = size / sizes[0] if sizes[0] else 1
-            totals = arrays.flat(replies[name])
-            counts = unigrams[block.ids] - seen * own[0]
-            others = size - seen * block.lengths[block.docs]
-            chances = (counts + scale) / (others + scale * len(unigrams))
+            scale = totals.n_tokens / target_size if target_size else 1
+            counts = block.spelled_out(words[name], totals.n_documents)
+            counts = np.where(ids == UNKNOWN, totals.n_unknown, counts) - seen * own[0]
+            others = totals.n_tokens - seen * block.lengths[block.docs]
+            chances = (counts + scale) / (others + scale * self.n_types)
+            by_gram = varints.unpack(grams[name])[0].view(np.int64)
             for gram_numbers, own_grams in zip(numbers, own[1:]):
-                contexts = np.where(block.depths > 0, np.roll(counts, 1), unigrams[BOUNDARY] - seen)
-                counts, prior = totals[gram_numbers] - seen * own_grams, scale * self.smoothing
+                contexts = np.where(block.depths > 0, np.roll(counts, 1), totals.n_documents - seen)
+                counts, prior = by_gram[gram_numbers] - seen * own_grams, scale * self.smoothing
                 chances = (counts + prior * chances) / (contexts + prior)
             result[f"{name}_loss"] = np.bincount(block.docs, -np.log2(chances)) / block.lengths
         return pa.table(result)
-
-
-def reply(requests: pa.Table) -> pa.Table:
-    """One shard's requests, with the whole corpus's count in place of each block's own."""
-    numbers, _ = pd.factorize(arrays.flat(requests["grams"]))
-    sizes = arrays.list_lengths(requests["grams"])
-    replies = requests.select(["block", "shard"])
-    for name in MODELS:
-        totals = np.bincount(numbers, arrays.flat(requests[name])).astype(np.int64)
-        replies = replies.append_column(name, arrays.as_lists(totals[numbers], sizes))
-    return replies

@@ -36,9 +36,10 @@ def target_of(spark, ids):
     return table(spark, [(doc_id,) for doc_id in ids], "doc_id bigint")
 
 
-@pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.parametrize("order", [2, 3, 12])
 def test_losses_equal_those_of_plain_counting(spark, monkeypatch, order):
-    monkeypatch.setattr(cross_entropy, "_GRAMS_PER_SHARD", 300)
+    monkeypatch.setattr(cross_entropy, "_GRAMS_PER_SHARD", 300 if order < 12 else 3000)
+    monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 400)
     texts = [prose(n, n, ["ka", "lo", "mi"]) for n in range(40)] + [None, "kaka kaka"] * 2
     wanted = range(0, len(texts), 3)
     seen = Counter(word for n in wanted for word in words_of(texts[n]))
@@ -55,6 +56,15 @@ def test_losses_equal_those_of_plain_counting(spark, monkeypatch, order):
         assert row[1:] == pytest.approx((len(own) - 1, inside, outside, inside - outside))
 
 
+def test_a_large_vocabulary_is_kept_whole(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_GRAMS_PER_SHARD", 70_000)
+    tokens = [*map(str, range(150_000)), END]
+    docs = documents(spark, [(n, " ".join(tokens[:-1])) for n in range(2)])
+    found = cross_entropy_difference(docs, target_of(spark, range(2)), smoothing=5.0).collect()
+    expected = loss(tokens, [tokens], len(tokens) + 1, 1, 2, 5.0)
+    assert [row.target_loss for row in found] == pytest.approx([expected] * 2)
+
+
 def test_unlisted_documents_like_the_target_score_lowest(spark):
     styles = [["ka", "lo", "mi"], ["mi", "su", "te"]]
     rows = [(n, prose(n, 80, styles[n % 2])) for n in range(80)] + odd_rows()
@@ -66,7 +76,9 @@ def test_unlisted_documents_like_the_target_score_lowest(spark):
     assert max(scores[n] for n in range(40, 80, 2)) < 0 < min(scores[n] for n in range(1, 80, 2))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a text, alone")], [(1, None), (2, "two words")]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "")], [(1, "a text, alone")], [(1, None), (2, "two words")]]
+)
 def test_without_a_target_its_model_is_uniform(spark, rows):
     found = cross_entropy_difference(documents(spark, rows), target_of(spark, []))
     assert [row.target_loss for row in found.collect()] == pytest.approx([1.0] * len(rows))
