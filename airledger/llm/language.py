@@ -135,11 +135,11 @@ def fit_languages(
     The centroids are clustered from at most ``sample_per_language`` texts of each language. The
     n-grams' document frequencies and the distances for rejection come from all of them, repeated
     rows included. Without any such document, the model calls every text ``und`` and rejects only
-    those without a letter.
+    those without a letter. Raises `ValueError` if the languages need over `MAX_CENTROIDS`.
     """
     examples = texts(docs, F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    n_languages = docs.select("lang").distinct().count()
+    n_languages = docs.select("lang").dropna().distinct().count()
     if n_languages * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"{n_languages} languages would need over {MAX_CENTROIDS} centroids")
     idf = _inverse_frequencies(examples)
