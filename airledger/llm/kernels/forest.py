@@ -23,6 +23,7 @@ _FITTED_LEVELS = 8
 _SPILL = 0.22
 
 _N_PROBES = 4000
+_SAMPLE_ROWS_AT_ONCE = 256
 _NUMBERS_PER_PIECE = 1 << 20
 
 
@@ -66,6 +67,12 @@ class Tree:
             paths = np.concatenate([2 * paths[left], 2 * paths[right] + 1])
         return rows, paths
 
+    def n_parted(self, left: np.ndarray, right: np.ndarray) -> int:
+        """How many of the pairs, given row by row, share no leaf."""
+        depth = len(self.cuts)
+        places = [rows << depth | paths for rows, paths in map(self.descend, (left, right))]
+        return len(left) - len(np.unique(np.intersect1d(*places) >> depth))
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -144,11 +151,11 @@ def _crowd_cosine(threshold: float) -> float:
     return math.sqrt((1 + threshold) / 2) + 1e-9
 
 
-def _leaders(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The mean direction and the size of each tight group of the sample, singles included."""
+def _leaders(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean direction and the size of each group within this cosine of its first vector."""
     free, means, sizes = np.ones(len(units), bool), [], []
-    for start in range(0, len(units), 256):
-        near = units[start : start + 256] @ units.T >= _crowd_cosine(threshold)
+    for start in range(0, len(units), _SAMPLE_ROWS_AT_ONCE):
+        near = units[start : start + _SAMPLE_ROWS_AT_ONCE] @ units.T >= cosine
         for row, neighbours in enumerate(near, start):
             if free[row]:
                 neighbours[row] = True
@@ -159,31 +166,48 @@ def _leaders(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarra
     return unit_rows(np.array(means)), np.array(sizes)
 
 
+def _weakest_links(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that are linked with another one, and the farthest such partner of each."""
+    partners = []
+    for start in range(0, len(units), _SAMPLE_ROWS_AT_ONCE):
+        cosines = units[start : start + _SAMPLE_ROWS_AT_ONCE] @ units.T
+        cosines[cosines < threshold] = np.inf
+        np.fill_diagonal(cosines[:, start:], 2)
+        partners.append(cosines.argmin(axis=1))
+    partners = np.concatenate(partners)
+    linked = partners != np.arange(len(units))
+    return units[linked], units[partners[linked]]
+
+
 def grow(
     sample: np.ndarray, n_vectors: int, threshold: float, recall: float, leaf_size: int, seed: int
 ) -> Forest:
-    """Add trees until pairs that are exactly at the threshold meet with the chance ``recall``.
+    """Add trees until the hardest pairs meet with the chance ``recall``.
 
-    Each tree's chance is measured on vectors of the sample and copies turned by that angle. Tight
-    groups count once, so that no cut is drawn to the middle of one.
+    Each tree's chance is measured twice: on vectors of the sample and copies turned by exactly the
+    linking angle, and on the sample's own weakest links. A group of linked vectors counts once
+    when cuts are fitted, as a cut that is drawn to its middle parts far more pairs than others do.
     """
-    random = np.random.default_rng(seed)
-    leaders, sizes = _leaders(unit_rows(sample), threshold)
+    random, units = np.random.default_rng(seed), unit_rows(sample)
+    centres, sizes = _leaders(units, _crowd_cosine(threshold))
     crowded = (sizes > 2) & (sizes * n_vectors / len(sample) > leaf_size / 8)
+    leaders = centres
+    while len(merged := _leaders(leaders, threshold)[0]) < len(leaders):
+        leaders = merged
     probes = leaders[random.integers(len(leaders), size=_N_PROBES)]
     aside = random.normal(size=probes.shape)
     aside = unit_rows(aside - probes * np.sum(aside * probes, axis=1, keepdims=True))
     turned = threshold * probes + math.sqrt(1 - threshold**2) * aside
+    links = _weakest_links(units, threshold)
 
     margin = _SPILL * math.sqrt(2 - 2 * threshold)
     shrinking = 2 / (1 + math.erf(margin / math.sqrt(2)))
     depth = max(math.ceil(math.log(n_vectors / leaf_size, shrinking)), 0)
-    trees, missed = [], 1.0
-    while missed > 1 - recall:
+    trees, missed_probes, missed_links = [], 1.0, 1.0
+    while max(missed_probes, missed_links) > 1 - recall:
         directions = _on_grid(random.normal(size=(depth, sample.shape[1])))
         trees.append(tree := Tree(directions, np.zeros((depth, 1 << _FITTED_LEVELS)), margin))
         tree.descend(leaders, fit=True)
-        places = [rows << depth | paths for rows, paths in map(tree.descend, (probes, turned))]
-        n_met = len(np.unique(np.intersect1d(*places) >> depth))
-        missed *= 1 - n_met / (_N_PROBES + 1) if depth else 0
-    return Forest(threshold, trees, leaders[crowded])
+        missed_probes *= (tree.n_parted(probes, turned) + 1) / (_N_PROBES + 1) if depth else 0
+        missed_links *= tree.n_parted(*links) / max(len(links[0]), 1)
+    return Forest(threshold, trees, centres[crowded])

@@ -54,6 +54,17 @@ def test_a_deep_forest_reaches_its_recall_also_in_a_narrow_cone(shift):
     assert len(met) >= 0.97 * 2000
 
 
+def test_the_recall_holds_where_every_cut_runs_through_one_loose_group():
+    random = np.random.default_rng(3)
+    units = turned(np.repeat(random.normal(size=(1, 24)), 800, axis=0), 0.95, random)
+    linked = missed = np.triu(units @ units.T >= 0.9, 1)
+    for tree in forest.grow(units[:500], len(units), 0.9, 0.9999, 100, seed=0).trees:
+        members = np.zeros((len(units), 1 << len(tree.cuts)))
+        members[tree.descend(units)] = 1
+        missed = missed & (members @ members.T == 0)
+    assert missed.sum() <= 0.0001 * linked.sum()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     broken = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0]]
