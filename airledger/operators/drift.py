@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.distributed.frames import join_summary, materialize, present
 from airledger.functions.clock import day_of
 from airledger.functions.numeric import TOLERANCE, comparable
-from airledger.operators.similarity import daily_series, good_partners
+from airledger.operators.similarity import best_partners, daily_series
 from airledger.schema import SERIES
 
 _PAIR = [*SERIES, "other_station"]
@@ -154,7 +154,7 @@ def instrument_changes(readings: DataFrame, min_days: int = 5) -> DataFrame:
     ``no_partner`` that measured its pollutant on so many of them.
     """
     levels = materialize(daily_levels(readings))
-    partners = good_partners(_weather(levels), min_days=2 * min_days - 1)
+    partners = best_partners(_weather(levels), min_days=2 * min_days - 1)
     finding = f"""CASE WHEN confirmed THEN 'confirmed' WHEN NOT confirmed THEN 'unconfirmed'
                        WHEN count < {2 * min_days} THEN 'too_few_days' ELSE 'no_partner' END"""
     return (

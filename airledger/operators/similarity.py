@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from airledger.distributed.components import connected_components
 from airledger.distributed.frames import join_summary, materialize
-from airledger.distributed.ordering import numbered
 from airledger.functions.numeric import COMPARED_PLACES, TOLERANCE, comparable
 from airledger.kernels.correlation import BlockMatcher
 from airledger.session import task_slots
@@ -25,7 +24,6 @@ BLOCK_STATIONS = 8_192
 _BLOCK_POINTS = 6_000_000
 _CHUNKS_PER_BLOCK = 8
 _TILES_PER_TASK = 4
-_PROJECTIONS = 24
 
 _MATCH = "station_code long, other_station long, n_days long, correlation double, score double"
 
@@ -39,14 +37,14 @@ def daily_series(daily: DataFrame) -> DataFrame:
     )
 
 
-def _eligible(series: DataFrame, min_days: int, block_stations: int) -> tuple[DataFrame, int, int]:
-    """The series that can be correlated, their number, and the fewest blocks that hold them."""
+def _eligible(series: DataFrame, min_days: int, block_stations: int) -> tuple[DataFrame, int]:
+    """The series that can be correlated, and the fewest blocks that hold them."""
     eligible = series.where(
         f"size(days) >= {min_days} AND array_max(means) - array_min(means) > {TOLERANCE}"
     )
     n_stations, n_points = eligible.selectExpr("count(*)", "coalesce(sum(size(days)), 0)").first()
     fitting = math.ceil(max(n_stations / block_stations, n_points / _BLOCK_POINTS))
-    return eligible, n_stations, fitting
+    return eligible, fitting
 
 
 def _best_in_tiles(
@@ -82,31 +80,13 @@ def best_partners(
     series: DataFrame, places: int = 3, min_days: int = 5, block_stations: int = BLOCK_STATIONS
 ) -> DataFrame:
     """Each station's best-correlated others, over at least ``min_days`` days that both have."""
-    eligible, _, fitting = _eligible(series, min_days, block_stations)
+    eligible, fitting = _eligible(series, min_days, block_stations)
     n_blocks = max(fitting, math.isqrt(2 * task_slots(series.sparkSession)))
     seats = eligible.withColumn("block", F.expr(f"pmod(xxhash64(station_code), {n_blocks})"))
     seats = seats.withColumn("facing", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
     return _best_in_tiles(seats, math.comb(n_blocks + 1, 2), places, min_days, block_stations)
 
 
-def good_partners(
-    series: DataFrame, places: int = 3, min_days: int = 5, block_stations: int = BLOCK_STATIONS
-) -> DataFrame:
-    """Like `best_partners` where close partners will do, with work in proportion to the stations.
-
-    Stations are lined up by the signs of random projections of their series, which must be
-    centred. That puts similar ones near each other, and each block of the line searches itself.
-    """
-    eligible, n_stations, n_blocks = _eligible(series, min_days, block_stations)
-    terms = "zip_with(days, means, (day, mean) -> mean * sign(hash(day, axis)))"
-    projection = f"reduce({terms}, 0D, (total, term) -> total + term)"
-    signs = f"transform(sequence(1, {_PROJECTIONS}), axis -> {projection} > 0)"
-    line = numbered(eligible.withColumn("signs", F.expr(signs)), ["signs", "station_code"], "place")
-    block = F.expr(f"(place - 1) * {n_blocks} DIV {max(n_stations, 1)}")
-    seats = line.select(*series.columns, block.alias("block"), block.alias("facing"))
-    return _best_in_tiles(seats, n_blocks, places, min_days, block_stations)
-
-
 def airsheds(series: DataFrame, min_correlation: float = 0.8) -> DataFrame:
     """Groups of stations joined by chains of close partners, named by their lowest code."""
     links = best_partners(series).where(comparable("correlation") >= min_correlation)

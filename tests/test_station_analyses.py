@@ -137,14 +137,33 @@ def test_every_valid_series_has_a_drift_row(run):
     assert_same(run.rows.select(["station_code", "item_name"]), series)
 
 
-def test_good_partners_come_from_the_same_air_when_blocks_are_small(spark):
+def test_changes_do_not_depend_on_the_blocks(spark, monkeypatch):
+    chance, start = np.random.default_rng(6), datetime(2022, 1, 1)
+    levels = np.tile(chance.normal(0, 0.5, (6, 60)), (4, 1)) + chance.normal(0, 0.04, (24, 60))
+    levels[:6, 30:] += np.log(1.5)
+    rows = [
+        (station, list(POLLUTANTS)[station % 6], start + timedelta(day), np.exp(level))
+        for (station, day), level in np.ndenumerate(levels)
+    ]
+    columns = "station_code bigint, item_name string, ts timestamp_ntz, value double"
+    readings = frame(spark, rows, columns)
+    expected = drift.instrument_changes(readings).toArrow()
+
+    # A block now holds three stations, and four share each air.
+    monkeypatch.setattr(similarity, "_BLOCK_POINTS", 3 * 60)
+    found = drift.instrument_changes(readings).toArrow()
+    assert set(found.to_pandas().query("confirmed").station_code) == set(range(6))
+    assert_same(found, expected)
+
+
+def test_partners_come_from_the_same_air_when_blocks_are_small(spark):
     chance = np.random.default_rng(5)
     means = np.tile(chance.normal(size=(6, 60)), (20, 1)) + chance.normal(0, 0.3, (120, 60))
     rows = [(station, list(range(60)), own.tolist()) for station, own in enumerate(means)]
     series = frame(spark, rows, "station_code bigint, days array<int>, means array<double>")
-    partners = similarity.good_partners(series, block_stations=12).toPandas()
+    partners = similarity.best_partners(series, block_stations=12).toPandas()
     assert len(partners) == 3 * 120
-    assert ((partners.station_code - partners.other_station) % 6 == 0).mean() > 0.8
+    assert ((partners.station_code - partners.other_station) % 6 == 0).all()
 
 
 @runs("sampler_drift_changepoints", on=["sf0.1"])
