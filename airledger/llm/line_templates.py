@@ -5,6 +5,9 @@ tokens and their leading tokens, and the lines of a leaf that agree in enough po
 template. Drain merges lines in the order of their arrival. Here counts decide instead: a line
 keeps those of its tokens that most documents of its leaf have in the same position, and the rest
 are variable. The result is the same for any order and partitioning.
+
+Short or generalised lines can agree by chance, so it takes several documents to make them recur.
+For a long line that is repeated word for word, two unrelated ones are enough.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import fence, join_summary, staged
+from airledger.distributed.frames import fence, join_summary, staged, union_all
 from airledger.llm.corpus import keyed_documents, keyed_texts, look_up, whole_text
 
 VARIABLE = "<*>"
@@ -30,11 +33,35 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. The lines of a template agree in at least the share
     ``similarity`` of their tokens, and in one more than the leading ones. It recurs if
     ``min_documents`` different texts have it: exact copies of a document count once.
+
+    A line of ``long_line`` tokens or more also recurs if a second text has it word for word,
+    unless that is a near copy of the first: their runs of ``long_line`` tokens have a Jaccard
+    similarity of ``near_copy`` or more. Else two versions of an article would erase each other.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    long_line: int = 5
+    near_copy: float = 0.5
+
+
+def _tokens(column: str) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(column, r"[\t\n\x0B\f\r]", " "), " "), "")
+
+
+def _lines(docs: DataFrame, min_tokens: int = 1) -> DataFrame:
+    lines = keyed_texts(docs).select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = fence(lines.select("row", "at", _tokens("line").alias("tokens")))
+    return lines.where(F.size("tokens") >= min_tokens)
+
+
+def _holders(lines: DataFrame, key: str) -> DataFrame:
+    """For each key, the number of different texts that have it and the ``first`` of them."""
+    texts = lines.groupBy(key, "row.text_hash").agg(F.min("row.doc_id").alias("doc_id"))
+    return texts.groupBy(key).agg(
+        F.count("*").alias("n_documents"), F.min(F.struct("doc_id", "text_hash")).alias("first")
+    )
 
 
 def _masked(tokens: Column) -> Column:
@@ -46,11 +73,8 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A line that consists of fields alone, such as a row of numbers, keeps them.
     """
-    lines = keyed_texts(docs).select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    tokens = F.array_remove(F.split(F.regexp_replace("line", r"[\t\x0B\f\r]", " "), " "), "")
-    lines = fence(lines.select("row", "at", tokens.alias("tokens"))).where("size(tokens) > 0")
     leading = _masked(F.slice("tokens", 1, tree.depth))
-    lines = fence(lines.withColumn("leaf", F.xxhash64(F.size("tokens"), leading)))
+    lines = fence(_lines(docs).withColumn("leaf", F.xxhash64(F.size("tokens"), leading)))
     busy = staged(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
     lines = look_up(lines, busy.select("leaf"), ["leaf"], "semi")
     lines = lines.withColumn("shape", _masked(F.col("tokens")))
@@ -89,21 +113,82 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """The lines whose template recurs across documents.
-
-    A line has its document's ``row`` key, its number ``at`` from 0, its ``template``, the number
-    of different texts with that template, ``n_documents``, and the key of the ``first`` of them.
-    """
+def _template_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose template is in ``min_documents`` texts or more."""
     lines = staged(_lines_in_busy_leaves(docs, tree))
     places = lines.select("row", "at", "shape_id")
     matched = staged(join_summary(places, _generalised(lines, tree), ["shape_id"]).drop("shape_id"))
-    texts = matched.groupBy("template", "row.text_hash").agg(F.min("row.doc_id").alias("doc_id"))
-    templates = texts.groupBy("template").agg(
-        F.count("*").alias("n_documents"), F.min(F.struct("doc_id", "text_hash")).alias("first")
+    recurring = _holders(matched, "template").where(F.col("n_documents") >= tree.min_documents)
+    lines = join_summary(matched, staged(recurring), ["template"])
+    return lines.withColumn("in_first", F.expr("row = first"))
+
+
+def _rare_repeats(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The long lines that several texts have word for word, but fewer than ``min_documents``."""
+    line_id = F.unhex(F.md5(F.array_join("tokens", " ")))
+    lines = staged(_lines(docs, tree.long_line).select("row", "at", line_id.alias("line_id")))
+    repeated = staged(lines.groupBy("line_id").count().where("count > 1").drop("count"))
+    lines = staged(look_up(lines, repeated, ["line_id"], "semi"))
+    rare = _holders(lines, "line_id").where(F.col("n_documents").between(2, tree.min_documents - 1))
+    return join_summary(lines, rare, ["line_id"])
+
+
+def _runs(tokens: str, length: int) -> Column:
+    """The hashes of the different runs of ``length`` tokens, of which there must be one."""
+    starts = F.sequence(F.lit(1), F.size(tokens) - length + 1)
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at, length))))
+
+
+def _near_copies(docs: DataFrame, pairs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Those pairs of text hashes, ``own`` and ``other``, whose texts are near copies."""
+
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        for side in ("own", "other"):
+            known = texts.selectExpr(f"text_hash AS {side}", f"{column} AS {side}_{column}")
+            rows = join_summary(rows, known, [side])
+        return rows
+
+    wanted = staged(pairs.selectExpr("explode(array(own, other)) AS text_hash").distinct())
+    texts = keyed_texts(docs).select("row.text_hash", "text")
+    texts = look_up(texts, wanted, ["text_hash"], "semi").distinct()
+    texts = fence(texts.withColumn("tokens", _tokens("text")))
+    n_runs = F.size(_runs("tokens", tree.long_line))
+    texts = staged(texts.select("text_hash", "text", n_runs.alias("n_runs")))
+
+    # Sizes bound the similarity, so a long text does not travel to each short one that it quotes.
+    bound = F.expr("least(own_n_runs, other_n_runs) / greatest(own_n_runs, other_n_runs)")
+    pairs = with_both(with_both(pairs, "n_runs").where(bound >= tree.near_copy), "text")
+    tokens = {f"{side}_tokens": _tokens(f"{side}_text") for side in ("own", "other")}
+    shared = F.size(F.array_intersect(*(_runs(name, tree.long_line) for name in tokens)))
+    pairs = fence(pairs.withColumns(tokens)).select(
+        "own", "other", F.expr("own_n_runs + other_n_runs AS total"), shared.alias("shared")
     )
-    recurring = templates.where(F.col("n_documents") >= tree.min_documents)
-    return join_summary(matched, recurring, ["template"])
+    close = F.expr("shared / (total - shared)") >= tree.near_copy
+    return fence(pairs).where(close).select("own", "other")
+
+
+def _verbatim_lines(docs: DataFrame, found: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The long lines, besides those already ``found``, that unrelated texts have word for word."""
+    lines = _rare_repeats(docs, tree).join(found.select("row", "at"), ["row", "at"], "anti")
+    lines = staged(lines.selectExpr("*", "row.text_hash AS own", "first.text_hash AS other"))
+    pairs = lines.where("own != other").select("own", "other").distinct()
+    copies = staged(_near_copies(docs, pairs, tree).withColumn("in_first", F.lit(True)))
+    lines = look_up(lines, copies, ["own", "other"], "left")
+    lines = lines.withColumn("in_first", F.expr("nvl(in_first, own = other)"))
+    recurring = lines.where("NOT in_first").select("line_id").distinct()
+    return join_summary(lines, recurring, ["line_id"], "semi").drop("line_id", "own", "other")
+
+
+def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+    """The lines that recur across documents, by their template or word for word.
+
+    A line has its document's ``row`` key, its number ``at`` from 0, its ``template``, the number
+    of different texts with that template, ``n_documents``, the key of the ``first`` of them, and
+    whether it stands there, ``in_first``. A line that recurs only word for word has a null
+    template, and is ``in_first`` in the exact and near copies of that document too.
+    """
+    lines = _template_lines(docs, tree)
+    return union_all([lines, _verbatim_lines(docs, lines, tree)])
 
 
 def drop_template_lines(
@@ -113,14 +198,15 @@ def drop_template_lines(
 
     Lines end at line feeds, and tokens at ASCII white space. Blank lines always stay, kept lines
     are unchanged, and a null text stays null. Repeated rows count once and get the same result.
-    With ``keep_first``, a template stays in the document with the lowest id that has it.
+    With ``keep_first``, a template stays in the document with the lowest id that has it. A line
+    that recurs only word for word also stays in that document's copies, so that they remain copies.
 
     Returns a row for each input row: ``doc_id``, ``n_lines``, ``n_dropped``, the numbers of the
     ``dropped`` lines from 0, the remaining ``text``, and the input row as the struct ``document``.
     """
     lines = recurring_lines(docs, tree)
     if keep_first:
-        lines = lines.where("row != first")
+        lines = lines.where("NOT in_first")
     edits = lines.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     edited = keyed_documents(docs).join(edits, "row", "left")
     # Behind a generator, the split cannot be copied into the loop over the lines by a later filter.

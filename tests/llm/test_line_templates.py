@@ -71,6 +71,42 @@ def test_full_similarity_generalises_only_masked_fields(spark, pages):
     assert {row.at for row in found.collect()} == {5, 6, 7}
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_long_lines_recur_from_two_unrelated_texts(spark, keep_first):
+    rows, expected = [], []
+    for n_texts in (2, 3, 4):
+        for n in range(10 * n_texts, 11 * n_texts):
+            text = f"{prose(n, 20)}\n{prose(f'in {n_texts} texts', 5)}"
+            rows.append((n, text))
+            expected.append((n, text if keep_first and n % 10 == 0 else prose(n, 20)))
+    article, quote = prose("article", 60), prose("quote", 30)
+    for n, rest in enumerate([article, article, f"{article}\nupdated", prose("reply", 60)], 50):
+        rows.append((n, f"{quote}\n{rest}"))
+        expected.append(rows[-1] if keep_first and article in rest else (n, rest))
+    other_fields = [(n, f"{prose(n, 20)}\nThis page was read {n} times") for n in (60, 61)]
+    found = drop_template_lines(documents(spark, rows + other_fields), keep_first=keep_first)
+    assert bag(found.select("doc_id", "text")) == bag(expected + other_fields)
+
+
+def repeated_word_for_word(rows):
+    """The words of each long line that a text has in common with an unrelated first one."""
+    texts_of = defaultdict(list)
+    for _, text in sorted(rows):
+        for line in text.split("\n"):
+            if len(words := tuple(words_of(line))) >= 5:
+                texts_of[words].append(text)
+
+    def unrelated(*texts):
+        a, b = (set(zip(*(words_of(text)[at:] for at in range(5)))) for text in texts)
+        return 2 * len(a & b) < len(a | b)
+
+    return {
+        words
+        for words, (first, *others) in texts_of.items()
+        if any(unrelated(first, other) for other in others)
+    }
+
+
 def by_brute_force(rows):
     """Each text without its recurring lines, with the whole tree in memory."""
     texts_of = defaultdict(set)
@@ -95,6 +131,8 @@ def by_brute_force(rows):
     for shape, texts in texts_of.items():
         holders[template(*shape)] |= texts
     recurring = {line for line, shape in shapes.items() if len(holders[template(*shape)]) >= 5}
+    verbatim = repeated_word_for_word(rows)
+    recurring |= {line for line in shapes if tuple(words_of(line)) in verbatim}
     for doc_id, text in rows:
         yield doc_id, "\n".join(line for line in text.split("\n") if line not in recurring)
 
