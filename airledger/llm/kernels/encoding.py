@@ -112,13 +112,22 @@ def _slices(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
 
 
+def _load(definition: str) -> Tokenizer:
+    """A tokenizer that encodes whole texts and leaves nothing behind in a reused worker."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if isinstance(tokenizer.model, models.BPE):
+        # This cache belongs to the threads and outlives the model, by some MB for every task.
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def cut(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, max_length: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text's ids and ``end_id``, as pieces of ``max_length`` and a shorter last one."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = _load(definition)
     encoder = (_WordEncoder if _keeps_words_apart(tokenizer) else _PlainEncoder)(tokenizer)
     for batch in pieces(batches, encoder.piece_bytes):
         ids, offsets = encoder.encode(batch["text"])

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,10 +28,7 @@ SEQUENCE_LENGTH = 2048
 # What a sequence holds: lengths, longest first, each with its number of pieces.
 Pattern = tuple[tuple[int, int], ...]
 
-_SLOTS = (
-    "slot_length bigint, first_rank bigint, end_rank bigint, "
-    "first_sequence bigint, per_sequence bigint, first_offset bigint"
-)
+_SLOTS = ("slot_length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
 
 
 def cut_into_pieces(
@@ -118,7 +116,9 @@ def _histogram(pieces: DataFrame, max_length: int) -> dict[int, int]:
 def _placed(pieces: DataFrame, histogram: Mapping[int, int], max_length: int) -> DataFrame:
     # Each length adds at most three patterns, and a pattern has under √(2 max_length) lengths.
     slots = list(_slots(plan_patterns(histogram, max_length)))
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(slots, _SLOTS))
+    # Unlike an Arrow table, a list would start a second set of Python workers on each executor.
+    columns = [pa.array([slot[at] for slot in slots], pa.int64()) for at in range(len(_SLOTS))]
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns, names=_SLOTS)))
     takes = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     pieces = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
     placed = _ranked(pieces, histogram).join(slots, takes)

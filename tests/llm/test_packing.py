@@ -3,7 +3,12 @@
 import struct
 import zlib
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
+from itertools import product
+from multiprocessing import get_context
+from pathlib import Path
 
+import psutil
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,6 +17,7 @@ from tokenizers import Tokenizer
 
 from airledger.llm import packing, queries
 from airledger.llm.kernels import encoding
+from tests.compare import physical_plan
 from tests.llm.corpora import bag, documents, odd_rows, prose, table, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'sé語🙂<1.", "  ", " the", "'ll", "<|endoftext|>", " я"]
@@ -41,6 +47,27 @@ def test_ids_are_the_tokenizers_own(name, chance):
     assert list(map(unpacked, found["ids"].to_pylist())) == [encoded(tokenizer, t) for t in texts]
 
 
+def memory_after_each_task(n_tasks):
+    definition = Path(queries.tokenizer_file()).read_text(encoding="utf-8")
+    text = " ".join(map("".join, product("bcdfghjklm", repeat=4)))
+    batch, sizes = pa.record_batch({"doc_id": [0], "text": [text]}), []
+    for _ in range(n_tasks):
+        list(encoding.cut([batch], definition, 1, 2048))
+        sizes.append(psutil.Process().memory_info().rss)
+    return sizes
+
+
+def test_a_reused_worker_does_not_grow_with_its_tasks():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(memory_after_each_task, 25).result()
+    assert sizes[-1] - sizes[7] < 20 << 20
+
+
+def test_placing_pieces_starts_no_python_workers(spark):
+    placed = packing.place_pieces(spark.range(1, 9).toDF("length"), 8)
+    assert "ExistingRDD" not in physical_plan(placed)
+
+
 def test_sequences_hold_every_document_exactly(spark, tokenizer):
     rows = [(n, prose(n, n)) for n in range(150)] + [(150, "a" + " a" * 126)] + odd_rows()
     pieces = packing.cut_into_pieces(documents(spark, rows), queries.tokenizer_file(), 1, 128)
