@@ -21,6 +21,7 @@ from airledger.functions.clock import calendar_features, month_start
 from airledger.operators import cleaning, concentrations, validity
 from airledger.operators.lookup import only, resolve_pollutants, with_all_limits
 from airledger.schema import Layout
+from airledger.session import moment_tasks
 from airledger.sources.files import Folder
 from airledger.sources.inputs import (
     Inputs,
@@ -258,14 +259,21 @@ class Network:
             return self._in_period(stored.read()).selectExpr(*columns)
         return validity.long_readings(self.valid(), *schema.MOMENT)
 
+    def _moments(
+        self, measurements: DataFrame, pollutants: Collection[str], **tests: str
+    ) -> DataFrame:
+        normal = self._normal_statuses(pollutants)
+        n_tasks = moment_tasks(self.spark, self.feed_bytes())
+        return validity.valid_moments(measurements, normal, n_tasks=n_tasks, **tests)
+
     def moments(self, *pollutants: str) -> DataFrame:
         """The `valid` readings folded to one wide row per station and time."""
-        return validity.valid_moments(self.clean_measurements, self._normal_statuses(pollutants))
+        return self._moments(self.clean_measurements, pollutants)
 
     def graded_moments(self, *pollutants: str) -> DataFrame:
         """`moments` that also count their readings by band, in ``*_good`` to ``*_very_bad``."""
         measurements = with_all_limits(self.clean_measurements, self.lookup)
-        return validity.valid_moments(measurements, self._normal_statuses(pollutants), **BAND_TESTS)
+        return self._moments(measurements, pollutants, **BAND_TESTS)
 
     def hourly(self) -> DataFrame:
         """Wide means of the valid readings per station and clock hour."""

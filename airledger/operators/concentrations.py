@@ -23,10 +23,16 @@ _MEAN = "sum({p} * {p}_weight) / sum({p}_weight) AS {p}"
 _WEIGHT = "sum({p}_weight) AS {p}_weight"
 
 
+def _per_hour(moments: DataFrame, *figures: str) -> DataFrame:
+    """Figures per station and clock hour. Moments with their ``day`` are summed where they are."""
+    keys = [column for column in ("station_code", "day") if column in moments.columns]
+    hours = moments.groupBy(*keys, floor_hour("ts").alias("hour_ts"))
+    return hours.agg(*for_each_pollutant(*figures)).drop("day")
+
+
 def hourly_means(moments: DataFrame) -> DataFrame:
     """Wide means per station and clock hour, each weighing as much as the readings behind it."""
-    hours = moments.groupBy("station_code", floor_hour("ts").alias("hour_ts"))
-    return hours.agg(*for_each_pollutant(_MEAN, _WEIGHT))
+    return _per_hour(moments, _MEAN, _WEIGHT)
 
 
 def daily_means(moments: DataFrame) -> DataFrame:
@@ -107,9 +113,7 @@ def worst_bands(moments: DataFrame, lookup: DataFrame) -> DataFrame:
     A higher value never has a better band, so each pollutant's peak stands for its hour.
     """
     keys = ["station_code", "hour_ts"]
-    peaks = moments.groupBy("station_code", floor_hour("ts").alias("hour_ts")).agg(
-        *for_each_pollutant("max({p}_max) AS {p}")
-    )
+    peaks = _per_hour(moments, "max({p}_max) AS {p}")
     graded = with_limits(by_pollutant(peaks, keys, position="{i}", value="{p}"), lookup)
     graded = present(graded.withColumn("level", band_level(F.col("value"))), "level")
     leader = F.expr(f"max_by(position, level * {len(POLLUTANTS)} - position)")

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airledger.distributed.frames import join_summary, present, union_all
-from airledger.functions.clock import month_start
+from airledger.functions.clock import day_of, month_start
 from airledger.operators.cleaning import content_columns, usable
 from airledger.operators.lookup import with_positions
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.schema import MOMENT, NORMAL
+from airledger.session import shuffle_width
 
 _VOUCHERS = "sum(bit_get(normal, {i})) AS {p}_vouchers"
 
@@ -72,17 +73,28 @@ def vouch(measurements: DataFrame, normal: DataFrame) -> DataFrame:
     )
 
 
-def valid_moments(*feeds: DataFrame, **tests: str) -> DataFrame:
+def _by_station_day(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows with their ``day``, in a number of partitions that adaptive execution keeps.
+
+    It would merge them by their compressed size, and a moment's sums take many times that.
+    """
+    return rows.withColumn("day", day_of("ts")).repartition(n_tasks, "station_code", "day")
+
+
+def valid_moments(*feeds: DataFrame, n_tasks: int | None = None, **tests: str) -> DataFrame:
     """Like `vouch`, with the revisions of a moment folded into one row.
 
     A pollutant's column is their mean, beside ``*_min``, ``*_max`` and ``*_variance``. Each of
     the ``tests``, a condition on ``{p}``, adds ``*_NAME`` with the valid readings that meet it.
     A moment without valid readings stays, with nulls.
 
-    This takes one aggregate and no join, so it does not matter how many rows a moment has, or
-    whether measurements and statuses come apart or mixed.
+    This takes one aggregate and no join, so a moment needs the same memory however many rows it
+    has, and measurements and statuses may come apart or mixed. The moments are shared among
+    ``n_tasks``, by default as many as a shuffle has; `moment_tasks` fits that number to the feeds.
+    A station's ``day`` stays in one task, so sums within it need no further shuffle.
     """
-    moments = union_all(feeds).groupBy(*MOMENT)
+    n_tasks = n_tasks or shuffle_width(feeds[0].sparkSession)
+    moments = union_all(_by_station_day(feed, n_tasks) for feed in feeds).groupBy(*MOMENT, "day")
     moments = moments.agg(
         *for_each_pollutant(
             _VOUCHERS,
@@ -102,7 +114,7 @@ def valid_moments(*feeds: DataFrame, **tests: str) -> DataFrame:
     }
     is_valid = "{p}_vouchers > 0 AND {p}_values > 0"
     valid = (f"if({is_valid}, {figure}, NULL) AS {name}" for name, figure in figures.items())
-    return moments.select(*MOMENT, *for_each_pollutant(*valid))
+    return moments.select(*MOMENT, *for_each_pollutant(*valid), "day")
 
 
 def long_readings(wide: DataFrame, *keep: str) -> DataFrame:

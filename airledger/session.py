@@ -23,6 +23,9 @@ _SESSION_SETTINGS = {
 # less of it than Spark's defaults give them.
 _FEED_BYTES_PER_TASK = 32 << 20
 
+# So much of the feeds describes 100,000 to 150,000 moments, whose sums take 500 bytes each.
+_MOMENT_BYTES_PER_TASK = 4 << 20
+
 # Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
 _MAX_TASKS = 200_000
 
@@ -90,3 +93,8 @@ def task_slots(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a step should have whose work is far larger than its input suggests."""
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def moment_tasks(spark: SparkSession, feed_bytes: int) -> int:
+    """How many tasks should share a step that holds sums for every moment of these feeds."""
+    return max(task_slots(spark), min(feed_bytes // _MOMENT_BYTES_PER_TASK, _MAX_TASKS))
