@@ -15,6 +15,7 @@ MOMENTS = [(datetime(2023, 1, 2) + n * HOUR, station) for n in range(240) for st
 FROM_MOMENTS = [
     "hourly_variability",
     "airshed_groups",
+    "similar_stations",
 ]
 
 
