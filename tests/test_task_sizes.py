@@ -16,6 +16,7 @@ FROM_MOMENTS = [
     "hourly_variability",
     "airshed_groups",
     "similar_stations",
+    "concentration_rollup",
 ]
 
 
