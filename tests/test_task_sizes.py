@@ -18,6 +18,7 @@ FROM_MOMENTS = [
     "similar_stations",
     "concentration_rollup",
     "air_quality_report_job",
+    "station_yearly_report",
 ]
 
 
