@@ -19,6 +19,7 @@ FROM_MOMENTS = [
     "concentration_rollup",
     "air_quality_report_job",
     "station_yearly_report",
+    "concentration_trends",
 ]
 
 
