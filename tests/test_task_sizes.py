@@ -20,6 +20,7 @@ FROM_MOMENTS = [
     "air_quality_report_job",
     "station_yearly_report",
     "concentration_trends",
+    "exceedance_days",
 ]
 
 
