@@ -21,6 +21,7 @@ FROM_MOMENTS = [
     "station_yearly_report",
     "concentration_trends",
     "exceedance_days",
+    "hourly_station_means",
 ]
 
 
