@@ -22,6 +22,7 @@ FROM_MOMENTS = [
     "concentration_trends",
     "exceedance_days",
     "hourly_station_means",
+    "hourly_worst_band",
 ]
 
 
