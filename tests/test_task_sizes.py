@@ -24,6 +24,7 @@ FROM_MOMENTS = [
     "hourly_station_means",
     "hourly_worst_band",
     "mean_of_daily_means",
+    "network_pollution_events",
 ]
 
 
