@@ -25,6 +25,7 @@ FROM_MOMENTS = [
     "hourly_worst_band",
     "mean_of_daily_means",
     "network_pollution_events",
+    "next_hour_forecast",
 ]
 
 
