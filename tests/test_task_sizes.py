@@ -26,6 +26,7 @@ FROM_MOMENTS = [
     "mean_of_daily_means",
     "network_pollution_events",
     "next_hour_forecast",
+    "pollutant_correlations",
 ]
 
 
