@@ -27,6 +27,7 @@ FROM_MOMENTS = [
     "network_pollution_events",
     "next_hour_forecast",
     "pollutant_correlations",
+    "pollution_episodes",
 ]
 
 
