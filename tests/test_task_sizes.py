@@ -28,6 +28,7 @@ FROM_MOMENTS = [
     "next_hour_forecast",
     "pollutant_correlations",
     "pollution_episodes",
+    "valid_history_forecast",
 ]
 
 
