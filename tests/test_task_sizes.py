@@ -29,6 +29,7 @@ FROM_MOMENTS = [
     "pollutant_correlations",
     "pollution_episodes",
     "valid_history_forecast",
+    "weekend_effect",
 ]
 
 
