@@ -30,6 +30,7 @@ FROM_MOMENTS = [
     "pollution_episodes",
     "valid_history_forecast",
     "weekend_effect",
+    "worst_station_days",
 ]
 
 
