@@ -31,6 +31,7 @@ FROM_MOMENTS = [
     "valid_history_forecast",
     "weekend_effect",
     "worst_station_days",
+    "year_over_year_change",
 ]
 
 
