@@ -32,6 +32,7 @@ FROM_MOMENTS = [
     "weekend_effect",
     "worst_station_days",
     "year_over_year_change",
+    "rolling_exposure_means",
 ]
 
 
