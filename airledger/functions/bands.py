@@ -22,10 +22,14 @@ VALUE_BAND_TESTS = {
 }
 
 
-def band_level(value: Column, tolerance: float = 0.0) -> Column:
-    """Position of the first band whose limit holds the value; null if any limit is missing."""
-    level = F.when(F.expr("good IS NULL OR normal IS NULL OR bad IS NULL"), None)
-    for position, limit in enumerate(("good", "normal", "bad")):
+def band_level(value: Column, tolerance: float = 0.0, within: str | None = None) -> Column:
+    """Position of the first band whose limit holds the value; null if any limit is missing.
+
+    ``within`` names a struct that holds the limits, if they are not columns of the row.
+    """
+    limits = [f"{within}.{name}" if within else name for name in ("good", "normal", "bad")]
+    level = F.when(F.expr(" OR ".join(f"{limit} IS NULL" for limit in limits)), None)
+    for position, limit in enumerate(limits):
         level = level.when(value <= F.col(limit) + tolerance, position)
     return level.when(value.isNotNull(), len(BANDS) - 1)
 

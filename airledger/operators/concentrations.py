@@ -7,11 +7,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.distributed.frames import present, side_by_side
+from airledger.distributed.frames import fence, present, side_by_side
 from airledger.functions.bands import VALUE_BAND_TESTS, band_column, band_level, band_name
 from airledger.functions.clock import day_of, floor_hour, season
 from airledger.functions.numeric import TOLERANCE, comparable, weighted_mean, weighted_stddev
-from airledger.operators.lookup import with_limits
+from airledger.operators.lookup import with_all_limits, with_limits
 from airledger.operators.reshape import by_pollutant, for_each_pollutant
 from airledger.operators.validity import long_readings
 from airledger.schema import BANDS, POLLUTANTS, SERIES
@@ -110,17 +110,20 @@ def band_counts(readings: DataFrame, lookup: DataFrame) -> DataFrame:
 def worst_bands(moments: DataFrame, lookup: DataFrame) -> DataFrame:
     """The worst band per station and clock hour, and the first pollutant that reaches it.
 
-    A higher value never has a better band, so each pollutant's peak stands for its hour.
+    A higher value never has a better band, so each pollutant's peak stands for its hour. The six
+    peaks are graded within their row, so the hours are neither shuffled nor grouped again.
     """
     keys = ["station_code", "hour_ts"]
-    peaks = _per_hour(moments, "max({p}_max) AS {p}")
-    graded = with_limits(by_pollutant(peaks, keys, position="{i}", value="{p}"), lookup)
-    graded = present(graded.withColumn("level", band_level(F.col("value"))), "level")
-    leader = F.expr(f"max_by(position, level * {len(POLLUTANTS)} - position)")
-    return graded.groupBy(*keys).agg(
-        band_name(F.max("level")).alias("band"),
+    peaks = with_all_limits(_per_hour(moments, "max({p}_max) AS {p}"), lookup)
+    levels = [band_level(F.col(p), within=f"limits.{p}") for p in POLLUTANTS.values()]
+    graded = fence(peaks.select(*keys, F.array(*levels).alias("levels")))
+    worst = F.array_max("levels")
+    leader = F.array_position("levels", worst).cast("int") - 1
+    return graded.where(worst.isNotNull()).select(
+        *keys,
+        band_name(worst).alias("band"),
         F.get(F.lit(list(POLLUTANTS)), leader).alias("leading_item"),
-        F.count("*").cast("int").alias("n_pollutants"),
+        F.size(F.array_compact("levels")).alias("n_pollutants"),
     )
 
 

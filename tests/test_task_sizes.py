@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger import Network
-from tests.compare import physical_plan, runs
+from airledger.plans import air
+from tests.compare import assert_same, physical_plan, runs
 from tests.networks import HOUR, PLAIN_POLLUTANTS, write_network
 
 MOMENTS = [(datetime(2023, 1, 2) + n * HOUR, station) for n in range(240) for station in range(40)]
@@ -59,6 +60,13 @@ def test_hours_are_summed_in_the_tasks_that_hold_their_moments(spark, folder):
     assert "REPARTITION_BY_NUM" in last_shuffle
 
 
+def test_hours_are_graded_in_the_tasks_that_hold_their_moments(spark, folder):
+    graded = air.hourly_worst_band(spark, folder)
+    last_shuffle = re.search("Exchange hashpartitioning.station_code.*", physical_plan(graded))[0]
+    assert "REPARTITION_BY_NUM" in last_shuffle
+    assert_same(graded, [(station, hour, "Bad", "SO2", 1) for hour, station in MOMENTS])
+
+
 @runs(*FROM_MOMENTS, on=["messy"])
 def test_moments_are_dealt_by_station_and_day_to_tasks_that_are_not_merged(run):
     dealt = r"hashpartitioning\(station_code#\d+L, day#\d+, \d+\), REPARTITION_BY_NUM"
