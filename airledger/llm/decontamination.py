@@ -25,6 +25,7 @@ from airledger.llm.corpus import (
     whole_text,
 )
 from airledger.llm.kernels import templates
+from airledger.session import bound_arrow_batches
 
 # The Bloom filter has a 64-bit word per benchmark window, up to 32 MB. Beyond that it only lets
 # more windows through to the join.
@@ -63,6 +64,7 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
 
 
 def _matched_windows(docs: DataFrame, benchmark: DataFrame, rule: Matching) -> DataFrame:
+    bound_arrow_batches(docs.sparkSession)
     items = benchmark.select(row_key("item_id").alias("item"), whole_text().alias("text"))
     wanted = items.distinct().mapInArrow(
         partial(templates.item_windows, width=rule.window, min_width=rule.min_item_tokens),

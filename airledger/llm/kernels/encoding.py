@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -19,6 +21,9 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _MAX_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 500
 
+# Words are remembered in columns. As Python objects they would take several times the memory.
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
+
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether a word with its leading space has the same ids wherever it stands."""
@@ -67,28 +72,33 @@ class _WordEncoder(_PlainEncoder):
         added = [ord(token.content[0]) for token in tokenizer.get_added_tokens_decoder().values()]
         self.starts_word = np.arange(256) > ord(" ")
         self.starts_word[[*_WIDE_SPACE_LEADS, *added]] = False
-        self.known: dict[bytes, bytes] = {}
+        self.known = _KNOWN_WORDS.empty_table()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _ids_by_word(self, words: list[bytes]) -> list[bytes]:
         """Encode words in one call and tell their ids apart by the bytes that these stand for."""
         ids = np.array(self.ids_of(b"".join(words).decode()), np.uint32)
         word_offsets = arrays.offsets_of(list(map(len, words)))
         cuts = (4 * arrays.offsets_of(self.token_bytes[ids]).searchsorted(word_offsets)).tolist()
         packed = ids.tobytes()
-        self.known.update(zip(words, (packed[a:b] for a, b in zip(cuts, cuts[1:]))))
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
-            self.known.clear()
+    def _learned(self, words: pa.Array) -> pa.Table:
         inner, opening = [], []
-        for word in words:
-            if word not in self.known:
-                spaced = len(word) > 1 and word[0] == ord(" ") and self.starts_word[word[1]]
-                (inner if spaced else opening).append(word)
+        for word in words.to_numpy(zero_copy_only=False):
+            spaced = len(word) > 1 and word[0] == ord(" ") and self.starts_word[word[1]]
+            (inner if spaced else opening).append(word)
         calls = (inner[at : at + _WORDS_PER_CALL] for at in range(0, len(inner), _WORDS_PER_CALL))
-        for call in chain(calls, ([word] for word in opening)):
-            self._learn(call)
-        return pa.array([self.known[word] for word in words], pa.large_binary())
+        ids = map(self._ids_by_word, chain(calls, ([word] for word in opening)))
+        return pa.table([inner + opening, list(chain.from_iterable(ids))], schema=_KNOWN_WORDS)
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        if len(self.known) > _MAX_REMEMBERED_WORDS:
+            self.known = _KNOWN_WORDS.empty_table()
+        met = self.known.filter(pc.is_in(self.known["word"], words))
+        new = self._learned(words.filter(pc.invert(pc.is_in(words, met["word"]))))
+        self.known = pa.concat_tables([self.known, new])
+        found = pa.concat_tables([met, new])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
@@ -99,8 +109,7 @@ class _WordEncoder(_PlainEncoder):
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _slices(data, cuts).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = packed.take(words.indices)
+        packed = self._packed_ids(words.dictionary).take(words.indices)
         offsets = arrays.offsets_of(pc.binary_length(packed).to_numpy() // 4)
         ids = np.frombuffer(packed.buffers()[2], np.uint32, offsets[-1])
         return ids, offsets[cuts.searchsorted(text_offsets)]
@@ -123,10 +132,24 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _release_memory() -> None:
+    """Hand back the freed pages that the allocators would keep for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def cut(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int, max_length: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text's ids and ``end_id``, as pieces of ``max_length`` and a shorter last one."""
+    yield from _encoded_pieces(batches, definition, end_id, max_length)
+    _release_memory()
+
+
+def _encoded_pieces(
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, max_length: int
+) -> Iterator[pa.RecordBatch]:
     tokenizer = _load(definition)
     encoder = (_WordEncoder if _keeps_words_apart(tokenizer) else _PlainEncoder)(tokenizer)
     for batch in pieces(batches, encoder.piece_bytes):

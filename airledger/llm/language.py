@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.corpus import sample_per_group, texts, whole_text
 from airledger.llm.kernels import arrays, profiles
+from airledger.session import bound_arrow_batches
 
 UNDETERMINED = "und"
 
@@ -52,6 +53,7 @@ class LanguageModel:
         return nearest.asNondeterministic()(text)
 
     def _measured(self, docs: DataFrame) -> DataFrame:
+        bound_arrow_batches(docs.sparkSession)
         found = docs.select(F.struct("*").alias("document"), self._nearest(whole_text()).alias("n"))
         return found.select(
             "document",
@@ -137,6 +139,7 @@ def fit_languages(
     rows included. Without any such document, the model calls every text ``und`` and rejects only
     those without a letter. Raises `ValueError` if the languages need over `MAX_CENTROIDS`.
     """
+    bound_arrow_batches(docs.sparkSession)
     examples = texts(docs, F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     n_languages = docs.select("lang").dropna().distinct().count()

@@ -31,6 +31,7 @@ from airledger.distributed.components import connected_components
 from airledger.distributed.frames import join_summary, staged
 from airledger.llm.corpus import ROW_TYPE, keyed_documents, keyed_texts, look_up
 from airledger.llm.kernels import shingles
+from airledger.session import bound_arrow_batches
 
 # A pair at the threshold fails the signature check only this many standard deviations out.
 _SIGNATURE_SLACK = 5
@@ -223,6 +224,7 @@ def _linkable(signed: DataFrame) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    bound_arrow_batches(docs.sparkSession)
     docs = keyed_texts(docs)
     signed = _linkable(staged(_signed(docs, scheme)))
     first = F.min(F.struct("row", "n_shingles", "signature", "buckets")).alias("first")

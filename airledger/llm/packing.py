@@ -22,6 +22,7 @@ from airledger.distributed.frames import staged
 from airledger.distributed.ordering import earlier_rows
 from airledger.llm.corpus import texts
 from airledger.llm.kernels import encoding
+from airledger.session import bound_arrow_batches
 
 SEQUENCE_LENGTH = 2048
 
@@ -42,6 +43,7 @@ def cut_into_pieces(
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``doc_tokens``, and the ``ids`` as little-endian unsigned 32-bit numbers.
     """
+    bound_arrow_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     return texts(docs).mapInArrow(
         partial(encoding.cut, definition=definition, end_id=end_id, max_length=max_length),

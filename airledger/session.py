@@ -29,6 +29,9 @@ _MOMENT_BYTES_PER_TASK = 4 << 20
 # Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
 _MAX_TASKS = 200_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one. No result depends on a session setting."""
@@ -52,6 +55,17 @@ def size_tasks(spark: SparkSession, feed_bytes: int) -> None:
             spark.conf.set(name, value)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers a few MB at a time, unless the application was told how.
+
+    By default a batch has 10,000 rows, which for documents is tens of MB. A task holds several
+    copies of it outside the heap, in the JVM and in the worker. The setting stays in the session,
+    because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a session setting while the block runs."""
